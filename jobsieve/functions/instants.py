@@ -4,11 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DATE = r"\d{4}-\d\d-\d\d"
-_TIME = r"T\d\d:\d\d:\d\d(\.\d+)?"
+_COMPLETE = rf"\A{_DATE}T\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 # Extended and basic ISO-8601. Groups: year, month, day, hour, minute, second, fraction, offset.
 _ISO_8601 = (
     r"\A(\d{4})-?(\d\d)-?(\d\d)"
-    r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+    r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(?:Z|([+-]\d\d(?::?\d\d)?))?)?\z"
 )
 
 
@@ -17,18 +17,9 @@ def parse_instant(text: Column) -> Column:
 
     A plain cast would read offset-less text in the session's zone and accept "2026" or "10:00".
     """
-
-    def part(group: int, default: str = "00") -> Column:
-        found = F.regexp_extract(text, _ISO_8601, group)
-        return F.regexp_replace(found, r"\A\z", default)
-
-    spelled_out = F.format_string("%s-%s-%sT%s:%s:%s.%s%s", *map(part, range(1, 8)), part(8, "Z"))
-    complete = (
-        F.when(text.rlike(rf"\A{_DATE}{_TIME}(Z|[+-]\d\d:\d\d)\z"), text)
-        .when(text.rlike(rf"\A{_DATE}{_TIME}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(_ISO_8601), spelled_out)
-    )
-    return complete.try_cast("timestamp")
+    laid_out = F.regexp_replace(text, _ISO_8601, "$1-$2-$3T$4:$5:$6.$7UTC$8")
+    gaps_filled = F.regexp_replace(laid_out, "(?<=[T:.])(?=[:.U])", "00")
+    return F.when(text.rlike(_COMPLETE), text).when(text.rlike(_ISO_8601), gaps_filled).try_cast("timestamp")
 
 
 def parse_date(text: Column) -> Column:

@@ -38,6 +38,12 @@ def is_object(text: Column) -> Column:
     return parse_document(text, "struct<unused:string>").isNotNull()
 
 
+def read_string(text: Column, field: str) -> Column:
+    """A top-level field of a strict JSON object if its value is a string, else null."""
+    value = parse_document(text, f"struct<{field}:variant>")[field]
+    return using(value, lambda found: F.when(F.schema_of_variant(found) == "STRING", found.cast("string")))
+
+
 def read_fields(record: Column, schema: Schema) -> Column:
     """A struct of the named fields of a sound JSON object.
 
@@ -100,8 +106,12 @@ def other_fields(record: Column, known: Collection[str]) -> Column:
 
 def join_objects(first: Column, second: Column) -> Column:
     """One JSON object from two compact ones without common names. ``second`` may be null or empty."""
-    joined = F.concat(F.left(first, F.length(first) - 1), F.lit(","), F.substr(second, F.lit(2)))
-    return F.when(second != "{}", joined).otherwise(first)
+
+    def joined(parts: Column) -> Column:
+        opening = F.left(parts[0], F.length(parts[0]) - 1)
+        return F.when(parts[1] != "{}", F.concat(opening, F.lit(","), F.substr(parts[1], F.lit(2)))).otherwise(parts[0])
+
+    return using(F.array(first, second), joined)
 
 
 def _outline(text: Column) -> Column:

@@ -26,8 +26,13 @@ def is_blank(text: Column) -> Column:
 
 def strip_tags(html: Column) -> Column:
     """Delete every span from ``<`` to the next ``>``. Entities and the text between tags stay."""
-    # The second branch keeps an unclosed tail in one step, so a run of stray "<" costs linear time.
-    return F.regexp_replace(html, r"<[^>]*+>|(<[^>]*+\z)", "$1")
+    # An unclosed tail is kept in one step, so that a long run of stray "<" costs linear time.
+    with_open_tail = F.regexp_replace(html, r"<[^>]*+>|(<[^>]*+\z)", "$1")
+    return (
+        F.when(html.endswith(">"), F.regexp_replace(html, "<[^>]*+>", ""))
+        .when(html.contains(">"), with_open_tail)
+        .otherwise(html)
+    )
 
 
 def whole_words(text: Column, words: Sequence[str]) -> Column:
@@ -44,5 +49,5 @@ def text_list(*entries: str) -> Column:
 
 def folder_name(text: Column) -> Column:
     """A name for the value that is safe on any file system: the value itself if plain, else its digest."""
-    plain = text.rlike(r"\A[A-Za-z0-9_-]{1,64}\z")
-    return F.when(plain, text).otherwise(F.concat(F.lit("~"), F.coalesce(F.md5(text), F.lit("null"))))
+    plain = F.when(text.rlike(r"\A[A-Za-z0-9_/-]{1,64}\z"), F.translate(text, "/", "."))
+    return F.coalesce(plain, F.concat(F.lit("~"), F.md5(text)), F.lit("~null"))

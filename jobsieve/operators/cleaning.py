@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.instants import parse_instant, utc_date
-from jobsieve.functions.json_text import parse_document
+from jobsieve.functions.json_text import read_string, using
 from jobsieve.functions.text import strip_tags
 from jobsieve.operators.grouping import keep_highest, stack
 from jobsieve.schemas import SILVER
@@ -104,6 +104,17 @@ def deduplicate(postings: DataFrame) -> DataFrame:
     return keep_highest(postings, BATCH_POSTING_KEY, ["ingested_at", "row_id"])
 
 
+def preview_gates(cleaned: DataFrame) -> DataFrame:
+    """Per batch: the rows that would be quarantined and kept, and whether any valid row is left."""
+    posting = F.when(F.col("rejection_reason").isNull(), F.struct(*POSTING_KEY))
+    counts = cleaned.groupBy("batch_date").agg(
+        F.count("*").alias("bronze_rows"),
+        F.count("rejection_reason").alias("quarantined"),
+        F.count_distinct(posting).alias("valid"),
+    )
+    return counts.withColumn("gate_passed", F.col("valid") > 0)
+
+
 def merge_current(current: DataFrame, silver: DataFrame) -> DataFrame:
     """Upsert Silver rows into a table with one row per posting across all batches.
 
@@ -129,9 +140,9 @@ def keep_fresh(bronze: DataFrame, max_age_days: int = 21) -> DataFrame:
 
     The posting time is the ``created`` field in ``extra``. Postings without a readable one are dropped.
     """
-    created = parse_document(F.col("extra"), "struct<created:string>")["created"]
+    created = read_string(F.col("extra"), "created")
+    posted_date = utc_date(using(created, parse_instant))
     # Exploding keeps the filter below from being pushed down as a second parse of the JSON.
-    dated = bronze.withColumn("posted_date", F.explode(F.array(created)))
-    dated = dated.withColumn("posted_date", F.explode(F.array(utc_date(parse_instant(F.col("posted_date"))))))
+    dated = bronze.withColumn("posted_date", F.explode(F.array(posted_date)))
     aged = dated.withColumn("age_days", F.datediff("run_date", "posted_date"))
     return aged.where(F.col("age_days") <= max_age_days)

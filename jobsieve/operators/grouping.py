@@ -68,7 +68,7 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Order, weight: Co
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table with at most one row per key; null keys are equal.
+    """Join rows to a table that has one row, or a few, per key. Null keys are equal.
 
     Both sides get a shuffle of their own, even when ``table`` was just grouped by the same keys. That is
     the plan shape in which adaptive execution splits a hot key of ``rows`` over many tasks.
@@ -90,6 +90,16 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
+def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
+    """The number of rows in the largest group."""
+    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+
+
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are small but costly. Adaptive execution would merge their partitions by size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of the frames, matched by column name, with nulls where a frame lacks a column."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -60,6 +60,12 @@ def parse_objects(objects: DataFrame) -> DataFrame:
     return delivered.withColumn("entries", objects_in_array(content)).drop("content")
 
 
+def each_record(parsed: DataFrame) -> DataFrame:
+    """One row per record of parsed objects: its JSON in ``record``, and its ``position`` in the array."""
+    entries = parsed.select("*", F.posexplode_outer("entries").alias("position", "record"))
+    return entries.drop("entries").where(F.col("record").isNotNull())
+
+
 def scan_records(parsed: DataFrame) -> DataFrame:
     """One typed row per record of parsed objects, and one row of nulls for each ``corrupt`` object."""
     corrupt_marker = F.array(F.lit(None).cast("string"))
@@ -74,7 +80,7 @@ def scan_records(parsed: DataFrame) -> DataFrame:
 
 def schema_drift(parsed: DataFrame) -> DataFrame:
     """Every field and JSON type that a source delivers, since when, and whether Bronze can read it."""
-    fields = _records(parsed).select(
+    fields = each_record(parsed).select(
         F.substring_index("object_key", "/", 1).alias("source"),
         utc_date(F.col("modified_at")).alias("seen"),
         F.inline(field_types(F.col("record"))),
@@ -98,7 +104,7 @@ def schema_drift(parsed: DataFrame) -> DataFrame:
 def find_records(parsed: DataFrame, wanted: DataFrame) -> DataFrame:
     """The first raw record of each ``record_id`` in ``wanted``, whole, with its file and position."""
     record = F.col("record")
-    named = _records(parsed).select(
+    named = each_record(parsed).select(
         read_fields(record, {"id": "string"})["id"].alias("record_id"), "object_key", "position", "record"
     )
     # A string or a whole number can be an id. Other values only look like one once they are text.
@@ -113,8 +119,3 @@ def find_records(parsed: DataFrame, wanted: DataFrame) -> DataFrame:
         F.size(F.array_distinct(F.json_object_keys(record))).alias("field_count"),
         record.alias("payload"),
     )
-
-
-def _records(parsed: DataFrame) -> DataFrame:
-    entries = parsed.select("*", F.posexplode_outer("entries").alias("position", "record"))
-    return entries.drop("entries").where(F.col("record").isNotNull())

@@ -1,6 +1,6 @@
 """The questions that dashboards and API endpoints ask of the mart."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -119,6 +119,13 @@ def monitoring_counters(
     )
 
 
+def stage_durations(audit: DataFrame, bounds: Sequence[float] = (1, 10, 60, 600, 3_600, 86_400)) -> DataFrame:
+    """A cumulative histogram per stage: how many of its audited ``runs`` took at most ``seconds``."""
+    bucketed = audit.withColumn("seconds", F.explode(F.lit([float(bound) for bound in bounds])))
+    runs = F.count_if(F.col("duration_secs") <= F.col("seconds")).alias("runs")
+    return bucketed.groupBy("stage", "seconds").agg(runs).orderBy("stage", "seconds")
+
+
 def _per_source_and_overall(results: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
     """Additive totals per named source, plus their sum over all rows, which is there even without rows."""
     per_source = results.groupBy("source").agg(*(total.alias(name) for name, total in totals.items()))

@@ -1,14 +1,20 @@
-"""Landing raw postings in Bronze."""
+"""Landing raw postings in Bronze.
+
+Bronze is filed by run date and *feed*, which is one source's share of one country. A landing replaces the
+feeds that it has records for. One without records keeps what it had, so an outage never wipes a day.
+"""
 
 from collections import Counter
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsieve.functions.json_text import join_objects, other_fields, read_fields, using
+from jobsieve.functions.instants import parse_date
+from jobsieve.functions.json_text import join_objects, other_fields, read_fields
+from jobsieve.operators import raw_records
 from jobsieve.operators.grouping import running_total
-from jobsieve.operators.raw_records import flatten_pages
 from jobsieve.plans.batches import dates_of
 from jobsieve.schemas import BRONZE_FIELDS
 from jobsieve.settings import API_SOURCE, PagingPolicy
@@ -18,7 +24,6 @@ from jobsieve.sources.scratch import stage
 
 # Fields that tie a landed record to its place in the request log.
 API_LINEAGE = {"_request_id": "bigint", "_position": "int"}
-_PAGE = ["run_date", "request_id", "country", "search_id", "page"]
 
 
 def ingest(
@@ -28,52 +33,74 @@ def ingest(
     policy: PagingPolicy = PagingPolicy(),
     source: str = API_SOURCE,
 ) -> Counter[tuple[date, str]]:
-    """Run the searches and land their records. Returns the number landed per run date and country.
-
-    Each date and country with records is replaced. One that brought none keeps what it had, so an outage
-    during a rerun does not wipe a day.
-    """
+    """Run the searches and land their records. Returns the number landed per run date and country."""
     requests = stage(fetch_pages(searches, transport, policy))
-    pages = requests.where(F.col("records") > 0).withColumn("_feed", F.concat(F.lit(f"{source}-"), "country"))
-    totals = pages.groupBy("run_date", "country").agg(F.sum("records")).collect()
-
-    records = flatten_pages(pages.join(_first_row_ids(pages, lake), _PAGE), source)
-    landed = records.withColumns(
+    pages = requests.where(F.col("records") > 0).withColumn("_feed", F.concat(F.lit(f"{source}/"), "country"))
+    numbered = _with_first_row_id(pages, ["request_id", "country", "search_id", "page"], F.col("entries"), lake)
+    landed = raw_records.flatten_pages(numbered, source).withColumns(
         {
             "row_id": F.col("first_row_id") + F.col("position"),
-            "bronze_key": F.format_string("%s/%s/%s.json", "_source", "country", F.col("run_date").cast("string")),
-            "extra": _extra_fields(),
+            "bronze_key": F.format_string("%s/%s.json", "_feed", F.col("run_date").cast("string")),
+            "extra": _extra_fields(_request_id=F.col("request_id"), _position=F.col("position")),
         }
     )
     lake.bronze.replace_folders(landed)
+    totals = pages.groupBy("run_date", "country").agg(F.sum("records")).collect()
     return Counter({(day, country): count for day, country, count in totals})
 
 
+def import_files(objects: DataFrame, lake: Lake) -> DataFrame:
+    """Land delivered ``<source>/<country>/<date>….json`` arrays. Returns the corrupt or undated files."""
+    key = F.col("object_key")
+    files = stage(
+        raw_records.parse_objects(objects.select("object_key", "content")).withColumns(
+            {
+                "run_date": parse_date(F.regexp_substr(key, F.lit(r"\d{4}-\d\d-\d\d"))),
+                "_feed": F.regexp_replace(key, r"/?[^/]*\z", ""),
+            }
+        )
+    )
+    usable = F.col("run_date").isNotNull() & F.col("entries").isNotNull()
+    filled = files.where(usable & F.exists("entries", lambda entry: entry.isNotNull()))
+    records = raw_records.each_record(_with_first_row_id(filled, ["object_key"], F.size("entries"), lake))
+    landed = records.select(
+        "run_date",
+        "_feed",
+        key.alias("bronze_key"),
+        (F.col("first_row_id") + F.col("position")).alias("row_id"),
+        "position",
+        "record",
+        F.inline(F.array(read_fields(F.col("record"), BRONZE_FIELDS))),
+    )
+    lake.bronze.replace_folders(landed.withColumn("extra", _extra_fields(_position=F.col("position"))))
+    return files.where(~usable).select("object_key", F.col("entries").isNull().alias("corrupt"))
+
+
 def import_postings(bronze: DataFrame, lake: Lake, feed: str = "import") -> None:
-    """Land raw postings that are already in a table, replacing this feed's share of their run dates."""
+    """Land raw postings that are already in a table as one feed. Their ``row_id`` is kept."""
     lake.bronze.replace_folders(bronze.withColumn("_feed", F.lit(feed)))
 
 
-def _first_row_ids(pages: DataFrame, lake: Lake) -> DataFrame:
-    """The id of each page's first entry. Ids follow request order, above those of the feeds that stay."""
+def _with_first_row_id(arrays: DataFrame, order: Sequence[str], length: Column, lake: Lake) -> DataFrame:
+    """Add the row id of the first entry of each page or file.
+
+    A date's ids follow the given order, and start above those of the feeds that this landing leaves in place.
+    """
     feed = ["run_date", "_feed"]
-    staying = lake.bronze.read(dates_of(pages, "run_date")).groupBy(*feed).agg(F.max("row_id").alias("taken"))
-    taken = staying.join(pages.select(*feed).distinct(), feed, "left_anti")
-    highest = taken.groupBy("run_date").agg(F.max("taken").alias("taken"))
-    counted = running_total(pages.select(*_PAGE, "entries"), _PAGE[:1], _PAGE[1:], F.col("entries"), "through")
-    first = F.coalesce("taken", F.lit(0)) + F.col("through") - F.col("entries") + 1
+    counted = running_total(arrays.select(*feed, *order, length.alias("length")), feed[:1], order, F.col("length"), "end")
+    stored = lake.bronze.read(dates_of(counted, "run_date")).groupBy(*feed).agg(F.max("row_id").alias("taken"))
+    staying = stored.join(counted.select(*feed).distinct(), feed, "left_anti")
+    taken = staying.groupBy("run_date").agg(F.max("taken").alias("taken"))
+    first = F.coalesce("taken", F.lit(0)) + F.col("end") - F.col("length") + 1
     # The broadcast holds one row per calendar day.
-    return counted.join(F.broadcast(highest), "run_date", "left").select(*_PAGE, first.alias("first_row_id"))
+    starts = counted.join(F.broadcast(taken), "run_date", "left").select("run_date", *order, first.alias("first_row_id"))
+    return arrays.join(starts, ["run_date", *order])
 
 
-def _extra_fields() -> Column:
-    """Lineage, any salary that was not a number, and all the fields that Bronze has no column for."""
+def _extra_fields(**lineage: Column) -> Column:
+    """The lineage, any salary that was not a number, and all fields that Bronze has no column for."""
     record, salaries = F.col("record"), ("salary_min", "salary_max")
     as_sent = read_fields(record, dict.fromkeys(salaries, "string"))
-    notes = {
-        "_request_id": F.col("request_id"),
-        "_position": F.col("position"),
-        **{f"_{name}_text": F.when(F.col(name).isNull(), as_sent[name]) for name in salaries},
-    }
+    notes = {**lineage, **{f"_{name}_text": F.when(F.col(name).isNull(), as_sent[name]) for name in salaries}}
     noted = F.to_json(F.struct(*(value.alias(name) for name, value in notes.items())))
-    return using(other_fields(record, [*BRONZE_FIELDS, *notes]), lambda others: join_objects(noted, others))
+    return join_objects(noted, other_fields(record, [*BRONZE_FIELDS, *notes]))

@@ -36,6 +36,14 @@ def evaluation_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return results.summarize(load(spark, sf_dir, "evaluation_results"))
 
 
+def score_composite(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Recompute the three-layer composite of every judged result, and say where the stored one is stale."""
+    judged = load(spark, sf_dir, "evaluation_results").where(F.col("llm_score").isNotNull())
+    fresh = results.composite_score()
+    checked = judged.withColumns({"composite_score": fresh, "stale": ~fresh.eqNullSafe(F.col("composite_score"))})
+    return present(checked, "result_id", "composite_score", "stale")
+
+
 def composite_renormalized(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Blend only the layers that really scored each posting, and say where that would change its routing."""
     blended = results.with_blended_score(load(spark, sf_dir, "evaluation_results"))

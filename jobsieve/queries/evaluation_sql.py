@@ -54,6 +54,11 @@ SELECT batch_date, count(heuristic_score) AS records_scored,
     coalesce({mean_half_up("llm_score")}, 0) AS llm_avg_score
 FROM evaluation_results GROUP BY batch_date"""
 
+RECOMPUTED_COMPOSITES = f"""
+SELECT result_id, {composite("llm_score")}::DOUBLE AS composite_score,
+    {composite("llm_score")} IS DISTINCT FROM stored.composite_score AS stale
+FROM evaluation_results AS stored WHERE llm_score IS NOT NULL"""
+
 BLENDED_SCORES = f"""
 WITH layers AS (
     SELECT result_id, composite_score, unnest([40, 25, 35]) AS weight, unnest([

@@ -41,6 +41,27 @@ def feedback_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return small_frame(spark, (run.asDict() for run in runs), FEEDBACK_REPORT)
 
 
+def feedback_history_append(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run feedback on every batch of results, and return the history with the new runs after the old ones."""
+    lake = Lake.scratch(spark)
+    lake.feedback_history.append(load(spark, sf_dir, "feedback_history"))
+    run_feedback(load(spark, sf_dir, "evaluation_results"), load(spark, sf_dir, "bronze_postings"), lake)
+    return present(lake.feedback_history.read().drop("reprocessing_bucket", "created_at"))
+
+
+def feedback_alert(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A dry run of feedback: the share of each batch that would be rerouted, and whether that is alarming."""
+    results = load(spark, sf_dir, "evaluation_results")
+    runs = feedback.report(results, feedback.queue_records(results, load(spark, sf_dir, "bronze_postings")))
+    share = F.col("total_reprocessed") / F.col("total_evaluated")
+    return runs.select("feedback_run_date", share.alias("rerouted_share"), "alert")
+
+
+def top_reason(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rejection reason that each batch's low scorers cite most, and how often."""
+    return feedback.top_reasons(load(spark, sf_dir, "evaluation_results"))
+
+
 def feedback_threshold_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each batch other pass marks would reroute."""
     return diagnostics.pass_mark_sweep(load(spark, sf_dir, "evaluation_results"))

@@ -38,6 +38,17 @@ FROM (SELECT *, if(composite_score < 60, composite_score, NULL) AS low_score FRO
 LEFT JOIN ({TOP_REASONS}) AS reasons USING (batch_date)
 GROUP BY batch_date"""
 
+REROUTED_SHARES = f"""
+SELECT feedback_run_date, total_reprocessed / total_evaluated AS rerouted_share, alert FROM ({FEEDBACK_REPORTS})"""
+
+EXTENDED_HISTORY = f"""
+SELECT history_id, feedback_run_date, total_evaluated, total_reprocessed, avg_score_before, top_reason
+FROM feedback_history
+UNION ALL
+SELECT (SELECT coalesce(max(history_id), 0) FROM feedback_history) + row_number() OVER (ORDER BY feedback_run_date),
+    feedback_run_date, total_evaluated, total_reprocessed, avg_score_before, top_reason
+FROM ({FEEDBACK_REPORTS}) WHERE total_low_quality > 0"""
+
 PASS_MARK_SWEEP = """
 SELECT batch_date, threshold, count(*) AS evaluated, count(*) FILTER (composite_score < threshold) AS low_quality,
     low_quality / evaluated AS low_share,

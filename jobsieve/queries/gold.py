@@ -30,6 +30,11 @@ def daily_processing_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return process_batches(load(spark, sf_dir, "bronze_postings"), Lake.scratch(spark))
 
 
+def metrics_by_source(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Volume, salary and remote metrics by source, straight from Silver and without storing them."""
+    return gold.metrics_by_source(load(spark, sf_dir, "silver_postings"))
+
+
 def top_skills(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Titles that mention each skill, per batch, country and source."""
     return gold.top_skills(load(spark, sf_dir, "silver_postings"))

@@ -28,6 +28,12 @@ def ingest_api_to_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def paged_source(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The requests that the paging and retry rules call for, played back from the log, with their yield."""
+    searches = api.recorded_searches(load(spark, sf_dir, "api_pages"))
+    return api.fetch_pages(searches, api.replay_transport).drop("started_at", "body", "entries")
+
+
 def api_page_walk(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far each logged fetch got under the paging and retry rules, and why it stopped."""
     return paging.walk_pages(load(spark, sf_dir, "api_pages"))
@@ -45,6 +51,13 @@ def bronze_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return raw_records.scan_records(raw_records.parse_objects(bronze_files.read_objects(spark, folder)))
 
 
+def import_bronze_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Land the delivered files in Bronze under the dates in their names, and return the records as landed."""
+    lake = Lake.scratch(spark)
+    ingestion.import_files(load(spark, sf_dir, "bronze_files"), lake)
+    return lake.bronze.read().drop("_feed")
+
+
 def bronze_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fields and types that each source really delivers, and which of them Bronze ignores or misreads."""
     return raw_records.schema_drift(raw_records.parse_objects(load(spark, sf_dir, "bronze_files")))

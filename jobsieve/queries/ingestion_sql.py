@@ -120,3 +120,22 @@ WITH created AS (
 SELECT row_id, run_date, id, {utc_date(instant("created"))} AS posted_date,
     (run_date - posted_date)::INTEGER AS age_days
 FROM created WHERE age_days <= 21"""
+
+REQUESTS_MADE = f"""
+WITH {_WALK}, reached AS (
+    SELECT run_date, country, search_id, page, counts, entries, request_id AS settled_by FROM walk
+    QUALIFY lag(counts, 1, true) OVER (PARTITION BY run_date, country, search_id ORDER BY page)
+)
+SELECT request_id, run_date, country, search_id, page::INTEGER AS page, http_status,
+    if(counts AND request_id = settled_by, len([1 FOR e IN entries IF json_type(e) = 'OBJECT']), 0)::INTEGER AS records
+FROM attempts JOIN reached USING (run_date, country, search_id, page)
+WHERE request_id <= coalesce(settled_by, request_id)"""
+
+IMPORTED_RECORDS = rf"""
+WITH {DELIVERED_FILES}, dated AS (
+    SELECT *, TRY_CAST(regexp_extract(object_key, '\d\d\d\d-\d\d-\d\d') AS DATE) AS run_date FROM file_entries
+    WHERE object_key IN (SELECT object_key FROM file_records)
+)
+SELECT row_number() OVER (PARTITION BY run_date ORDER BY object_key, place) AS row_id, run_date,
+    object_key AS bronze_key, {_TYPED_FIELDS}
+FROM dated WHERE run_date IS NOT NULL QUALIFY json_type(record) = 'OBJECT'"""

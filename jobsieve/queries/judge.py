@@ -24,6 +24,13 @@ def judge_prompts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return load(spark, sf_dir, "silver_postings").select("row_id", prompts.prompt().alias("prompt"))
 
 
+def judge_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The postings of each batch that the judge would see, the same on every run."""
+    settings = JudgeSettings()
+    sample = prompts.draw_sample(load(spark, sf_dir, "silver_postings"), settings.sample_size, settings.seed)
+    return sample.select("row_id", "batch_date", "id", "country").withColumnRenamed("id", "record_id")
+
+
 def judge_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score, issues and suggestions of every answered call, with safe defaults for unusable replies."""
     return verdicts.call_verdicts(load(spark, sf_dir, "judge_replies"))

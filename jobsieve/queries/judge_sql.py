@@ -87,7 +87,8 @@ SELECT row_id, concat_ws(
 ) AS prompt
 FROM silver_postings"""
 
-SAMPLE_VERDICTS = f"SELECT * EXCLUDE (call_id, parsed) FROM ({judged(sample('silver_postings'))})"
+SAMPLE = sample("silver_postings")
+SAMPLE_VERDICTS = f"SELECT * EXCLUDE (call_id, parsed) FROM ({judged(SAMPLE)})"
 
 POSTING_VERDICTS = f"""
 SELECT row_id, provider, call_id, llm_score, llm_issues, llm_suggestions

@@ -61,6 +61,13 @@ FROM ({field_scores("silver_postings")})"""
 CONSISTENCY = f"""
 SELECT row_id, checks, consistency, consistency_issues AS issues FROM ({field_scores("silver_postings")})"""
 
+RULE_DIMENSIONS = f"""
+SELECT row_id, completeness::DOUBLE AS completeness, consistency, uniqueness::DOUBLE AS uniqueness,
+    heuristic_score::DOUBLE AS heuristic_score
+FROM ({rule_scores("silver_postings")})"""
+
+UNIQUENESS = f"SELECT row_id, uniqueness FROM ({RULE_DIMENSIONS})"
+
 RULE_RESULTS = f"""
 SELECT row_id, batch_date, record_id, source, country, heuristic_score::DOUBLE AS heuristic_score,
     heuristic_score::DOUBLE AS composite_score, rejection_reasons

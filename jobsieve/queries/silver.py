@@ -12,6 +12,42 @@ from jobsieve.sources.lake import Lake
 from jobsieve.sources.table import on_dates
 
 
+def normalize_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each raw posting's trimmed title and company, its country code and its ingestion time."""
+    return _cleaned(spark, sf_dir).select("row_id", "title", "company", "country", "ingested_at")
+
+
+def strip_html(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each raw posting's whole description without its HTML tags."""
+    return _cleaned(spark, sf_dir).select("row_id", "description")
+
+
+def classify_seniority(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The level that each raw posting's title gives."""
+    return _cleaned(spark, sf_dir).select("row_id", "title", "seniority")
+
+
+def flag_remote(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each raw posting's country or location makes it a remote job."""
+    return _cleaned(spark, sf_dir).select("row_id", "country", "location", "is_remote")
+
+
+def validate_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cleaned postings that break no rule, before deduplication."""
+    return cleaning.valid(_cleaned(spark, sf_dir)).select(*SILVER).drop("processed_at")
+
+
+def dedup_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which raw row is the newest valid version of each posting in its batch."""
+    versions = validate_records(spark, sf_dir).select("row_id", *cleaning.BATCH_POSTING_KEY, "ingested_at")
+    return cleaning.deduplicate(versions)
+
+
+def silver_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A dry run of the Silver job: what each batch would keep and reject, and whether it would pass."""
+    return cleaning.preview_gates(_cleaned(spark, sf_dir))
+
+
 def bronze_to_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land the raw postings as Bronze JSON, run the Silver job on every date, and return Silver as stored."""
     lake = Lake.scratch(spark)

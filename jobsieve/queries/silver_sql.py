@@ -26,18 +26,30 @@ def cleaned(raw: str) -> str:
     )"""
 
 
-def silver(bronze: str) -> str:
+def _valid(bronze: str) -> str:
     return f"""
     SELECT row_id, run_date AS batch_date, id, title, company, description, location, city, salary_min,
         salary_max, redirect_url, _source, country, ingested_at, seniority, is_remote
-    FROM ({cleaned(bronze)}) WHERE rejection_reason IS NULL
+    FROM ({cleaned(bronze)}) WHERE rejection_reason IS NULL"""
+
+
+def silver(bronze: str) -> str:
+    return f"""
+    SELECT * FROM ({_valid(bronze)})
     QUALIFY row_number()
-        OVER (PARTITION BY run_date, id, country ORDER BY ingested_at DESC NULLS LAST, row_id DESC) = 1"""
+        OVER (PARTITION BY batch_date, id, country ORDER BY ingested_at DESC NULLS LAST, row_id DESC) = 1"""
 
 
 CLEANED_POSTINGS = cleaned("bronze_postings")
+VALID_POSTINGS = _valid("bronze_postings")
 SILVER_POSTINGS = silver("bronze_postings")
 
+NORMALIZED_FIELDS = f"SELECT row_id, title, company, country, ingested_at FROM ({CLEANED_POSTINGS})"
+PLAIN_DESCRIPTIONS = f"SELECT row_id, description FROM ({CLEANED_POSTINGS})"
+SENIORITY_LEVELS = f"SELECT row_id, title, seniority FROM ({CLEANED_POSTINGS})"
+REMOTE_FLAGS = f"SELECT row_id, country, location, is_remote FROM ({CLEANED_POSTINGS})"
+NEWEST_VERSIONS = f"SELECT row_id, batch_date, id, country, ingested_at FROM ({SILVER_POSTINGS})"
+
 REJECTION_COUNTS = """
     count(*) FILTER (rejection_reason = 'MISSING_TITLE') AS missing_title,
     count(*) FILTER (rejection_reason = 'MISSING_DESCRIPTION') AS missing_description,

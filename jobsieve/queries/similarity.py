@@ -1,7 +1,6 @@
 """The similarity layer, with the table of posting vectors standing in for a sentence model."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobsieve.operators import results
 from jobsieve.plans.evaluation import run_similarity
@@ -27,7 +26,7 @@ def embedding_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def embed_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode each distinct posting text once, with the model-free encoder, and return the stored vectors."""
-    embed = encoders.vectors_from_model(Lake.scratch(spark).embeddings, "hashed-words", encoders.HashingEncoder, 1024)
+    embed = encoders.vectors_from_words(Lake.scratch(spark).embeddings)
     return embed(load(spark, sf_dir, "silver_postings")).select("row_id", "id", "embedding")
 
 
@@ -51,6 +50,11 @@ def merge_similarity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return present(stored, *identity, "similarity_score", "composite_score", "updated")
 
 
+def score_similarity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each posting's exact duplicate flag and score, by the fast search that skips all distant pairs."""
+    return present(scores.score_postings(*_postings(spark, sf_dir)), "row_id", "is_duplicate", "similarity_score")
+
+
 def similarity_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Postings evaluated, duplicates flagged and mean similarity score of each batch."""
     return scores.summarize(scores.score_postings(*_postings(spark, sf_dir)), EXACT.threshold)

@@ -51,6 +51,8 @@ SIMILARITY_SCORES = f"""
 SELECT row_id, batch_date, id, max_similarity, is_duplicate, similarity_score::DOUBLE AS similarity_score
 FROM ({_SCORES})"""
 
+DUPLICATE_FLAGS = f"SELECT row_id, is_duplicate, similarity_score FROM ({SIMILARITY_SCORES})"
+
 RESULTS_WITH_SIMILARITY = f"""
 SELECT result_id, record_id, stored.batch_date, stored.country,
     coalesce(fresh.similarity_score, stored.similarity_score)::DOUBLE AS similarity_score,

@@ -12,12 +12,18 @@ from pyspark.sql.types import StructType
 
 from jobsieve.schemas import Schema, ddl
 
-# Results depend on none of these. Joins count on adaptive execution to split hot keys.
+# Results depend on none of these.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Joins count on adaptive execution to split their hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A write of many small folders is bound by the file system's latency, so it should not go to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # The JVM interprets larger generated methods, as when cleaning and scoring fuse, at half the speed.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

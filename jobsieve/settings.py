@@ -101,7 +101,7 @@ class SimilaritySettings:
     threshold: float = 0.92
     dimensions: int = 384
     # A task compares two blocks of about this many vectors, whatever the size of the batch.
-    block_size: int = 4096
+    block_size: int = 8192
 
     # Score by hashing instead of the exact search, whose work grows with the square of a batch.
     approximate: bool = False

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.operators.gold import skill_mentions
-from jobsieve.operators.grouping import lookup
+from jobsieve.operators.grouping import largest_group, lookup
 from jobsieve.settings import SKILLS, SimilaritySettings
 from jobsieve.similarity import search, selections
 from jobsieve.similarity.encoders import VectorSource
@@ -58,7 +58,7 @@ def connected_components(links: DataFrame, task_limit: int = TASK_LINK_LIMIT) ->
     """
     edges = materialize(links.select("batch_date", "key", "other_key"))
     steps: list[DataFrame] = []
-    while not edges.groupBy("batch_date").count().where(F.col("count") > task_limit).isEmpty():
+    while largest_group(edges, ["batch_date"]) > task_limit:
         steps.append(materialize(_follow_leaders(edges, seed=len(steps))))
         edges = materialize(_contract(edges, steps[-1]))
 

@@ -64,6 +64,11 @@ def vectors_from_model(
     return attach
 
 
+def vectors_from_words(store: Table) -> VectorSource:
+    """``vectors_from_model`` with the encoder that needs no model."""
+    return vectors_from_model(store, "hashed-words", HashingEncoder, batch_size=2048)
+
+
 class HashingEncoder:
     """Signed feature hashing of words. It needs no model, and it sees shared wording, not shared meaning."""
 

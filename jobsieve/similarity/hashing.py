@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsieve.operators.grouping import BROADCAST_KEY_LIMIT, prefilter
+from jobsieve.operators.grouping import BROADCAST_KEY_LIMIT, largest_group, prefilter
 from jobsieve.settings import SimilaritySettings
 from jobsieve.similarity.tiles import Selection, compare_in_tiles, link_schema
 from jobsieve.similarity.vectors import SKETCH_BITS, SKETCH_WORDS, unpack
@@ -71,8 +71,7 @@ def hashed_links(
     times. Crowded buckets are compared in tiles and report what ``select`` picks. If ``probes`` is given,
     links are sought only from the points that meet it to points with a lower value in the column ``rank``.
     """
-    population = points.groupBy(*scope).count().agg(F.max("count")).first()[0] or 0
-    tables = HashTables.sized_for(population, settings.threshold, settings.recall)
+    tables = HashTables.sized_for(largest_group(points, scope), settings.threshold, settings.recall)
     entries = _bucket_entries(points, scope, tables)
     if probes is not None:
         entries = prefilter(entries, entries.where(probes), ["bucket"])

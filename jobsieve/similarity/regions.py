@@ -1,0 +1,96 @@
+"""Dividing vector space into overlapping regions, such that every close pair lies together in one.
+
+Each vector is at home with its nearest centre. If two close vectors have different homes, one of them lies
+within half their distance of the border between the two, so it is sent across as a guest (Das Sarma, He and
+Chaudhuri, 2014). The exact search then compares within regions only. Centres are learnt from a sample, which
+decides how much work is saved, up to the number of topics in the data, but never what is found.
+"""
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from jobsieve.similarity.vectors import unit_length, unpack
+
+# A vector's regions are the bits of one positive 64-bit integer.
+MAX_REGIONS = 63
+# The number of vectors collected to place the centres: 6 MB at 384 dimensions.
+_SAMPLE_SIZE = 4096
+_REFINEMENTS = 5
+
+
+@dataclass(frozen=True)
+class Regions:
+    """``centres``, the region bit of each, and how close to a border a vector has to be to cross it."""
+
+    centres: np.ndarray
+    bits: np.ndarray
+    reach: float
+
+    @classmethod
+    def learn(cls, points: DataFrame, floor: float) -> "Regions":
+        """Regions for finding all pairs of the points whose cosine is at least ``floor``."""
+        drawn = points.orderBy(F.xxhash64("key")).limit(_SAMPLE_SIZE).select("vector").toArrow()
+        sample = unit_length(unpack(drawn["vector"].unique()))
+        centres = _place_centres(sample)
+        apart = cls(centres, 1 << np.arange(len(centres)), math.sqrt(2 * (1 - floor)) / 2)
+        return cls(centres, 1 << _merge_overlapping(apart._cells(sample)), apart.reach)
+
+    def of(self, vector: Column) -> Column:
+        """The regions of a packed vector, as a bit set."""
+
+        @F.arrow_udf("bigint")
+        def regions(vectors: pa.Array) -> pa.Array:
+            cells = self._cells(unit_length(unpack(vectors)))
+            return pa.array(np.bitwise_or.reduce(cells * self.bits, axis=1))
+
+        return regions(vector)
+
+    def _cells(self, units: np.ndarray) -> np.ndarray:
+        """For each vector and centre, whether the vector is at home or a guest there."""
+        affinity = units @ self.centres.T
+        gaps = np.linalg.norm(self.centres[:, None] - self.centres, axis=2)
+        lead = affinity.max(axis=1, keepdims=True) - affinity
+        return lead <= self.reach * gaps[affinity.argmax(axis=1)] + 1e-6
+
+
+def spread_over_regions(points: DataFrame) -> DataFrame:
+    """Each point once per ``region`` among its ``regions``, with the lower ones in ``elsewhere``.
+
+    Two points that share several regions are thereby compared in the lowest of them only.
+    """
+    regions, region = F.col("regions"), F.col("region")
+    every_bit = F.expr(f"transform(sequence(0, {MAX_REGIONS - 1}), place -> shiftleft(1L, place))")
+    placed = points.withColumn("region", F.explode(F.filter(every_bit, lambda bit: regions.bitwiseAND(bit) != 0)))
+    return placed.withColumn("elsewhere", regions.bitwiseAND(region - 1)).drop("regions")
+
+
+def _place_centres(sample: np.ndarray) -> np.ndarray:
+    """K-means, started from vectors that lie as far apart as possible so that no topic is left out."""
+    chosen, closeness = [0], sample @ sample[0]
+    while len(chosen) < min(MAX_REGIONS, len(sample)):
+        chosen.append(closeness.argmin())
+        closeness = np.maximum(closeness, sample @ sample[chosen[-1]])
+    centres = sample[chosen]
+    for _ in range(_REFINEMENTS):
+        homes = (sample @ centres.T).argmax(axis=1)
+        centres = np.array([sample[homes == home].mean(axis=0) for home in np.unique(homes)])
+    return centres
+
+
+def _merge_overlapping(cells: np.ndarray) -> np.ndarray:
+    """Each cell's region. Two are merged whenever comparing within their union is less work than in both."""
+    members, region = cells.T.astype(np.float32), np.arange(cells.shape[1])
+    while True:
+        shared = members @ members.T
+        sizes = shared.diagonal()
+        saving = np.triu(sizes**2 + sizes[:, None] ** 2 - (sizes + sizes[:, None] - shared) ** 2, 1)
+        kept, merged = np.unravel_index(saving.argmax(), saving.shape)
+        if saving[kept, merged] <= 0:
+            return region
+        members[kept], members[merged] = np.maximum(members[kept], members[merged]), 0
+        region[region == merged] = kept

@@ -4,15 +4,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from jobsieve.operators.grouping import first_per_group, lookup, stack
+from jobsieve.operators.grouping import deal_out, first_per_group, largest_group, lookup, stack
 from jobsieve.settings import SimilaritySettings
 from jobsieve.similarity import selections
 from jobsieve.similarity.encoders import VectorSource
 from jobsieve.similarity.hashing import hashed_links
+from jobsieve.similarity.regions import Regions, spread_over_regions
 from jobsieve.similarity.tiles import Selection, compare_in_tiles, link_schema
 from jobsieve.similarity.vectors import VectorSet
-from jobsieve.sources.scratch import materialize
+from jobsieve.sources.scratch import materialize, stage
 
 # Copies are listed in chunks of about this many, so that one task never expands a whole large family.
 _CHUNK_SIZE = 512
@@ -29,12 +31,30 @@ def find_links(vectors: VectorSet, select: Selection, floor: float, settings: Si
 
     Hashing reaches down to the threshold only, whatever the ``floor`` is.
     """
-    scope = vectors.scope
+    scope, points = vectors.scope, vectors.points()
     if settings.approximate:
-        sketches = materialize(vectors.points().drop("vector"))
+        sketches = materialize(points.select(*scope, "key", "sketch"))
         return hashed_links(sketches, vectors.rows.select(*scope, "key", "vector"), scope, select, settings)
-    points = vectors.with_population(vectors.points())
-    return compare_in_tiles(points, scope, select, link_schema(points, scope), floor, settings.block_size)
+    points = points.select(*scope, "key", "vector")
+    return compare_exactly(vectors, points, select, link_schema(points, scope), floor, settings.block_size)
+
+
+def compare_exactly(
+    vectors: VectorSet, points: DataFrame, select: Selection, schema: StructType, floor: float, block_size: int
+) -> DataFrame:
+    """Show ``select`` every pair of points in a scope whose cosine reaches the floor, exactly once."""
+    largest = largest_group(vectors.directed, vectors.scope)
+    if largest <= block_size:
+        whole = points.withColumn("population", F.lit(largest))
+        return compare_in_tiles(whole, vectors.scope, select, schema, floor, block_size)
+
+    # Without a floor no pair is too far apart to matter, so all space is one region.
+    regions = Regions.learn(vectors.directed, floor).of(F.col("vector")) if floor > 0 else F.lit(1)
+    placed = spread_over_regions(stage(points.withColumn("regions", regions)))
+    group = [*vectors.scope, "region"]
+    sizes = placed.groupBy(*group).agg(F.count("*").alias("population"))
+    # A scope is a batch, so the broadcast holds at most 63 rows per calendar day.
+    return compare_in_tiles(placed.join(F.broadcast(sizes), group), group, select, schema, floor, block_size)
 
 
 def best_similarity(vectors: VectorSet, floor: float, settings: SimilaritySettings) -> DataFrame:
@@ -85,12 +105,10 @@ def close_pairs(vectors: VectorSet, settings: SimilaritySettings) -> DataFrame:
     chunks = materialize(copied.groupBy(*scope, "point", chunk).agg(F.collect_list("key").alias("keys")))
     own = chunks.select(*scope, F.col("point").alias("point_a"), F.col("point").alias("point_b")).distinct()
     pairs = links.unionByName(own.withColumn("cosine", F.lit(1.0)))
-    # The rows are few but each stands for many pairs, so they are dealt out evenly instead of by size.
-    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for end in "ab":
         listed = chunks.select(*scope, F.col("point").alias(f"point_{end}"), F.col("keys").alias(f"keys_{end}"))
         pairs = pairs.join(listed, [*scope, f"point_{end}"], "left")
-    pairs = pairs.repartition(tasks)
+    pairs = deal_out(pairs)
     for end in "ab":
         pairs = pairs.withColumn(end, F.explode(F.coalesce(f"keys_{end}", F.array(f"point_{end}"))))
     return pairs.where((F.col("point_a") != F.col("point_b")) | (F.col("a") < F.col("b"))).select(

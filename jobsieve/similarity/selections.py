@@ -57,21 +57,20 @@ def spanning_links(threshold: float, tile: Tile) -> Iterator[pa.Table]:
 
 
 def partners_abroad(threshold: float, tile: Tile) -> Iterator[pa.Table]:
-    """For each row and ``other_country``: its close ``pairs`` there under another id, and their cosines."""
-
-    def differs(side: Tile, name: str) -> np.ndarray:
-        codes = np.unique(np.concatenate([side.left[name], side.right[name]]), return_inverse=True)[1]
-        return codes[: len(side.left), None] != codes[len(side.left) :]
+    """For each row and ``other_country``: how many ``partners`` are close to it there, and their cosines.
 
+    Rows have a ``country`` and stand for a number of ``copies``.
+    """
     for side in tile.sides():
-        reposts = (side.cosines >= threshold) & differs(side, "id") & differs(side, "country")
-        countries = side.right["country"].to_numpy()
-        for country in np.unique(countries[reposts.any(axis=0)]):
-            there = countries == country
-            pairs = np.count_nonzero(reposts[:, there], axis=1)
-            totals = np.minimum(side.cosines[:, there], 1.0).sum(axis=1, where=reposts[:, there])
-            figures = {"other_country": pa.repeat(country, len(pairs)), "pairs": pairs, "cosine_sum": totals}
-            yield pa.table({**dict(zip(side.left.column_names, side.left.columns)), **figures}).filter(pairs > 0)
+        countries, codes = np.unique(side.right["country"].to_numpy(), return_inverse=True)
+        copies_by_country = np.eye(len(countries))[codes] * side.right["copies"].to_numpy()[:, None]
+        close = side.cosines >= threshold
+        partners = close.astype(np.float64) @ copies_by_country
+        cosine_sums = np.where(close, np.minimum(side.cosines, 1.0), 0.0) @ copies_by_country
+        rows, columns = np.nonzero((partners > 0) & (side.left["country"].to_numpy()[:, None] != countries))
+        found = side.left.take(rows).append_column("other_country", pa.array(countries[columns], pa.string()))
+        found = found.append_column("partners", pa.array(partners[rows, columns]))
+        yield found.append_column("cosine_sum", pa.array(cosine_sums[rows, columns]))
 
 
 def label_components(ends: np.ndarray, other_ends: np.ndarray, nodes: int) -> np.ndarray:

@@ -1,10 +1,12 @@
 """Exact comparison of a group of vectors of any size, as many matrix products of bounded size.
 
-A group is cut into blocks by hash and each pair of blocks, a *tile*, is one unit of work. A tile hands back
-only what its caller selects, such as each row's best match, so cosines are never shuffled in bulk.
+A group is cut into blocks by hash. Each pair of blocks is one unit of work, which goes through its cosines
+a *tile* at a time. A tile hands back only what its caller selects, such as each row's best match, so
+cosines are never shuffled in bulk.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
 import numpy as np
@@ -15,14 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from jobsieve.similarity.vectors import unpack
+from jobsieve.operators.grouping import deal_out
+from jobsieve.similarity.vectors import unit_length, unpack
 
+# The cosines of a full tile take 19 MB.
+_TILE_EDGE = 1536
 # Covers the rounding of a single-precision dot product of unit vectors many times over.
 _SINGLE_PRECISION_SLACK = 1e-3
 
 
 class Tile(NamedTuple):
-    """The cosines between two blocks of rows in key order. A row's cosine to itself is minus infinity."""
+    """The cosines between two runs of rows in key order. A row's cosine to itself is minus infinity."""
 
     left: pa.Table
     right: pa.Table
@@ -33,7 +38,7 @@ class Tile(NamedTuple):
         return self.left is self.right
 
     def sides(self) -> Iterator["Tile"]:
-        """The tile as seen from each of its blocks."""
+        """The tile as seen from each of its edges."""
         yield self
         if not self.is_diagonal:
             yield Tile(self.right, self.left, self.cosines.T)
@@ -57,8 +62,9 @@ def compare_in_tiles(
 ) -> DataFrame:
     """Apply ``select`` to every tile of every group and return the ``schema`` columns of what it yields.
 
-    Points have a ``key``, a ``vector`` and the ``population`` of their group. With a ``floor`` above zero,
-    a tile leaves out the rows that are proven to have no cosine that high in it.
+    Points have a ``key``, a ``vector`` and the ``population`` of their group. Two points are not compared
+    if the bit sets in their optional column ``elsewhere`` overlap. With a ``floor`` above zero, a tile leaves
+    out the rows that are proven to have no cosine that high in it.
     """
     blocks = F.greatest(F.ceil(F.col("population") / block_size), F.lit(1)).cast("int")
     placed = points.withColumn("_block", F.pmod(F.xxhash64("key"), blocks).cast("int"))
@@ -69,35 +75,48 @@ def compare_in_tiles(
     arrow_schema = to_arrow_schema(schema)
 
     def compare(rows: pa.Table) -> pa.Table:
-        tile = _build_tile(rows, floor)
-        found = [table.select(arrow_schema.names).cast(arrow_schema) for table in select(tile)] if tile else []
-        return pa.concat_tables([arrow_schema.empty_table(), *found])
-
-    return spread.drop("_partner", "population").groupBy(*group, "_left", "_right").applyInArrow(compare, schema)
+        found = (table for tile in _tiles(rows, floor) for table in select(tile))
+        typed = (table.select(arrow_schema.names).cast(arrow_schema) for table in found)
+        return pa.concat_tables([arrow_schema.empty_table(), *typed])
+
+    pair = [*group, "_left", "_right"]
+    return deal_out(spread.drop("_partner", "population"), *pair).groupBy(*pair).applyInArrow(compare, schema)
+
+
+def _tiles(rows: pa.Table, floor: float) -> Iterator[Tile]:
+    vectors, described = unpack(rows["vector"]), rows.drop_columns("vector").combine_chunks()
+    outlines = _outlines(vectors, floor) if floor > 0 else None
+    elsewhere = rows["elsewhere"].to_numpy() if "elsewhere" in rows.column_names else np.zeros(len(rows), int)
+    for left, right in _tile_rows(described):
+        diagonal = left is right
+        if outlines is not None:
+            possible = outlines[left] @ outlines[right].T >= floor - _SINGLE_PRECISION_SLACK
+            if diagonal:
+                np.fill_diagonal(possible, False)
+            left = left[possible.any(axis=1)]
+            right = left if diagonal else right[possible.any(axis=0)]
+        if not left.size:
+            continue
+
+        cosines, left_rows = _cosines(vectors[left], vectors[right]), described.take(left)
+        if diagonal:
+            np.fill_diagonal(cosines, -np.inf)
+        for row in np.flatnonzero(elsewhere[left]):
+            cosines[row, elsewhere[left[row]] & elsewhere[right] != 0] = -np.inf
+        yield Tile(left_rows, left_rows if diagonal else described.take(right), cosines)
 
 
-def _build_tile(rows: pa.Table, floor: float) -> Tile | None:
-    vectors, described = unpack(rows["vector"]), rows.drop_columns("vector")
+def _tile_rows(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers along both edges of each tile that a pair of blocks is cut into."""
     in_key_order = pc.sort_indices(rows["key"]).to_numpy()
     blocks = rows["_block"].to_numpy()[in_key_order]
-    left_block, right_block = rows["_left"][0].as_py(), rows["_right"][0].as_py()
-    left, right = in_key_order[blocks == left_block], in_key_order[blocks == right_block]
-    diagonal = left_block == right_block
 
-    if floor > 0:
-        outlines = _outlines(vectors, floor)
-        possible = outlines[left] @ outlines[right].T >= floor - _SINGLE_PRECISION_SLACK
-        if diagonal:
-            np.fill_diagonal(possible, False)
-        left = left[possible.any(axis=1)]
-        right = left if diagonal else right[possible.any(axis=0)]
-    if not left.size or not right.size:
-        return None
+    def edges(block: int) -> list[np.ndarray]:
+        members = in_key_order[blocks == block]
+        return [members[start : start + _TILE_EDGE] for start in range(0, len(members), _TILE_EDGE)]
 
-    cosines, left_rows = _cosines(vectors[left], vectors[right]), described.take(left)
-    if diagonal:
-        np.fill_diagonal(cosines, -np.inf)
-    return Tile(left_rows, left_rows if diagonal else described.take(right), cosines)
+    left, right = rows["_left"][0].as_py(), rows["_right"][0].as_py()
+    return combinations_with_replacement(edges(left), 2) if left == right else product(edges(left), edges(right))
 
 
 def _outlines(vectors: np.ndarray, floor: float) -> np.ndarray:
@@ -106,8 +125,7 @@ def _outlines(vectors: np.ndarray, floor: float) -> np.ndarray:
     The tail of each unit vector is replaced by its length (Cauchy-Schwarz). The higher the floor, the
     shorter the head that is needed to rule out unrelated rows: a third at 0.92.
     """
-    doubles = vectors.astype(np.float64)
-    units = doubles / np.linalg.norm(doubles, axis=1, keepdims=True)
+    units = unit_length(vectors)
     head = int(vectors.shape[1] * np.clip(4.2 * (1 - floor), 0.125, 1))
     tails = np.linalg.norm(units[:, head:], axis=1, keepdims=True)
     return np.hstack([units[:, :head], tails], dtype=np.float32)

@@ -6,7 +6,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from jobsieve.operators.grouping import lookup
@@ -36,33 +36,25 @@ class VectorSet:
         """From rows with an ``embedding`` and a column ``key`` that is unique within the scope."""
         return cls(stage(pack(embedded.withColumn("key", F.col(key)), dimensions, sketched)), tuple(scope))
 
-    def points(self) -> DataFrame:
-        """``(scope, key, vector, sketch)`` of every point."""
-        return (
-            self._directed()
-            .groupBy(*self.scope, "direction")
-            .agg(F.min("key").alias("key"), *(F.min_by(name, "key").alias(name) for name in ("vector", "sketch")))
-            .drop("direction")
-        )
-
-    def with_population(self, points: DataFrame, counted: str = "direction") -> DataFrame:
-        """Add the ``population`` of each point's scope: about how many values of ``counted`` it holds."""
-        population = F.approx_count_distinct(counted).alias("population")
-        sizes = self._directed().groupBy(*self.scope).agg(population)
-        if not self.scope:
-            return points.withColumn("population", F.lit(sizes.first()[0]))
-        # A scope is a batch, so the broadcast holds one row per calendar day.
-        return points.join(F.broadcast(sizes), list(self.scope))
-
-    def members(self) -> DataFrame:
+    @property
+    def directed(self) -> DataFrame:
+        """The rows that can be close to another: those with a vector other than zero."""
+        return self.rows.where(F.col("direction").isNotNull())
+
+    def points(self, *apart_by: str) -> DataFrame:
+        """``(scope, key, copies, vector, sketch)`` of every point, optionally split by further columns."""
+        shared = [F.min_by(name, "key").alias(name) for name in ("vector", "sketch")]
+        return self._copies(apart_by).agg(F.min("key").alias("key"), F.count("*").alias("copies"), *shared).drop("direction")
+
+    def members(self, *apart_by: str) -> DataFrame:
         """Every row with its ``point`` and that point's ``copies``. A row without a direction stands alone."""
-        same_point = [*self.scope, "direction"]
-        groups = self._directed().groupBy(*same_point).agg(F.min("key").alias("point"), F.count("*").alias("copies"))
-        placed = lookup(self.rows.drop("vector", "sketch"), groups, same_point).drop("direction")
-        return placed.withColumns({"point": F.coalesce("point", "key"), "copies": F.coalesce("copies", F.lit(1))})
+        groups = self._copies(apart_by).agg(F.min("key").alias("point"), F.count("*").alias("copies")).where("copies > 1")
+        placed = lookup(self.rows.drop("vector", "sketch"), groups, [*self.scope, "direction", *apart_by])
+        alone = {"point": F.coalesce("point", "key"), "copies": F.coalesce("copies", F.lit(1))}
+        return placed.withColumns(alone)
 
-    def _directed(self) -> DataFrame:
-        return self.rows.where(F.col("direction").isNotNull())
+    def _copies(self, apart_by: Sequence[str]) -> GroupedData:
+        return self.directed.groupBy(*self.scope, "direction", *apart_by)
 
 
 def pack(embedded: DataFrame, dimensions: int, sketched: bool = False) -> DataFrame:
@@ -89,6 +81,13 @@ def unpack(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(vectors.to_numpy(zero_copy_only=False)), np.float32).reshape(len(vectors), -1)
 
 
+def unit_length(vectors: np.ndarray) -> np.ndarray:
+    """The rows of a matrix, none of them zero, scaled to length one in double precision."""
+    doubles = vectors.astype(np.float64)
+    doubles /= np.sqrt(np.einsum("ij,ij->i", doubles, doubles))[:, None]
+    return doubles
+
+
 def _pack_batch(embeddings: pa.ListArray, planes: np.ndarray) -> pa.StructArray:
     dimensions = len(planes)
     matrix = np.full((len(embeddings), dimensions), np.nan, np.float32)

@@ -40,5 +40,5 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows once into scratch Parquet, for readers that each need only some columns or partitions."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.option("parquet.enable.dictionary", False).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -21,7 +21,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsieve.functions.json_text import join_objects, other_fields, using
+from jobsieve.functions.json_text import join_objects, other_fields
 from jobsieve.functions.text import folder_name
 from jobsieve.schemas import Schema, ddl
 from jobsieve.sources.files import Folder
@@ -179,9 +179,6 @@ class RecordTable(Table):
 
     def _save(self, rows: DataFrame, path: str) -> None:
         known = F.to_json(F.struct(*self._fields), {"ignoreNullFields": "false"})
-        parts = F.struct(known.alias("known"), other_fields(F.col("extra"), self._fields).alias("others"))
-        line = using(parts, lambda part: join_objects(part["known"], part["others"]))
-        lines = self._arranged(rows, {**self.schema, "extra": "string"}).select(
-            *self._partitions, line.alias("value")
-        )
+        line = join_objects(known, other_fields(F.col("extra"), self._fields)).alias("value")
+        lines = self._arranged(rows, {**self.schema, "extra": "string"}).select(*self._partitions, line)
         lines.write.partitionBy(*self._partitions).text(path)
