@@ -130,7 +130,7 @@ def _api_pages(pick):
 
 def _bronze_files(pick):
     names = ["top.json", "_a/.b.json", "a b/c+d%20.json", "ü/é:1.json", "../up.json", "/a//b.json", "k=v/[*].json"]
-    names += ["a/x.json.tmp", "a/X.JSON", "a/", *(f"source{number % 2}/us/{number}.json" for number in range(12))]
+    names += ["a/x.json.tmp", "a/X.JSON", "a/", *(f"source{number % 2}/us/2026-03-0{number % 3}-{number}.json" for number in range(12))]
     contents = {name: json.dumps(_json_entries(pick), indent=pick([None, 2])) for name in names}
     contents.update({f"broken/{number}.json": text for number, text in enumerate([*BROKEN_JSON, "[]", "{}"])})
     for name, content in contents.items():

@@ -1,11 +1,58 @@
-"""Running SQL in DuckDB over a folder of tables, and comparing two results row by row."""
+"""Building small inputs, running SQL in DuckDB, and comparing results."""
 
 import math
-from datetime import datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+
+from jobsieve import schemas
+from jobsieve.session import small_frame
+
+DAY_1, DAY_2, DAY_3 = date(2026, 5, 1), date(2026, 5, 2), date(2026, 5, 3)
+
+# A posting without a fault, made up for the tests.
+POSTING = {
+    "title": "Data Engineer",
+    "company": "Acme",
+    "description": "Build pipelines",
+    "location": "Austin",
+    "salary_min": 90_000.0,
+    "salary_max": 120_000.0,
+    "redirect_url": "https://example.com/1",
+    "_source": "jobs_api",
+}
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def bronze(spark: SparkSession, *changes: dict) -> DataFrame:
+    """One raw posting for each set of changes to the faultless one, with ids from 1."""
+    raw = {**POSTING, "run_date": DAY_1, "bronze_key": "a.json", "_country": "us", "_ingested_at": "2026-05-01T08:00Z"}
+    return small_frame(spark, _numbered(raw, changes), {**schemas.BRONZE, "extra": "string"})
+
+
+def silver(spark: SparkSession, *changes: dict) -> DataFrame:
+    """Like ``bronze``, for cleaned postings."""
+    stamps = dict.fromkeys(("ingested_at", "processed_at"), datetime(2026, 5, 1, tzinfo=UTC))
+    cleaned = {**POSTING, **stamps, "batch_date": DAY_1, "country": "US", "seniority": "mid", "is_remote": False}
+    return small_frame(spark, _numbered(cleaned, changes), schemas.SILVER)
+
+
+def column(rows: DataFrame, name: str, order_by: str = "row_id") -> list:
+    return [row[name] for row in rows.orderBy(order_by).collect()]
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan after running the query, with the choices of adaptive execution in it."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
 def sql_result(sql: str, folder: str | Path) -> pa.Table:
@@ -16,6 +63,18 @@ def sql_result(sql: str, folder: str | Path) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def true_cosines(folder: str, threshold: float = 0.92) -> dict[tuple[str, str], float]:
+    """By brute force: every ordered pair of ids in the folder's vectors that is at least that close."""
+    units = {}
+    for row in pq.read_table(f"{folder}/posting_vectors.parquet").to_pylist():
+        vector = np.array(row["embedding"], float)
+        if len(vector) == 384 and np.isfinite(vector).all() and vector.any():
+            units[row["id"]] = vector / np.linalg.norm(vector)
+    ids, matrix = list(units), np.array(list(units.values()))
+    cosines = matrix @ matrix.T
+    return {(ids[one], ids[other]): cosines[one, other] for one, other in np.argwhere(cosines >= threshold) if one != other}
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows, in any row order. Floats may differ in their last digits."""
     assert [(field.name, _kind(field.type)) for field in actual.schema] == [
@@ -27,6 +86,10 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
 
 
+def _numbered(template: dict, changes: tuple[dict, ...]) -> list[dict]:
+    return [{**template, "row_id": number, "id": str(number), **change} for number, change in enumerate(changes, 1)]
+
+
 def _kind(data_type: pa.DataType) -> str:
     if pa.types.is_list(data_type):
         return f"list<{_kind(data_type.value_type)}>"
