@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from jobsieve.judge.clients import configured_providers
 from jobsieve.operators import rules, serving
 from jobsieve.plans import daily, evaluation, feedback, gold, ingestion, reprocessing, silver
-from jobsieve.plans.batches import within
+from jobsieve.plans.batches import DateRange, resolve
+from jobsieve.queries.catalog import all_queries
 from jobsieve.session import build_session
 from jobsieve.settings import API_COUNTRIES, JudgeSettings, Settings, SimilaritySettings
 from jobsieve.similarity import encoders
@@ -56,6 +57,11 @@ _OPTIONS = {
     },
     "pass_mark": {"--pass-mark": {"type": float, "default": Settings.pass_mark}},
     "period": {"--period": {"type": int, "default": 7, "help": "days before the latest batch"}},
+    "query": {
+        "query": {"choices": sorted(all_queries())},
+        "tables": {"help": "the folder that holds <table>.parquet"},
+        "--output": {"help": "a new folder for the whole result; without it the first rows are shown"},
+    },
     "source": {"--source": {}},
     "page": {"--country": {}, "--limit": {"type": int, "default": 10}},
 }
@@ -125,7 +131,8 @@ class Commands:
     def feedback(self) -> bool:
         """Queue the raw originals of low scorers."""
         lake, days = self.lake, self._dates(self.lake.results)
-        runs = feedback.run_feedback(lake.results.read(days), lake.bronze.read_whole(), lake, days, self.options.pass_mark)
+        results, originals = lake.results.read(days), lake.bronze.read_whole()
+        runs = feedback.run_feedback(results, originals, lake, days, self.options.pass_mark)
         return not any(run.alert for run in runs)
 
     @_command("today", "similarity", "judge", "pass_mark")
@@ -168,9 +175,18 @@ class Commands:
         """Print a page of cleaned postings."""
         _print(serving.browse(self.lake.silver.read(), self.options.source, self.options.country, self.options.limit))
 
+    @_command("query")
+    def query(self) -> None:
+        """Run a ready-made query over a folder of Parquet tables."""
+        rows = all_queries()[self.options.query](self.spark, self.options.tables)
+        if self.options.output:
+            rows.write.parquet(self.options.output)
+        else:
+            rows.show(truncate=60)
+
     def _dates(self, table: Table) -> list[date]:
         options = self.options
-        return [options.date] if options.date else within(table.dates(), options.first, options.last)
+        return resolve(options.date or DateRange(options.first, options.last), table.dates)
 
     @cached_property
     def _today(self) -> date:
@@ -205,7 +221,7 @@ class Commands:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="jobsieve", description=__doc__)
-    parser.add_argument("--lake", required=True, help="the root folder of all tables")
+    parser.add_argument("--lake", default="lake", help="the root folder of all tables")
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for name, method in vars(Commands).items():
         if hasattr(method, "option_groups"):

@@ -12,7 +12,7 @@ from jobsieve.functions.text import text_list
 from jobsieve.models.training import Fitted, facts, fit_and_store, is_held_out, words
 from jobsieve.operators import rules
 from jobsieve.settings import NEUTRAL_SCORE, CleaningRules
-from jobsieve.sources.scratch import materialize
+from jobsieve.sources.scratch import materialize, stage
 
 log = logging.getLogger(__name__)
 
@@ -34,9 +34,10 @@ def predict_judge_scores(silver: DataFrame, verdicts: DataFrame, root: str) -> F
         "batch_date",
         "row_id",
         is_held_out().alias("held_out"),
-        F.concat(shape, "field_issues", words("title"), words("description")).alias("terms"),
+        # Case keeps a word of the title apart from the same word in the description.
+        F.concat(shape, "field_issues", words(F.upper("title")), words(F.lower("description"))).alias("terms"),
     )
-    postings = described.join(labels, ["batch_date", "row_id"], "left")
+    postings = stage(described.join(labels, ["batch_date", "row_id"], "left"))
     actual = F.col("judge_score")
     training = postings.where(~F.col("held_out") & actual.isNotNull()).withColumn("label", actual.cast("double"))
     ridge = LinearRegression(solver="normal", regParam=2.0)
@@ -55,9 +56,8 @@ def predict_judge_scores(silver: DataFrame, verdicts: DataFrame, root: str) -> F
 def check_salaries(silver: DataFrame, root: str, suspicious_share: float = 0.5) -> Fitted:
     """Learn the pay that a role, level and country lead one to expect, and flag offers far below it."""
     context = facts(country=F.col("country"), seniority=F.col("seniority"), remote=F.col("is_remote"))
-    postings = silver.select(
-        "row_id", is_held_out().alias("held_out"), "salary_min", F.concat(context, words("title")).alias("terms")
-    )
+    terms = F.concat(context, words(F.lower("title"))).alias("terms")
+    postings = stage(silver.select("row_id", is_held_out().alias("held_out"), "salary_min", terms))
     salary = F.col("salary_min")
     labelled = salary.between(*PLAUSIBLE_SALARIES)
     # Level and currency multiply pay, so they add up in its logarithm.
@@ -85,13 +85,12 @@ def check_salaries(silver: DataFrame, root: str, suspicious_share: float = 0.5)
 
 def check_seniority(silver: DataFrame, root: str) -> Fitted:
     """Naive Bayes from the description to the level that the title gave; a ``mismatch`` deserves a look."""
-    postings = silver.select(
-        "row_id", is_held_out().alias("held_out"), "seniority", words("description").alias("terms")
-    )
+    terms = words(F.lower("description")).alias("terms")
+    postings = stage(silver.select("row_id", is_held_out().alias("held_out"), "seniority", terms))
     training = postings.where(~F.col("held_out")).withColumnRenamed("seniority", "label")
     stages = [
         StringIndexer(inputCol="label", outputCol="level", stringOrderType="alphabetAsc"),
-        NaiveBayes(labelCol="level", modelType="bernoulli"),
+        NaiveBayes(labelCol="level", modelType="bernoulli", probabilityCol=""),
     ]
     model, folder = fit_and_store(training, stages, 4096, CleaningRules().default_seniority, root)
 

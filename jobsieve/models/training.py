@@ -5,11 +5,13 @@ from collections.abc import Mapping
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobsieve.functions.text import text_list
+
 # A term has to occur in this many training rows to become a feature.
 _MIN_ROWS_PER_TERM = 5
 
@@ -27,35 +29,30 @@ def is_held_out() -> Column:
     return F.substring(F.md5(F.coalesce("id", F.lit(""))), 1, 1).isin("0", "1", "2")
 
 
-def words(name: str) -> Column:
-    """The distinct words of a whole text column, as terms that are marked with the column's name."""
-    found = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(name, F.lit(""))), F.lit(r"\p{L}+"), 0))
-    return F.transform(found, lambda word: F.concat(F.lit(f"{name}:"), word))
+def words(text: Column) -> Column:
+    """The distinct words of a whole text, in any language."""
+    return F.array_remove(F.array_distinct(F.split(F.coalesce(text, F.lit("")), r"\P{L}+")), "")
 
 
 def facts(**values: Column) -> Column:
     """Categorical values as terms such as ``country=US``. Null is a value of its own."""
-    return F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items()))
+    return F.array(*(F.format_string(f"{name}=%s", value) for name, value in values.items()))
 
 
 def fit_and_store(
-    training: DataFrame, stages: list[Estimator | Transformer], features: int, default_label: object, root: str
+    training: DataFrame, stages: list[Estimator], features: int, default_label: str | float, root: str
 ) -> tuple[PipelineModel, str]:
     """Fit stages to rows of ``(terms, label)``, store the model in a new folder, and load it from there.
 
     The ``features`` commonest terms are used. Without any training row the model gives ``default_label``.
     """
-    examples = training.select("terms", "label").persist()
-    try:
-        vectorizer = CountVectorizerModel.from_vocabulary(
-            _vocabulary(examples, features), inputCol="terms", outputCol="features", binary=True
-        )
-        prior = training.sparkSession.range(1).select(facts().cast("array<string>"), F.lit(default_label))
-        model = Pipeline(stages=[vectorizer, *stages]).fit(prior.toDF("terms", "label") if examples.isEmpty() else examples)
-    finally:
-        examples.unpersist()
+    examples = training.select("terms", "label")
+    if examples.isEmpty():
+        examples = training.sparkSession.range(1).select(text_list(), F.lit(default_label)).toDF(*examples.columns)
+    vocabulary = _vocabulary(examples, features)
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
     folder = f"{root}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    model.save(folder)
+    Pipeline(stages=[vectorizer, *stages]).fit(examples).save(folder)
     return PipelineModel.load(folder), folder
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from jobsieve.sources.scratch import materialize
 
-# The most 64-bit keys that are broadcast: 16 MB of values, under 100 MB as a hash table.
-BROADCAST_KEY_LIMIT = 2_000_000
+# The size of a broadcast Bloom filter: 16 MB of bits, about 100 MB as a hash table when full.
+FILTER_WORDS = 2**21
 
 Order = Sequence[str | Column]
 
@@ -81,13 +81,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Thin out wide rows ahead of a join with ``wanted``, so that few of them are shuffled.
 
-    Hashes of the wanted keys are broadcast if a count shows that they fit. Otherwise all rows go on.
-    Either way a superset of the matching rows comes back, and the join that follows decides.
+    The wanted keys are folded into a Bloom filter of at most ``FILTER_WORDS`` rows, however many they are, and
+    that is broadcast. All matching rows come back, along with others once the keys run into the millions; the join
+    that follows decides.
     """
-    hashes = materialize(wanted.select(F.xxhash64(*keys).alias("_wanted")).distinct())
-    if hashes.count() > BROADCAST_KEY_LIMIT:
-        return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    hashed = {
+        "_word": F.expr(f"pmod(_hash, {FILTER_WORDS})"),
+        "_bits": F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {start}) & 63))" for start in (40, 46, 52))),
+    }
+    probed, marked = (frame.withColumn("_hash", F.xxhash64(*keys)).withColumns(hashed) for frame in (rows, wanted))
+    words = marked.groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    return probed.join(F.broadcast(words), "_word").where("_set & _bits = _bits").select(*rows.columns)
 
 
 def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:

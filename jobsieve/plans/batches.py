@@ -2,8 +2,9 @@
 
 import logging
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Collection
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
@@ -11,8 +12,17 @@ from jobsieve.sources.table import on_dates
 
 log = logging.getLogger(__name__)
 
-# One run date, several, or None for every date in the input.
-Dates = date | Iterable[date] | None
+
+class DateRange(NamedTuple):
+    """Whichever dates an input has from ``first`` through ``last``. Either end may be open."""
+
+    first: date | None = None
+    last: date | None = None
+
+
+# One run date, several, or a range.
+Dates = date | Collection[date] | DateRange
+ALL_DATES = DateRange()
 
 
 class MissingBatchError(LookupError):
@@ -24,30 +34,26 @@ def dates_of(rows: DataFrame, column: str = "batch_date") -> list[date]:
     return sorted(day for (day,) in rows.select(column).distinct().collect())
 
 
-def listed(dates: date | Iterable[date]) -> list[date]:
+def resolve(dates: Dates, available: Callable[[], list[date]]) -> list[date]:
+    """The dates as a list. The available ones are looked up for a range only."""
+    if isinstance(dates, DateRange):
+        return [day for day in available() if (dates.first or day) <= day <= (dates.last or day)]
     return [dates] if isinstance(dates, date) else sorted(set(dates))
 
 
-def within(dates: Iterable[date], first: date | None, last: date | None) -> list[date]:
-    """The dates from ``first`` through ``last``; either end may be open."""
-    return [day for day in dates if (first or date.min) <= day <= (last or date.max)]
-
-
-def require(dates: Dates, available: Iterable[date]) -> list[date]:
-    """The dates asked for, which must all be available, or else every available one."""
-    wanted = listed(available if dates is None else dates)
-    missing = sorted(set(wanted).difference(available))
-    if missing:
+def require(dates: Dates, available: list[date]) -> list[date]:
+    """Like ``resolve``, where every date that is asked for by name must be available."""
+    wanted = resolve(dates, lambda: available)
+    if missing := sorted(set(wanted) - set(available)):
         raise MissingBatchError(f"no input for {', '.join(map(str, missing))}")
     return wanted
 
 
 def select_batches(rows: DataFrame, dates: Dates) -> tuple[DataFrame, list[date]]:
     """The rows of the batches asked for, and those batches' dates."""
-    if dates is not None:
-        dates = listed(dates)
-        rows = rows.where(on_dates("batch_date", dates))
-    return rows, require(dates, dates_of(rows))
+    days = resolve(dates, lambda: dates_of(rows))
+    selected = rows.where(on_dates("batch_date", days))
+    return selected, days if isinstance(dates, DateRange) else require(days, dates_of(selected))
 
 
 def count_by_date(rows: DataFrame, column: str = "batch_date") -> Counter[date]:

@@ -13,7 +13,7 @@ from jobsieve.judge.providers import Provider
 from jobsieve.operators.grouping import keep_highest, side_by_side
 from jobsieve.plans import evaluation, feedback, gold, ingestion, silver
 from jobsieve.plans.audit import ERROR, Audit, Tally
-from jobsieve.plans.batches import Dates, count_by_date, dates_of, within
+from jobsieve.plans.batches import ALL_DATES, Dates, count_by_date, dates_of, resolve
 from jobsieve.session import small_frame
 from jobsieve.settings import Settings
 from jobsieve.similarity.encoders import VectorSource
@@ -30,11 +30,14 @@ _GATE = {
 }
 
 
-def process_batches(bronze: DataFrame, lake: Lake, dates: Dates = None, settings: Settings = Settings()) -> DataFrame:
+def process_batches(
+    bronze: DataFrame, lake: Lake, dates: Dates = ALL_DATES, settings: Settings = Settings()
+) -> DataFrame:
     """Silver for each date, then Gold for those that pass the gate. Returns the counts of each batch."""
     batches = silver.build_silver(bronze, lake, dates, settings.cleaning)
     passed = [batch.batch_date for batch in batches if batch.gate_passed]
     gold.build_gold(lake.silver.read(passed), lake, passed, settings.skills)
+    gold.withdraw_gold(lake, [batch.batch_date for batch in batches if not batch.gate_passed])
     gates = small_frame(lake.spark, ({name: getattr(batch, name) for name in _GATE} for batch in batches), _GATE)
     return side_by_side(["batch_date"], gates, gold.count_gold_rows(lake, passed)).fillna(0)
 
@@ -55,13 +58,14 @@ class DailyRun:
     settings: Settings = Settings()
     name: str = "daily"
 
-    def run(self, first: date | None = None, last: date | None = None) -> DataFrame:
-        """Process the searches' run dates within a range, and return one report row for each."""
-        lake, days = self.lake, within(dates_of(self.searches, "run_date"), first, last)
+    def run(self, dates: Dates = ALL_DATES) -> DataFrame:
+        """Process the searches of the given run dates, and return one report row for each."""
+        lake, days = self.lake, resolve(dates, lambda: dates_of(self.searches, "run_date"))
         self._resume("ingest", days, self._ingest)
         if due := Audit(lake, self.name).unfinished(silver.LAST_STAGE, days):
             silver.build_silver(lake.bronze.read(due), lake, due, self.settings.cleaning, self.name)
         passed = sorted(set(days).intersection(lake.silver.dates()))
+        gold.withdraw_gold(lake, sorted(set(days) - set(passed)))
         self._resume("gold", passed, self._aggregate)
         self._resume("mart", passed, self._load)
         self._resume("evaluate", passed, self._evaluate)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions.instants import parse_date
 from jobsieve.operators import cleaning, feedback
-from jobsieve.plans.batches import Dates, report, select_batches
+from jobsieve.plans.batches import ALL_DATES, Dates, report, select_batches
 from jobsieve.schemas import FEEDBACK_HISTORY
 from jobsieve.session import concurrently, small_frame
 from jobsieve.settings import PASS_MARK, CleaningRules
@@ -33,7 +33,7 @@ def run_feedback(
     results: DataFrame,
     bronze: DataFrame,
     lake: Lake,
-    dates: Dates = None,
+    dates: Dates = ALL_DATES,
     pass_mark: float = PASS_MARK,
     alert_share: float = 0.5,
     on_alert: Callable[[Row], None] = log_alert,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.operators import gold
 from jobsieve.operators.grouping import stack
-from jobsieve.plans.batches import Dates, require, select_batches
+from jobsieve.plans.batches import ALL_DATES, Dates, require, select_batches
 from jobsieve.schemas import conform
 from jobsieve.session import concurrently
 from jobsieve.settings import SKILLS
@@ -17,7 +17,7 @@ from jobsieve.sources.lake import Lake
 from jobsieve.sources.table import Table
 
 
-def build_gold(silver: DataFrame, lake: Lake, dates: Dates = None, skills: Sequence[str] = SKILLS) -> list[date]:
+def build_gold(silver: DataFrame, lake: Lake, dates: Dates = ALL_DATES, skills: Sequence[str] = SKILLS) -> list[date]:
     """Replace the three Gold tables for each date, and return the dates. Each must have Silver rows."""
     postings, days = select_batches(silver, dates)
     # The aggregates read different columns, so three narrow scans cost less than caching the batch.
@@ -30,7 +30,13 @@ def build_gold(silver: DataFrame, lake: Lake, dates: Dates = None, skills: Seque
     return days
 
 
-def load_mart(lake: Lake, dates: Dates = None) -> list[date]:
+def withdraw_gold(lake: Lake, dates: Sequence[date]) -> None:
+    """Take back any Gold of dates that no longer have Silver rows. The mart keeps serving its last load."""
+    for table in (lake.gold_metrics, lake.gold_skills, lake.gold_quality):
+        table.replace(table.read([]), set(dates).intersection(table.dates()))
+
+
+def load_mart(lake: Lake, dates: Dates = ALL_DATES) -> list[date]:
     """Replace each date in the three mart tables with its stored Gold rows, and return the dates."""
     days = require(dates, lake.gold_quality.dates())
 

@@ -86,15 +86,16 @@ def _with_first_row_id(arrays: DataFrame, order: Sequence[str], length: Column,
 
     A date's ids follow the given order, and start above those of the feeds that this landing leaves in place.
     """
-    feed = ["run_date", "_feed"]
-    counted = running_total(arrays.select(*feed, *order, length.alias("length")), feed[:1], order, F.col("length"), "end")
+    feed, array_key = ["run_date", "_feed"], ["run_date", *order]
+    lengths = arrays.select(*feed, *order, length.alias("length"))
+    counted = running_total(lengths, ["run_date"], order, F.col("length"), "end")
     stored = lake.bronze.read(dates_of(counted, "run_date")).groupBy(*feed).agg(F.max("row_id").alias("taken"))
     staying = stored.join(counted.select(*feed).distinct(), feed, "left_anti")
-    taken = staying.groupBy("run_date").agg(F.max("taken").alias("taken"))
-    first = F.coalesce("taken", F.lit(0)) + F.col("end") - F.col("length") + 1
     # The broadcast holds one row per calendar day.
-    starts = counted.join(F.broadcast(taken), "run_date", "left").select("run_date", *order, first.alias("first_row_id"))
-    return arrays.join(starts, ["run_date", *order])
+    taken = F.broadcast(staying.groupBy("run_date").agg(F.max("taken").alias("taken")))
+    first = F.coalesce("taken", F.lit(0)) + F.col("end") - F.col("length") + 1
+    starts = counted.join(taken, "run_date", "left").select(*array_key, first.alias("first_row_id"))
+    return arrays.join(starts, array_key)
 
 
 def _extra_fields(**lineage: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.operators import cleaning
 from jobsieve.plans.audit import Audit
-from jobsieve.plans.batches import Dates, count_by_date, dates_of, listed, within
+from jobsieve.plans.batches import ALL_DATES, Dates, count_by_date, dates_of, resolve
 from jobsieve.schemas import SILVER
 from jobsieve.settings import CleaningRules
 from jobsieve.sources.lake import Lake
@@ -38,12 +38,12 @@ class SilverBatch(NamedTuple):
 def build_silver(
     bronze: DataFrame,
     lake: Lake,
-    dates: Dates = None,
+    dates: Dates = ALL_DATES,
     rules: CleaningRules = CleaningRules(),
     run_name: str | None = None,
 ) -> list[SilverBatch]:
     """Replace the Silver rows and the quarantine of each date, even with nothing, and audit every stage."""
-    days = dates_of(bronze, "run_date") if dates is None else listed(dates)
+    days = resolve(dates, lambda: dates_of(bronze, "run_date"))
     cleaned = cleaning.clean(bronze.where(on_dates("run_date", days)), rules).select(*SILVER, "rejection_reason")
     cleaned.persist()
     try:
@@ -78,17 +78,16 @@ def backfill(
     bronze: DataFrame,
     lake: Lake,
     name: str,
-    first: date | None = None,
-    last: date | None = None,
+    dates: Dates = ALL_DATES,
     dates_per_step: int = 14,
     rules: CleaningRules = CleaningRules(),
 ) -> list[SilverBatch]:
-    """Rebuild Silver for the Bronze dates in a range. Returns the batches that this call built.
+    """Rebuild Silver for many Bronze dates, in steps. Returns the batches that this call built.
 
     Started again under the same ``name``, it skips finished dates and redoes any that was cut short. A new
     name, as after a change of rules, rebuilds them all.
     """
-    remaining = Audit(lake, name).unfinished(LAST_STAGE, within(dates_of(bronze, "run_date"), first, last))
+    remaining = Audit(lake, name).unfinished(LAST_STAGE, resolve(dates, lambda: dates_of(bronze, "run_date")))
     steps = batched(remaining, dates_per_step)
     return [batch for step in steps for batch in build_silver(bronze, lake, step, rules, name)]
 

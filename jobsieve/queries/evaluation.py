@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from jobsieve.operators import diagnostics, results
 from jobsieve.plans.daily import DailyRun
 from jobsieve.plans.evaluation import run_all_layers
-from jobsieve.queries.judge import logged_providers
 from jobsieve.queries.output import present
-from jobsieve.queries.similarity import given_vectors
+from jobsieve.queries.stand_ins import given_vectors, logged_providers
 from jobsieve.schemas import LAYER_SCORES
 from jobsieve.sources import api
 from jobsieve.sources.dataset import load

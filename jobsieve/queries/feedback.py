@@ -10,7 +10,7 @@ from jobsieve.operators import diagnostics, feedback
 from jobsieve.plans import reprocessing
 from jobsieve.plans.feedback import import_queue, reingest_queue, run_feedback
 from jobsieve.queries.output import present
-from jobsieve.queries.similarity import given_vectors
+from jobsieve.queries.stand_ins import given_vectors
 from jobsieve.schemas import FEEDBACK_REPORT, LAYER_SCORES
 from jobsieve.session import small_frame
 from jobsieve.sources.dataset import load

@@ -8,6 +8,7 @@ from jobsieve.operators import results, rules, sketches
 from jobsieve.plans import evaluation
 from jobsieve.plans.batches import dates_of
 from jobsieve.queries.output import present
+from jobsieve.queries.stand_ins import logged_providers
 from jobsieve.settings import PASS_MARK, JudgeSettings
 from jobsieve.sources.dataset import load
 from jobsieve.sources.lake import Lake
@@ -15,10 +16,6 @@ from jobsieve.sources.lake import Lake
 _POSTING = ("row_id", "batch_date", "record_id", "country")
 
 
-def logged_providers(spark: SparkSession, sf_dir: str) -> list[providers.Provider]:
-    return providers.recorded_providers(load(spark, sf_dir, "judge_replies"))
-
-
 def judge_prompts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The judge's prompt for every posting."""
     return load(spark, sf_dir, "silver_postings").select("row_id", prompts.prompt().alias("prompt"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobsieve.judge import providers
 from jobsieve.models import checks
-from jobsieve.queries.judge import logged_providers
+from jobsieve.queries.stand_ins import logged_providers
 from jobsieve.sources.dataset import load
 from jobsieve.sources.lake import Lake
 

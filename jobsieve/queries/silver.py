@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.operators import cleaning, profiling, sketches
 from jobsieve.plans import ingestion, silver
-from jobsieve.plans.batches import dates_of
+from jobsieve.plans.batches import DateRange, dates_of
 from jobsieve.schemas import SILVER
 from jobsieve.sources.dataset import load
 from jobsieve.sources.lake import Lake
@@ -79,7 +79,7 @@ def silver_backfill_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake.silver.replace(load(spark, sf_dir, "silver_postings"))
     days = dates_of(bronze, "run_date")
     if earlier_half := days[: len(days) // 2]:
-        silver.backfill(bronze, lake, "backfill", last=earlier_half[-1])
+        silver.backfill(bronze, lake, "backfill", DateRange(last=earlier_half[-1]))
     silver.backfill(bronze, lake, "backfill")
     return (
         lake.silver.read()

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobsieve.operators import results
 from jobsieve.plans.evaluation import run_similarity
 from jobsieve.queries.output import present
+from jobsieve.queries.stand_ins import given_vectors
 from jobsieve.settings import SimilaritySettings
 from jobsieve.similarity import clusters, encoders, scores, search
 from jobsieve.similarity.vectors import VectorSet
@@ -15,10 +16,6 @@ EXACT = SimilaritySettings()
 APPROXIMATE = SimilaritySettings(approximate=True)
 
 
-def given_vectors(spark: SparkSession, sf_dir: str) -> encoders.VectorSource:
-    return encoders.vectors_by_id(load(spark, sf_dir, "posting_vectors"))
-
-
 def embedding_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The text that the encoder sees for each posting."""
     return load(spark, sf_dir, "silver_postings").select("row_id", encoders.embedding_text().alias("text"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobsieve.operators import feedback, results
 from jobsieve.plans.batches import dates_of
 from jobsieve.queries.output import present
-from jobsieve.queries.similarity import given_vectors
+from jobsieve.queries.stand_ins import given_vectors
 from jobsieve.sources import bronze_files
 from jobsieve.sources.dataset import load
 from jobsieve.sources.lake import Lake

@@ -179,7 +179,7 @@ SEEN_VECTORS = {
     "first_batch": "date",
     "direction": "binary",
     "vector": "binary",
-    "sketch": "array<bigint>",
+    "sketch": "binary",
 }
 REPOSTS = {"id": "string", "first_batch": "date", "earlier_id": "string", "cosine": "double"}
 

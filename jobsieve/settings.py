@@ -107,6 +107,8 @@ class SimilaritySettings:
     approximate: bool = False
     # The chance that hashing finds a pair lying exactly on the threshold; closer pairs fare better.
     recall: float = 0.99
+    # Up to this many vectors are compared exactly all the same: one matrix product beats any hashing.
+    hash_above: int = 1024
     # Hash buckets with more vectors than this are compared block by block instead of by a join.
     crowded_bucket: int = 256
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.text import strip
-from jobsieve.operators.grouping import lookup
+from jobsieve.operators.grouping import lookup, prefilter
 from jobsieve.sources.table import Table
 
 # Adds an ``embedding`` column to postings, null where there is none.
@@ -41,7 +41,13 @@ def encode(text: Column, load_encoder: Callable[[], Encoder], batch_size: int =
 
 def vectors_by_id(vectors: DataFrame) -> VectorSource:
     """Takes each posting's vector from a table of ``(id, embedding)``."""
-    return lambda postings: postings.join(vectors.select("id", "embedding"), "id", "left")
+
+    def attach(postings: DataFrame) -> DataFrame:
+        # The table covers all batches. Vectors compress too well for their file size to justify a broadcast.
+        needed = prefilter(vectors.select("id", "embedding"), postings, ["id"])
+        return postings.join(needed.hint("merge"), "id", "left")
+
+    return attach
 
 
 def vectors_from_model(

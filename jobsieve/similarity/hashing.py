@@ -1,12 +1,13 @@
 """Search by random-hyperplane hashing (Charikar, 2002), for sets too large to compare exactly.
 
-Each hash table keys a vector by some bits of its sketch. Only the 64-byte sketches are shuffled per table;
-vectors are fetched once, for the few pairs whose whole sketches are close, and their true cosine decides.
-So the search can miss a pair but never invents one.
+Each hash table keys a vector by some bits of its sketch. Per table only a 64-byte *signature*, the start of the
+sketch, is shuffled. Vectors are fetched for the few pairs that share a bucket and have close signatures, and
+their true cosine decides. So the search can miss a pair but never invents one.
 """
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import count
 from typing import NamedTuple
 
@@ -15,20 +16,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsieve.operators.grouping import BROADCAST_KEY_LIMIT, largest_group, prefilter
+from jobsieve.operators.grouping import largest_group, prefilter
+from jobsieve.schemas import ddl
 from jobsieve.settings import SimilaritySettings
 from jobsieve.similarity.tiles import Selection, compare_in_tiles, link_schema
-from jobsieve.similarity.vectors import SKETCH_BITS, SKETCH_WORDS, unpack
+from jobsieve.similarity.vectors import SKETCH_BITS, unpack
 from jobsieve.sources.scratch import materialize
 
-# Keys are made long enough for a vector to share its bucket with about this many unrelated ones, taking
-# those to lie at this cosine. A wrong guess costs time, not recall.
+_SIGNATURE = [f"signature_{word}" for word in range(8)]
+# Keys are made long enough for a vector to share its bucket with about this many unrelated ones, taking those
+# to lie at this cosine. A wrong guess costs time, not recall.
 _STRANGERS_PER_BUCKET = 64
 _UNRELATED_COSINE = 0.35
+# The most crowded buckets, of 16 bytes each, whose list is broadcast.
+_BROADCAST_BUCKETS = 1_000_000
 
 
 class HashTables(NamedTuple):
-    """``count`` tables keyed by ``bits`` bits each. Sketches more than ``max_distance`` apart are dropped."""
+    """``count`` tables keyed by ``bits`` bits each. Signatures more than ``max_distance`` apart are dropped."""
 
     bits: int
     count: int
@@ -38,22 +43,32 @@ class HashTables(NamedTuple):
     def sized_for(cls, population: int, threshold: float, recall: float) -> "HashTables":
         """The fewest tables that find a pair lying on the threshold with probability ``recall``."""
         crowding = max(population / _STRANGERS_PER_BUCKET, 1)
-        bits = math.ceil(math.log(crowding) / -math.log(1 - math.acos(_UNRELATED_COSINE) / math.pi))
-
-        # The number of bits in which the sketches of such a pair differ is binomial.
-        flip, distances = math.acos(threshold) / math.pi, range(SKETCH_BITS + 1)
-        chances = np.array([math.comb(SKETCH_BITS, d) * flip**d * (1 - flip) ** (SKETCH_BITS - d) for d in distances])
-        max_distance = int(np.searchsorted(np.cumsum(chances), 1 - (1 - recall) / 10))
-        kept = distances[: max_distance + 1]
-        misses = np.array([1 - math.comb(SKETCH_BITS - d, bits) / math.comb(SKETCH_BITS, bits) for d in kept])
-        tables = next(n for n in count(1) if chances[: len(kept)] @ (1 - misses**n) >= recall)
-        return cls(bits, tables, max_distance)
-
-    def masks(self) -> Column:
-        """For each table, the words that select its bits from a sketch."""
-        chosen = np.random.RandomState(1).random((self.count, SKETCH_BITS)).argsort(axis=1) < self.bits
-        words = np.packbits(chosen, axis=1).view(np.int64)
-        return F.from_json(F.lit(str(words.tolist())), "array<array<bigint>>")
+        bits = math.ceil(math.log(crowding) / -math.log(1 - _bit_flip_chance(_UNRELATED_COSINE)))
+
+        # A tenth of the allowed misses is left to the signatures, and the rest to the tables.
+        allowed, flip = 1 - recall, _bit_flip_chance(threshold)
+        max_distance = int(np.searchsorted(np.cumsum(_binomial(64 * len(_SIGNATURE), flip)), 1 - allowed / 10))
+        # Tables draw on the same sketch, so they are independent only given the number of its flipped bits.
+        flips = _binomial(SKETCH_BITS, flip)
+        agreeing = np.array([math.comb(SKETCH_BITS - flipped, bits) for flipped in range(len(flips))], float)
+        table_misses = 1 - agreeing / agreeing[0]
+        return cls(bits, next(n for n in count(1) if flips @ table_misses**n <= 0.9 * allowed), max_distance)
+
+    def index(self, sketch: Column) -> Column:
+        """A struct of the sketch's signature words and of ``table_keys``, its key in each table."""
+        chosen = np.random.RandomState(1).random((self.count, SKETCH_BITS)).argsort(axis=1)[:, : self.bits]
+
+        @F.arrow_udf(ddl({**dict.fromkeys(_SIGNATURE, "bigint"), "table_keys": "array<bigint>"}))
+        def indexed(sketches: pa.Array) -> pa.Array:
+            octets = unpack(sketches, np.uint8)
+            bits, keys = np.unpackbits(octets, axis=1), np.tile(np.arange(len(chosen)), (len(octets), 1))
+            for places in chosen.T:
+                keys = keys << 1 | bits[:, places]
+            lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, len(chosen), np.int32), keys.ravel())
+            words = octets.view(np.int64).T[: len(_SIGNATURE)]
+            return pa.StructArray.from_arrays([*map(pa.array, words), lists], [*_SIGNATURE, "table_keys"])
+
+        return indexed(sketch)
 
 
 def hashed_links(
@@ -68,10 +83,19 @@ def hashed_links(
     """Links between points at or above the threshold, from both ends. A link may come more than once.
 
     ``points`` has ``(scope, key, sketch)`` and ``vectors`` has ``(scope, key, vector)``; both are read several
-    times. Crowded buckets are compared in tiles and report what ``select`` picks. If ``probes`` is given,
-    links are sought only from the points that meet it to points with a lower value in the column ``rank``.
+    times. Crowded buckets are compared in tiles and report what ``select`` picks. If ``probes`` is given, links
+    are sought only from the points that meet it to points with a lower value in the column ``rank``.
     """
-    tables = HashTables.sized_for(largest_group(points, scope), settings.threshold, settings.recall)
+
+    def in_tiles(crowd: DataFrame, group: Sequence[str]) -> DataFrame:
+        packed = crowd.join(prefilter(vectors, crowd, [*scope, "key"]).hint("merge"), [*scope, "key"])
+        schema = link_schema(points, scope)
+        return compare_in_tiles(packed, group, select, schema, settings.threshold, settings.block_size)
+
+    population = largest_group(points, scope)
+    if population <= settings.hash_above:
+        return in_tiles(points.drop("sketch").withColumn("population", F.lit(population)), scope)
+    tables = HashTables.sized_for(population, settings.threshold, settings.recall)
     entries = _bucket_entries(points, scope, tables)
     if probes is not None:
         entries = prefilter(entries, entries.where(probes), ["bucket"])
@@ -79,46 +103,45 @@ def hashed_links(
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("population"))
     crowded = materialize(sizes.where(F.col("population") > settings.crowded_bucket))
     crowded_count = crowded.count()
-    if crowded_count <= BROADCAST_KEY_LIMIT:
+    if crowded_count <= _BROADCAST_BUCKETS:
         crowded = F.broadcast(crowded)
 
-    roomy = entries.join(crowded, "bucket", "left_anti")
+    roomy = entries.join(crowded, "bucket", "left_anti") if crowded_count else entries
     seekers = roomy if probes is None else roomy.where(probes)
-    candidates = _candidates(seekers, roomy, scope, rank, tables.max_distance)
-    links = _verify(candidates, vectors, scope, settings.threshold)
+    links = _verify(_candidates(seekers, roomy, scope, rank, tables.max_distance), vectors, scope, settings.threshold)
     if probes is None:
-        both_ways = F.create_map("key", "other_key", "other_key", "key")
-        links = links.select(*scope, F.explode(both_ways).alias("key", "other_key"), "cosine")
+        links = links.select(*scope, _both_ways(), "cosine")
     if not crowded_count:
         return links
-    packed = entries.join(crowded, "bucket").drop("sketch").join(vectors, [*scope, "key"])
-    schema = link_schema(points, scope)
-    tiled = compare_in_tiles(packed, [*scope, "bucket"], select, schema, settings.threshold, settings.block_size)
-    return links.unionByName(tiled)
+    return links.unionByName(in_tiles(entries.join(crowded, "bucket").drop(*_SIGNATURE), [*scope, "bucket"]))
+
+
+def _bit_flip_chance(cosine: float) -> float:
+    return math.acos(cosine) / math.pi
+
+
+def _binomial(trials: int, chance: float) -> np.ndarray:
+    return reduce(np.convolve, [[1 - chance, chance]] * trials)
+
+
+def _both_ways() -> Column:
+    return F.explode(F.create_map("key", "other_key", "other_key", "key")).alias("key", "other_key")
 
 
 def _bucket_entries(points: DataFrame, scope: Sequence[str], tables: HashTables) -> DataFrame:
-    per_table = points.select("*", F.posexplode(tables.masks()).alias("_table", "_mask"))
-    key_words = [F.col("sketch")[word].bitwiseAND(F.col("_mask")[word]) for word in range(SKETCH_WORDS)]
-    return per_table.withColumn("bucket", F.xxhash64(*scope, "_table", *key_words)).drop("_table", "_mask")
+    indexed = points.withColumn("sketch", tables.index(F.col("sketch"))).select("*", "sketch.*").drop("sketch")
+    entries = materialize(indexed).withColumn("bucket", F.explode_outer("table_keys")).drop("table_keys")
+    return entries.withColumn("bucket", F.xxhash64(*scope, "bucket"))
 
 
 def _candidates(seekers: DataFrame, entries: DataFrame, scope: Sequence[str], rank: str, reach: int) -> DataFrame:
-    """Pairs that share a bucket, none of which is crowded, and whose sketches differ in few bits."""
-    others = entries.select(
-        *scope,
-        "bucket",
-        F.col("key").alias("other_key"),
-        F.col(rank).alias("other_rank"),
-        F.col("sketch").alias("other_sketch"),
-    )
-    distance = sum(
-        F.bit_count(F.col("sketch")[word].bitwiseXOR(F.col("other_sketch")[word])) for word in range(SKETCH_WORDS)
-    )
+    """Pairs that share a bucket, none of which is crowded, and whose signatures differ in few bits."""
+    others = entries.withColumnsRenamed({name: f"other_{name}" for name in ("key", rank, *_SIGNATURE)})
+    distance = F.expr(" + ".join(f"bit_count({word} ^ other_{word})" for word in _SIGNATURE))
     # Spark takes exploded rows to be as few as their input, and could choose to broadcast them.
     pairs = seekers.join(others.hint("merge"), [*scope, "bucket"])
-    close = pairs.where((F.col("other_rank") < F.col(rank)) & (distance <= reach))
-    return close.select(*scope, "key", "other_key").distinct()
+    close = pairs.where((distance <= reach) & (F.col(f"other_{rank}") < F.col(rank)))
+    return materialize(close.select(*scope, "key", "other_key").distinct())
 
 
 def _verify(candidates: DataFrame, vectors: DataFrame, scope: Sequence[str], threshold: float) -> DataFrame:
@@ -128,8 +151,9 @@ def _verify(candidates: DataFrame, vectors: DataFrame, scope: Sequence[str], thr
         squares = np.einsum("ij,ij->i", first, first) * np.einsum("ij,ij->i", second, second)
         return pa.array(np.minimum(np.einsum("ij,ij->i", first, second) / np.sqrt(squares), 1.0))
 
-    others = vectors.withColumnsRenamed({"key": "other_key", "vector": "other_vector"})
-    pairs = candidates.join(vectors, [*scope, "key"]).join(others, [*scope, "other_key"])
+    needed = prefilter(vectors, candidates.select(*scope, _both_ways()), [*scope, "key"])
+    others = needed.withColumnsRenamed({"key": "other_key", "vector": "other_vector"})
+    pairs = candidates.join(needed, [*scope, "key"]).join(others, [*scope, "other_key"])
     # Marked as non-deterministic only to keep the filter from evaluating it a second time.
     measured = cosine.asNondeterministic()("vector", "other_vector").alias("cosine")
     return pairs.select(*scope, "key", "other_key", measured).where(F.col("cosine") >= threshold)

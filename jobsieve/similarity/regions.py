@@ -18,7 +18,7 @@ from jobsieve.similarity.vectors import unit_length, unpack
 
 # A vector's regions are the bits of one positive 64-bit integer.
 MAX_REGIONS = 63
-# The number of vectors collected to place the centres: 6 MB at 384 dimensions.
+# About this many vectors are collected to place the centres: 6 MB at 384 dimensions.
 _SAMPLE_SIZE = 4096
 _REFINEMENTS = 5
 
@@ -34,7 +34,8 @@ class Regions:
     @classmethod
     def learn(cls, points: DataFrame, floor: float) -> "Regions":
         """Regions for finding all pairs of the points whose cosine is at least ``floor``."""
-        drawn = points.orderBy(F.xxhash64("key")).limit(_SAMPLE_SIZE).select("vector").toArrow()
+        share = min(_SAMPLE_SIZE / points.count(), 1.0)
+        drawn = points.select("vector").sample(share, seed=0).limit(2 * _SAMPLE_SIZE).toArrow()
         sample = unit_length(unpack(drawn["vector"].unique()))
         centres = _place_centres(sample)
         apart = cls(centres, 1 << np.arange(len(centres)), math.sqrt(2 * (1 - floor)) / 2)

@@ -6,16 +6,15 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.operators.grouping import lookup
 from jobsieve.sources.scratch import stage
 
-SKETCH_WORDS = 8
-SKETCH_BITS = 64 * SKETCH_WORDS
+SKETCH_BITS = 2048
 
-_PACKED = "has_vector boolean, direction binary, vector binary, sketch array<bigint>"
+_PACKED = "has_vector boolean, direction binary, vector binary, sketch binary"
 
 
 @dataclass(frozen=True)
@@ -44,17 +43,17 @@ class VectorSet:
     def points(self, *apart_by: str) -> DataFrame:
         """``(scope, key, copies, vector, sketch)`` of every point, optionally split by further columns."""
         shared = [F.min_by(name, "key").alias(name) for name in ("vector", "sketch")]
-        return self._copies(apart_by).agg(F.min("key").alias("key"), F.count("*").alias("copies"), *shared).drop("direction")
+        return self._folded(apart_by, *shared).withColumnRenamed("point", "key").drop("direction")
 
     def members(self, *apart_by: str) -> DataFrame:
         """Every row with its ``point`` and that point's ``copies``. A row without a direction stands alone."""
-        groups = self._copies(apart_by).agg(F.min("key").alias("point"), F.count("*").alias("copies")).where("copies > 1")
-        placed = lookup(self.rows.drop("vector", "sketch"), groups, [*self.scope, "direction", *apart_by])
-        alone = {"point": F.coalesce("point", "key"), "copies": F.coalesce("copies", F.lit(1))}
-        return placed.withColumns(alone)
+        copied = self._folded(apart_by).where(F.col("copies") > 1)
+        placed = lookup(self.rows.drop("vector", "sketch"), copied, [*self.scope, "direction", *apart_by])
+        return placed.withColumns({"point": F.coalesce("point", "key"), "copies": F.coalesce("copies", F.lit(1))})
 
-    def _copies(self, apart_by: Sequence[str]) -> GroupedData:
-        return self.directed.groupBy(*self.scope, "direction", *apart_by)
+    def _folded(self, apart_by: Sequence[str], *shared: Column) -> DataFrame:
+        copies = self.directed.groupBy(*self.scope, "direction", *apart_by)
+        return copies.agg(F.min("key").alias("point"), F.count("*").alias("copies"), *shared)
 
 
 def pack(embedded: DataFrame, dimensions: int, sketched: bool = False) -> DataFrame:
@@ -62,13 +61,14 @@ def pack(embedded: DataFrame, dimensions: int, sketched: bool = False) -> DataFr
 
     A row has a vector if its embedding holds ``dimensions`` finite numbers. The other three are null
     without one and for the zero vector. ``direction`` is a digest that ignores a vector's length, and
-    ``sketch`` says on which side of each of 512 random hyperplanes it lies.
+    ``sketch`` says on which side of each of 2,048 random hyperplanes it lies.
     """
 
     @F.arrow_udf(_PACKED)
     def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Sketches are stored, so the planes come from the generator whose output NumPy keeps fixed.
-        planes = np.random.RandomState(0).standard_normal((dimensions, SKETCH_BITS if sketched else 0))
+        normals = np.random.RandomState(0).normal(0, 32, (dimensions, SKETCH_BITS if sketched else 0))
+        planes = normals.round().astype(np.float32)
         for embeddings in batches:
             yield _pack_batch(embeddings, planes)
 
@@ -76,9 +76,9 @@ def pack(embedded: DataFrame, dimensions: int, sketched: bool = False) -> DataFr
     return embedded.withColumn("embedding", packed(complete)).select("*", "embedding.*").drop("embedding")
 
 
-def unpack(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Packed vectors, of which there is at least one, as the rows of a float32 matrix."""
-    return np.frombuffer(b"".join(vectors.to_numpy(zero_copy_only=False)), np.float32).reshape(len(vectors), -1)
+def unpack(packed: pa.Array | pa.ChunkedArray, element: type = np.float32) -> np.ndarray:
+    """Packed vectors or sketches, of which there is at least one, as the rows of a matrix."""
+    return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), element).reshape(len(packed), -1)
 
 
 def unit_length(vectors: np.ndarray) -> np.ndarray:
@@ -99,12 +99,12 @@ def _pack_batch(embeddings: pa.ListArray, planes: np.ndarray) -> pa.StructArray:
     vectors = matrix[directed]
     # Proportional vectors give bit-equal quotients. Adding zero removes the sign of a negative zero.
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True).astype(np.float64) + 0.0
-    words = np.frombuffer(np.packbits(scaled @ planes > 0).tobytes(), np.int64)
-    offsets = np.arange(len(vectors) + 1, dtype=np.int32) * (planes.shape[1] // 64)
+    # Small whole numbers multiply exactly in single precision, so a sketch is the same on every machine.
+    sketches = np.packbits((255 * scaled).round().astype(np.float32) @ planes > 0, axis=1)
     columns = {
         "direction": pa.array([blake2b(row, digest_size=16).digest() for row in scaled], pa.binary()),
         "vector": pa.array([row.tobytes() for row in vectors], pa.binary()),
-        "sketch": pa.ListArray.from_arrays(offsets, words),
+        "sketch": pa.array([row.tobytes() for row in sketches], pa.binary()),
     }
     places = pa.array(np.cumsum(directed) - 1, mask=~directed)
     arrays = [pa.array(has_vector), *(column.take(places) for column in columns.values())]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobsieve.operators.grouping import keep_highest, keep_lowest, lookup, stack
+from jobsieve.operators.grouping import keep_highest, keep_lowest, lookup, prefilter, stack
 from jobsieve.schemas import REPOSTS, SEEN_VECTORS
 from jobsieve.settings import SimilaritySettings
 from jobsieve.similarity import selections
@@ -14,6 +14,7 @@ from jobsieve.similarity.encoders import VectorSource
 from jobsieve.similarity.hashing import hashed_links
 from jobsieve.similarity.vectors import pack
 from jobsieve.sources.lake import Lake
+from jobsieve.sources.scratch import materialize
 from jobsieve.streaming import runner
 
 
@@ -32,31 +33,27 @@ def detect_reposts(
 
     def detect(postings: DataFrame, label: str) -> None:
         seen = lake.seen_vectors.read()
-        packed = _new_ids(postings, seen, vectors, settings.dimensions).persist()
-        arrivals = _with_originals(packed, seen).persist()
-        try:
-            # Findings go first: once the ids are remembered, a repeated micro-batch has nothing new.
-            lake.reposts.append(_find_reposts(arrivals, seen, settings), label)
-            lake.seen_vectors.append(arrivals, label)
-        finally:
-            arrivals.unpersist()
-            packed.unpersist()
+        packed = materialize(_new_ids(postings, seen, vectors, settings.dimensions))
+        arrivals = materialize(_with_originals(packed, seen))
+        # Findings go first: once the ids are remembered, a repeated micro-batch has nothing new.
+        lake.reposts.append(_find_reposts(arrivals, seen, settings), label)
+        lake.seen_vectors.append(arrivals, label)
 
     return runner.start(silver.where(F.col("id").isNotNull()), lake, "reposts", detect, every)
 
 
 def _new_ids(postings: DataFrame, seen: DataFrame, vectors: VectorSource, dimensions: int) -> DataFrame:
-    first_rows = keep_lowest(postings.select("id", "batch_date", "row_id"), ["id"], ["batch_date", "row_id"])
-    unseen = first_rows.join(seen, "id", "left_anti")
-    embedded = vectors(postings.join(unseen, ["batch_date", "row_id"], "left_semi"))
-    dated = embedded.select("id", F.col("batch_date").alias("first_batch"), "embedding")
+    first_rows = keep_lowest(postings, ["id"], ["batch_date", "row_id"])
+    unseen = materialize(first_rows.join(prefilter(seen, postings, ["id"]), "id", "left_anti"))
+    dated = vectors(unseen).select("id", F.col("batch_date").alias("first_batch"), "embedding")
     return pack(dated, dimensions, sketched=True)
 
 
 def _with_originals(packed: DataFrame, seen: DataFrame) -> DataFrame:
     """New ids with the ``original`` of their direction. Only an original keeps its vector and sketch."""
     new = packed.where(F.col("direction").isNotNull())
-    holders = stack(seen, new).select("direction", F.struct("first_batch", "id").alias("original"))
+    same_direction = stack(prefilter(seen, new, ["direction"]), new)
+    holders = same_direction.select("direction", F.struct("first_batch", "id").alias("original"))
     placed = lookup(new, holders.groupBy("direction").agg(F.min("original").alias("original")), ["direction"])
     is_original = F.col("id") == F.col("original.id")
     return placed.withColumns({name: F.when(is_original, F.col(name)) for name in ("vector", "sketch")})

@@ -22,10 +22,10 @@ COUNTRIES = [None, "", "US", "US", "US", "GB", "REMOTE", "FR", "A/B=C%", "ÖSTER
 SOURCES = [None, "", "jobs_api", "jobs_api", "Jobs_API", "../board"]
 TITLES = [
     *("Data Engineer", "Sr. T-SQL/PYTHON dev, python", "International SRE", "entry\nlevel Java", "Entry_level dbt"),
-    *("PySpark NoSQL Python3 éaws aws_", "DE", "🚀🚀", " x ", "\t", "nan", " None\n", "NaN", "x" * 201),
+    *("PySpark NoSQL Python3 éaws aws_", "DE", "🚀🚀", "\u00a0x\u2003", "\t", "nan", " None\n", "NaN", "x" * 201),
 ]
-DESCRIPTIONS = ["<p>Build\n<b\n>things</b></p>", "a < b <<", "\t", "nan", "&amp; 🚀" * 120, '{"a": 1}', " 　text "]
-TEXTS = [None, "", " ", "Acme", " Acme ", "acme", "None", " ", "Anywhere", "fully REMOTE", 'say "hi"\\']
+DESCRIPTIONS = ["<p>Build\n<b\n>things</b></p>", "a < b <<", "\t", "nan", "&amp; 🚀" * 120, '{"a": 1}', " \u3000text "]
+TEXTS = [None, "", " ", "Acme", " Acme ", "acme", "None", "\u00a0", "Anywhere", "fully REMOTE", 'say "hi"\\']
 URLS = [None, "", "https://example.com/1", " http://example.com", "HTTP://example.com", "nan"]
 SALARIES = [None, None, 0.5, 1.5, -1000.0, 30_000.0, 54_321.5, 90_000.0, 500_000.0, 500_001.0, NAN, INFINITY, -INFINITY]
 STAMPS = [
@@ -37,12 +37,13 @@ LISTS = [None, [], [None], ["b", "a", "b"], ["a", None], ["llm_unavailable"], ["
 
 REPLIES = [
     *('{"score": 85, "issues": ["Vague ", "vague", " "], "suggestions": "shorten"}', "{}", '{"score": 0}'),
-    *('Sure!\n```json\n{"score": 71.9, "note": {"a": "}"}}\n```\nBye', ' {"score": "-12"} ', '{"score": 1e2}'),
+    *('Sure!\n```json\n{"score": 71.9, "note": {"a": "}"}}\n```\nBye', '\u00a0{"score": "-12"}\u2003'),
     *('{"score": -0.9}', '{"score": 999}', '{"score": 1000}', '{"score": "+7"}', '{"score": "7.5"}', '{"score": " 7"}'),
     *('{"score": true}', '{"score": null}', '{"score": NaN}', '{"issues": null}', '{"issues": [null]}', "[1]", "null"),
-    *('{"issues": ["a", 1]}', '{"issues": "[\\"a\\"]"}', '{"suggestions": {}}', '{"score": 80} Thanks', '{"score": 8}}'),
+    *('{"issues": ["a", 1]}', '{"issues": "[\\"a\\"]"}', '{"suggestions": {}}', '{"score": 80} Thanks'),
     *('{"score": 8},"x":1', '{"score": 8}]', '{"score": 8,}', "{'score': 8}", "``` } { ```", '{"score": 8', "", None),
     *('{"score": 99999999999999999999}', '"{}"', '{"x": [1,], "score": 8}', '{"x": "a\tb", "score": 8}'),
+    *('{"score": 8}}', '{"score": 1e2}'),
 ]
 BROKEN_JSON = ["", " \n", "<html>", "null", '"[]"', "12", '[{"id": "1"}', '[{"id": "1"}] x', '[{"id": "1"}][]']
 BROKEN_JSON += ['[{"id": "1"},]', "[{'id': '1'}]", '[{"id": NaN}]', '[{"id": "1"}]]', '{"id": "1"}{}', '{"id": 01}']
@@ -130,7 +131,8 @@ def _api_pages(pick):
 
 def _bronze_files(pick):
     names = ["top.json", "_a/.b.json", "a b/c+d%20.json", "ü/é:1.json", "../up.json", "/a//b.json", "k=v/[*].json"]
-    names += ["a/x.json.tmp", "a/X.JSON", "a/", *(f"source{number % 2}/us/2026-03-0{number % 3}-{number}.json" for number in range(12))]
+    names += ["a/x.json.tmp", "a/X.JSON", "a/"]
+    names += [f"source{number % 2}/us/2026-03-0{number % 3}-{number}.json" for number in range(12)]
     contents = {name: json.dumps(_json_entries(pick), indent=pick([None, 2])) for name in names}
     contents.update({f"broken/{number}.json": text for number, text in enumerate([*BROKEN_JSON, "[]", "{}"])})
     for name, content in contents.items():
@@ -142,8 +144,8 @@ def _bronze_postings(pick):
     extras = [json.dumps({"created": stamp, "title": "shadow"}, indent=1) for stamp in created]
     extras += [None, "{}", "[]", '{"created": "2026-03-01T00:00:00Z"} x', '{"a": {"created": "2026-03-01T00:00:00Z"}}']
     for row_id in range(-5, 400):
-        key = pick(["a/1.json", "a/10.json", "Z/1.json", "é/1.json"])
-        yield {**_raw_posting(pick), "row_id": row_id, "run_date": pick(DAYS[1:]), "bronze_key": key, "extra": pick(extras)}
+        file = {"run_date": pick(DAYS[1:]), "bronze_key": pick(["a/1.json", "a/10.json", "Z/1.json", "é/1.json"])}
+        yield {**_raw_posting(pick), **file, "row_id": row_id, "extra": pick(extras)}
     yield {"row_id": 2**62, "run_date": DAYS[0], "bronze_key": "a day without a valid row"}
 
 
@@ -172,7 +174,8 @@ def _posting_vectors():
     vectors[7:19] = [np.cos(step * 0.33) * vectors[19] + np.sin(step * 0.33) * vectors[20] for step in range(1, 13)]
     vectors[21:24] = vectors[24] * 1e30, vectors[24] * 1e-30, vectors[24] + vectors[25] * 0.5
     embeddings = vectors.tolist()
-    embeddings[26][0], embeddings[27][5], embeddings[28][9], embeddings[29], embeddings[30] = NAN, INFINITY, None, [], [1.0]
+    embeddings[26][0], embeddings[27][5], embeddings[28][9] = NAN, INFINITY, None
+    embeddings[29:31] = [], [1.0]
     named = {**{str(number): embedding for number, embedding in enumerate(embeddings)}, "": embeddings[31]}
     return [{"id": name, "embedding": embedding} for name, embedding in named.items()]
 

@@ -72,7 +72,8 @@ def true_cosines(folder: str, threshold: float = 0.92) -> dict[tuple[str, str],
             units[row["id"]] = vector / np.linalg.norm(vector)
     ids, matrix = list(units), np.array(list(units.values()))
     cosines = matrix @ matrix.T
-    return {(ids[one], ids[other]): cosines[one, other] for one, other in np.argwhere(cosines >= threshold) if one != other}
+    close = np.argwhere(cosines >= threshold)
+    return {(ids[one], ids[other]): cosines[one, other] for one, other in close if one != other}
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:

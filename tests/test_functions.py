@@ -46,8 +46,8 @@ def test_skills_are_whole_words_and_may_hold_punctuation(spark):
 
 def test_only_one_strict_object_is_an_object(spark):
     sound = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}', '{"error": "x", "value": 1, "unused": []}']
-    broken = ["{} x", "{}{}", "{}}", "{}]", '{},"a":1', '{"a":1,}', "{'a':1}", '{"a":NaN}', '{"a":"\t"}', "[]", "", None]
-    expected = {**dict.fromkeys(sound, True), **dict.fromkeys(broken, False)}
+    broken = ["{} x", "{}{}", "{}}", "{}]", '{},"a":1', '{"a":1,}', "{'a':1}", '{"a":NaN}', '{"a":"\t"}']
+    expected = {**dict.fromkeys(sound, True), **dict.fromkeys([*broken, "[]", "", None], False)}
     assert outputs(spark, json_text.is_object, expected) == expected
 
 

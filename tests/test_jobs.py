@@ -8,11 +8,10 @@ import pytest
 
 from jobsieve import schemas
 from jobsieve.plans import daily, evaluation, feedback, gold
-from jobsieve.plans.batches import MissingBatchError
+from jobsieve.plans.batches import DateRange, MissingBatchError
 from jobsieve.plans.silver import backfill, build_silver, upsert_current
 from jobsieve.queries import evaluation_sql
-from jobsieve.queries.judge import logged_providers
-from jobsieve.queries.similarity import given_vectors
+from jobsieve.queries.stand_ins import given_vectors, logged_providers
 from jobsieve.session import small_frame
 from jobsieve.similarity.encoders import vectors_from_words
 from jobsieve.sources import api
@@ -42,7 +41,7 @@ def test_a_backfill_skips_finished_dates_and_redoes_the_one_it_stopped_in(spark,
     assert [batch.batch_date for batch in backfill(rows, lake, "may")] == [DAY_2, DAY_3]
     assert column(lake.silver.read(), "row_id") == [1, 2, 4] and column(lake.quarantine.read(), "row_id") == [3]
     assert backfill(rows, lake, "may") == []
-    assert [batch.batch_date for batch in backfill(rows, lake, "new rules", DAY_2, DAY_2)] == [DAY_2]
+    assert [batch.batch_date for batch in backfill(rows, lake, "new rules", DateRange(DAY_2, DAY_2))] == [DAY_2]
 
 
 def test_a_failed_gate_stops_its_own_batch_only_and_a_retry_doubles_nothing(spark, lake, stop_before_commit):

@@ -106,8 +106,8 @@ def test_a_changed_posting_is_asked_again_and_an_unanswered_one_on_request(spark
 
 def test_clients_are_built_from_settings_and_speak_their_protocols(spark, monkeypatch):
     session, sent = spark.newSession(), []
-    settings = {"local.url": "http://model.example/", "local.timeout_seconds": "5", "hosted.url": "https://chat.example/v1"}
-    for name, value in {**settings, "hosted.tasks": "2"}.items():
+    settings = {"local.url": "http://model.example/", "local.timeout_seconds": "5"}
+    for name, value in {**settings, "hosted.url": "https://chat.example/v1", "hosted.tasks": "2"}.items():
         session.conf.set(f"spark.jobsieve.judge.{name}", value)
 
     def urlopen(request, timeout):

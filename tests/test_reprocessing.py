@@ -36,7 +36,7 @@ def test_cycles_go_on_while_the_queue_shrinks(spark, lake):
     final = reprocessing.final_outcomes(lake.reprocessing_trail.read())
     assert column(final, "outcome", "queue_key") == ["quarantined", "superseded", "recovered", "recovered", "rerouted"]
     assert column(final, "cycle", "queue_key") == [0, 0, 1, 2, 3]
-    assert (lake.reprocessing_trail.read().count(), lake.verdicts.read().count(), lake.queue.read().count()) == (8, 3, 6)
+    assert [table.read().count() for table in (lake.reprocessing_trail, lake.verdicts, lake.queue)] == [8, 3, 6]
 
 
 def test_every_pending_record_gets_one_outcome_that_fits_its_score(spark, awkward):

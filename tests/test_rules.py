@@ -17,7 +17,8 @@ def test_the_first_matching_level_wins_even_inside_a_word(spark):
 
 
 def test_remote_jobs_are_known_by_country_or_location(spark):
-    rows = bronze(spark, {"location": "Anywhere in the UK"}, {"_country": " remote "}, {"location": None, "_country": None})
+    nowhere = {"location": None, "_country": None}
+    rows = bronze(spark, {"location": "Anywhere in the UK"}, {"_country": " remote "}, nowhere)
     assert column(cleaning.clean(rows), "is_remote") == [True, True, False]
 
 
@@ -82,4 +83,5 @@ def test_the_composite_defaults_missing_layers_but_keeps_zeros(spark):
     cases = {(95, 100, 76): "89.6", (95, None, 76): "89.6", (95, 3, 50): "56.25", (95, 0, 80): "66", (None, 0, 0): "20"}
     layers = dict.fromkeys(("heuristic_score", "similarity_score", "llm_score"), SCORE)
     rows = small_frame(spark, (dict(zip(layers, scores)) for scores in cases), layers)
-    assert [score for (score,) in rows.select(results.composite_score()).collect()] == list(map(Decimal, cases.values()))
+    composites = [score for (score,) in rows.select(results.composite_score()).collect()]
+    assert composites == list(map(Decimal, cases.values()))

@@ -51,11 +51,11 @@ def test_a_hot_key_is_split_when_rows_look_up_their_own_aggregate(spark):
     assert "skew=true" in final_plan(grouping.lookup(rows, rows.groupBy("key").count(), ["key"]))
 
 
-def test_keys_are_broadcast_only_below_the_limit(skewed, monkeypatch):
-    wanted = skewed.where("id < 10")
-    assert grouping.prefilter(skewed, wanted, ["id"]).count() == 10
-    monkeypatch.setattr(grouping, "BROADCAST_KEY_LIMIT", 9)
-    assert grouping.prefilter(skewed, wanted, ["id"]) is skewed
+def test_the_prefilter_drops_strangers_and_never_a_match_even_when_full(skewed, monkeypatch):
+    wanted = skewed.where("id < 500")
+    assert grouping.prefilter(skewed, wanted, ["id"]).count() == 500
+    monkeypatch.setattr(grouping, "FILTER_WORDS", 4)
+    assert grouping.prefilter(skewed, wanted, ["id"]).where("id < 500").count() == 500
 
 
 def test_quantiles_are_exact(skewed):

@@ -8,16 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobsieve.queries import similarity, similarity_sql, streams
+from jobsieve.queries.stand_ins import given_vectors
 from jobsieve.session import small_frame
 from jobsieve.settings import SimilaritySettings
 from jobsieve.similarity import clusters, encoders, scores, search, selections
 from jobsieve.similarity.hashing import HashTables
 from jobsieve.similarity.regions import Regions
 from jobsieve.sources.dataset import load
-from tests.support import DAY_1, assert_same_rows, column, silver, sql_result, true_cosines
+from tests.support import DAY_1, assert_same_rows, silver, sql_result, true_cosines
 
 SMALL_BLOCKS = SimilaritySettings(dimensions=48, block_size=100)
-HASHED = replace(SMALL_BLOCKS, approximate=True, crowded_bucket=60)
+HASHED = replace(SMALL_BLOCKS, approximate=True, hash_above=0, crowded_bucket=60)
 
 
 @pytest.fixture(scope="module")
@@ -106,7 +107,7 @@ def test_a_graph_too_large_for_one_task_is_contracted_first(spark):
 
 
 def test_reposts_are_counted_once_across_blocks_and_regions(spark, awkward):
-    inputs = load(spark, awkward, "silver_postings"), similarity.given_vectors(spark, awkward)
+    inputs = load(spark, awkward, "silver_postings"), given_vectors(spark, awkward)
     found = scores.cross_country_reposts(*inputs, SimilaritySettings(block_size=8))
     assert_same_rows(found.toArrow(), sql_result(similarity_sql.CROSS_COUNTRY_REPOSTS, awkward))
 

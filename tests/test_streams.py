@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from jobsieve.queries import streams_sql
-from jobsieve.queries.similarity import given_vectors
+from jobsieve.queries.stand_ins import given_vectors
 from jobsieve.settings import SimilaritySettings
 from jobsieve.sources import bronze_files
 from jobsieve.sources.dataset import load
@@ -45,9 +45,8 @@ def check_restart(spark, lake, tmp_path, stop_before_commit):
         replay_in_order(deliveries, stream := restarting(partial(start, lake=lake)))
         assert stream.stops == 1
         for name in table_names:
-            found, expected = (
-                getattr(each, name).read().drop("processed_at", "quarantined_at").toArrow() for each in (lake, undisturbed)
-            )
+            stored = (getattr(each, name).read() for each in (lake, undisturbed))
+            found, expected = (rows.drop("processed_at", "quarantined_at").toArrow() for rows in stored)
             assert expected.num_rows > 0
             assert_same_rows(found, expected)
 
@@ -80,19 +79,21 @@ def test_rule_scores(spark, awkward, check_restart):
 
 
 def test_judge_calls(spark, awkward, check_restart):
-    deliveries, stored = split(load(spark, awkward, "judge_replies"), "call_id", 2), load(spark, awkward, "evaluation_results")
+    deliveries = split(load(spark, awkward, "judge_replies"), "call_id", 2)
+    stored = load(spark, awkward, "evaluation_results")
     check_restart(deliveries, scoring.merge_judge_calls, "results", prepare=lambda lake: lake.results.replace(stored))
 
 
 def test_feedback_routing(spark, awkward, check_restart):
     deliveries = split(load(spark, awkward, "evaluation_results"), "result_id", 2)
-    check_restart(deliveries, partial(scoring.route_low_scorers, bronze=load(spark, awkward, "bronze_postings")), "queue")
+    route = partial(scoring.route_low_scorers, bronze=load(spark, awkward, "bronze_postings"))
+    check_restart(deliveries, route, "queue")
 
 
 def test_reposts_with_every_bucket_crowded(spark, awkward, check_restart):
     postings = load(spark, awkward, "silver_postings")
     early = postings.batch_date < date(2026, 3, 1)
-    settings = SimilaritySettings(crowded_bucket=1, block_size=16)
+    settings = SimilaritySettings(hash_above=0, crowded_bucket=1, block_size=16)
     detect = partial(reposts.detect_reposts, vectors=given_vectors(spark, awkward), settings=settings)
     check_restart([postings.where(early), postings.where(~early)], detect, "reposts", "seen_vectors")
 
