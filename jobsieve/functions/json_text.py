@@ -104,14 +104,13 @@ def other_fields(record: Column, known: Collection[str]) -> Column:
     return F.when(record.isNotNull(), F.coalesce(others, F.to_json(F.struct(record.alias("_unparsed")))))
 
 
-def join_objects(first: Column, second: Column) -> Column:
-    """One JSON object from two compact ones without common names. ``second`` may be null or empty."""
+def join_objects(others: Column, main: Column) -> Column:
+    """One JSON object from two compact ones without common names. ``others`` may be null or empty."""
 
-    def joined(parts: Column) -> Column:
-        opening = F.left(parts[0], F.length(parts[0]) - 1)
-        return F.when(parts[1] != "{}", F.concat(opening, F.lit(","), F.substr(parts[1], F.lit(2)))).otherwise(parts[0])
+    def opening(text: Column) -> Column:
+        return F.when(text != "{}", F.concat(F.left(text, F.length(text) - 1), F.lit(","))).otherwise("{")
 
-    return using(F.array(first, second), joined)
+    return F.concat(using(others, opening), F.ltrim(main, F.lit("{")))
 
 
 def _outline(text: Column) -> Column:

@@ -104,4 +104,4 @@ def _extra_fields(**lineage: Column) -> Column:
     as_sent = read_fields(record, dict.fromkeys(salaries, "string"))
     notes = {**lineage, **{f"_{name}_text": F.when(F.col(name).isNull(), as_sent[name]) for name in salaries}}
     noted = F.to_json(F.struct(*(value.alias(name) for name, value in notes.items())))
-    return join_objects(noted, other_fields(record, [*BRONZE_FIELDS, *notes]))
+    return join_objects(other_fields(record, [*BRONZE_FIELDS, *notes]), noted)

@@ -90,3 +90,7 @@ SELECT now.batch_date, now.field, 100 * now.filled / now.total AS filled_pct,
 FROM daily AS now
 LEFT JOIN daily AS past ON past.field = now.field AND now.batch_date - past.batch_date BETWEEN 1 AND 7
 GROUP BY now.batch_date, now.field, now.filled, now.total"""
+
+SORTED_SALARIES = """
+SELECT country, seniority, list(salary_max ORDER BY salary_max) AS salaries
+FROM silver_postings WHERE isfinite(salary_max) GROUP BY ALL"""

@@ -124,3 +124,7 @@ SELECT batch_date, provider, count(*) AS calls, count(*) FILTER (parsed IS NULL)
     list_sort(list(latency_ms))[(95 * count(*) + 99) // 100] AS p95_latency_ms
 FROM (SELECT DISTINCT * FROM judge_replies) LEFT JOIN ({CALL_VERDICTS}) USING (call_id)
 GROUP BY batch_date, provider"""
+
+EXACT_ISSUE_COUNTS = f"""
+SELECT lower(trim(entry, ' ')) AS issue, count(*) AS occurrences
+FROM (SELECT unnest(issues) AS entry FROM ({CALL_VERDICTS}) WHERE parsed) WHERE issue <> '' GROUP BY issue"""

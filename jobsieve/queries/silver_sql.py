@@ -114,3 +114,12 @@ SELECT company, count(*) AS raw_rows, count(DISTINCT id) AS distinct_ids, count(
     count(rejection_reason) AS rejected,
     median(salary_min::DOUBLE) FILTER (rejection_reason IS NULL AND isfinite(salary_min)) AS median_salary_min
 FROM ({CLEANED_POSTINGS}) GROUP BY company"""
+
+EXACT_DISTINCT_COUNTS = """
+SELECT _source AS source, grain, period_start, count(*) AS raw_rows,
+    count(DISTINCT trim(company, ' ')) AS companies, count(DISTINCT id) AS postings
+FROM (
+    SELECT *, unnest(['day', 'week', 'all']) AS grain,
+        unnest([run_date, date_trunc('week', run_date)::DATE, NULL]) AS period_start
+    FROM bronze_postings
+) GROUP BY ALL"""

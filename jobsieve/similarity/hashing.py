@@ -1,8 +1,8 @@
 """Search by random-hyperplane hashing (Charikar, 2002), for sets too large to compare exactly.
 
 Each hash table keys a vector by some bits of its sketch. Per table only a 64-byte *signature*, the start of the
-sketch, is shuffled. Vectors are fetched for the few pairs that share a bucket and have close signatures, and
-their true cosine decides. So the search can miss a pair but never invents one.
+sketch, is shuffled. Points that share a bucket and have close signatures are gathered in small groups, and
+those are compared exactly. So the search can miss a pair but never invents one.
 """
 
 import math
@@ -13,10 +13,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsieve.operators.grouping import largest_group, prefilter
+from jobsieve.operators.grouping import largest_group, lookup, prefilter, stack
 from jobsieve.schemas import ddl
 from jobsieve.settings import SimilaritySettings
 from jobsieve.similarity.tiles import Selection, compare_in_tiles, link_schema
@@ -30,6 +30,9 @@ _STRANGERS_PER_BUCKET = 64
 _UNRELATED_COSINE = 0.35
 # The most crowded buckets, of 16 bytes each, whose list is broadcast.
 _BROADCAST_BUCKETS = 1_000_000
+_POINTS_PER_GROUP = 1024
+_COMPARISONS_PER_SHUFFLED_VECTOR = 1000
+_POOL = -1
 
 
 class HashTables(NamedTuple):
@@ -72,88 +75,91 @@ class HashTables(NamedTuple):
 
 
 def hashed_links(
-    points: DataFrame,
-    vectors: DataFrame,
-    scope: Sequence[str],
-    select: Selection,
-    settings: SimilaritySettings,
-    rank: str = "key",
-    probes: Column | None = None,
+    points: DataFrame, vectors: DataFrame, scope: Sequence[str], select: Selection, settings: SimilaritySettings
 ) -> DataFrame:
-    """Links between points at or above the threshold, from both ends. A link may come more than once.
+    """What ``select`` picks among nearly all pairs at or above the threshold. A link may come more than once.
 
-    ``points`` has ``(scope, key, sketch)`` and ``vectors`` has ``(scope, key, vector)``; both are read several
-    times. Crowded buckets are compared in tiles and report what ``select`` picks. If ``probes`` is given, links
-    are sought only from the points that meet it to points with a lower value in the column ``rank``.
+    ``points`` has ``(scope, key, passive, sketch)``; two passive points need not be compared. ``vectors`` has
+    ``(scope, key, vector)`` and any column that ``select`` uses.
     """
+    point, group = [*scope, "key"], [*scope, "group"]
+    grouped = materialize(_groups_to_compare(points, scope, settings))
+    active, passive = F.count_if(~F.col("passive")), F.count_if("passive")
+    sizes = grouped.groupBy(*group).agg(active.alias("population"), passive.alias("passive_population"))
+    packed = lookup(grouped, sizes, group).join(prefilter(vectors, grouped, point).hint("merge"), point)
+    return compare_in_tiles(packed, group, select, link_schema(points, scope), settings.threshold, settings.block_size)
 
-    def in_tiles(crowd: DataFrame, group: Sequence[str]) -> DataFrame:
-        packed = crowd.join(prefilter(vectors, crowd, [*scope, "key"]).hint("merge"), [*scope, "key"])
-        schema = link_schema(points, scope)
-        return compare_in_tiles(packed, group, select, schema, settings.threshold, settings.block_size)
 
+def _groups_to_compare(points: DataFrame, scope: Sequence[str], settings: SimilaritySettings) -> DataFrame:
+    """``(scope, group, key, passive)``, such that nearly every close pair lies together in some group."""
     population = largest_group(points, scope)
     if population <= settings.hash_above:
-        return in_tiles(points.drop("sketch").withColumn("population", F.lit(population)), scope)
+        return points.drop("sketch").withColumn("group", F.lit(_POOL))
+
     tables = HashTables.sized_for(population, settings.threshold, settings.recall)
     entries = _bucket_entries(points, scope, tables)
-    if probes is not None:
-        entries = prefilter(entries, entries.where(probes), ["bucket"])
-
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("population"))
-    crowded = materialize(sizes.where(F.col("population") > settings.crowded_bucket))
+    crowded = materialize(entries.groupBy("bucket").count().where(F.col("count") > settings.crowded_bucket))
     crowded_count = crowded.count()
+    if not crowded_count:
+        return _neighbourhoods(entries, scope, tables.max_distance)
     if crowded_count <= _BROADCAST_BUCKETS:
         crowded = F.broadcast(crowded)
+    return stack(
+        _neighbourhoods(entries.join(crowded, "bucket", "left_anti"), scope, tables.max_distance),
+        _crowds(entries.join(crowded, "bucket", "left_semi"), scope),
+    )
 
-    roomy = entries.join(crowded, "bucket", "left_anti") if crowded_count else entries
-    seekers = roomy if probes is None else roomy.where(probes)
-    links = _verify(_candidates(seekers, roomy, scope, rank, tables.max_distance), vectors, scope, settings.threshold)
-    if probes is None:
-        links = links.select(*scope, _both_ways(), "cosine")
-    if not crowded_count:
-        return links
-    return links.unionByName(in_tiles(entries.join(crowded, "bucket").drop(*_SIGNATURE), [*scope, "bucket"]))
 
+def _bucket_entries(points: DataFrame, scope: Sequence[str], tables: HashTables) -> DataFrame:
+    """Each point's signature once per table. Where most points are passive, buckets of only those are left out."""
+    indexed = materialize(points.select(*scope, "key", "passive", tables.index(F.col("sketch")).alias("index")))
+    per_table = indexed.select(*scope, "key", "passive", "index.*").withColumn("bucket", F.explode_outer("table_keys"))
+    entries = per_table.withColumn("bucket", F.xxhash64(*scope, "bucket")).drop("table_keys")
+    active_share = indexed.agg(F.avg((~F.col("passive")).cast("int"))).first()[0]
+    if active_share * _STRANGERS_PER_BUCKET > 1:
+        return entries
+    return prefilter(entries, entries.where("NOT passive"), ["bucket"])
 
-def _bit_flip_chance(cosine: float) -> float:
-    return math.acos(cosine) / math.pi
 
+def _neighbourhoods(entries: DataFrame, scope: Sequence[str], max_distance: int) -> DataFrame:
+    """Groups that hold each point together with those of its buckets that have a close signature.
 
-def _binomial(trials: int, chance: float) -> np.ndarray:
-    return reduce(np.convolve, [[1 - chance, chance]] * trials)
+    A point and its partners join the lowest key among them, their *leader*. A family so yields about one row per
+    member, and its pairs never leave the task that found them.
+    """
+    others = entries.withColumnsRenamed({name: f"other_{name}" for name in ("key", "passive", *_SIGNATURE)})
+    distance = F.expr(" + ".join(f"bit_count({word} ^ other_{word})" for word in _SIGNATURE))
+    # Spark takes exploded rows to be as few as their input, and could choose to broadcast them.
+    pairs = entries.where("NOT passive").join(others.hint("merge"), [*scope, "bucket"])
+    close = pairs.where((F.col("other_passive") | (F.col("other_key") < F.col("key"))) & (distance <= max_distance))
+    leader = F.min(F.least("key", "other_key")).over(Window.partitionBy(*scope, "bucket", "key"))
+    both_ends = F.explode(F.create_map("key", "passive", "other_key", "other_passive")).alias("key", "passive")
+    followers = materialize(close.withColumn("leader", leader).select(*scope, "leader", both_ends).distinct())
 
+    # Tables disagree on a family's leader, but its leaders mostly follow the same one. Small families share a group.
+    heads = followers.groupBy(*scope, "key").agg(F.min("leader").alias("head")).withColumnRenamed("key", "leader")
+    group = F.pmod(F.xxhash64("head"), F.lit(largest_group(heads, scope) // _POINTS_PER_GROUP + 1))
+    headed = lookup(followers, heads, [*scope, "leader"])
+    return headed.select(*scope, group.alias("group"), "key", "passive").distinct()
 
-def _both_ways() -> Column:
-    return F.explode(F.create_map("key", "other_key", "other_key", "key")).alias("key", "other_key")
 
+def _crowds(entries: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Crowded buckets as a group each, or all their points as one, whichever makes fewer comparisons.
 
-def _bucket_entries(points: DataFrame, scope: Sequence[str], tables: HashTables) -> DataFrame:
-    indexed = points.withColumn("sketch", tables.index(F.col("sketch"))).select("*", "sketch.*").drop("sketch")
-    entries = materialize(indexed).withColumn("bucket", F.explode_outer("table_keys")).drop("table_keys")
-    return entries.withColumn("bucket", F.xxhash64(*scope, "bucket"))
+    A large family of near copies crowds a bucket in every table, and is better compared just once.
+    """
 
+    def comparisons(grouped: DataFrame) -> float:
+        pairs = F.count_if(~F.col("passive")).cast("double") * (F.count("*") + _COMPARISONS_PER_SHUFFLED_VECTOR)
+        return grouped.groupBy(*scope, "group").agg(pairs.alias("pairs")).agg(F.sum("pairs")).first()[0]
 
-def _candidates(seekers: DataFrame, entries: DataFrame, scope: Sequence[str], rank: str, reach: int) -> DataFrame:
-    """Pairs that share a bucket, none of which is crowded, and whose signatures differ in few bits."""
-    others = entries.withColumnsRenamed({name: f"other_{name}" for name in ("key", rank, *_SIGNATURE)})
-    distance = F.expr(" + ".join(f"bit_count({word} ^ other_{word})" for word in _SIGNATURE))
-    # Spark takes exploded rows to be as few as their input, and could choose to broadcast them.
-    pairs = seekers.join(others.hint("merge"), [*scope, "bucket"])
-    close = pairs.where((distance <= reach) & (F.col(f"other_{rank}") < F.col(rank)))
-    return materialize(close.select(*scope, "key", "other_key").distinct())
-
-
-def _verify(candidates: DataFrame, vectors: DataFrame, scope: Sequence[str], threshold: float) -> DataFrame:
-    @F.arrow_udf("double")
-    def cosine(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        first, second = unpack(firsts).astype(np.float64), unpack(seconds).astype(np.float64)
-        squares = np.einsum("ij,ij->i", first, first) * np.einsum("ij,ij->i", second, second)
-        return pa.array(np.minimum(np.einsum("ij,ij->i", first, second) / np.sqrt(squares), 1.0))
-
-    needed = prefilter(vectors, candidates.select(*scope, _both_ways()), [*scope, "key"])
-    others = needed.withColumnsRenamed({"key": "other_key", "vector": "other_vector"})
-    pairs = candidates.join(needed, [*scope, "key"]).join(others, [*scope, "other_key"])
-    # Marked as non-deterministic only to keep the filter from evaluating it a second time.
-    measured = cosine.asNondeterministic()("vector", "other_vector").alias("cosine")
-    return pairs.select(*scope, "key", "other_key", measured).where(F.col("cosine") >= threshold)
+    apart = materialize(entries.select(*scope, F.col("bucket").alias("group"), "key", "passive"))
+    return min(apart, apart.withColumn("group", F.lit(_POOL)).distinct(), key=comparisons)
+
+
+def _bit_flip_chance(cosine: float) -> float:
+    return math.acos(cosine) / math.pi
+
+
+def _binomial(trials: int, chance: float) -> np.ndarray:
+    return reduce(np.convolve, [[1 - chance, chance]] * trials)

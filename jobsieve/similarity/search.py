@@ -33,7 +33,7 @@ def find_links(vectors: VectorSet, select: Selection, floor: float, settings: Si
     """
     scope, points = vectors.scope, vectors.points()
     if settings.approximate:
-        sketches = materialize(points.select(*scope, "key", "sketch"))
+        sketches = points.select(*scope, "key", F.lit(False).alias("passive"), "sketch")
         return hashed_links(sketches, vectors.rows.select(*scope, "key", "vector"), scope, select, settings)
     points = points.select(*scope, "key", "vector")
     return compare_exactly(vectors, points, select, link_schema(points, scope), floor, settings.block_size)
@@ -73,7 +73,7 @@ def nearest_neighbors(vectors: VectorSet, floor: float, settings: SimilaritySett
     # Whichever copy asks, its lowest fellow copy is one of the lowest two.
     copies = first_per_group(members.where(F.col("copies") > 1), point, ["key"], 2)
     candidates = stack(links, copies.select(*point, F.col("key").alias("other"), F.lit(1.0).alias("cosine")))
-    # A point has a few candidates per tile, or one per close point outside crowded buckets.
+    # A point has a few candidates per tile, however many rows are close to it.
     ranked = candidates.withColumn("max_similarity", F.max("cosine").over(Window.partitionBy(*point)))
     winners = (
         ranked.where(F.col("cosine") >= F.col("max_similarity") - selections.TIE_TOLERANCE)

@@ -62,31 +62,41 @@ def compare_in_tiles(
 ) -> DataFrame:
     """Apply ``select`` to every tile of every group and return the ``schema`` columns of what it yields.
 
-    Points have a ``key``, a ``vector`` and the ``population`` of their group. Two points are not compared
-    if the bit sets in their optional column ``elsewhere`` overlap. With a ``floor`` above zero, a tile leaves
-    out the rows that are proven to have no cosine that high in it.
+    Points have a ``key``, a ``vector`` and the ``population`` of their group. With a ``floor`` above zero, a tile
+    leaves out the rows that are proven to have no cosine that high in it. Optional columns rule out more pairs:
+
+    * Two ``passive`` points are not compared. They count in ``passive_population`` instead of ``population``.
+    * Nor are two points whose bit sets in ``elsewhere`` overlap.
     """
-    blocks = F.greatest(F.ceil(F.col("population") / block_size), F.lit(1)).cast("int")
-    placed = points.withColumn("_block", F.pmod(F.xxhash64("key"), blocks).cast("int"))
-    partner = F.col("_partner")
-    spread = placed.withColumn("_partner", F.explode(F.sequence(F.lit(0), blocks - 1))).withColumns(
-        {"_left": F.least("_block", partner), "_right": F.greatest("_block", partner)}
-    )
+    defaults = {"passive": False, "passive_population": 0, "elsewhere": 0}
+    absent = {name: F.lit(value) for name, value in defaults.items() if name not in points.columns}
+    spread = _spread_over_block_pairs(points.withColumns(absent), block_size)
     arrow_schema = to_arrow_schema(schema)
 
-    def compare(rows: pa.Table) -> pa.Table:
-        found = (table for tile in _tiles(rows, floor) for table in select(tile))
-        typed = (table.select(arrow_schema.names).cast(arrow_schema) for table in found)
-        return pa.concat_tables([arrow_schema.empty_table(), *typed])
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in _tiles(pa.Table.from_batches(batches), floor):
+            for found in select(tile):
+                yield from found.select(arrow_schema.names).cast(arrow_schema).to_batches()
 
     pair = [*group, "_left", "_right"]
-    return deal_out(spread.drop("_partner", "population"), *pair).groupBy(*pair).applyInArrow(compare, schema)
+    return deal_out(spread, *pair).groupBy(*pair).applyInArrow(compare, schema)
+
+
+def _spread_over_block_pairs(points: DataFrame, block_size: int) -> DataFrame:
+    """Each point once for every block that its own block is compared with. Passive blocks are numbered last."""
+    active, passive = (F.ceil(F.col(name) / block_size) for name in ("population", "passive_population"))
+    lot, partner = F.xxhash64("key"), F.col("_partner")
+    block = F.when(F.col("passive"), active + F.pmod(lot, passive)).otherwise(F.pmod(lot, active))
+    partners = F.sequence(F.lit(0), F.when(F.col("passive"), active).otherwise(active + passive) - 1)
+    spread = points.where(active > 0).withColumn("_block", block).withColumn("_partner", F.explode(partners))
+    paired = spread.withColumns({"_left": F.least("_block", partner), "_right": F.greatest("_block", partner)})
+    return paired.drop("_partner", "passive", "population", "passive_population")
 
 
 def _tiles(rows: pa.Table, floor: float) -> Iterator[Tile]:
     vectors, described = unpack(rows["vector"]), rows.drop_columns("vector").combine_chunks()
     outlines = _outlines(vectors, floor) if floor > 0 else None
-    elsewhere = rows["elsewhere"].to_numpy() if "elsewhere" in rows.column_names else np.zeros(len(rows), int)
+    elsewhere = rows["elsewhere"].to_numpy()
     for left, right in _tile_rows(described):
         diagonal = left is right
         if outlines is not None:

@@ -179,6 +179,6 @@ class RecordTable(Table):
 
     def _save(self, rows: DataFrame, path: str) -> None:
         known = F.to_json(F.struct(*self._fields), {"ignoreNullFields": "false"})
-        line = join_objects(known, other_fields(F.col("extra"), self._fields)).alias("value")
+        line = join_objects(other_fields(F.col("extra"), self._fields), known).alias("value")
         lines = self._arranged(rows, {**self.schema, "extra": "string"}).select(*self._partitions, line)
         lines.write.partitionBy(*self._partitions).text(path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobsieve.operators.grouping import keep_highest, keep_lowest, lookup, prefilter, stack
-from jobsieve.schemas import REPOSTS, SEEN_VECTORS
+from jobsieve.schemas import REPOSTS
 from jobsieve.settings import SimilaritySettings
 from jobsieve.similarity import selections
 from jobsieve.similarity.encoders import VectorSource
@@ -60,17 +60,11 @@ def _with_originals(packed: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def _find_reposts(arrivals: DataFrame, seen: DataFrame, settings: SimilaritySettings) -> DataFrame:
-    known = stack(seen.withColumn("is_new", F.lit(False)), arrivals.select(*SEEN_VECTORS, F.lit(True).alias("is_new")))
+    known = stack(seen.withColumn("passive", F.lit(True)), arrivals.withColumn("passive", F.lit(False)))
     points = known.where(F.col("sketch").isNotNull()).withColumnRenamed("id", "key")
-    links = hashed_links(
-        points.select("key", "first_batch", "is_new", "sketch"),
-        points.select("key", "vector"),
-        [],
-        partial(selections.closest_earlier, settings.threshold, "first_batch"),
-        settings,
-        rank="first_batch",
-        probes=F.col("is_new"),
-    )
+    select = partial(selections.closest_earlier, settings.threshold, "first_batch")
+    sketches, vectors = points.select("key", "passive", "sketch"), points.select("key", "first_batch", "vector")
+    links = hashed_links(sketches, vectors, [], select, settings)
     matched = lookup(
         arrivals.select("id", "first_batch", "original", F.col("original.id").alias("key")),
         keep_highest(links, ["key"], ["cosine", "other_key"]),

@@ -10,35 +10,29 @@ from pyspark.sql import functions as F
 from jobsieve.models import checks
 from jobsieve.models.training import is_held_out
 from jobsieve.operators import sketches
-from jobsieve.queries import gold, judge, judge_sql, models
+from jobsieve.queries import gold, gold_sql, judge, judge_sql, models, silver_sql
 from jobsieve.queries.silver import company_counts_approx
 from jobsieve.sources.dataset import load
 from tests.support import column, silver, sql_result
 
-EXACT_DISTINCT_COUNTS = """
-SELECT _source, grain, period_start, count(*), count(DISTINCT trim(company, ' ')), count(DISTINCT id)
-FROM (
-    SELECT *, unnest(['day', 'week', 'all']) AS grain,
-        unnest([run_date, date_trunc('week', run_date)::DATE, NULL]) AS period_start
-    FROM bronze_postings
-) GROUP BY ALL"""
-
 
 @pytest.fixture(params=["tables", "awkward"])
 def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+def sql_rows(sql: str, folder: str) -> list[tuple]:
+    return list(zip(*sql_result(sql, folder).to_pydict().values()))
+
+
 def test_distinct_counts_are_within_five_percent(spark, folder):
-    exact = {row[:3]: row[3:] for row in zip(*sql_result(EXACT_DISTINCT_COUNTS, folder).to_pydict().values())}
+    exact = {row[:3]: row[3:] for row in sql_rows(silver_sql.EXACT_DISTINCT_COUNTS, folder)}
     found = {row[:3]: row[3:] for row in company_counts_approx(spark, folder).collect()}
     assert found == {group: pytest.approx(counts, rel=0.05) for group, counts in exact.items()}
 
 
 def test_salary_percentiles_are_within_one_percent_of_their_rank(spark, folder):
-    groups = "SELECT country, seniority, list(salary_max ORDER BY salary_max) FROM silver_postings"
-    exact = sql_result(f"{groups} WHERE isfinite(salary_max) GROUP BY ALL", folder)
-    salaries = {(country, level): values for country, level, values in zip(*exact.to_pydict().values())}
+    salaries = {row[:2]: row[2] for row in sql_rows(gold_sql.SORTED_SALARIES, folder)}
     found = gold.salary_quantiles_approx(spark, folder).collect()
     assert {row[:2]: row.salaries for row in found} == {group: len(values) for group, values in salaries.items()}
     for row in found:
@@ -48,8 +42,7 @@ def test_salary_percentiles_are_within_one_percent_of_their_rank(spark, folder):
 
 
 def test_frequent_issues_are_all_there_and_rare_ones_are_not(spark, folder):
-    verdicts = sql_result(f"SELECT unnest(issues) AS issue FROM ({judge_sql.CALL_VERDICTS}) WHERE parsed", folder)
-    exact = Counter(filter(None, (issue.strip(" ").lower() for issue in verdicts["issue"].to_pylist())))
+    exact = Counter(dict(sql_rows(judge_sql.EXACT_ISSUE_COUNTS, folder)))
     found, total = dict(judge.judge_issues_approx(spark, folder).collect()), exact.total()
     assert {issue for issue, count in exact.items() if count >= total / 100} <= set(found)
     assert all(exact[issue] >= total / 200 >= abs(count - exact[issue]) for issue, count in found.items())

@@ -7,6 +7,7 @@ from jobsieve.plans import reprocessing
 from jobsieve.plans.feedback import import_queue
 from jobsieve.queries import feedback, feedback_sql
 from jobsieve.similarity.encoders import vectors_from_words
+from jobsieve.sources.dataset import load
 from tests.support import DAY_3, bronze, column, silver, sql_result
 
 
@@ -41,8 +42,8 @@ def test_cycles_go_on_while_the_queue_shrinks(spark, lake):
 
 def test_every_pending_record_gets_one_outcome_that_fits_its_score(spark, awkward):
     outcomes = feedback.reprocess_until_stable(spark, awkward).collect()
-    pending = sql_result("SELECT queue_key FROM reprocessing_queue WHERE _reprocessing_status = 'pending'", awkward)
-    assert sorted(row.queue_key for row in outcomes) == sorted(pending["queue_key"].to_pylist())
+    pending = load(spark, awkward, "reprocessing_queue").where("_reprocessing_status = 'pending'")
+    assert sorted(row.queue_key for row in outcomes) == column(pending, "queue_key", "queue_key")
     scored = [row for row in outcomes if row.cycle > 0]
     newest = sql_result(feedback_sql.MERGED_POSTINGS, awkward)["queue_key"].drop_null()
     assert {row.queue_key for row in scored} == set(newest.to_pylist())
