@@ -43,6 +43,7 @@ _OPTIONS = {
         "--countries": {"nargs": "+", "default": API_COUNTRIES},
         "--secrets": {"nargs": "+", "default": [], "metavar": "PARAMETER=VARIABLE", "help": "sent with each search"},
     },
+    "layer": {"--layer": {"choices": ("rules", "similarity", "judge"), "help": "only this one, in this order"}},
     "similarity": {
         "--vectors": {"help": "a Parquet table of (id, embedding)"},
         "--onnx-model": {"help": "the folder of a sentence model; without either, words are hashed"},
@@ -120,12 +121,19 @@ class Commands:
         days = self._dates(self.lake.silver)
         gold.load_mart(self.lake, gold.build_gold(self.lake.silver.read(days), self.lake, days))
 
-    @_command("dates", "similarity", "judge")
+    @_command("dates", "layer", "similarity", "judge", "pass_mark")
     def evaluate(self) -> None:
-        """Score Silver by rules, similarity and judge."""
-        days, providers = self._dates(self.lake.silver), configured_providers(self.spark)
-        postings = self.lake.silver.read(days)
-        evaluation.run_all_layers(postings, self.lake, self._vectors, providers, days, self._settings)
+        """Score Silver by rules, similarity and judge, or by one of them."""
+        days, layer = self._dates(self.lake.silver), self.options.layer
+        given, tuning = (self.lake.silver.read(days), self.lake), (days, self._settings)
+        if layer == "rules":
+            evaluation.run_rules(*given, *tuning)
+        elif layer == "similarity":
+            evaluation.run_similarity(*given, self._vectors, *tuning)
+        elif layer == "judge":
+            evaluation.run_judge(*given, configured_providers(self.spark), *tuning)
+        else:
+            evaluation.run_all_layers(*given, self._vectors, configured_providers(self.spark), *tuning)
 
     @_command("dates", "pass_mark")
     def feedback(self) -> bool:
@@ -145,10 +153,12 @@ class Commands:
     def daily(self) -> bool:
         """Run every stage from the search to the reprocessing queue, resumably."""
         models = self._vectors, configured_providers(self.spark)
-        run = daily.DailyRun(self.lake, self._searches, self._transport, *models, self._settings, self.options.name)
-        summary = run.run()
+        sources, alerts = (self._searches, self._transport), []
+        summary = daily.DailyRun(self.lake, *sources, *models, self._settings, self.options.name, alerts.append).run()
         _print(summary)
-        return summary.where("valid = 0 OR 2 * rerouted > valid").isEmpty()
+        for alert in alerts:
+            feedback.log_alert(alert)
+        return not alerts and summary.where("valid = 0").isEmpty()
 
     @_command("folder", "pass_mark")
     def score(self) -> None:
@@ -215,7 +225,7 @@ class Commands:
         return Settings(
             similarity=SimilaritySettings(threshold=given.threshold, approximate=given.approximate),
             judge=JudgeSettings(given.sample_size or None, given.seed, given.installments, given.retry_unavailable),
-            pass_mark=getattr(given, "pass_mark", Settings.pass_mark),
+            pass_mark=given.pass_mark,
         )
 
 

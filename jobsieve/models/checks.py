@@ -60,8 +60,8 @@ def check_salaries(silver: DataFrame, root: str, suspicious_share: float = 0.5)
     postings = stage(silver.select("row_id", is_held_out().alias("held_out"), "salary_min", terms))
     salary = F.col("salary_min")
     labelled = salary.between(*PLAUSIBLE_SALARIES)
-    # Level and currency multiply pay, so they add up in its logarithm.
-    training = postings.where(~F.col("held_out") & labelled).withColumn("label", F.log(salary))
+    # Level and currency multiply pay, so they add up in its logarithm. In binary steps it sums exactly in any order.
+    training = postings.where(~F.col("held_out") & labelled).withColumn("label", F.rint(F.log(salary) * 256) / 256)
     ridge = LinearRegression(solver="normal", regParam=0.01)
     model, folder = fit_and_store(training, [ridge], 1024, 0.0, root)
 

@@ -54,26 +54,24 @@ def is_remote(country: Column, location: Column, rules: CleaningRules = Cleaning
 
 
 def rejection_reason(rules: CleaningRules = CleaningRules()) -> Column:
-    """The first rule that a normalized posting breaks, or null. An unknown salary breaks none."""
-
-    def is_empty(name: str) -> Column:
-        return F.coalesce(F.ltrim(name) == "", F.lit(True))
-
+    """The first rule that a raw posting breaks once normalized, or null. An unknown salary breaks none."""
+    title, description = F.col("title"), F.col("description")
+    # This stops at the first real character, where stripping the tags would rewrite the whole text.
+    only_tags_and_spaces = description.rlike(r"\A(?: |<[^>]*+>)*+\z")
     # Spark orders NaN above every number, so a NaN salary counts as extreme.
     return (
-        F.when(is_empty("title"), MISSING_TITLE)
-        .when(is_empty("description"), MISSING_DESCRIPTION)
+        F.when(title.isNull() | (F.ltrim(title) == ""), MISSING_TITLE)
+        .when(description.isNull() | only_tags_and_spaces, MISSING_DESCRIPTION)
         .when(F.col("salary_max") > float(rules.salary_ceiling), EXTREME_SALARY)
     )
 
 
 def clean(bronze: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """Every raw posting, normalized and classified, with its ``rejection_reason``. No row is dropped."""
-    return normalize(bronze).withColumns(
+    return normalize(bronze.withColumn("rejection_reason", rejection_reason(rules))).withColumns(
         {
             "seniority": seniority(F.col("title"), rules),
             "is_remote": is_remote(F.col("country"), F.col("location"), rules),
-            "rejection_reason": rejection_reason(rules),
         }
     )
 

@@ -44,7 +44,7 @@ class Audit:
     def __exit__(self, *_: object) -> None:
         entries, self._entries = self._entries, []
         if entries:
-            self._lake.audit.append(small_frame(self._lake.spark, entries, AUDIT))
+            self._lake.audit.append(small_frame(self._lake.spark, entries, AUDIT).coalesce(1))
 
     @contextmanager
     def stage(self, name: str, dates: Sequence[date], needs_output: bool = True) -> Iterator[Tally]:

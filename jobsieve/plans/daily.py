@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from jobsieve.functions.numbers import score_mean
@@ -57,6 +57,7 @@ class DailyRun:
     providers: Sequence[Provider]
     settings: Settings = Settings()
     name: str = "daily"
+    on_alert: Callable[[Row], None] = feedback.log_alert
 
     def run(self, dates: Dates = ALL_DATES) -> DataFrame:
         """Process the searches of the given run dates, and return one report row for each."""
@@ -103,8 +104,8 @@ class DailyRun:
         tally.records_in = tally.records_out = Counter({each.batch_date: each.records_scored for each in summaries})
 
     def _reroute(self, days: list[date], tally: Tally) -> None:
-        lake, pass_mark = self.lake, self.settings.pass_mark
-        for run in feedback.run_feedback(lake.results.read(days), lake.bronze.read_whole(), lake, days, pass_mark):
+        inputs = self.lake.results.read(days), self.lake.bronze.read_whole()
+        for run in feedback.run_feedback(*inputs, self.lake, days, self.settings.pass_mark, on_alert=self.on_alert):
             day = run.feedback_run_date
             tally.records_in[day], tally.records_out[day] = run.total_low_quality, run.total_reprocessed
             tally.records_failed[day] = run.total_low_quality - run.total_reprocessed

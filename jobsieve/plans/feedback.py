@@ -55,11 +55,12 @@ def run_feedback(
 
 def import_queue(records: DataFrame, lake: Lake) -> None:
     """Land queue records that are kept in a table, replacing their dates and sources in the queue."""
+    optional = {"_result_id", "row_id", "run_date", "extra"}.difference(records.columns)
     filed = records.withColumns(
         {
             "feedback_date": parse_date(F.col("_feedback_date")),
             "_queue_source": F.coalesce("_source", F.lit(feedback.UNKNOWN)),
-            **{name: F.lit(None) for name in ("_result_id", "row_id", "extra") if name not in records.columns},
+            **{name: F.lit(None) for name in optional},
         }
     )
     lake.queue.replace_folders(filed)
@@ -91,4 +92,4 @@ def _append_history(lake: Lake, runs: Sequence[Row]) -> None:
         }
         for history_id, run in enumerate(runs, start=last_id + 1)
     )
-    lake.feedback_history.append(small_frame(lake.spark, entries, FEEDBACK_HISTORY))
+    lake.feedback_history.append(small_frame(lake.spark, entries, FEEDBACK_HISTORY).coalesce(1))

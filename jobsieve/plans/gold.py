@@ -41,7 +41,7 @@ def load_mart(lake: Lake, dates: Dates = ALL_DATES) -> list[date]:
     days = require(dates, lake.gold_quality.dates())
 
     def load(source: Table, target: Table) -> None:
-        stamped = source.read(days).withColumn("loaded_at", F.current_timestamp())
+        stamped = source.read_as_written(days).withColumn("loaded_at", F.current_timestamp())
         target.replace(conform(stamped, target.schema), days)
 
     concurrently(

@@ -213,6 +213,7 @@ QUEUE = {
     "_queue_source": "string",
     "_result_id": "bigint",
     "row_id": "bigint",
+    "run_date": "date",
     **BRONZE_FIELDS,
     "_feedback_date": "string",
     "_failure_scores": "struct<heuristic:double,similarity:double,llm:double,composite:double>",

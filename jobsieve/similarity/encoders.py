@@ -90,28 +90,32 @@ class HashingEncoder:
 
 
 class OnnxEncoder:
-    """A sentence transformer exported to ONNX, such as MiniLM, with mean pooling over its tokens.
+    """A sentence transformer exported to ONNX, such as MiniLM, with mean pooling over all tokens of a text.
 
-    ``folder`` holds ``model.onnx`` and ``tokenizer.json`` on every executor, as ``--archives`` arranges.
+    ``folder`` holds ``model.onnx`` and ``tokenizer.json`` on every executor, as ``--archives`` arranges. A text of
+    more than ``window`` tokens goes through the model in several pieces.
     """
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, window: int = 128):
         import onnxruntime
         import tokenizers
 
         self._tokenizer = tokenizers.Tokenizer.from_file(f"{folder}/tokenizer.json")
+        self._tokenizer.enable_truncation(window)
         self._tokenizer.enable_padding()
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
         self._model = onnxruntime.InferenceSession(f"{folder}/model.onnx", options)
 
     def __call__(self, texts: Sequence[str]) -> np.ndarray:
-        encodings = self._tokenizer.encode_batch(list(texts))
+        by_text = [[first, *first.overflowing] for first in self._tokenizer.encode_batch(list(texts))]
+        pieces = [piece for text_pieces in by_text for piece in text_pieces]
         inputs = {
-            "input_ids": np.array([each.ids for each in encodings], np.int64),
-            "attention_mask": np.array([each.attention_mask for each in encodings], np.int64),
-            "token_type_ids": np.array([each.type_ids for each in encodings], np.int64),
+            "input_ids": np.array([piece.ids for piece in pieces], np.int64),
+            "attention_mask": np.array([piece.attention_mask for piece in pieces], np.int64),
+            "token_type_ids": np.array([piece.type_ids for piece in pieces], np.int64),
         }
         tokens = self._model.run(None, {each.name: inputs[each.name] for each in self._model.get_inputs()})[0]
-        mask = inputs["attention_mask"][:, :, None]
-        return (tokens * mask).sum(axis=1) / np.maximum(mask.sum(axis=1), 1)
+        mask, starts = inputs["attention_mask"][:, :, None], np.cumsum([0, *map(len, by_text[:-1])])
+        sums, counts = (np.add.reduceat(values.sum(axis=1), starts) for values in (tokens * mask, mask))
+        return sums / np.maximum(counts, 1)

@@ -53,6 +53,14 @@ class Table:
         """The rows stored now, of all dates or of the given ones. Later writes do not affect the result."""
         return self._load("parquet", self.schema, dates).selectExpr(*self.schema)
 
+    def read_as_written(self, dates: Collection[date | None] | None = None) -> DataFrame:
+        """Like ``read``, with the columns that the files really have, which an older version may have chosen."""
+        folders = self.folders(dates)
+        if not folders:
+            return self.read(dates)
+        written = self.spark.read.load(folders, "parquet", basePath=self.path, mergeSchema=True)
+        return written.drop("write", *(name for name in self._partitions if name not in self.schema))
+
     def dates(self) -> list[date]:
         """The dates that hold rows, found without reading any."""
         values = {leaf.split("/")[0].partition("=")[2] for _, leaf, current in self._leaves(None) if current}
@@ -149,7 +157,7 @@ class Table:
         typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.items()))
         if self.folder_column:
             typed = typed.withColumn(self._text_partition, folder_name(F.col(self.folder_column)))
-        return typed.hint("rebalance", *self._partitions)
+        return typed.hint("rebalance", *self._partitions) if self._partitions else typed
 
 
 class RecordTable(Table):

@@ -52,16 +52,20 @@ def _new_ids(postings: DataFrame, seen: DataFrame, vectors: VectorSource, dimens
 def _with_originals(packed: DataFrame, seen: DataFrame) -> DataFrame:
     """New ids with the ``original`` of their direction. Only an original keeps its vector and sketch."""
     new = packed.where(F.col("direction").isNotNull())
-    same_direction = stack(prefilter(seen, new, ["direction"]), new)
-    holders = same_direction.select("direction", F.struct("first_batch", "id").alias("original"))
+    same_direction = _known(prefilter(seen, new, ["direction"]), new)
+    # Within a batch a new id goes first, because only new ids are searched for.
+    holders = same_direction.select("direction", F.struct("first_batch", "passive", "id").alias("original"))
     placed = lookup(new, holders.groupBy("direction").agg(F.min("original").alias("original")), ["direction"])
     is_original = F.col("id") == F.col("original.id")
     return placed.withColumns({name: F.when(is_original, F.col(name)) for name in ("vector", "sketch")})
 
 
+def _known(seen: DataFrame, new: DataFrame) -> DataFrame:
+    return stack(seen.withColumn("passive", F.lit(True)), new.withColumn("passive", F.lit(False)))
+
+
 def _find_reposts(arrivals: DataFrame, seen: DataFrame, settings: SimilaritySettings) -> DataFrame:
-    known = stack(seen.withColumn("passive", F.lit(True)), arrivals.withColumn("passive", F.lit(False)))
-    points = known.where(F.col("sketch").isNotNull()).withColumnRenamed("id", "key")
+    points = _known(seen, arrivals).where(F.col("sketch").isNotNull()).withColumnRenamed("id", "key")
     select = partial(selections.closest_earlier, settings.threshold, "first_batch")
     sketches, vectors = points.select("key", "passive", "sketch"), points.select("key", "first_batch", "vector")
     links = hashed_links(sketches, vectors, [], select, settings)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from jobsieve.functions.numbers import score_mean
 from jobsieve.judge import verdicts
 from jobsieve.operators import feedback, gold, results, rules
+from jobsieve.operators.grouping import lookup
 from jobsieve.plans.batches import dates_of
 from jobsieve.plans.evaluation import update_results
 from jobsieve.schemas import JUDGE_CALLS
@@ -27,7 +28,8 @@ def maintain_gold_metrics(silver: DataFrame, lake: Lake, every: str | None = Non
         lake.gold_metric_parts.append(gold.metric_parts(postings), label)
         lake.gold_metrics.replace(gold.combine_metric_parts(lake.gold_metric_parts.read(days)), days, label)
 
-    return runner.start(silver.drop("title", "description"), lake, "gold_metrics", update, every)
+    measured = "batch_date", "_source", "country", "ingested_at", "company", "salary_min", "salary_max", "is_remote"
+    return runner.start(silver.select(*measured), lake, "gold_metrics", update, every)
 
 
 def maintain_rule_scores(
@@ -54,7 +56,8 @@ def merge_judge_calls(
         days = dates_of(arrivals)
         chosen = verdicts.choose_calls(lake.chosen_calls.read(days).unionByName(arrivals))
         lake.chosen_calls.replace(chosen, days, label)
-        judged = verdicts.chosen_verdicts(lake.chosen_calls.read(days))
+        touched = arrivals.select(*verdicts.CALL_SUBJECT).distinct()
+        judged = verdicts.chosen_verdicts(lookup(lake.chosen_calls.read(days), touched, touched.columns, "left_semi"))
         update_results(lake, days, lambda current: results.apply_verdicts(current, judged, weights))
 
     return runner.start(calls.select(*JUDGE_CALLS), lake, "judge_calls", merge, every)

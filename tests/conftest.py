@@ -16,7 +16,7 @@ def spark():
     config = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kolkata",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
     }
     session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("OFF")

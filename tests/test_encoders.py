@@ -35,7 +35,7 @@ def test_a_text_is_encoded_once_per_model_and_in_batches(spark, lake):
     assert [mark for mark, _ in embed(later, "other", 3)] == [3, 3]
 
 
-def test_the_onnx_encoder_averages_tokens_and_ignores_padding(tmp_path, monkeypatch):
+def test_the_onnx_encoder_averages_all_tokens_and_ignores_padding(tmp_path, monkeypatch):
     onnxruntime, tokenizers = pytest.importorskip("onnxruntime"), pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"[PAD]": 0, "a": 1, "b": 2}, "[PAD]"))
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
@@ -44,4 +44,4 @@ def test_the_onnx_encoder_averages_tokens_and_ignores_padding(tmp_path, monkeypa
         get_inputs=lambda: [SimpleNamespace(name="input_ids")], run=lambda _, inputs: [np.eye(3)[inputs["input_ids"]]]
     )
     monkeypatch.setattr(onnxruntime, "InferenceSession", lambda *_: one_hot_model)
-    assert encoders.OnnxEncoder(str(tmp_path))(["a b b b", "a"]).tolist() == [[0, 0.25, 0.75], [0, 1, 0]]
+    assert encoders.OnnxEncoder(str(tmp_path), window=3)(["a b b b", "a"]).tolist() == [[0, 0.25, 0.75], [0, 1, 0]]

@@ -1,6 +1,7 @@
 """Reruns, stops and restarts of the batch jobs."""
 
 import json
+from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 
@@ -53,6 +54,8 @@ def test_a_failed_gate_stops_its_own_batch_only_and_a_retry_doubles_nothing(spar
         (DAY_1, 1, 0, 1, True, 1, 2, 1),
         (DAY_2, 1, 1, 0, False, 0, 0, 0),
     ]
+    daily.process_batches(bronze(spark, {"title": None}), lake)
+    assert lake.gold_skills.dates() == []
 
 
 @pytest.mark.parametrize("job", [gold.build_gold, evaluation.run_rules])
@@ -70,6 +73,15 @@ def test_the_mart_takes_its_own_types_and_loses_skills_that_are_gone(spark, lake
         gold.load_mart(lake, DAY_3)
 
 
+def test_gold_with_other_columns_is_not_loaded(spark, lake):
+    gold.build_gold(silver(spark, {}), lake)
+    renamed = lake.gold_metrics.read().withColumnRenamed("ingestion_date", "posted_date")
+    replace(lake.gold_metrics, schema=dict(renamed.dtypes)).replace(renamed)
+    with pytest.raises(schemas.SchemaMismatchError, match="posted_date"):
+        gold.load_mart(lake)
+    assert lake.mart_metrics.dates() == []
+
+
 def test_upserts_give_the_same_table_in_any_order_and_when_repeated(spark, lake):
     newer, late = silver(spark, {"title": "new"}), silver(spark, {"ingested_at": None, "batch_date": DAY_2}, {})
     for increment in (late, newer, late):

@@ -5,16 +5,18 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from jobsieve.queries import streams_sql
 from jobsieve.queries.stand_ins import given_vectors
 from jobsieve.settings import SimilaritySettings
+from jobsieve.similarity.encoders import vectors_by_id
 from jobsieve.sources import bronze_files
 from jobsieve.sources.dataset import load
 from jobsieve.sources.lake import Lake
 from jobsieve.streaming import intake, reposts, scoring
 from jobsieve.streaming.replay import replay_in_order, split
-from tests.support import assert_same_rows, sql_result
+from tests.support import DAY_2, assert_same_rows, silver, sql_result
 
 
 def restarting(start):
@@ -92,12 +94,23 @@ def test_feedback_routing(spark, awkward, check_restart):
 
 def test_reposts_with_every_bucket_crowded(spark, awkward, check_restart):
     postings = load(spark, awkward, "silver_postings")
-    early = postings.batch_date < date(2026, 3, 1)
+    # The second delivery begins in the middle of a batch.
+    early = F.struct("batch_date", "row_id") < F.struct(F.lit(date(2026, 3, 1)), F.lit(100).cast("bigint"))
     settings = SimilaritySettings(hash_above=0, crowded_bucket=1, block_size=16)
     detect = partial(reposts.detect_reposts, vectors=given_vectors(spark, awkward), settings=settings)
     check_restart([postings.where(early), postings.where(~early)], detect, "reposts", "seen_vectors")
 
 
+def test_a_copy_that_arrives_after_its_twin_of_the_same_batch_is_a_repost_too(spark, lake):
+    embeddings = {"old": [24.0, 7.0], "a": [1.0, 0.0], "b": [2.0, 0.0]}
+    vectors = vectors_by_id(spark.createDataFrame(list(embeddings.items()), "id string, embedding array<float>"))
+    deliveries = [silver(spark, {"id": "old"}, {"id": "a", "batch_date": DAY_2})]
+    deliveries.append(silver(spark, {"id": "b", "batch_date": DAY_2}))
+    detect = partial(reposts.detect_reposts, vectors=vectors, lake=lake, settings=SimilaritySettings(dimensions=2))
+    replay_in_order(deliveries, detect)
+    assert sorted(lake.reposts.read().collect()) == [("a", DAY_2, "old", 0.96), ("b", DAY_2, "old", 0.96)]
+
+
 def test_files_are_taken_once(spark, awkward, lake, tmp_path, stop_before_commit):
     folder, validate = str(tmp_path / "in box"), restarting(partial(intake.validate_files, lake=lake))
     stop_before_commit(lake.file_ledger, after_writes=1)
