@@ -4,22 +4,18 @@ Left to its defaults, ``from_json`` accepts single quotes and NaN, ignores whate
 value and returns parts of broken documents. A cut-off file or a chatty model reply would pass as sound.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from jobsieve.functions.sharing import using
 from jobsieve.schemas import Schema, ddl
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
 
-def using(value: Column, expression: Callable[[Column], Column]) -> Column:
-    """``expression(value)`` with a costly value computed once, however often the expression uses it."""
-    return F.transform(F.array(value), expression)[0]
-
-
 def parse_document(text: Column, data_type: str) -> Column:
     """The text as ``data_type`` if it is exactly one strict JSON value of that shape, else null."""
     # Text after the value must begin with "]" to survive inside brackets and with "," or "}" to survive

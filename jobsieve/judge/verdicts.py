@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsieve.functions.json_text import parse_document, using
+from jobsieve.functions.json_text import parse_document
 from jobsieve.functions.numbers import rounded_mean
+from jobsieve.functions.sharing import pinned, using
 from jobsieve.functions.text import strip, text_list
 from jobsieve.operators.grouping import keep_lowest, side_by_side
 from jobsieve.operators.quantiles import percentile, rank_values
@@ -58,7 +59,7 @@ def with_verdicts(answers: DataFrame) -> DataFrame:
     """
     answered, verdict = F.col("provider").isNotNull(), F.col("_verdict")
     failure = F.when(answered, text_list(PARSE_ERROR)).otherwise(text_list(UNAVAILABLE))
-    read = answers.withColumn("_verdict", F.when(answered, read_reply(F.col("reply"))))
+    read = answers.withColumn("_verdict", pinned(F.when(answered, read_reply(F.col("reply")))))
     return read.withColumns(
         {
             "provider": F.coalesce("provider", F.lit(NO_PROVIDER)),

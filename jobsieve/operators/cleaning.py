@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.instants import parse_instant, utc_date
-from jobsieve.functions.json_text import read_string, using
+from jobsieve.functions.json_text import read_string
+from jobsieve.functions.sharing import pinned, using
 from jobsieve.functions.text import strip_tags
 from jobsieve.operators.grouping import keep_highest, stack
 from jobsieve.schemas import SILVER
@@ -139,8 +140,6 @@ def keep_fresh(bronze: DataFrame, max_age_days: int = 21) -> DataFrame:
     The posting time is the ``created`` field in ``extra``. Postings without a readable one are dropped.
     """
     created = read_string(F.col("extra"), "created")
-    posted_date = utc_date(using(created, parse_instant))
-    # Exploding keeps the filter below from being pushed down as a second parse of the JSON.
-    dated = bronze.withColumn("posted_date", F.explode(F.array(posted_date)))
+    dated = bronze.withColumn("posted_date", pinned(utc_date(using(created, parse_instant))))
     aged = dated.withColumn("age_days", F.datediff("run_date", "posted_date"))
     return aged.where(F.col("age_days") <= max_age_days)

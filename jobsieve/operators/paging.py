@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsieve.functions.json_text import objects_in_array, using
+from jobsieve.functions.json_text import objects_in_array
+from jobsieve.functions.sharing import using
 from jobsieve.functions.text import text_list
 from jobsieve.operators.grouping import first_per_group, keep_lowest, side_by_side, stack
 from jobsieve.settings import API_COUNTRIES, PagingPolicy

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.instants import format_instant, utc_date
-from jobsieve.functions.json_text import field_types, objects_in_array, read_fields
+from jobsieve.functions.json_text import field_types, objects_in_array, read_fields, read_string
+from jobsieve.functions.sharing import pinned, using
 from jobsieve.functions.text import is_blank
 from jobsieve.operators.grouping import keep_lowest, prefilter
 from jobsieve.schemas import BRONZE_FIELDS, POSTING_FIELDS
@@ -104,14 +105,14 @@ def schema_drift(parsed: DataFrame) -> DataFrame:
 def find_records(parsed: DataFrame, wanted: DataFrame) -> DataFrame:
     """The first raw record of each ``record_id`` in ``wanted``, whole, with its file and position."""
     record = F.col("record")
-    named = each_record(parsed).select(
-        read_fields(record, {"id": "string"})["id"].alias("record_id"), "object_key", "position", "record"
-    )
-    # A string or a whole number can be an id. Other values only look like one once they are text.
-    id_type = F.schema_of_variant(read_fields(record, {"id": "variant"})["id"])
-    is_id = F.col("record_id").rlike(r"\A-?[0-9]+\z") | (id_type == "STRING")
-    candidates = prefilter(named, wanted, ["record_id"]).withColumn("_other", ~F.coalesce(is_id, F.lit(False)))
-    first = keep_lowest(candidates, ["record_id"], ["_other", "object_key", "position"]).where("NOT _other")
+
+    def if_usable(text: Column) -> Column:
+        # A string or a whole number can be an id. Other values only look like one once they are text.
+        return F.when(text.rlike(r"\A-?[0-9]+\z"), text).otherwise(read_string(record, "id"))
+
+    record_id = using(read_fields(record, {"id": "string"})["id"], if_usable)
+    named = each_record(parsed).select("object_key", "position", "record", pinned(record_id).alias("record_id"))
+    first = keep_lowest(prefilter(named, wanted, ["record_id"]), ["record_id"], ["object_key", "position"])
     return first.join(wanted.distinct(), "record_id").select(
         "record_id",
         "object_key",

@@ -12,6 +12,9 @@ from jobsieve.sources.table import Table
 # Gets a micro-batch and a label that is the same whenever Spark repeats that micro-batch.
 BatchHandler = Callable[[DataFrame, str], None]
 
+# Each state partition writes files in every micro-batch, and a few rows per hour or day need very few of them.
+_STATE_PARTITIONS = 4
+
 
 def start(
     stream: DataFrame, lake: Lake, name: str, handle: BatchHandler, every: str | None, output_mode: str = "append"
@@ -39,7 +42,7 @@ def start(
 def keep_current(
     aggregate: DataFrame, keys: Sequence[str], table: Table, lake: Lake, name: str, every: str | None
 ) -> StreamingQuery:
-    """Upsert the changed groups of a streaming aggregate into a table with one row per group."""
+    """Upsert the changed groups of a streaming aggregate by time into a table with one row per group."""
 
     def upsert(changed: DataFrame, label: str) -> None:
         # Spark saves the aggregate's state only as the batch is read, so it is read even if not written.
@@ -47,4 +50,11 @@ def keep_current(
         unchanged = lookup(table.read(), changed.select(*keys), keys, "left_anti")
         table.replace(unchanged.unionByName(changed), label=label)
 
-    return start(aggregate, lake, name, upsert, every, "update")
+    # A stream copies the session's settings as it starts, and keeps that many state partitions for good.
+    config, setting = aggregate.sparkSession.conf, "spark.sql.shuffle.partitions"
+    partitions = config.get(setting)
+    config.set(setting, min(int(partitions), _STATE_PARTITIONS))
+    try:
+        return start(aggregate, lake, name, upsert, every, "update")
+    finally:
+        config.set(setting, partitions)

@@ -1,6 +1,7 @@
 """Column expressions. The malformed JSON and timestamps are made up for the tests."""
 
 import json
+import random
 import time
 from decimal import Decimal
 
@@ -73,3 +74,22 @@ def test_ratios_round_half_up_exactly_even_for_huge_counts(spark):
     cases = {(1, 8): "0.13", (-1, 8): "-0.13", (2675, 1000): "2.68", (10**12 - 1, 8 * 10**12): "0.12"}
     ratios = spark.range(1).select(*(numbers.rounded_ratio(F.lit(top), F.lit(bottom)) for top, bottom in cases))
     assert list(ratios.first()) == [Decimal(expected) for expected in cases.values()]
+
+
+def test_damaged_json_is_refused_exactly_when_pythons_parser_refuses_it(spark):
+    pick = random.Random(1).choice
+    sound = '[{"a": [1, -2.5e3, null], "b\\"": {"c": "\\u00e9 }"}}, "{}", true, {}]'
+
+    def damaged() -> str:
+        place = pick(range(len(sound)))
+        return sound[:place] + pick(["", "/**/", "NaN", *",:{}[]\"'\\ \n\x00x+.0"]) + sound[place + pick([0, 1, 5]) :]
+
+    def objects(document: str) -> list | None:
+        try:
+            value = json.loads(document, parse_constant=int)
+        except ValueError:
+            return None
+        return [entry if isinstance(entry, dict) else None for entry in value] if isinstance(value, list) else None
+
+    for document, entries in outputs(spark, json_text.objects_in_array, {damaged() for _ in range(5_000)}).items():
+        assert (entries and [entry and json.loads(entry) for entry in entries]) == objects(document), document
