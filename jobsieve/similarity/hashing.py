@@ -30,8 +30,11 @@ _STRANGERS_PER_BUCKET = 64
 _UNRELATED_COSINE = 0.35
 # The most crowded buckets, of 16 bytes each, whose list is broadcast.
 _BROADCAST_BUCKETS = 1_000_000
+# Small families are packed into groups of about this size, each of which is a single matrix product.
 _POINTS_PER_GROUP = 1024
-_COMPARISONS_PER_SHUFFLED_VECTOR = 1000
+# Shuffling a vector to one more group costs about as much as this many comparisons.
+_SHUFFLE_COST = 1000
+# The group of points that are all compared with each other.
 _POOL = -1
 
 
@@ -101,11 +104,11 @@ def _groups_to_compare(points: DataFrame, scope: Sequence[str], settings: Simila
     crowded = materialize(entries.groupBy("bucket").count().where(F.col("count") > settings.crowded_bucket))
     crowded_count = crowded.count()
     if not crowded_count:
-        return _neighbourhoods(entries, scope, tables.max_distance)
+        return _families(entries, scope, tables.max_distance)
     if crowded_count <= _BROADCAST_BUCKETS:
         crowded = F.broadcast(crowded)
     return stack(
-        _neighbourhoods(entries.join(crowded, "bucket", "left_anti"), scope, tables.max_distance),
+        _families(entries.join(crowded, "bucket", "left_anti"), scope, tables.max_distance),
         _crowds(entries.join(crowded, "bucket", "left_semi"), scope),
     )
 
@@ -121,7 +124,7 @@ def _bucket_entries(points: DataFrame, scope: Sequence[str], tables: HashTables)
     return prefilter(entries, entries.where("NOT passive"), ["bucket"])
 
 
-def _neighbourhoods(entries: DataFrame, scope: Sequence[str], max_distance: int) -> DataFrame:
+def _families(entries: DataFrame, scope: Sequence[str], max_distance: int) -> DataFrame:
     """Groups that hold each point together with those of its buckets that have a close signature.
 
     A point and its partners join the lowest key among them, their *leader*. A family so yields about one row per
@@ -150,7 +153,7 @@ def _crowds(entries: DataFrame, scope: Sequence[str]) -> DataFrame:
     """
 
     def comparisons(grouped: DataFrame) -> float:
-        pairs = F.count_if(~F.col("passive")).cast("double") * (F.count("*") + _COMPARISONS_PER_SHUFFLED_VECTOR)
+        pairs = F.count_if(~F.col("passive")).cast("double") * (F.count("*") + _SHUFFLE_COST)
         return grouped.groupBy(*scope, "group").agg(pairs.alias("pairs")).agg(F.sum("pairs")).first()[0]
 
     apart = materialize(entries.select(*scope, F.col("bucket").alias("group"), "key", "passive"))
