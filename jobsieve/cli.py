@@ -14,10 +14,11 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from jobsieve.judge.clients import configured_providers
-from jobsieve.operators import rules, serving
+from jobsieve.operators import cleaning, diagnostics, rules, serving
 from jobsieve.plans import daily, evaluation, feedback, gold, ingestion, reprocessing, silver
 from jobsieve.plans.batches import DateRange, resolve
 from jobsieve.queries.catalog import all_queries
+from jobsieve.queries.output import present
 from jobsieve.session import build_session
 from jobsieve.settings import API_COUNTRIES, JudgeSettings, Settings, SimilaritySettings
 from jobsieve.similarity import encoders
@@ -28,6 +29,14 @@ from jobsieve.streaming import intake
 
 log = logging.getLogger(__name__)
 
+_DIAGNOSES = {
+    "degraded-sources": diagnostics.degraded_stretches,
+    "reasons": diagnostics.reason_ranking,
+    "failing-layers": diagnostics.failing_layers,
+    "agreement": diagnostics.layer_agreement,
+    "pass-marks": diagnostics.pass_mark_sweep,
+}
+
 _OPTIONS = {
     "dates": {
         "--date": {"type": date.fromisoformat, "help": "one run date; by default all that the input has"},
@@ -63,6 +72,7 @@ _OPTIONS = {
         "tables": {"help": "the folder that holds <table>.parquet"},
         "--output": {"help": "a new folder for the whole result; without it the first rows are shown"},
     },
+    "diagnosis": {"diagnosis": {"choices": _DIAGNOSES}},
     "source": {"--source": {}},
     "page": {"--country": {}, "--limit": {"type": int, "default": 10}},
 }
@@ -168,13 +178,24 @@ class Commands:
 
     @_command("period", "source")
     def metrics(self) -> None:
-        """Print the mean scores, the score bands, the latest feedback runs and the stages' durations."""
+        """Print the mean scores, the score bands and the latest feedback runs."""
         recent = serving.trailing_period(self.lake.results.read(), self.options.period, source=self.options.source)
         _print(serving.quality_metrics(recent))
         _print(serving.score_distribution(recent))
         _print(serving.recent_feedback(self.lake.feedback_history.read()))
+
+    @_command("period")
+    def counters(self) -> None:
+        """Print the daily series for dashboards, and a histogram of the stages' durations."""
+        cleaned = cleaning.clean(self.lake.bronze.read())
+        _print(serving.monitoring_counters(cleaned, self.lake.results.read(), self.options.period))
         _print(serving.stage_durations(self.lake.audit.read()))
 
+    @_command("diagnosis", "dates")
+    def diagnose(self) -> None:
+        """Print a root-cause report on the stored results."""
+        _print(_DIAGNOSES[self.options.diagnosis](self.lake.results.read(self._dates(self.lake.results))))
+
     @_command("page")
     def skills(self) -> None:
         """Print the most mentioned skills."""
@@ -252,5 +273,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _print(rows: DataFrame) -> None:
     """Print a report as JSON Lines, one partition at a time."""
-    for row in rows.toLocalIterator():
+    for row in present(rows).toLocalIterator():
         print(json.dumps(row.asDict(recursive=True), default=str, ensure_ascii=False))

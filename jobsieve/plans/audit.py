@@ -71,8 +71,8 @@ class Audit:
                     }
                 )
 
-    def unfinished(self, stage: str, dates: Sequence[date]) -> list[date]:
-        """Those of the dates for which no run of this name has brought the stage to its end."""
-        ended = (F.col("run_name") == self._run_name) & (F.col("stage") == stage) & (F.col("status") != ERROR)
+    def unfinished(self, stage: str, dates: Sequence[date], final: Sequence[str] = (SUCCESS,)) -> list[date]:
+        """Those of the dates on which no run of this name has ended the stage with a ``final`` status."""
+        ended = (F.col("run_name") == self._run_name) & (F.col("stage") == stage) & F.col("status").isin(*final)
         finished = set(dates_of(self._lake.audit.read().where(ended), "run_date"))
         return [day for day in dates if day not in finished]

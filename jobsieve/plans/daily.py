@@ -47,7 +47,7 @@ class DailyRun:
     """Everything from the search API to the reprocessing queue.
 
     Each stage is audited under ``name``. Running again under the same name resumes every date at its first
-    unfinished stage; a new name starts over.
+    unfinished stage; a new name starts over. A stage that had no row to pass on, as in an outage, is tried again.
     """
 
     lake: Lake

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.operators import cleaning
-from jobsieve.plans.audit import Audit
+from jobsieve.plans.audit import FAILED, SUCCESS, Audit
 from jobsieve.plans.batches import ALL_DATES, Dates, count_by_date, dates_of, resolve
 from jobsieve.schemas import SILVER
 from jobsieve.settings import CleaningRules
@@ -87,8 +87,8 @@ def backfill(
     Started again under the same ``name``, it skips finished dates and redoes any that was cut short. A new
     name, as after a change of rules, rebuilds them all.
     """
-    remaining = Audit(lake, name).unfinished(LAST_STAGE, resolve(dates, lambda: dates_of(bronze, "run_date")))
-    steps = batched(remaining, dates_per_step)
+    days = resolve(dates, lambda: dates_of(bronze, "run_date"))
+    steps = batched(Audit(lake, name).unfinished(LAST_STAGE, days, final=(SUCCESS, FAILED)), dates_per_step)
     return [batch for step in steps for batch in build_silver(bronze, lake, step, rules, name)]
 
 

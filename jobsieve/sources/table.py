@@ -13,10 +13,11 @@ what a retention policy may clear. Jobs may write different dates of one table a
 
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cache, cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,15 @@ def on_dates(column: str, dates: Collection[date | None]) -> Column:
     return listed | F.col(column).isNull() if None in dates else listed
 
 
+class _Leaf(NamedTuple):
+    """A partition ``folder`` of one ``write``, and the folder of its ``day``, which may be the same."""
+
+    write: str
+    day: str
+    folder: str
+    is_current: bool
+
+
 @dataclass(frozen=True)
 class Table:
     """Parquet files, split by ``date_column`` and then by the text column ``folder_column`` if given.
@@ -63,7 +73,7 @@ class Table:
 
     def dates(self) -> list[date]:
         """The dates that hold rows, found without reading any."""
-        values = {leaf.split("/")[0].partition("=")[2] for _, leaf, current in self._leaves(None) if current}
+        values = {leaf.day.partition("=")[2] for leaf in self._leaves(None) if leaf.is_current}
         return sorted(map(date.fromisoformat, values - {_NULL_PARTITION}))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
@@ -87,22 +97,29 @@ class Table:
     def folders(self, dates: Collection[date | None] | None = None) -> list[str]:
         """The folders that hold the current rows, for this and any other Parquet or JSON reader."""
         leaves = list(self._leaves(dates))
-        partly_replaced = {(write, leaf.split("/")[0]) for write, leaf, current in leaves if not current}
-        found = set()
-        for write, leaf, current in leaves:
-            day = leaf.split("/")[0]
-            if current:
-                found.add(f"{self.path}/{write}/{leaf if (write, day) in partly_replaced else day}")
-        return sorted(found)
+        partly_replaced = {(leaf.write, leaf.day) for leaf in leaves if not leaf.is_current}
+        return sorted(
+            {
+                f"{self.path}/{leaf.write}/{leaf.folder if (leaf.write, leaf.day) in partly_replaced else leaf.day}"
+                for leaf in leaves
+                if leaf.is_current
+            }
+        )
 
     def superseded_folders(self) -> list[str]:
         """The folders whose rows have been replaced. They can go once no running job reads them."""
-        return [f"{self.path}/{write}/{leaf}" for write, leaf, current in self._leaves(None) if not current]
+        history = self._leaves(None, whole_history=True)
+        return [f"{self.path}/{leaf.write}/{leaf.folder}" for leaf in history if not leaf.is_current]
 
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
+    @cached_property
+    def _receipt(self) -> Callable[[str], dict]:
+        """Reads a receipt by name, once: receipts never change."""
+        return cache(lambda name: json.loads(self._folder.read_text(name)))
+
     @property
     def _partitions(self) -> Schema:
         dated = {self.date_column: "date"} if self.date_column else {}
@@ -115,18 +132,18 @@ class Table:
     def _date_folder(self, day: date | None) -> str:
         return f"{self.date_column}={day.isoformat() if day else _NULL_PARTITION}"
 
-    def _leaves(self, dates: Collection[date | None] | None) -> Iterator[tuple[str, str, bool]]:
-        """``(write, partition folder, is current)``, newest first, until the dates are accounted for."""
-        wanted = None if dates is None else {self._date_folder(day) for day in dates}
+    def _leaves(self, dates: Collection[date | None] | None, whole_history: bool = False) -> Iterator[_Leaf]:
+        """The folders written for the dates, newest first, and by default only as far back as any can be current."""
+        wanted = {_EVERYTHING} if dates is None else {self._date_folder(day) for day in dates}
         replaced: set[str] = set()
         for name in reversed(self._folder.find("_receipts/*.json")):
-            if wanted is not None and wanted <= replaced:
+            if not whole_history and (_EVERYTHING in replaced or wanted <= replaced):
                 return
-            receipt = json.loads(self._folder.read_text(name))
-            for leaf in receipt["holds"]:
-                day = leaf.split("/")[0]
-                if wanted is None or day in wanted:
-                    yield receipt["write"], leaf, replaced.isdisjoint({_EVERYTHING, day, leaf})
+            receipt = self._receipt(name)
+            for folder in receipt["holds"]:
+                day = folder.split("/")[0]
+                if dates is None or day in wanted:
+                    yield _Leaf(receipt["write"], day, folder, replaced.isdisjoint({_EVERYTHING, day, folder}))
             replaced.update(receipt["replaces"])
 
     def _load(self, file_format: str, schema: Schema, dates: Collection[date | None] | None) -> DataFrame:

@@ -27,8 +27,8 @@ def validate_files(
         try:
             concurrently(
                 lake.spark,
-                partial(lake.file_records.append, cleaning.valid(records), label),
-                partial(lake.file_quarantine.append, cleaning.rejected(records), label),
+                partial(lake.file_records.append, cleaning.valid(records).hint("rebalance"), label),
+                partial(lake.file_quarantine.append, cleaning.rejected(records).hint("rebalance"), label),
             )
             lake.file_ledger.append(_ledger(files, records), label)
         finally:

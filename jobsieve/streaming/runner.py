@@ -1,8 +1,9 @@
 """Starting a stream whose micro-batches are written to the lake exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from jobsieve.operators.grouping import lookup
@@ -21,8 +22,8 @@ def start(
 ) -> StreamingQuery:
     """Run ``handle`` on each micro-batch: ``every`` interval such as "10 minutes", or else until caught up.
 
-    After a stop Spark repeats the unfinished micro-batch. Handlers pass the label to each table they write,
-    so the tables that were already written skip it.
+    After a stop Spark repeats the unfinished micro-batch. Handlers pass the label to each table they write, so the
+    tables that were already written skip it.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -36,7 +37,10 @@ def start(
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return triggered.start(checkpointLocation=lake.stream_checkpoint(name))
+    spark, cores = stream.sparkSession, stream.sparkSession.sparkContext.defaultParallelism
+    # A file source would otherwise launch a task for every single file of a micro-batch, just to look it up.
+    with _capped(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+        return triggered.start(checkpointLocation=lake.stream_checkpoint(name))
 
 
 def keep_current(
@@ -48,13 +52,18 @@ def keep_current(
         # Spark saves the aggregate's state only as the batch is read, so it is read even if not written.
         changed.count()
         unchanged = lookup(table.read(), changed.select(*keys), keys, "left_anti")
-        table.replace(unchanged.unionByName(changed), label=label)
+        table.replace(unchanged.unionByName(changed).hint("rebalance"), label=label)
 
-    # A stream copies the session's settings as it starts, and keeps that many state partitions for good.
-    config, setting = aggregate.sparkSession.conf, "spark.sql.shuffle.partitions"
-    partitions = config.get(setting)
-    config.set(setting, min(int(partitions), _STATE_PARTITIONS))
-    try:
+    with _capped(aggregate.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
         return start(aggregate, lake, name, upsert, every, "update")
+
+
+@contextmanager
+def _capped(spark: SparkSession, setting: str, limit: int) -> Iterator[None]:
+    """Lower a setting for the streams started inside the block. Each takes a copy of the settings as it starts."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(before), limit))
+    try:
+        yield
     finally:
-        config.set(setting, partitions)
+        spark.conf.set(setting, before)

@@ -39,9 +39,13 @@ def test_a_day_from_files_to_metrics(run, lake, tmp_path):
     assert (overall["avg_composite"], overall["below_threshold"]) == (57.5, 2)
     assert [(line["skill"], line["total_mentions"]) for line in run("skills", "--country", "us")[1]] == [("python", 2)]
     assert [line["id"] for line in run("browse", "--country", "US", "--limit", 1)[1]] == ["1"]
+    assert [line["reason"] for line in run("diagnose", "reasons")[1]] == ["llm_unavailable"]
+    counters = run("counters")[1]
+    assert [line["failed_total"] for line in counters if "metric_date" in line] == [0, 1]
+    assert {"stage": "clean", "seconds": 86_400, "runs": 2} in counters
 
 
 def test_scoring_ad_hoc_postings(run, tmp_path):
     (file := tmp_path / "postings.jsonl").write_text('{"title": "Data Engineer", "description": "Spark"}\n')
     ((scored,),) = run("score", file)[1:]
-    assert (scored["score"], scored["passed"]) == ("77.50", True)
+    assert (scored["score"], scored["passed"]) == (77.5, True)

@@ -17,6 +17,7 @@ from jobsieve.session import small_frame
 from jobsieve.similarity.encoders import vectors_from_words
 from jobsieve.sources import api
 from jobsieve.sources.dataset import load
+from tests.awkward import DAYS
 from tests.support import DAY_1, DAY_2, DAY_3, Stopped, assert_same_rows, bronze, column, silver, sql_result
 
 
@@ -136,10 +137,14 @@ def test_the_daily_run_resumes_at_its_first_unfinished_stage(spark, lake, awkwar
     with pytest.raises(Stopped):
         daily.DailyRun(lake, searches, api.replay_transport, *models).run()
 
-    def no_more_requests(*_):
-        raise AssertionError("ingestion had finished")
+    without_records = DAYS[2]
 
-    report = daily.DailyRun(lake, searches, no_more_requests, *models).run()
+    def transport(search, page, attempt):
+        assert search["run_date"] == without_records
+        return api.replay_transport(search, page, attempt)
+
+    report = daily.DailyRun(lake, searches, transport, *models).run()
     assert_same_rows(report.toArrow(), sql_result(evaluation_sql.DAILY_REPORT, awkward))
-    repeated = lake.audit.read().groupBy("run_date", "stage").count().where("count > 1")
-    assert {entry.stage for entry in repeated.collect()} == {"evaluate"}
+    repeated = lake.audit.read().groupBy("run_date", "stage").count().where("count > 1").drop("count")
+    retried = {(without_records, stage) for stage in ("ingest", "clean", "validate", "deduplicate")}
+    assert set(repeated.collect()) == {(DAYS[0], "evaluate"), (DAYS[1], "evaluate"), *retried}

@@ -16,7 +16,7 @@ from jobsieve.sources.dataset import load
 from jobsieve.sources.lake import Lake
 from jobsieve.streaming import intake, reposts, scoring
 from jobsieve.streaming.replay import replay_in_order, split
-from tests.support import DAY_2, assert_same_rows, silver, sql_result
+from tests.support import DAY_2, assert_same_rows, bronze, silver, sql_result
 
 
 def restarting(start):
@@ -111,6 +111,13 @@ def test_a_copy_that_arrives_after_its_twin_of_the_same_batch_is_a_repost_too(sp
     assert sorted(lake.reposts.read().collect()) == [("a", DAY_2, "old", 0.96), ("b", DAY_2, "old", 0.96)]
 
 
+def test_a_stream_with_a_fresh_checkpoint_is_not_mistaken_for_a_retry(spark, lake, tmp_path, monkeypatch):
+    for checkpoint in ("first", "second"):
+        monkeypatch.setattr(lake, "stream_checkpoint", lambda _, folder=tmp_path / checkpoint: str(folder))
+        replay_in_order([bronze(spark, {"title": None})], partial(intake.maintain_silver, lake=lake))
+    assert lake.quarantine.read().count() == 2
+
+
 def test_files_are_taken_once(spark, awkward, lake, tmp_path, stop_before_commit):
     folder, validate = str(tmp_path / "in box"), restarting(partial(intake.validate_files, lake=lake))
     stop_before_commit(lake.file_ledger, after_writes=1)
