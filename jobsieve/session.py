@@ -18,6 +18,7 @@ SESSION_DEFAULTS = {
     # Joins count on adaptive execution to split their hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A write of many small folders is bound by the file system's latency, so it should not go to one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
