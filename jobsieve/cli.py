@@ -9,6 +9,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from decimal import Decimal
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,6 @@ from jobsieve.operators import cleaning, diagnostics, rules, serving
 from jobsieve.plans import daily, evaluation, feedback, gold, ingestion, reprocessing, silver
 from jobsieve.plans.batches import DateRange, resolve
 from jobsieve.queries.catalog import all_queries
-from jobsieve.queries.output import present
 from jobsieve.session import build_session
 from jobsieve.settings import API_COUNTRIES, JudgeSettings, Settings, SimilaritySettings
 from jobsieve.similarity import encoders
@@ -73,6 +73,7 @@ _OPTIONS = {
         "--output": {"help": "a new folder for the whole result; without it the first rows are shown"},
     },
     "diagnosis": {"diagnosis": {"choices": _DIAGNOSES}},
+    "statement": {"statement": {}},
     "source": {"--source": {}},
     "page": {"--country": {}, "--limit": {"type": int, "default": 10}},
 }
@@ -206,6 +207,12 @@ class Commands:
         """Print a page of cleaned postings."""
         _print(serving.browse(self.lake.silver.read(), self.options.source, self.options.country, self.options.limit))
 
+    @_command("statement")
+    def sql(self) -> None:
+        """Print the answer to a Spark SQL query on the mart, whose tables include evaluation_results and top_skills."""
+        self.lake.create_mart_views()
+        _print(self.spark.sql(self.options.statement))
+
     @_command("query")
     def query(self) -> None:
         """Run a ready-made query over a folder of Parquet tables."""
@@ -273,5 +280,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _print(rows: DataFrame) -> None:
     """Print a report as JSON Lines, one partition at a time."""
-    for row in present(rows).toLocalIterator():
-        print(json.dumps(row.asDict(recursive=True), default=str, ensure_ascii=False))
+
+    def plain(value: object) -> float | str:
+        return float(value) if isinstance(value, Decimal) else str(value)
+
+    for row in rows.toLocalIterator():
+        print(json.dumps(row.asDict(recursive=True), default=plain, ensure_ascii=False))

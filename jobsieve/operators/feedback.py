@@ -86,9 +86,7 @@ def top_reasons(results: DataFrame, pass_mark: float = PASS_MARK) -> DataFrame:
     return keep_lowest(counts, ["batch_date"], [-F.col("occurrences"), "top_reason"])
 
 
-def report(
-    results: DataFrame, queued: DataFrame, pass_mark: float = PASS_MARK, alert_share: float = 0.5
-) -> DataFrame:
+def report(results: DataFrame, queued: DataFrame, pass_mark: float = PASS_MARK, alert_share: float = 0.5) -> DataFrame:
     """One line per feedback run. ``alert`` is set if more than ``alert_share`` of the batch was rerouted."""
     low_score = F.when(is_low(F.col("composite_score"), pass_mark), F.col("composite_score"))
     totals = results.groupBy("batch_date").agg(
@@ -96,9 +94,7 @@ def report(
         F.count(low_score).alias("total_low_quality"),
         rounded_mean(low_score).alias("avg_score_before"),
     )
-    rerouted = queued.groupBy(F.col("feedback_date").alias("batch_date")).agg(
-        F.count("*").alias("total_reprocessed")
-    )
+    rerouted = queued.groupBy(F.col("feedback_date").alias("batch_date")).agg(F.count("*").alias("total_reprocessed"))
     runs = side_by_side(["batch_date"], totals, rerouted, top_reasons(results, pass_mark))
     return runs.fillna(0, "total_reprocessed").select(
         F.col("batch_date").alias("feedback_run_date"),

@@ -89,7 +89,9 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
         "_word": F.expr(f"pmod(_hash, {FILTER_WORDS})"),
         "_bits": F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {start}) & 63))" for start in (40, 46, 52))),
     }
-    probed, marked = (frame.withColumn("_hash", F.xxhash64(*keys)).withColumns(hashed) for frame in (rows, wanted))
+    # Equal values hash alike only if their types are equal too.
+    typed = wanted.select(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    probed, marked = (frame.withColumn("_hash", F.xxhash64(*keys)).withColumns(hashed) for frame in (rows, typed))
     words = marked.groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
     return probed.join(F.broadcast(words), "_word").where("_set & _bits = _bits").select(*rows.columns)
 

@@ -16,9 +16,7 @@ PROFILED_FIELDS = ("title", "company", "description", "salary_min", "location")
 OPTIONAL_FIELDS = ("company", "salary_min", "location")
 
 
-def completeness_outliers(
-    silver: DataFrame, fields: Sequence[str] = PROFILED_FIELDS, min_gap: int = 30
-) -> DataFrame:
+def completeness_outliers(silver: DataFrame, fields: Sequence[str] = PROFILED_FIELDS, min_gap: int = 30) -> DataFrame:
     """Postings whose share of non-null fields lies at least ``min_gap`` points below their batch's mean."""
     filled = sum(F.col(name).isNotNull().cast("int") for name in fields)
     batches = silver.groupBy("batch_date").agg(F.count("*").alias("_rows"), F.sum(filled).alias("_filled"))

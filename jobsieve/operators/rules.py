@@ -61,12 +61,8 @@ def consistency_checks(rules: ScoringRules = ScoringRules()) -> list[Check]:
         Check(
             title_length > 0,
             [
-                Violation(
-                    title_length < rules.min_title_length, F.lit("title_too_short"), rules.short_title_penalty
-                ),
-                Violation(
-                    title_length > rules.max_title_length, F.lit("title_too_long"), rules.long_title_penalty
-                ),
+                Violation(title_length < rules.min_title_length, F.lit("title_too_short"), rules.short_title_penalty),
+                Violation(title_length > rules.max_title_length, F.lit("title_too_long"), rules.long_title_penalty),
             ],
         ),
         Check(

@@ -31,9 +31,7 @@ class Lake:
         self.gold_skills = self._table("gold/top_skills", schemas.TOP_SKILLS, "batch_date")
         self.gold_quality = self._table("gold/quality_summary", schemas.QUALITY_SUMMARY, "batch_date")
 
-        self.mart_metrics = self._table(
-            "mart/metrics_by_source", schemas.MART_METRICS_BY_SOURCE, "batch_date"
-        )
+        self.mart_metrics = self._table("mart/metrics_by_source", schemas.MART_METRICS_BY_SOURCE, "batch_date")
         self.mart_skills = self._table("mart/top_skills", schemas.MART_TOP_SKILLS, "batch_date")
         self.mart_quality = self._table("mart/quality_summary", schemas.MART_QUALITY_SUMMARY, "batch_date")
         self.results = self._table("mart/evaluation_results", schemas.RESULTS, "batch_date")
@@ -44,9 +42,7 @@ class Lake:
 
         self.rule_scores = self._table("evaluation/rule_scores", schemas.RULE_SCORES, "batch_date")
         self.embeddings = self._table("evaluation/embeddings", schemas.EMBEDDINGS)
-        self.similarity_scores = self._table(
-            "evaluation/similarity_scores", schemas.SIMILARITY_SCORES, "batch_date"
-        )
+        self.similarity_scores = self._table("evaluation/similarity_scores", schemas.SIMILARITY_SCORES, "batch_date")
         self.seen_vectors = self._table("evaluation/seen_vectors", schemas.SEEN_VECTORS)
         self.reposts = self._table("evaluation/reposts", schemas.REPOSTS, "first_batch")
         self.chosen_calls = self._table("evaluation/chosen_calls", schemas.JUDGE_CALLS, "batch_date")
@@ -64,6 +60,12 @@ class Lake:
         """An empty lake that lasts as long as the Spark application."""
         return cls(spark, scratch_folder(spark, "lake"))
 
+    def create_mart_views(self) -> None:
+        """Offer the mart to Spark SQL as it is now, each table under the name of its folder."""
+        for table in vars(self).values():
+            if isinstance(table, Table) and table.path.startswith(f"{self.root}/mart/"):
+                table.read().createOrReplaceTempView(table.path.rpartition("/")[2])
+
     def stream_checkpoint(self, stream: str) -> str:
         return f"{self.root}/streams/{stream}"
 

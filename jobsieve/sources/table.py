@@ -80,9 +80,7 @@ class Table:
         """Add rows. A write whose ``label`` was used before is skipped, which makes retries harmless."""
         self._write(rows, label, replaces=[])
 
-    def replace(
-        self, rows: DataFrame, dates: Collection[date | None] | None = None, label: str | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, dates: Collection[date | None] | None = None, label: str | None = None) -> None:
         """Replace the given dates, or else the whole table, even with nothing. Other dates are ignored."""
         if dates is None:
             self._write(rows, label, replaces=[_EVERYTHING])
@@ -90,9 +88,9 @@ class Table:
             folders = [self._date_folder(day) for day in dates]
             self._write(rows.where(on_dates(self.date_column, dates)), label, replaces=folders)
 
-    def replace_folders(self, rows: DataFrame) -> None:
+    def replace_folders(self, rows: DataFrame, label: str | None = None) -> None:
         """Replace only the combinations of date and ``folder_column`` that occur in the rows."""
-        self._write(rows, None, replaces=None)
+        self._write(rows, label, replaces=None)
 
     def folders(self, dates: Collection[date | None] | None = None) -> list[str]:
         """The folders that hold the current rows, for this and any other Parquet or JSON reader."""

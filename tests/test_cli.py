@@ -40,6 +40,7 @@ def test_a_day_from_files_to_metrics(run, lake, tmp_path):
     assert [(line["skill"], line["total_mentions"]) for line in run("skills", "--country", "us")[1]] == [("python", 2)]
     assert [line["id"] for line in run("browse", "--country", "US", "--limit", 1)[1]] == ["1"]
     assert [line["reason"] for line in run("diagnose", "reasons")[1]] == ["llm_unavailable"]
+    assert run("sql", "SELECT count(*) FROM evaluation_results") == (0, [{"count(1)": 2}])
     counters = run("counters")[1]
     assert [line["failed_total"] for line in counters if "metric_date" in line] == [0, 1]
     assert {"stage": "clean", "seconds": 86_400, "runs": 2} in counters

@@ -52,7 +52,7 @@ def test_a_hot_key_is_split_when_rows_look_up_their_own_aggregate(spark):
 
 
 def test_the_prefilter_drops_strangers_and_never_a_match_even_when_full(skewed, monkeypatch):
-    wanted = skewed.where("id < 500")
+    wanted = skewed.where("id < 500").selectExpr("int(id) AS id")
     assert grouping.prefilter(skewed, wanted, ["id"]).count() == 500
     monkeypatch.setattr(grouping, "FILTER_WORDS", 4)
     assert grouping.prefilter(skewed, wanted, ["id"]).where("id < 500").count() == 500

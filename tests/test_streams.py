@@ -16,7 +16,7 @@ from jobsieve.sources.dataset import load
 from jobsieve.sources.lake import Lake
 from jobsieve.streaming import intake, reposts, scoring
 from jobsieve.streaming.replay import replay_in_order, split
-from tests.support import DAY_2, assert_same_rows, bronze, silver, sql_result
+from tests.support import DAY_2, assert_same_rows, bronze, column, silver, sql_result
 
 
 def restarting(start):
@@ -60,6 +60,13 @@ def test_silver(spark, awkward, check_restart):
     check_restart(deliveries, intake.maintain_silver, "quarantine", "silver")
 
 
+def test_silver_rewrites_only_the_countries_that_arrive(spark, lake):
+    deliveries = [bronze(spark, {}, {"_country": "gb"}), bronze(spark, {"row_id": 3})]
+    replay_in_order(deliveries, partial(intake.maintain_silver, lake=lake))
+    assert column(lake.silver.read(), "row_id") == [2, 3]
+    assert [folder.rpartition("=")[2] for folder in lake.silver.superseded_folders()] == ["US"]
+
+
 def test_rejection_windows(spark, awkward, check_restart):
     deliveries = split(load(spark, awkward, "bronze_postings"), "row_id", 2)
     check_restart(deliveries, intake.count_rejections, "hourly_rejections")
