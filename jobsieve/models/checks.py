@@ -1,6 +1,7 @@
 """Three learnt checks. Each model is fitted in closed form from sums, so training is a few passes."""
 
 import logging
+from functools import partial
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import StringIndexer
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.text import text_list
-from jobsieve.models.training import Fitted, facts, fit_and_store, is_held_out, words
+from jobsieve.models.training import Fitted, commonest_terms, facts, fit_and_store, is_held_out, telling_terms, words
 from jobsieve.operators import rules
 from jobsieve.settings import NEUTRAL_SCORE, CleaningRules
 from jobsieve.sources.scratch import materialize, stage
@@ -41,7 +42,7 @@ def predict_judge_scores(silver: DataFrame, verdicts: DataFrame, root: str) -> F
     actual = F.col("judge_score")
     training = postings.where(~F.col("held_out") & actual.isNotNull()).withColumn("label", actual.cast("double"))
     ridge = LinearRegression(solver="normal", regParam=2.0)
-    model, folder = fit_and_store(training, [ridge], 512, float(NEUTRAL_SCORE), root)
+    model, folder = fit_and_store(training, partial(commonest_terms, 512), [ridge], float(NEUTRAL_SCORE), root)
 
     predicted = F.round(_clamp(F.col("prediction"), 0, 100), 2).alias("predicted_score")
     predictions = materialize(model.transform(postings).select("row_id", "held_out", "judge_score", predicted))
@@ -63,7 +64,7 @@ def check_salaries(silver: DataFrame, root: str, suspicious_share: float = 0.5)
     # Level and currency multiply pay, so they add up in its logarithm. In binary steps it sums exactly in any order.
     training = postings.where(~F.col("held_out") & labelled).withColumn("label", F.rint(F.log(salary) * 256) / 256)
     ridge = LinearRegression(solver="normal", regParam=0.01)
-    model, folder = fit_and_store(training, [ridge], 1024, 0.0, root)
+    model, folder = fit_and_store(training, partial(commonest_terms, 1024), [ridge], 0.0, root)
 
     expected = F.round(_clamp(F.exp("prediction"), *PLAUSIBLE_SALARIES), 0)
     predictions = materialize(
@@ -92,7 +93,7 @@ def check_seniority(silver: DataFrame, root: str) -> Fitted:
         StringIndexer(inputCol="label", outputCol="level", stringOrderType="alphabetAsc"),
         NaiveBayes(labelCol="level", modelType="bernoulli", probabilityCol=""),
     ]
-    model, folder = fit_and_store(training, stages, 4096, CleaningRules().default_seniority, root)
+    model, folder = fit_and_store(training, partial(telling_terms, 128), stages, CleaningRules.default_seniority, root)
 
     vectorizer, levels, classifier = model.stages
     predicted = text_list(*levels.labelsArray[0])[F.col("prediction").cast("int")]

@@ -1,7 +1,7 @@
 """What the learnt checks share: term features, the held-out split, and storing the fitted model."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.text import text_list
+from jobsieve.operators.grouping import lookup
 
 # A term has to occur in this many training rows to become a feature.
 _MIN_ROWS_PER_TERM = 5
@@ -39,25 +40,47 @@ def facts(**values: Column) -> Column:
     return F.array(*(F.format_string(f"{name}=%s", value) for name, value in values.items()))
 
 
+def commonest_terms(size: int, examples: DataFrame) -> list[str]:
+    """The terms that occur in the most rows."""
+    counts = examples.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("rows"))
+    return _best_terms(counts, F.col("rows"), size)
+
+
+def telling_terms(size: int, examples: DataFrame) -> list[str]:
+    """The terms whose presence says most about a categorical label, by the chi-squared statistic."""
+    label_rows = examples.groupBy("label").agg(F.count("*").alias("label_rows"))
+    cells = examples.select("label", F.explode("terms").alias("term")).groupBy("label", "term").count()
+    counts = (
+        lookup(cells, label_rows, ["label"])
+        .groupBy("term")
+        .agg(F.sum("count").alias("rows"), F.sum(F.col("count") ** 2 / F.col("label_rows")).alias("squares"))
+    )
+    share = F.col("rows") / examples.count()
+    chi_squared = F.try_divide(F.col("squares") - F.col("rows") * share, share * (1 - share))
+    return _best_terms(counts, F.round(chi_squared, 3), size)
+
+
 def fit_and_store(
-    training: DataFrame, stages: list[Estimator], features: int, default_label: str | float, root: str
+    training: DataFrame,
+    choose_terms: Callable[[DataFrame], list[str]],
+    stages: list[Estimator],
+    default_label: str | float,
+    root: str,
 ) -> tuple[PipelineModel, str]:
-    """Fit stages to rows of ``(terms, label)``, store the model in a new folder, and load it from there.
+    """Fit stages to the chosen terms of ``(terms, label)`` rows, store the model in a new folder, and load it back.
 
-    The ``features`` commonest terms are used. Without any training row the model gives ``default_label``.
+    Without any training row the model gives ``default_label``.
     """
     examples = training.select("terms", "label")
     if examples.isEmpty():
         examples = training.sparkSession.range(1).select(text_list(), F.lit(default_label)).toDF(*examples.columns)
-    vocabulary = _vocabulary(examples, features)
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
+    vectorizer = CountVectorizerModel.from_vocabulary(choose_terms(examples), "terms", "features", binary=True)
     folder = f"{root}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     Pipeline(stages=[vectorizer, *stages]).fit(examples).save(folder)
     return PipelineModel.load(folder), folder
 
 
-def _vocabulary(examples: DataFrame, size: int) -> list[str]:
+def _best_terms(counts: DataFrame, merit: Column, size: int) -> list[str]:
     # Unlike CountVectorizer this breaks ties, so the same rows always give the same model.
-    counts = examples.select(F.explode("terms").alias("term")).groupBy("term").count()
-    common = counts.where(F.col("count") >= _MIN_ROWS_PER_TERM).orderBy(F.desc("count"), "term").limit(size)
-    return [row.term for row in common.collect()] or [""]
+    best = counts.where(F.col("rows") >= _MIN_ROWS_PER_TERM).orderBy(merit.desc(), "term").limit(size)
+    return [row.term for row in best.collect()] or [""]
