@@ -22,6 +22,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A write of many small folders is bound by the file system's latency, so it should not go to one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # A file stream would otherwise launch a task for every single file of a micro-batch, just to look it up.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # The JVM interprets larger generated methods, as when cleaning and scoring fuse, at half the speed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
