@@ -92,3 +92,11 @@ def pack_rows(matrix: np.ndarray) -> pa.Array:
 def unpack_rows(values: pa.Array, dtype: type, width: int) -> np.ndarray:
     """The matrix that ``pack_rows`` was given."""
     return from_binary(values)[0].view(dtype).reshape(-1, width)
+
+
+def sum_by_index(index: np.ndarray, vectors: np.ndarray, rows: int) -> np.ndarray:
+    """A matrix whose row r is the sum of the vectors with index r."""
+    width = vectors.shape[-1]
+    sums = np.zeros(rows * width, vectors.dtype)
+    np.add.at(sums, (index.astype(np.intp)[..., None] * width + np.arange(width)).ravel(), vectors.ravel())
+    return sums.reshape(rows, width)

@@ -11,7 +11,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsieve.llm import bpe, decontamination, language_id, substring_dedup
+from jobsieve.llm import bpe, decontamination, embedding_dedup, language_id, language_model, substring_dedup
+from jobsieve.llm.jaccard_join import ChosenPathJoin
 from jobsieve.sources.dataset import load
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -27,6 +28,15 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text's log10 probability under a model trained on six sevenths of them, beside that of token counts alone."""
+    docs = load(spark, folder, "documents").withColumn("held_out", in_fold(2, 7))
+    model = language_model.train_language_model(docs.where(~F.col("held_out")))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    scores = language_model.score_texts(docs, model, keep=("doc_id", "held_out"))
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every text's number of tokens, with digests of its token ids and of the bytes that they decode to."""
     encoded = bpe.encode(load(spark, folder, "documents"), multilingual_vocabulary(), round_trip=True)
@@ -43,6 +53,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.95 or more, its component, and whether it is the one to keep."""
+    return embedding_dedup.find_near_duplicate_vectors(load(spark, folder, "embeddings"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, by profiles learnt from three quarters of them."""
     docs = load(spark, folder, "documents").withColumn("held_out", in_fold(2, 4))
@@ -55,3 +70,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     docs, items = load(spark, folder, "documents"), load(spark, folder, "benchmark")
     found = decontamination.find_benchmark_items(docs.select("doc_id", "text"), items)
     return found.select("doc_id", "contaminated", F.size("matches").alias("n_items"), F.to_json("matches").alias("matches"))
+
+
+def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's links at a five-word Jaccard similarity of 0.8 or more, its class, and whether it is the one to keep."""
+    return ChosenPathJoin().classes(load(spark, folder, "documents"))

@@ -50,3 +50,15 @@ def sql_rows(statement: str, folder: str) -> list[tuple]:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def classes_by_brute_force(ids: Sequence[int | None], linked) -> list[tuple]:
+    """(id, number of links, smallest id of its class) for each row, where ``linked(i, j)`` compares two rows."""
+    partners = [[j for j in range(len(ids)) if j != i and linked(i, j)] for i in range(len(ids))]
+    results = []
+    for row, row_id in enumerate(ids):
+        reached, frontier = {row}, {row}
+        while frontier := {j for i in frontier for j in partners[i]} - reached:
+            reached |= frontier
+        results.append((row_id, len(partners[row]), min((ids[i] for i in reached if ids[i] is not None), default=None)))
+    return sorted(results, key=repr)
