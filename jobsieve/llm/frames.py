@@ -1,4 +1,4 @@
-"""The Spark side that the corpus operators share: batched column functions, bounded samples and checkpoints."""
+"""The Spark side that the corpus operators share: batched column functions, bounded groups and checkpoints."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
@@ -86,19 +86,6 @@ def settle(rows: DataFrame) -> DataFrame:
     return settled
 
 
-def uniform(*columns: Column | str) -> Column:
-    """A number in [0, 1) that is spread evenly and depends only on the values of ``columns``."""
-    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
-
-
-def binary_labels(labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
-    """One row (id, label) per id whose labels are all 0 or all 1. Nulls and contradictions teach nothing."""
-    given = labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).try_cast("int").alias("label"))
-    usable = given.where(F.col("id").isNotNull() & F.col("label").isin(0, 1))
-    votes = usable.groupBy("id").agg(F.min("label").alias("label"), F.max("label").alias("highest"))
-    return votes.where(F.col("label") == F.col("highest")).drop("highest")
-
-
 def numbers(table: pa.Table | pa.RecordBatch, column: str) -> np.ndarray:
     """A column without nulls as a NumPy array."""
     return table[column].to_numpy(zero_copy_only=False)

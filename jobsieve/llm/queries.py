@@ -11,7 +11,17 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsieve.llm import bpe, decontamination, embedding_dedup, language_id, language_model, substring_dedup
+from jobsieve.llm import (
+    bpe,
+    decontamination,
+    embedding_dedup,
+    language_id,
+    language_model,
+    licenses,
+    quality,
+    substring_dedup,
+    toxicity,
+)
 from jobsieve.llm.jaccard_join import ChosenPathJoin
 from jobsieve.sources.dataset import load
 
@@ -72,6 +82,31 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "contaminated", F.size("matches").alias("n_items"), F.to_json("matches").alias("matches"))
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good, overall and by view, learnt from four fifths of the labels."""
+    docs, held_out = load(spark, folder, "documents"), in_fold(0, 5)
+    model = quality.train_quality_model(docs, load(spark, folder, "labels").where(~held_out))
+    return quality.score_quality(docs, model).select(
+        "doc_id", (F.col("score") >= 0.5).alias("kept"), "score", "content_score", "page_score", held_out.alias("held_out")
+    )
+
+
 def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's links at a five-word Jaccard similarity of 0.8 or more, its class, and whether it is the one to keep."""
     return ChosenPathJoin().classes(load(spark, folder, "documents"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's licence family, its number of confirmed notices, and all that the classifier found in it."""
+    docs = load(spark, folder, "documents")
+    scanned = licenses.scan_licenses(docs, licenses.train_license_model(docs))
+    confirmed = F.size(F.filter("notices", lambda notice: notice.confirmed))
+    return scanned.select("doc_id", "license", confirmed.alias("n_notices"), F.to_json("notices").alias("notices"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, learnt from four fifths of the labels."""
+    docs, held_out = load(spark, folder, "documents"), in_fold(0, 5)
+    model = toxicity.train_toxicity_model(docs, load(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
