@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobsieve.functions.sharing import pinned
 from jobsieve.llm.arrays import bounds_of, from_lists, mix, reduce_rows, rows_of, run_bounds, to_binary, to_lists
 from jobsieve.llm.frames import MEGABYTE, batched, numbers, settle, sliced, text_of
 from jobsieve.llm.texts import RollingHash, Words, spaced_words, windows
@@ -60,7 +61,7 @@ def remove_repeated_passages(
     cut = batched(partial(_cut, window=window), _CUT, row[text_col].cast("string"), F.col("hashes"))
     for name, column in cut.items():
         row = row.withField(text_col if name == "text" else name, column)
-    return joined.select(row.alias("row")).select("row.*")
+    return joined.select(pinned(row).alias("row")).select("row.*")
 
 
 def repeated_windows(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
