@@ -17,7 +17,8 @@ from jobsieve.llm.frames import MEGABYTE, batched, text_of
 from jobsieve.llm.rank_queue import NO_RANK, SymbolList
 from jobsieve.llm.texts import SPACE
 
-# The usual pre-tokens of byte-level BPE: contractions, runs of letters, digits or signs with one space, and white space.
+# The usual pre-tokens of byte-level BPE: contractions, runs of letters, digits or signs with one space, and white
+# space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Each distinct pre-token of a slice is merged once, so larger slices save work.
@@ -99,8 +100,8 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", round_trip: bool = False) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``, and with ``round_trip`` also ``decoded``, the bytes that the ids decode to.
 
-    A null text is encoded like an empty one, as no tokens. No special tokens are added or recognised. Bytes that are not
-    UTF-8 are read as the replacement character.
+    A null text is encoded like an empty one, as no tokens. No special tokens are added or recognised. Bytes that are
+    not UTF-8 are read as the replacement character.
     """
 
     def compute(texts: pa.Array) -> dict:

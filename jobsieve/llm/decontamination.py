@@ -29,11 +29,11 @@ _HITS_AT_ONCE = 1 << 20
 
 
 def find_benchmark_items(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """Add ``matches``, the items (``item_id``, ``text``) that each document holds, and ``contaminated``, if there is any.
+    """Add ``matches``, the items (item_id, text) that each document holds, and ``contaminated``, if it holds any.
 
-    A document holds an item if one of its passages is at most ``error_rate`` times the item's words away from it, counted
-    in inserted, deleted and replaced words. Words are runs of letters and digits in any case. A match gives the smallest
-    such ``distance``, and the ``end_word`` after the first passage that has it. Matches are ordered by item.
+    A document holds an item if one of its passages is at most ``error_rate`` times the item's words away from it,
+    counted in inserted, deleted and replaced words. Words are runs of letters and digits in any case. A match gives the
+    smallest such ``distance``, and the ``end_word`` after the first passage that has it. Matches are ordered by item.
 
     Null items and those of fewer than ``min_words`` words, which any text may hold by chance, match nothing. Repeated
     items count once, and an item without an id matches with a null id. Null and empty texts are clean. Items travel to

@@ -4,8 +4,9 @@ A unit vector u is stored as int8 codes q, a scale s and the length e of its rou
 
     cos(u, w) <= s_u s_w (q_u . q_w) + e_u + e_w + e_u e_w.
 
-Only the codes are shuffled into tiles and multiplied. Vectors for which that bound reaches the threshold are then fetched
-in full, and just those pairs are recomputed in double precision. Quantisation therefore never gains or loses a link.
+Only the codes are shuffled into tiles and multiplied. Vectors for which that bound reaches the threshold are then
+fetched in full, and just those pairs are recomputed in double precision. Quantisation therefore never gains or loses a
+link.
 
 Multiplying every tile with every other is quadratic. So tiles are made of vectors that lie on the same sides of some
 random hyperplanes, in as many independent tables as it takes to make a miss as rare as the caller asks.
@@ -42,7 +43,7 @@ class Hyperplanes:
 
     @classmethod
     def sized(cls, buckets: float, threshold: float, error: float, miss_rate: float) -> "Hyperplanes":
-        """Enough tables that a pair on the threshold, each vector rounded by ``error``, is parted in all this rarely."""
+        """Enough tables to hold a pair on the threshold, each vector rounded by ``error``, to the ``miss_rate``."""
         if miss_rate == 0:
             return cls(tables=1, bits=0)
         bits = math.ceil(math.log2(max(buckets, 16)))
@@ -65,9 +66,9 @@ def find_near_duplicate_vectors(
 ) -> DataFrame:
     """One row per row of ``vectors``: its id, ``n_links`` to other rows, ``component_id`` and ``kept``.
 
-    Rows are linked if their cosine in double precision is ``threshold`` or more. ``component_id`` is the smallest id that
-    links lead to, the row's own included, and ``kept`` marks the row that has it. A pair right on the threshold is missed
-    with probability ``miss_rate`` at most, at any size; with 0, every pair of tiles is multiplied.
+    Rows are linked if their cosine in double precision is ``threshold`` or more. ``component_id`` is the smallest id
+    that links lead to, the row's own included, and ``kept`` marks the row that has it. A pair right on the threshold is
+    missed with probability ``miss_rate`` at most, at any size; with 0, every pair of tiles is multiplied.
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing. Nor do vectors of
     different lengths. Repeated rows link with each other and get the same result. A null id ranks after all others.
@@ -77,10 +78,14 @@ def find_near_duplicate_vectors(
     vector = F.col(vector_col)
     usable = F.exists(vector, lambda x: x != 0) & F.forall(vector, lambda x: F.abs(x) < math.inf)
     fingerprint = F.when(usable, F.struct(F.xxhash64(vector), F.xxhash64(F.size(vector), vector)))
-    rows = vectors.select(node_of(id_col, vector).alias("node"), fingerprint.alias("fingerprint"), vector.alias("vector"))
+    rows = vectors.select(
+        node_of(id_col, vector).alias("node"), fingerprint.alias("fingerprint"), vector.alias("vector")
+    )
 
     equal_vectors = rows.dropna(subset="fingerprint").groupBy("fingerprint")
-    distinct = equal_vectors.agg(F.min("node").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+    distinct = equal_vectors.agg(
+        F.min("node").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")
+    )
     distinct = settle(distinct.select("*", F.inline(F.array(F.arrow_udf(quantise, _QUANTISED)("vector")))))
     count, error = distinct.agg(F.count("*"), F.max("error")).first()
     planes = Hyperplanes.sized(count / tile_vectors, threshold, error or 0.0, miss_rate)
@@ -134,8 +139,8 @@ def _memberships(distinct: DataFrame, planes: Hyperplanes, tile_vectors: int) ->
             buckets[lengths == length] = planes.buckets(unpack_rows(codes.filter(lengths == length), np.int8, length))
         return {"cells": to_lists(buckets.ravel(), np.arange(len(codes) + 1) * planes.tables)}
 
-    cells = batched(place, "cells array<long>", F.col("codes"))["cells"]
-    members = distinct.select("node", "codes", "scale", "error", F.posexplode(cells).alias("table", "cell"))
+    placed = distinct.withColumns(batched(place, "cells array<long>", F.col("codes")))
+    members = placed.select("node", "codes", "scale", "error", F.posexplode_outer("cells").alias("table", "cell"))
     members = members.withColumn("bucket", F.xxhash64("table", "cell", F.length("codes"))).drop("cell")
     sized = members.groupBy("bucket").agg(F.round(F.count("*") / tile_vectors).cast("long").alias("tiles"))
     crowded = settle(sized.where(F.col("tiles") > 1))
@@ -143,7 +148,9 @@ def _memberships(distinct: DataFrame, planes: Hyperplanes, tile_vectors: int) ->
     return members.join(crowded, "bucket", "left").fillna(1, "tiles")
 
 
-def _possible_pairs(pair: pa.RecordBatch, planes: Hyperplanes, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _possible_pairs(
+    pair: pa.RecordBatch, planes: Hyperplanes, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of rows of two tiles whose bound reaches the threshold, unless an earlier table has them together."""
     left, right, same_tile = sides(pair)
     codes = from_binary(pair["codes"])[0].view(np.int8).reshape(len(pair), -1)
@@ -154,7 +161,9 @@ def _possible_pairs(pair: pa.RecordBatch, planes: Hyperplanes, threshold: float)
     strip = max(1, _CELLS_AT_ONCE // max(1, len(right)))
     for start in range(0, len(left), strip):
         rows, columns = left[start : start + strip], right[start:] if same_tile else right
-        ceilings = cosine_ceilings(codes[rows] @ codes[columns].T, (scale[rows], scale[columns]), (error[rows], error[columns]))
+        ceilings = cosine_ceilings(
+            codes[rows] @ codes[columns].T, (scale[rows], scale[columns]), (error[rows], error[columns])
+        )
         row, column = np.divmod(np.flatnonzero(ceilings >= threshold), max(1, len(columns)))
         first, second = rows[row], columns[column]
         if same_tile:

@@ -34,7 +34,7 @@ def sliced(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
 def batched(
     compute: Callable[..., Mapping[str, Any]], fields: str, *inputs: Column, slice_bytes: int = MEGABYTE // 2
 ) -> dict[str, Column]:
-    """The columns ``fields``, which ``compute`` makes from Arrow arrays of ``inputs``, a slice of the first at a time."""
+    """The columns ``fields``, which ``compute`` makes from Arrow arrays of ``inputs``, sliced by the first."""
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 

@@ -89,7 +89,9 @@ class ChosenPathJoin:
     def _agreement_odds(self) -> np.ndarray:
         """How likely a pair on the threshold is to agree in 0, 1, 2 and so on of its sketch samples."""
         similarity, size = self.threshold, SKETCH_SIZE
-        return np.array([math.comb(size, n) * similarity**n * (1.0 - similarity) ** (size - n) for n in range(size + 1)])
+        return np.array(
+            [math.comb(size, n) * similarity**n * (1.0 - similarity) ** (size - n) for n in range(size + 1)]
+        )
 
     def _classify(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         texts = docs.select(node_of(id_col, text_of(text_col)).alias("node"), text_of(text_col).alias("text"))
@@ -145,7 +147,9 @@ class ChosenPathJoin:
                 parents = parents.join(sets.select("node", "sketch"), "node")
             branches = [F.xxhash64("bucket", F.lit(branch)) for branch in range(_BRANCHES)]
             offsets = [2 * F.pmod(branch, F.lit(SKETCH_SIZE)).cast("int") + 1 for branch in branches]
-            children = [F.xxhash64(branch, F.substring("sketch", at, 2)) for branch, at in zip(branches, offsets, strict=True)]
+            children = [
+                F.xxhash64(branch, F.substring("sketch", at, 2)) for branch, at in zip(branches, offsets, strict=True)
+            ]
             child = F.explode(F.array(*children)).alias("bucket")
             level = settle(parents.select("node", "size", "sketch", child, F.col("members").alias("before")))
 
@@ -167,7 +171,9 @@ class ChosenPathJoin:
         left, right, due = _pairs_due(pair)
         sets = Sets.of_shingles(pair["text"], self.shingle_words)
         shared = sets.shared(left, right)
-        first, second = np.nonzero(due & (shared / (sets.sizes[left, None] + sets.sizes[right] - shared) >= self.threshold))
+        first, second = np.nonzero(
+            due & (shared / (sets.sizes[left, None] + sets.sizes[right] - shared) >= self.threshold)
+        )
         tally = LinkTally(pair)
         tally.add(left[first], right[second])
         return tally.rows()

@@ -36,7 +36,9 @@ class LanguageProfiles:
     size: int
 
 
-def learn_profiles(docs: DataFrame, size: int = 2000, lang_col: str = "lang", text_col: str = "text") -> LanguageProfiles:
+def learn_profiles(
+    docs: DataFrame, size: int = 2000, lang_col: str = "lang", text_col: str = "text"
+) -> LanguageProfiles:
     """Count the n-grams of all texts per language and keep each language's ``size`` most frequent, ties by alphabet.
 
     Rows without a language or without letters teach nothing. Repeated rows count as often as they occur.
@@ -50,7 +52,9 @@ def learn_profiles(docs: DataFrame, size: int = 2000, lang_col: str = "lang", te
             yield pa.record_batch({"lang": languages.dictionary.take(language), "gram": grams, "n": counts})
 
     labelled = docs.select(text_of(lang_col).alias("lang"), text_of(text_col).alias("text")).dropna()
-    counts = labelled.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = labelled.mapInArrow(
+        count, "lang string, gram long, n long"
+    ).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     top = counts.select("lang", place.alias("place"), "gram").where(F.col("place") <= size)
     profiles = top.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "gram")))["gram"])
@@ -65,8 +69,8 @@ def identify_language(
 ) -> DataFrame:
     """Add ``lang_pred``, the language nearest to the ``document_size`` most frequent n-grams of the whole text.
 
-    ``score`` is 1 minus the distance as a share of the greatest possible one. Ties go to the first language by alphabet.
-    A null text, a text without letters, and any text when no language was learnt get ``und`` and 0.
+    ``score`` is 1 minus the distance as a share of the greatest possible one. Ties go to the first language by
+    alphabet. A null text, a text without letters, and any text when no language was learnt get ``und`` and 0.
     """
     units, penalty = alphabet(digits=False), profiles.size
     languages = sorted(profiles.grams)
@@ -86,7 +90,9 @@ def identify_language(
             best[nearer], score[nearer] = language, nearness[nearer]
         return {"lang_pred": names.take(best), "score": np.maximum(score, 0)}
 
-    return docs.withColumns(batched(compute, "lang_pred string, score double", text_of(text_col), slice_bytes=_SLICE_BYTES))
+    return docs.withColumns(
+        batched(compute, "lang_pred string, score double", text_of(text_col), slice_bytes=_SLICE_BYTES)
+    )
 
 
 def _count_grams(texts: pa.Array, groups: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -101,7 +107,9 @@ def _count_grams(texts: pa.Array, groups: np.ndarray, units: np.ndarray) -> tupl
     group, last_two = triples & ~_GRAM_MASK, triples << _UNIT_BITS & _GRAM_MASK
     initial = (triples & _GRAM_MASK) >> 2 * _UNIT_BITS == SPACE
     letters, openings = last_two >> 2 * _UNIT_BITS << 2 * _UNIT_BITS, triples[initial] >> _UNIT_BITS << _UNIT_BITS
-    keys, key_of = np.unique(np.concatenate([triples, group | last_two, group | letters, openings]), return_inverse=True)
+    keys, key_of = np.unique(
+        np.concatenate([triples, group | last_two, group | letters, openings]), return_inverse=True
+    )
     totals = np.bincount(key_of, np.concatenate([counts, counts, counts, counts[initial]])).astype(np.int64)
     return keys >> _GRAM_BITS, keys & _GRAM_MASK, totals
 

@@ -1,12 +1,13 @@
 """Scoring texts by their probability under a neural language model that is trained on the corpus itself.
 
-Tokens are the words between ASCII white space, with A to Z in lower case, and one end of text. The vocabulary is open and
-grows with the corpus, so the model predicts in two steps:
+Tokens are the words between ASCII white space, with A to Z in lower case, and one end of text. The vocabulary is open
+and grows with the corpus, so the model predicts in two steps:
 
     P(token | context) = P(symbol | context) * (count of the token + 1) / (the same, summed over the symbol's tokens)
 
-Each frequent token is a symbol of its own, and the others share symbols by their last two bytes, as does one unseen token
-per shared symbol. The first factor is a log-bilinear network. The second comes from exact counts, which stay in Spark.
+Each frequent token is a symbol of its own, and the others share symbols by their last two bytes, as does one unseen
+token per shared symbol. The first factor is a log-bilinear network. The second comes from exact counts, which stay in
+Spark.
 """
 
 import copy
@@ -32,7 +33,8 @@ _END_TOKEN = 0
 _END_ENDING = 0x2020
 _ENDINGS = 1 << 16
 _SCORED = "n_tokens long, n_common long, common_logs double, symbol_logs double, rare array<long>"
-# The first tenth of the texts gives all tasks the same trained start, without which their models would not average well.
+# The first tenth of the texts gives all tasks the same trained start, without which their models would not average
+# well.
 _WARM_UP_ONE_IN = 10
 
 
@@ -59,7 +61,7 @@ class Tokens:
 
 @dataclass(frozen=True)
 class Symbols:
-    """What tasks know of the vocabulary: the ``common`` tokens by falling count, of which ``own`` are symbols themselves."""
+    """What tasks know of the vocabulary: the ``common`` tokens by falling count. The first ``own`` are symbols."""
 
     common: pd.Index
     counts: np.ndarray
@@ -71,15 +73,19 @@ class Symbols:
     def examples(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each token's context, its symbol, and its place in ``common`` or -1. Ends of text stand before the start."""
         place = self.common.get_indexer(np.append(tokens.hashes, _END_TOKEN))
-        symbols = np.where((place >= 0) & (place < self.own), place, self.by_ending[np.append(tokens.endings, _END_ENDING)])
+        symbols = np.where(
+            (place >= 0) & (place < self.own), place, self.by_ending[np.append(tokens.endings, _END_ENDING)]
+        )
         _, position = enumerate_rows(np.diff(tokens.bounds))
-        before = [np.where(position >= back, np.roll(symbols[:-1], back), symbols[-1]) for back in range(1, self.context + 1)]
+        before = [
+            np.where(position >= back, np.roll(symbols[:-1], back), symbols[-1]) for back in range(1, self.context + 1)
+        ]
         return np.column_stack(before), symbols[:-1], place[:-1]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``rare_counts`` (token, n) holds the tokens that are not common, and lasts as long as the session."""
+    """A trained model. ``rare_counts`` (token, n) holds all other tokens, and lasts as long as the session."""
 
     network: LogBilinear
     symbols: Symbols
@@ -100,9 +106,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Count all tokens of ``docs`` and train the network on all of them, ``epochs`` times.
 
-    Every task trains a copy on its own texts, and the copies are averaged by their tokens. A token is common if it has a
-    share of 1 / ``common_tokens`` or more. No more than that many can be, and only those reach the driver. Null texts count
-    as empty and repeated rows as often as they occur. Without any text, every token gets probability 1.
+    Every task trains a copy on its own texts, and the copies are averaged by their tokens. A token is common if it has
+    a share of 1 / ``common_tokens`` or more. No more than that many can be, and only those reach the driver. Null texts
+    count as empty and repeated rows as often as they occur. Without any text, every token gets probability 1.
     """
     texts = docs.select(text_of(text_col).alias("text"))
     slice_counts = texts.mapInArrow(_count_tokens, "token long, ending int, n long")
@@ -119,7 +125,9 @@ def train_language_model(
     return LanguageModel(network, symbols, counts.where(~is_common).select("token", "n"), total, distinct)
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",), text_col: str = "text") -> DataFrame:
+def score_texts(
+    docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",), text_col: str = "text"
+) -> DataFrame:
     """One row per row of ``docs``: the columns ``keep``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of add-one token frequencies
@@ -141,7 +149,9 @@ def score_texts(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("d
         }
 
     columns = [column.alias(name) for name, column in batched(compute, _SCORED, text_of(text_col)).items()]
-    scored = stage(docs.select(F.struct(*keep).alias("kept"), *columns).withColumn("row", F.monotonically_increasing_id()))
+    scored = stage(
+        docs.select(F.struct(*keep).alias("kept"), *columns).withColumn("row", F.monotonically_increasing_id())
+    )
     # No training token is frequent here, so the join spreads evenly.
     found = scored.select("row", F.explode("rare").alias("token")).join(model.rare_counts, "token")
     rare = found.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
@@ -165,7 +175,9 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"token": distinct, "ending": endings, "n": np.bincount(codes)})
 
 
-def _choose_symbols(common: pa.Table, endings: pa.Table, token_symbols: int, ending_symbols: int, context: int) -> Symbols:
+def _choose_symbols(
+    common: pa.Table, endings: pa.Table, token_symbols: int, ending_symbols: int, context: int
+) -> Symbols:
     """The most frequent tokens, then the heaviest endings of all other tokens, then one symbol for what is left."""
     common = common.sort_by([("n", "descending"), ("token", "ascending")])
     own = common[:token_symbols]
@@ -177,7 +189,9 @@ def _choose_symbols(common: pa.Table, endings: pa.Table, token_symbols: int, end
     shared = np.full(_ENDINGS, len(heaviest))
     shared[heaviest] = np.arange(len(heaviest))
     masses = np.concatenate([numbers(own, "n"), np.bincount(shared, left)]) + 1
-    return Symbols(pd.Index(numbers(common, "token")), numbers(common, "n"), len(own), shared + len(own), masses, context)
+    return Symbols(
+        pd.Index(numbers(common, "token")), numbers(common, "n"), len(own), shared + len(own), masses, context
+    )
 
 
 def _train_and_average(start: LogBilinear, symbols: Symbols, texts: DataFrame, seed: int) -> LogBilinear:
@@ -190,10 +204,14 @@ def _train_and_average(start: LogBilinear, symbols: Symbols, texts: DataFrame, s
             seen += len(targets)
         if seen:
             index = np.arange(len(network.parameters))
-            yield pa.record_batch({"index": index, "value": network.parameters, "weight": np.full(len(index), float(seen))})
+            yield pa.record_batch(
+                {"index": index, "value": network.parameters, "weight": np.full(len(index), float(seen))}
+            )
 
     copies = texts.mapInArrow(train, "index long, value float, weight double")
-    mean = copies.groupBy("index").agg((F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("value")).toArrow()
+    mean = copies.groupBy("index").agg(
+        (F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("value")
+    ).toArrow()
     averaged = copy.deepcopy(start)
     averaged.parameters[numbers(mean, "index")] = numbers(mean, "value")
     return averaged

@@ -18,12 +18,34 @@ NAMES = {
     "Apache": ("Apache-2.0", "Apache License", "Apache License, Version 2.0", "Apache Software License"),
     "BSD": ("BSD License", "BSD-2-Clause", "BSD-3-Clause", "New BSD License", "BSD-style license"),
     "MPL": ("MPL-2.0", "Mozilla Public License", "Mozilla Public License, v. 2.0"),
-    "GPL": ("GPL-2.0", "GPL-3.0", "GPLv3", "GNU GPL", "GNU General Public License", "GNU General Public License, version 3"),
-    "LGPL": ("LGPL-2.1", "LGPL-3.0", "GNU LGPL", "GNU Lesser General Public License", "GNU Lesser General Public License, version 3"),
-    "AGPL": ("AGPL-3.0", "GNU AGPL", "GNU Affero General Public License", "GNU Affero General Public License, version 3"),
+    "GPL": (
+        "GPL-2.0",
+        "GPL-3.0",
+        "GPLv3",
+        "GNU GPL",
+        "GNU General Public License",
+        "GNU General Public License, version 3",
+    ),
+    "LGPL": (
+        "LGPL-2.1",
+        "LGPL-3.0",
+        "GNU LGPL",
+        "GNU Lesser General Public License",
+        "GNU Lesser General Public License, version 3",
+    ),
+    "AGPL": (
+        "AGPL-3.0",
+        "GNU AGPL",
+        "GNU Affero General Public License",
+        "GNU Affero General Public License, version 3",
+    ),
     "CC-BY": ("CC BY 3.0", "CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
     "CC-BY-SA": ("CC BY-SA 3.0", "CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC-BY-ND": ("CC BY-ND 3.0", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    "CC-BY-ND": (
+        "CC BY-ND 3.0",
+        "CC BY-ND 4.0",
+        "Creative Commons Attribution-NoDerivatives 4.0 International License",
+    ),
     "CC-BY-NC": (
         "CC BY-NC 3.0",
         "CC BY-NC 4.0",
@@ -88,13 +110,35 @@ LOOK_ALIKES = (
 )
 
 # Words too common to tell anything about a licence.
-STOP_WORDS = ("a", "an", "and", "are", "as", "be", "by", "for", "in", "is", "it", "no", "of", "or", "the", "this", "to", "with")
+STOP_WORDS = (
+    "a",
+    "an",
+    "and",
+    "are",
+    "as",
+    "be",
+    "by",
+    "for",
+    "in",
+    "is",
+    "it",
+    "no",
+    "of",
+    "or",
+    "the",
+    "this",
+    "to",
+    "with",
+)
 
 
 def standard_notices() -> dict[str, list[str]]:
     """Each family's notices: every name in every sentence, and its passages."""
     return {
-        family: [*(sentence.format(name) for name in NAMES.get(family, ()) for sentence in SENTENCES), *PASSAGES.get(family, ())]
+        family: [
+            *(sentence.format(name) for name in NAMES.get(family, ()) for sentence in SENTENCES),
+            *PASSAGES.get(family, ()),
+        ]
         for family in NAMES | PASSAGES
     }
 

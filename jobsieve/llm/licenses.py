@@ -1,9 +1,10 @@
 """Finding licence notices with a trained paragraph classifier, in Spark expressions alone.
 
-A multinomial logistic regression over a paragraph's words and word pairs names a licence family or the unknown class. It
-learns from standard notices, whole and with words missing, against look-alikes and paragraphs of the corpus itself. Its
-temperature and the offset of the unknown class are calibrated on examples that it was not trained on. A prediction counts
-only if the paragraph also holds most of one of that family's notices. Scanning runs no Python and shuffles nothing.
+A multinomial logistic regression over a paragraph's words and word pairs names a licence family or the unknown class.
+It learns from standard notices, whole and with words missing, against look-alikes and paragraphs of the corpus itself.
+Its temperature and the offset of the unknown class are calibrated on examples that it was not trained on. A prediction
+counts only if the paragraph also holds most of one of that family's notices. Scanning runs no Python and shuffles
+nothing.
 """
 
 import json
@@ -53,17 +54,31 @@ def train_license_model(
     """
     wordings = {UNKNOWN: license_notices.other_paragraphs(), **(notices or license_notices.standard_notices())}
     listed = [{"label": label, "text": text} for label, texts in enumerate(wordings.values()) for text in texts]
-    known = docs.sparkSession.range(1, numPartitions=1).select(F.inline(_literal(listed, "array<struct<label: int, text: string>>")))
+    known = docs.sparkSession.range(1, numPartitions=1).select(
+        F.inline(_literal(listed, "array<struct<label: int, text: string>>"))
+    )
     known = known.select("label", _words(F.col("text")).alias("words"))
     by_class = dict(known.where("label > 0").groupBy("label").agg(F.collect_set(_grams(F.col("words")))).collect())
     templates = [sorted(filter(None, by_class.get(label, []))) for label in range(len(wordings))]
     grams = sorted({gram for family in templates for template in family for gram in template})
 
-    examples = _variants(known).union(_background(docs.select(text_of(text_col).alias("text")), background, separator, templates))
-    examples = materialize(examples.select("label", "calibrates", _known(_grams(F.col("words")), grams).alias("grams")).repartition(1))
-    vectors = CountVectorizerModel.from_vocabulary(grams, "grams", "features").transform(examples.where("NOT calibrates"))
+    examples = _variants(known).union(
+        _background(docs.select(text_of(text_col).alias("text")), background, separator, templates)
+    )
+    examples = materialize(
+        examples.select("label", "calibrates", _known(_grams(F.col("words")), grams).alias("grams")).repartition(1)
+    )
+    vectors = CountVectorizerModel.from_vocabulary(grams, "grams", "features").transform(
+        examples.where("NOT calibrates")
+    )
     fitted = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=60).fit(vectors)
-    model = LicenseModel(list(wordings), grams, templates, fitted.coefficientMatrix.toArray().T.tolist(), fitted.interceptVector.toArray().tolist())
+    model = LicenseModel(
+        list(wordings),
+        grams,
+        templates,
+        fitted.coefficientMatrix.toArray().T.tolist(),
+        fitted.interceptVector.toArray().tolist(),
+    )
     return _calibrate(model, examples.where("calibrates"))
 
 
@@ -77,10 +92,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Classify every paragraph of every text, and add ``notices`` and ``license``.
 
-    ``notices`` lists the paragraphs, counted from 0 between matches of ``separator``, that get a ``family`` with at least
-    ``min_probability``. Their ``similarity`` is the largest share of one of its templates' n-grams that they hold, and from
-    ``min_similarity`` on they are ``confirmed``. ``license`` is the family of the most probable confirmed notice, the first
-    among equals. It is ``unknown`` without one, as for null and empty texts.
+    ``notices`` lists the paragraphs, counted from 0 between matches of ``separator``, that get a ``family`` with at
+    least ``min_probability``. Their ``similarity`` is the largest share of one of its templates' n-grams that they
+    hold, and from ``min_similarity`` on they are ``confirmed``. ``license`` is the family of the most probable
+    confirmed notice, the first among equals. It is ``unknown`` without one, as for null and empty texts.
     """
     vocabulary = [gram for gram in model.grams if " " not in gram]
     templates = _literal(model.templates, "array<array<array<string>>>")
@@ -98,14 +113,20 @@ def scan_licenses(
     found = F.filter(found, lambda row: F.exists(row.words, lambda word: word.isin(vocabulary)))
     found = F.transform(found, lambda row: row.withField("grams", _known(_grams(row.words), model.grams)))
     found = F.transform(found, lambda row: row.withField("logits", _logits(row.grams, model)))
-    found = F.transform(found, lambda row: row.withField("best", F.array_position(row.logits, F.array_max(row.logits)) - 1))
+    found = F.transform(
+        found, lambda row: row.withField("best", F.array_position(row.logits, F.array_max(row.logits)) - 1)
+    )
     found = F.transform(found, lambda row: row.withField("probability", _softmax_at(row.logits, row.best)))
     found = F.filter(found, lambda row: (row.best > 0) & (row.probability >= min_probability))
     found = F.transform(found, lambda row: row.withField("similarity", _similarity(row.grams, templates[row.best])))
 
     confirmed = F.filter("notices", lambda notice: notice.confirmed)
-    likeliest = F.array_max(F.transform(confirmed, lambda row: F.struct(row.probability, -row.paragraph, row.family.alias("family"))))
-    return docs.withColumn("notices", F.transform(found, verdict)).withColumn("license", F.coalesce(likeliest.family, F.lit(UNKNOWN)))
+    likeliest = F.array_max(
+        F.transform(confirmed, lambda row: F.struct(row.probability, -row.paragraph, row.family.alias("family")))
+    )
+    return docs.withColumn("notices", F.transform(found, verdict)).withColumn(
+        "license", F.coalesce(likeliest.family, F.lit(UNKNOWN))
+    )
 
 
 def _literal(value: Any, data_type: str) -> Column:
@@ -131,7 +152,9 @@ def _known(grams: Column, vocabulary: list[str]) -> Column:
 def _logits(grams: Column, model: LicenseModel) -> Column:
     weights = _literal(dict(zip(model.grams, model.weights, strict=True)), "map<string, array<double>>")
     intercepts = _literal(model.intercepts, "array<double>")
-    return F.aggregate(grams, intercepts, lambda sums, gram: F.zip_with(sums, weights[gram], lambda one, other: one + other))
+    return F.aggregate(
+        grams, intercepts, lambda sums, gram: F.zip_with(sums, weights[gram], lambda one, other: one + other)
+    )
 
 
 def _softmax_at(logits: Column, index: Column) -> Column:
@@ -139,35 +162,50 @@ def _softmax_at(logits: Column, index: Column) -> Column:
 
 
 def _similarity(grams: Column, templates: Column) -> Column:
-    return F.array_max(F.transform(templates, lambda template: F.size(F.array_intersect(template, grams)) / F.size(template)))
+    return F.array_max(
+        F.transform(templates, lambda template: F.size(F.array_intersect(template, grams)) / F.size(template))
+    )
 
 
 def _variants(known: DataFrame) -> DataFrame:
     """Each wording several times over: once whole, and otherwise with some words missing by chance."""
     variant = F.col("variant")
-    words = F.filter("words", lambda _, place: (variant == 0) | (F.xxhash64("words", variant, place) % _MISSING_WORD_ONE_IN != 0))
+    words = F.filter(
+        "words", lambda _, place: (variant == 0) | (F.xxhash64("words", variant, place) % _MISSING_WORD_ONE_IN != 0)
+    )
     copies = known.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(_VARIANTS - 1))))
     return copies.select("label", (variant % _CALIBRATION_ONE_IN == 1).alias("calibrates"), words.alias("words"))
 
 
 def _background(texts: DataFrame, size: int, separator: str, templates: list[list[list[str]]]) -> DataFrame:
     """One paragraph each of a sample of texts, as examples of the unknown class."""
-    sample = sample_strata(texts.dropna().withColumns({"label": F.lit(0), "key": F.xxhash64("text")}), "label", {0: size})
+    sample = sample_strata(
+        texts.dropna().withColumns({"label": F.lit(0), "key": F.xxhash64("text")}), "label", {0: size}
+    )
     paragraphs = F.split("text", separator)
     sample = sample.withColumn("words", _words(paragraphs[F.pmod("key", F.size(paragraphs))]))
     every_template = [template for family in templates for template in family]
     sample = sample.withColumn("grams", _known(_grams(F.col("words")), sorted(set().union(*every_template))))
     sample = materialize(sample.drop("text"))
-    is_plain = (F.size("grams") < 2) | (_similarity(F.col("grams"), _literal(every_template, "array<array<string>>")) < 0.5)
-    return sample.where(is_plain).select("label", (F.xxhash64("key") % _CALIBRATION_ONE_IN == 0).alias("calibrates"), "words")
+    is_plain = (F.size("grams") < 2) | (
+        _similarity(F.col("grams"), _literal(every_template, "array<array<string>>")) < 0.5
+    )
+    return sample.where(is_plain).select(
+        "label", (F.xxhash64("key") % _CALIBRATION_ONE_IN == 0).alias("calibrates"), "words"
+    )
 
 
 def _calibrate(model: LicenseModel, examples: DataFrame) -> LicenseModel:
     """Fold in the temperature and the offset of the unknown class under which ``examples`` are most likely."""
-    grid = [{"temperature": temperature, "offset": offset} for temperature, offset in product(_TEMPERATURES, _UNKNOWN_OFFSETS)]
+    grid = [
+        {"temperature": temperature, "offset": offset}
+        for temperature, offset in product(_TEMPERATURES, _UNKNOWN_OFFSETS)
+    ]
     trials = examples.select("label", _logits(F.col("grams"), model).alias("logits"))
     trials = trials.select("*", F.inline(_literal(grid, "array<struct<temperature: double, offset: double>>")))
-    adjusted = F.transform("logits", lambda logit, label: (logit + F.when(label == 0, F.col("offset")).otherwise(0)) / F.col("temperature"))
+    adjusted = F.transform(
+        "logits", lambda logit, label: (logit + F.when(label == 0, F.col("offset")).otherwise(0)) / F.col("temperature")
+    )
     likelihood = F.sum(F.log(_softmax_at(F.col("logits"), F.col("label")))).alias("likelihood")
     fits = trials.withColumn("logits", adjusted).groupBy("temperature", "offset").agg(likelihood)
     temperature, offset, _ = fits.orderBy(F.desc("likelihood"), "temperature", "offset").first()

@@ -65,14 +65,17 @@ class LinkTally:
         """One row of ``LINKS`` for each row that has any."""
         linked = np.flatnonzero(self._links)
         roots = self._by_rank[self._root[self._rank[linked]]]
-        return pa.record_batch({"node": self._nodes.take(linked), "root": self._nodes.take(roots), "links": self._links[linked]})
+        return pa.record_batch(
+            {"node": self._nodes.take(linked), "root": self._nodes.take(roots), "links": self._links[linked]}
+        )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges (node, root), each node but the smallest of its component, with that smallest as ``root``.
 
-    This alternates the two star operations of Kiveris and others (2014). A node hands its smaller neighbours over to the
-    smallest of them, and every edge then moves on to its lower end's smallest neighbour. Long chains halve each time.
+    This alternates the two star operations of Kiveris and others (2014). A node hands its smaller neighbours over to
+    the smallest of them, and every edge then moves on to its lower end's smallest neighbour. Long chains halve each
+    time.
     """
 
     def smaller_neighbours(pairs: DataFrame) -> DataFrame:
@@ -93,8 +96,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def assign_classes(rows: DataFrame, distinct: DataFrame, links: DataFrame) -> DataFrame:
     """Give rows (node, fingerprint) their ``n_links`` and the ``root`` of their class.
 
-    ``distinct`` has one row (fingerprint, node, copies) for all rows with that fingerprint, and ``links`` connects those.
-    A row without a fingerprint is a class of its own.
+    ``distinct`` has one row (fingerprint, node, copies) for all rows with that fingerprint, and ``links`` connects
+    those. A row without a fingerprint is a class of its own.
     """
     totals = links.groupBy("node").agg(F.sum("links").alias("links"))
     classes = distinct.join(totals, "node", "left").join(connected_components(links), "node", "left")

@@ -1,4 +1,4 @@
-"""A log-bilinear next-symbol model (Mnih and Hinton, 2007), trained by noise-contrastive estimation (Mnih and Teh, 2012).
+"""A log-bilinear next-symbol model, trained by noise-contrastive estimation (Mnih and Teh, 2012).
 
 The vectors of the preceding symbols, each through the matrix of its place, add up to a prediction. A symbol's score is
 that prediction times its own output vector, plus its bias. Training only has to tell true next symbols from symbols
@@ -50,7 +50,9 @@ class LogBilinear:
         gradient = np.zeros_like(self.parameters)
         to_inputs, to_outputs, to_places, to_bias = self._parts(gradient)
         symbols, to_predicted = len(bias), pull * true + push @ false
-        to_outputs += sum_by_index(targets, pull * predicted, symbols) + sum_by_index(noise, push.mT @ predicted, symbols)
+        to_outputs += sum_by_index(targets, pull * predicted, symbols) + sum_by_index(
+            noise, push.mT @ predicted, symbols
+        )
         to_bias += np.bincount(targets.ravel(), pull.ravel(), symbols)
         to_bias += np.bincount(noise.ravel(), push.sum(axis=1).ravel(), symbols)
         for place, matrix in enumerate(places):

@@ -22,7 +22,7 @@ class Logistic:
 
     @classmethod
     def fit(cls, features: np.ndarray, targets: np.ndarray, counts: np.ndarray, penalty: float = 1.0) -> "Logistic":
-        """Newton's method with an L2 ``penalty``. Row i counts ``counts[i]`` times, and targets may be probabilities."""
+        """Newton's method with an L2 ``penalty``. Row i counts ``counts[i]`` times; targets lie from 0 to 1."""
         centre = features.mean(axis=0, dtype=np.float64)
         rows = np.column_stack([features - centre, np.ones(len(features))])
         ridge, weights = np.append(np.full(len(centre), penalty), 1e-6), np.zeros(rows.shape[1])

@@ -1,9 +1,9 @@
 """A document quality classifier by co-training (Blum and Mitchell, 1998).
 
-One logistic model sees only a document's words, the other only its metadata and layout. Both start from a bounded sample
-of labelled documents. In each round they score a new share of all other documents, and each hands some of its confident
-verdicts to the other as further training rows. A quarter of the labelled sample is never trained on: it calibrates each
-view, and in the end sets the weights with which the two are combined.
+One logistic model sees only a document's words, the other only its metadata and layout. Both start from a bounded
+sample of labelled documents. In each round they score a new share of all other documents, and each hands some of its
+confident verdicts to the other as further training rows. A quarter of the labelled sample is never trained on: it
+calibrates each view, and in the end sets the weights with which the two are combined.
 """
 
 import math
@@ -57,17 +57,21 @@ def train_quality_model(
 
     The driver holds the features of at most ``max_labelled`` labelled documents, and of ``per_round`` more per view and
     round. Every other document is scored in one of the rounds, and may be handed over if a view gives its verdict a
-    probability of ``confidence``. Null and contradictory labels are ignored. With fewer than two examples of either label
-    nothing can be learnt, and the model scores every document 0.5.
+    probability of ``confidence``. Null and contradictory labels are ignored. With fewer than two examples of either
+    label nothing can be learnt, and the model scores every document 0.5.
     """
-    rows = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"), _fields(metadata_cols).alias("fields"))
+    rows = docs.select(
+        F.col(id_col).alias("id"), text_of(text_col).alias("text"), _fields(metadata_cols).alias("fields")
+    )
     given = labels.select(F.col(id_col).alias("id"), F.col(label_col).try_cast("int").alias("label"))
     sample = settle(_with_views(labelled_sample(rows, given, max_labelled, math.inf), {}))
     seed = sample.toArrow().sort_by([("label", "ascending"), ("key", "ascending")])
     label, weight = numbers(seed, "label"), numbers(seed, "weight")
     if min(np.bincount(label, minlength=2)) < 2:
         undecided = {view: Logistic(np.zeros(width), 0.0) for view, width in _VIEWS.items()}
-        return QualityModel(undecided, Logistic(np.zeros(len(_VIEWS)), 0.0), tuple(metadata_cols), dict.fromkeys(_VIEWS, 0))
+        return QualityModel(
+            undecided, Logistic(np.zeros(len(_VIEWS)), 0.0), tuple(metadata_cols), dict.fromkeys(_VIEWS, 0)
+        )
 
     learners = {view: _Learner(_features(seed, view), label, weight / weight.mean()) for view in _VIEWS}
     # Verdicts are handed over in the labels' own proportions, so that neither view drifts towards one of them.
@@ -84,7 +88,9 @@ def train_quality_model(
     models = {view: learner.fit() for view, learner in learners.items()}
     odds = np.column_stack([models[view].logits(learner.held_back[0]) for view, learner in learners.items()])
     blend = Logistic.calibrate(odds, *learners["content"].held_back[1:])
-    return QualityModel(models, blend, tuple(metadata_cols), {view: learner.accepted for view, learner in learners.items()})
+    return QualityModel(
+        models, blend, tuple(metadata_cols), {view: learner.accepted for view, learner in learners.items()}
+    )
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
@@ -118,7 +124,9 @@ class _Learner:
         return Logistic(raw.weights * scaling.weights[0], raw.bias * scaling.weights[0] + scaling.bias)
 
 
-def _confident_verdicts(rows: DataFrame, models: dict[str, Logistic], confidence: float, quotas: dict[int, int]) -> pa.Table:
+def _confident_verdicts(
+    rows: DataFrame, models: dict[str, Logistic], confidence: float, quotas: dict[int, int]
+) -> pa.Table:
     """For each ``lesson``, a sample of the rows to which its teacher confidently gives its label."""
     lessons = [
         F.when(F.abs(F.col(f"{teacher}_score") - label) <= 1 - confidence, lesson)

@@ -38,7 +38,7 @@ def content_view(texts: pa.Array) -> np.ndarray:
 
 
 def page_view(texts: pa.Array, fields: pa.Array) -> np.ndarray:
-    """What is known of a page without reading it: hashes of its metadata ``fields``, its size, layout and typography."""
+    """What is known of a page without reading it: its hashed metadata ``fields``, size, layout and typography."""
     hashes, field_bounds = from_lists(fields)
     marks = np.zeros((len(texts), _FIELD_BUCKETS))
     marks[rows_of(field_bounds), hashes % _FIELD_BUCKETS] = 0.1

@@ -1,8 +1,8 @@
 """The corpus operators over a folder of tables, each as a function of ``(spark, folder)``.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic), ``benchmark``
-(item_id, text) and ``embeddings`` (vec_id, embedding). Models learn from a fixed share of the documents and mark the rest
-as ``held_out``, so that every result also shows how well its model does.
+(item_id, text) and ``embeddings`` (vec_id, embedding). Models learn from a fixed share of the documents and mark the
+rest as ``held_out``, so that every result also shows how well its model does.
 """
 
 import os
@@ -39,7 +39,7 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
-    """Every text's log10 probability under a model trained on six sevenths of them, beside that of token counts alone."""
+    """Every text's log10 probability under a model trained on six sevenths of them, and under its counts alone."""
     docs = load(spark, folder, "documents").withColumn("held_out", in_fold(2, 7))
     model = language_model.train_language_model(docs.where(~F.col("held_out")))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
@@ -79,7 +79,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and each one's edit distance and place."""
     docs, items = load(spark, folder, "documents"), load(spark, folder, "benchmark")
     found = decontamination.find_benchmark_items(docs.select("doc_id", "text"), items)
-    return found.select("doc_id", "contaminated", F.size("matches").alias("n_items"), F.to_json("matches").alias("matches"))
+    return found.select(
+        "doc_id", "contaminated", F.size("matches").alias("n_items"), F.to_json("matches").alias("matches")
+    )
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,12 +89,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = load(spark, folder, "documents"), in_fold(0, 5)
     model = quality.train_quality_model(docs, load(spark, folder, "labels").where(~held_out))
     return quality.score_quality(docs, model).select(
-        "doc_id", (F.col("score") >= 0.5).alias("kept"), "score", "content_score", "page_score", held_out.alias("held_out")
+        "doc_id", (
+            F.col("score") >= 0.5
+        ).alias("kept"), "score", "content_score", "page_score", held_out.alias("held_out")
     )
 
 
 def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's links at a five-word Jaccard similarity of 0.8 or more, its class, and whether it is the one to keep."""
+    """Each document's links at a five-word Jaccard similarity of 0.8 or more, its class, and whether it is kept."""
     return ChosenPathJoin().classes(load(spark, folder, "documents"))
 
 

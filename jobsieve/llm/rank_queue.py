@@ -16,7 +16,7 @@ NO_RANK = np.iinfo(np.int32).max
 
 
 class RankQueue:
-    """Buckets of positions by rank. A bit is set for each filled bucket, and for each non-zero word of the level below."""
+    """Buckets of positions by rank. A bit marks each filled bucket, and each non-zero word of the level below."""
 
     def __init__(self, ranks: int):
         self._buckets: dict[int, list[np.ndarray]] = {}
@@ -99,7 +99,7 @@ class SymbolList:
         return positions[(place - run_start) % 2 == 0]
 
     def _until_overtaken(self, rank: int, positions: np.ndarray) -> np.ndarray:
-        """A merge that makes a pair of a lower rank sends the later ones of its pre-token back to wait for that pair."""
+        """A merge that makes a pair of a lower rank sends the later ones of its pre-token back to wait."""
         piece = np.searchsorted(self._bounds, positions, side="right")
         if not (piece[1:] == piece[:-1]).any():
             return positions

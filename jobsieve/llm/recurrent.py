@@ -1,8 +1,8 @@
 """A bidirectional GRU (Cho and others, 2014) with attention pooling, which gives a window of words one logit.
 
-Windows are given as a ``table`` with an input vector per distinct word, and ``ids`` of shape (steps, windows) that point
-into it. The table's last row is padding, which the attention ignores. All windows of a batch advance together, so each
-step is a few matrix products.
+Windows are given as a ``table`` with an input vector per distinct word, and ``ids`` of shape (steps, windows) that
+point into it. The table's last row is padding, which the attention ignores. All windows of a batch advance together, so
+each step is a few matrix products.
 """
 
 from dataclasses import dataclass, field

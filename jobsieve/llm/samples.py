@@ -20,7 +20,9 @@ def sample_strata(rows: DataFrame, stratum: str, sizes: Mapping[int, int]) -> Da
     def sample(value: int, size: int) -> DataFrame:
         total = totals.get(value, 0)
         is_low = F.col("key") / 2.0**64 + 0.5 <= (2 * size + 100) / max(total, 1)
-        return rows.where((F.col(stratum) == value) & is_low).orderBy("key").limit(size).withColumn("total", F.lit(total))
+        return rows.where(
+            (F.col(stratum) == value) & is_low
+        ).orderBy("key").limit(size).withColumn("total", F.lit(total))
 
     return reduce(DataFrame.union, (sample(value, size) for value, size in sizes.items()))
 
@@ -28,9 +30,9 @@ def sample_strata(rows: DataFrame, stratum: str, sizes: Mapping[int, int]) -> Da
 def labelled_sample(rows: DataFrame, labels: DataFrame, max_rows: int, max_bytes: float) -> DataFrame:
     """A sample of rows (id, text, ...) with their ``label`` from (id, label), in at most the given rows and text bytes.
 
-    Each of the labels 0 and 1 gets half of both bounds. ``weight`` says how many labelled rows a sampled one stands for,
-    and ``key`` is a hash of id and text. Repeated rows count once. Null ids, other labels and ids whose labels contradict
-    each other are left out.
+    Each of the labels 0 and 1 gets half of both bounds. ``weight`` says how many labelled rows a sampled one stands
+    for, and ``key`` is a hash of id and text. Repeated rows count once. Null ids, other labels and ids whose labels
+    contradict each other are left out.
     """
     votes = labels.where(F.col("label").isin(0, 1)).dropna(subset="id").groupBy("id").agg(F.avg("label").alias("label"))
     agreed = votes.where(F.col("label").isin(0, 1)).withColumn("label", F.col("label").cast("int"))

@@ -48,9 +48,11 @@ class Sets:
         return np.column_stack([reduce_rows(np.add, half, self.bounds) for half in (self.members, mix(self.members))])
 
     def samples(self, count: int) -> np.ndarray:
-        """Each set's first member under ``count`` random orders. Two sets agree on one as often as their Jaccard says."""
+        """Each set's first member under ``count`` random orders. Two sets agree as often as they are similar."""
         orders = mix(np.arange(-count, 0)) | 1
-        return mix(np.column_stack([reduce_rows(np.minimum, self.members * order, self.bounds) for order in orders]) + orders)
+        return mix(
+            np.column_stack([reduce_rows(np.minimum, self.members * order, self.bounds) for order in orders]) + orders
+        )
 
     def sketches(self) -> np.ndarray:
         """``SKETCH_SIZE`` further samples per set, cut to 16 bits each."""
@@ -74,7 +76,9 @@ class Sets:
         rare = np.flatnonzero((pairs > 0) & (pairs * _LISTING_COST <= counts.size))
         for chunk in _chunks(common, np.full(len(common), len(left) + len(right))):
             holders = _holders(left_sets, left_at[chunk], left_count[chunk], len(left))
-            counts += (holders @ _holders(right_sets, right_at[chunk], right_count[chunk], len(right)).T).astype(np.int64)
+            counts += (
+                holders @ _holders(right_sets, right_at[chunk], right_count[chunk], len(right)).T
+            ).astype(np.int64)
         for chunk in _chunks(rare, pairs[rare]):
             row, place = enumerate_rows(pairs[chunk])
             member = chunk[row]

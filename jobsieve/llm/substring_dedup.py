@@ -1,11 +1,12 @@
 """Cutting out passages that an earlier document already holds.
 
-Every window of a fixed number of words gets a Rabin-Karp hash. The hashes are shuffled into buckets, where the documents
-that hold each one are counted. All but the first learn that the window is a repeat, and their repeated windows merge
-into maximal intervals, which are cut from the text.
+Every window of a fixed number of words gets a Rabin-Karp hash. The hashes are shuffled into buckets, where the
+documents that hold each one are counted. All but the first learn that the window is a repeat, and their repeated
+windows merge into maximal intervals, which are cut from the text.
 
 A row per window would be several times the size of the corpus, so windows travel packed, about nine bytes each. Each
-slice of text sends a hash once however often it holds it, which keeps a passage that is everywhere from filling a bucket.
+slice of text sends a hash once however often it holds it, which keeps a passage that is everywhere from filling a
+bucket.
 """
 
 import math
@@ -148,7 +149,9 @@ def _cut(texts: pa.Array, repeats: pa.Array, window: int) -> dict:
         "n_words": words.counts,
         "n_removed": reduce_rows(np.add, ends - starts, spans),
         "removed_spans": to_lists(
-            pa.StructArray.from_arrays([starts - words.bounds[text], ends - words.bounds[text]], ["start", "end"]), spans
+            pa.StructArray.from_arrays(
+                [starts - words.bounds[text], ends - words.bounds[text]], ["start", "end"]
+            ), spans
         ),
     }
 

@@ -1,7 +1,7 @@
 """Toxicity scores from a recurrent network that reads every overlapping window of a text.
 
-Each word enters as its own learnt vector beside the mean vector of its character 4-grams, so that unseen spellings count
-too. A text's score comes from its most toxic window, wherever that lies.
+Each word enters as its own learnt vector beside the mean vector of its character 4-grams, so that unseen spellings
+count too. A text's score comes from its most toxic window, wherever that lies.
 
 Labels say only that a document is toxic, not where. Training therefore starts from the few words that best explain the
 labels, takes windows around them as toxic and those of clean documents as clean, and then lets the network itself point
@@ -35,7 +35,7 @@ _DOUBTED_SHARE = 0.15
 
 @dataclass(frozen=True)
 class Passages:
-    """Texts as ``tokens`` that number their distinct words. Each of those has a hash and a row of character ``grams``."""
+    """Texts as ``tokens`` that number their distinct words. Each has a hash and a row of character ``grams``."""
 
     tokens: np.ndarray
     bounds: np.ndarray
@@ -76,7 +76,9 @@ class Passages:
     def windows_around(self, positions: np.ndarray, rng: np.random.Generator) -> np.ndarray:
         """The first token of a random window over each position."""
         text = np.searchsorted(self.bounds, positions, side="right") - 1
-        starts = np.minimum(positions - rng.integers(WINDOW_WORDS, size=len(positions)), self.bounds[text + 1] - WINDOW_WORDS)
+        starts = np.minimum(
+            positions - rng.integers(WINDOW_WORDS, size=len(positions)), self.bounds[text + 1] - WINDOW_WORDS
+        )
         return np.maximum(starts, self.bounds[text])
 
     def words_in(self, starts: np.ndarray) -> np.ndarray:
@@ -195,7 +197,9 @@ def _blame_words(passages: Passages, label: np.ndarray) -> np.ndarray:
 class _Inputs:
     """The network's input ``table`` for some distinct words: each one's own vector beside that of its characters."""
 
-    def __init__(self, weights: Weights, vocabulary: pd.Index, passages: Passages, words: np.ndarray, forget: np.ndarray | bool):
+    def __init__(
+        self, weights: Weights, vocabulary: pd.Index, passages: Passages, words: np.ndarray, forget: np.ndarray | bool
+    ):
         self._rows = np.where(forget, -1, vocabulary.get_indexer(passages.hashes[words])) % len(weights["words"])
         first, counts = passages.gram_bounds[words], passages.gram_bounds[words + 1] - passages.gram_bounds[words]
         self._word, place = enumerate_rows(counts)
@@ -219,9 +223,14 @@ def _distinct_words(passages: Passages, starts: np.ndarray) -> tuple[np.ndarray,
 
 
 def _gradients(
-    weights: Weights, vocabulary: pd.Index, passages: Passages, starts: np.ndarray, targets: np.ndarray, rng: np.random.Generator
+    weights: Weights,
+    vocabulary: pd.Index,
+    passages: Passages,
+    starts: np.ndarray,
+    targets: np.ndarray,
+    rng: np.random.Generator,
 ) -> Weights:
-    """The gradients of the windows' mean cross-entropy. Some words lose their own vector, so that spelling is learnt too."""
+    """The gradients of the mean cross-entropy. Some words lose their own vector, so that spelling is learnt too."""
     words, ids = _distinct_words(passages, starts)
     inputs = _Inputs(weights, vocabulary, passages, words, forget=rng.random(len(words)) < _WORD_DROPOUT)
     reading = Reading(weights, project(weights, inputs.table), ids, training=True)

@@ -15,7 +15,9 @@ CLASHING = ("row", "node", "score", "n_words", "others", "matches", "key", "with
 
 def write_tables(spark, folder, texts, labels, items):
     rows = [(doc_id, text, "xx", "web", text and len(text) or None) for doc_id, text in texts]
-    frame(spark, rows, DOCUMENTS).withColumns(dict.fromkeys(CLASHING, F.lit("own"))).write.parquet(f"{folder}/documents.parquet")
+    frame(spark, rows, DOCUMENTS).withColumns(dict.fromkeys(CLASHING, F.lit("own"))).write.parquet(
+        f"{folder}/documents.parquet"
+    )
     frame(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
     frame(spark, enumerate(items), "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)

@@ -34,7 +34,9 @@ def test_finds_exactly_what_brute_force_finds(spark, shard_bytes):
     rng = random.Random(7)
     items = [rng.choices("abc", k=rng.randint(8, 20)) for _ in range(12)]
     texts = [rng.choices("abcd", k=rng.randint(0, 90)) for _ in range(120)]
-    docs, benchmark = frame(spark, enumerate(map(" ".join, texts))), frame(spark, enumerate(map(" ".join, items)), ITEMS)
+    docs, benchmark = frame(spark, enumerate(map(" ".join, texts))), frame(
+        spark, enumerate(map(" ".join, items)), ITEMS
+    )
     found = by_id(find_benchmark_items(docs, benchmark, error_rate=0.25, shard_bytes=shard_bytes))
     for doc_id, text in enumerate(texts):
         alignments = [(item_id, len(item), *by_edit_table(item, text)) for item_id, item in enumerate(items)]

@@ -19,7 +19,9 @@ def expected_classes(rows):
         return np.array(vector) / math.hypot(*vector) if usable else np.empty(0)
 
     units = [unit(vector) for _, vector in rows]
-    return classes_by_brute_force([row[0] for row in rows], lambda i, j: len(units[i]) == len(units[j]) and units[i] @ units[j] >= 0.95)
+    return classes_by_brute_force(
+        [row[0] for row in rows], lambda i, j: len(units[i]) == len(units[j]) and units[i] @ units[j] >= 0.95
+    )
 
 
 def found_classes(result):

@@ -24,7 +24,9 @@ def profile(texts, size):
 def nearest(text, profiles, document_size):
     grams, scores = profile([text], document_size), {}
     for language, known in sorted(profiles.grams.items()):
-        places = [abs(known.index(gram) - place) if gram in known else profiles.size for place, gram in enumerate(grams)]
+        places = [
+            abs(known.index(gram) - place) if gram in known else profiles.size for place, gram in enumerate(grams)
+        ]
         scores[language] = 1 - sum(places) / (len(grams) * profiles.size)
     return max(scores, key=scores.get), pytest.approx(max(scores.values()))
 

@@ -31,7 +31,9 @@ def network():
 
 def test_the_gradient_is_that_of_the_contrastive_likelihood(network):
     rng = np.random.default_rng(16)
-    contexts, targets, noise = rng.integers(7, size=(2, 5, 2)), rng.integers(7, size=(2, 5)), rng.integers(7, size=(2, 3))
+    contexts, targets, noise = rng.integers(
+        7, size=(2, 5, 2)
+    ), rng.integers(7, size=(2, 5)), rng.integers(7, size=(2, 3))
 
     def likelihood(parameters):
         def odds(symbols):
@@ -48,7 +50,9 @@ def test_the_gradient_is_that_of_the_contrastive_likelihood(network):
 
 def test_the_probabilities_after_each_context_add_up_to_one(network):
     contexts = np.repeat([[0, 0], [6, 1], [1, 6]], 7, axis=0)
-    assert np.exp(network.log_probabilities(contexts, np.tile(range(7), 3))).reshape(3, 7).sum(axis=1) == pytest.approx(1)
+    assert np.exp(
+        network.log_probabilities(contexts, np.tile(range(7), 3))
+    ).reshape(3, 7).sum(axis=1) == pytest.approx(1)
 
 
 def test_counts_are_exact_for_rare_tokens_and_odd_rows(spark):
@@ -60,7 +64,9 @@ def test_counts_are_exact_for_rare_tokens_and_odd_rows(spark):
     assert 5 < len(model.symbols.common) < 100 < model.rare_counts.count()
     assert model.symbols.masses.sum() == counts.total() + len(counts) + 4
 
-    docs = frame(spark, [(*row, n, "own") for n, row in enumerate(rows)], "doc_id long, text string, row int, score string")
+    docs = frame(
+        spark, [(*row, n, "own") for n, row in enumerate(rows)], "doc_id long, text string, row int, score string"
+    )
     found = by_id(score_texts(docs, model, keep=("doc_id", "row", "score")), "row")
     for n, (doc_id, text) in enumerate(rows):
         assert found[n][:5] == (doc_id, n, *by_counts(text, counts, counts.total()))

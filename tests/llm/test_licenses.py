@@ -31,7 +31,9 @@ def model(spark):
 
 def test_standard_and_unseen_wordings(spark, model):
     expected = {text: family for family, texts in standard_notices().items() for text in texts} | UNSEEN
-    assert {row.text: row.license for row in scan_licenses(frame(spark, enumerate(expected)), model).collect()} == expected
+    assert {
+        row.text: row.license for row in scan_licenses(frame(spark, enumerate(expected)), model).collect()
+    } == expected
 
 
 def test_odd_rows_and_notices_at_the_end_of_a_long_text(spark, model):
@@ -49,7 +51,10 @@ def test_odd_rows_and_notices_at_the_end_of_a_long_text(spark, model):
 
 def test_a_prediction_needs_a_template_to_confirm_it(spark, model):
     row = scan_licenses(frame(spark, [(1, "Is the GNU Affero General any good?")]), model).first()
-    assert (row.license, [(notice.family, notice.confirmed) for notice in row.notices]) == ("unknown", [("AGPL", False)])
+    assert (row.license, [(notice.family, notice.confirmed) for notice in row.notices]) == (
+        "unknown",
+        [("AGPL", False)],
+    )
 
 
 def test_query_agrees_with_a_literal_search_and_runs_no_python(spark, tables):

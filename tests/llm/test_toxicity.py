@@ -32,7 +32,9 @@ def test_backpropagation_equals_finite_differences():
 
 def test_windows_hold_every_phrase_of_nine_words_and_stay_inside_their_text():
     sizes = [0, 1, 32, 33, 56, 57, 200]
-    passages = Passages.of(pa.array([" ".join(f"t{size}w{n}" for n in range(size)) for size in sizes]), alphabet(digits=True))
+    passages = Passages.of(
+        pa.array([" ".join(f"t{size}w{n}" for n in range(size)) for size in sizes]), alphabet(digits=True)
+    )
     starts, bounds = passages.all_windows()
     windows = [set(window) - {sum(sizes)} for window in passages.words_in(starts).T.tolist()]
     for text in range(len(sizes)):
@@ -43,14 +45,20 @@ def test_windows_hold_every_phrase_of_nine_words_and_stay_inside_their_text():
 
 def test_one_insult_is_found_anywhere_and_in_a_new_spelling(spark):
     rng = random.Random(24)
-    rows = [(n, f"{prose(rng, 70)} {rng.choice(INSULTS) if n % 4 == 0 else ''} {prose(rng, n % 90)}") for n in range(240)]
+    rows = [
+        (n, f"{prose(rng, 70)} {rng.choice(INSULTS) if n % 4 == 0 else ''} {prose(rng, n % 90)}") for n in range(240)
+    ]
     rows += [*enumerate(ODD_TEXTS, 241), rows[0]]
-    labels = frame(spark, [*((n, int(n % 4 == 0)) for n in range(240)), (241, 1), (242, 0), (243, None), (None, 1)], LABELS)
+    labels = frame(
+        spark, [*((n, int(n % 4 == 0)) for n in range(240)), (241, 1), (242, 0), (243, None), (None, 1)], LABELS
+    )
     model = train_toxicity_model(frame(spark, rows).withColumn("label", F.lit(1)), labels, rounds=2, steps=80)
 
     long_text = prose(rng, 100_000)
     texts = [*ODD_TEXTS, long_text, f"{long_text} Snaxpig!", "CHUZZWIT", f"{prose(rng, 50)} grofflumps {prose(rng, 9)}"]
-    found = score_toxicity(frame(spark, [(None, text) for text in texts]).withColumn("score", F.lit("own")), model).collect()
+    found = score_toxicity(
+        frame(spark, [(None, text) for text in texts]).withColumn("score", F.lit("own")), model
+    ).collect()
     assert [(row.score, row.worst_word) for row in found[:3]] == [(0, None)] * 3
     assert [row.score >= 0.5 for row in found] == [False] * (len(texts) - 3) + [True] * 3
     assert [row.worst_word for row in found[-3:]] == [100_000, 0, 50]
