@@ -1,7 +1,6 @@
 """Three learnt checks. Each model is fitted in closed form from sums, so training is a few passes."""
 
 import logging
-from functools import partial
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import StringIndexer
@@ -10,7 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.text import text_list
-from jobsieve.models.training import Fitted, commonest_terms, facts, fit_and_store, is_held_out, telling_terms, words
+from jobsieve.models.training import (
+    Fitted,
+    TermFeatures,
+    commonest_terms,
+    facts,
+    fit_and_store,
+    is_held_out,
+    telling_terms,
+    words,
+)
 from jobsieve.operators import rules
 from jobsieve.settings import NEUTRAL_SCORE, CleaningRules
 from jobsieve.sources.scratch import materialize, stage
@@ -21,7 +29,9 @@ log = logging.getLogger(__name__)
 PLAUSIBLE_SALARIES = (1_000, 500_000)
 
 
-def predict_judge_scores(silver: DataFrame, verdicts: DataFrame, root: str) -> Fitted:
+def predict_judge_scores(
+    silver: DataFrame, verdicts: DataFrame, root: str, features: TermFeatures = TermFeatures(512, 128)
+) -> Fitted:
     """Ridge regression from a posting's own fields to the judge's score, to save calls to the judge."""
     usable = verdicts.where(F.col("parsed") & F.col("llm_score").between(0, 100))
     labels = usable.select("batch_date", "row_id", F.col("llm_score").alias("judge_score"))
@@ -42,7 +52,7 @@ def predict_judge_scores(silver: DataFrame, verdicts: DataFrame, root: str) -> F
     actual = F.col("judge_score")
     training = postings.where(~F.col("held_out") & actual.isNotNull()).withColumn("label", actual.cast("double"))
     ridge = LinearRegression(solver="normal", regParam=2.0)
-    model, folder = fit_and_store(training, partial(commonest_terms, 512), [ridge], float(NEUTRAL_SCORE), root)
+    model, folder = fit_and_store(training, commonest_terms, features, [ridge], float(NEUTRAL_SCORE), root)
 
     predicted = F.round(_clamp(F.col("prediction"), 0, 100), 2).alias("predicted_score")
     predictions = materialize(model.transform(postings).select("row_id", "held_out", "judge_score", predicted))
@@ -54,7 +64,9 @@ def predict_judge_scores(silver: DataFrame, verdicts: DataFrame, root: str) -> F
     return _reported("Judge score", Fitted(predictions, folder, errors.first().asDict()))
 
 
-def check_salaries(silver: DataFrame, root: str, suspicious_share: float = 0.5) -> Fitted:
+def check_salaries(
+    silver: DataFrame, root: str, suspicious_share: float = 0.5, features: TermFeatures = TermFeatures(1024, 128)
+) -> Fitted:
     """Learn the pay that a role, level and country lead one to expect, and flag offers far below it."""
     context = facts(country=F.col("country"), seniority=F.col("seniority"), remote=F.col("is_remote"))
     terms = F.concat(context, words(F.lower("title"))).alias("terms")
@@ -64,7 +76,7 @@ def check_salaries(silver: DataFrame, root: str, suspicious_share: float = 0.5)
     # Level and currency multiply pay, so they add up in its logarithm. In binary steps it sums exactly in any order.
     training = postings.where(~F.col("held_out") & labelled).withColumn("label", F.rint(F.log(salary) * 256) / 256)
     ridge = LinearRegression(solver="normal", regParam=0.01)
-    model, folder = fit_and_store(training, partial(commonest_terms, 1024), [ridge], 0.0, root)
+    model, folder = fit_and_store(training, commonest_terms, features, [ridge], 0.0, root)
 
     expected = F.round(_clamp(F.exp("prediction"), *PLAUSIBLE_SALARIES), 0)
     predictions = materialize(
@@ -84,7 +96,7 @@ def check_salaries(silver: DataFrame, root: str, suspicious_share: float = 0.5)
     return _reported("Salary", Fitted(predictions, folder, errors.first().asDict()))
 
 
-def check_seniority(silver: DataFrame, root: str) -> Fitted:
+def check_seniority(silver: DataFrame, root: str, features: TermFeatures = TermFeatures(128, 16)) -> Fitted:
     """Naive Bayes from the description to the level that the title gave; a ``mismatch`` deserves a look."""
     terms = words(F.lower("description")).alias("terms")
     postings = stage(silver.select("row_id", is_held_out().alias("held_out"), "seniority", terms))
@@ -93,7 +105,7 @@ def check_seniority(silver: DataFrame, root: str) -> Fitted:
         StringIndexer(inputCol="label", outputCol="level", stringOrderType="alphabetAsc"),
         NaiveBayes(labelCol="level", modelType="bernoulli", probabilityCol=""),
     ]
-    model, folder = fit_and_store(training, partial(telling_terms, 128), stages, CleaningRules.default_seniority, root)
+    model, folder = fit_and_store(training, telling_terms, features, stages, CleaningRules.default_seniority, root)
 
     vectorizer, levels, classifier = model.stages
     predicted = text_list(*levels.labelsArray[0])[F.col("prediction").cast("int")]

@@ -6,15 +6,19 @@ from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, StopWordsRemover, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.text import text_list
 from jobsieve.operators.grouping import lookup
 
-# A term has to occur in this many training rows to become a feature.
-_MIN_ROWS_PER_TERM = 5
+
+class TermFeatures(NamedTuple):
+    """The ``own`` most useful terms are a feature each. All other terms are hashed into ``shared`` further features."""
+
+    own: int
+    shared: int
 
 
 class Fitted(NamedTuple):
@@ -57,24 +61,34 @@ def telling_terms(size: int, examples: DataFrame) -> list[str]:
     )
     share = F.col("rows") / examples.count()
     chi_squared = F.try_divide(F.col("squares") - F.col("rows") * share, share * (1 - share))
-    return _best_terms(counts, F.round(chi_squared, 3), size)
+    # The statistic overrates terms of very few rows, so one row of each term is not counted.
+    return _best_terms(counts, F.round(chi_squared * (1 - 1 / F.col("rows")) ** 2, 3), size)
 
 
 def fit_and_store(
     training: DataFrame,
-    choose_terms: Callable[[DataFrame], list[str]],
+    choose_terms: Callable[[int, DataFrame], list[str]],
+    features: TermFeatures,
     stages: list[Estimator],
     default_label: str | float,
     root: str,
 ) -> tuple[PipelineModel, str]:
-    """Fit stages to the chosen terms of ``(terms, label)`` rows, store the model in a new folder, and load it back.
+    """Fit stages to all terms of ``(terms, label)`` rows, store the model in a new folder, and load it back.
 
     Without any training row the model gives ``default_label``.
     """
     examples = training.select("terms", "label")
     if examples.isEmpty():
         examples = training.sparkSession.range(1).select(text_list(), F.lit(default_label)).toDF(*examples.columns)
-    vectorizer = CountVectorizerModel.from_vocabulary(choose_terms(examples), "terms", "features", binary=True)
+    chosen = choose_terms(features.own, examples)
+    vectorizer = PipelineModel(
+        [
+            CountVectorizerModel.from_vocabulary(chosen, "terms", "own", binary=True),
+            StopWordsRemover(inputCol="terms", outputCol="other_terms", stopWords=chosen, caseSensitive=True),
+            HashingTF(inputCol="other_terms", outputCol="shared", numFeatures=features.shared, binary=True),
+            VectorAssembler(inputCols=["own", "shared"], outputCol="features"),
+        ]
+    )
     folder = f"{root}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     Pipeline(stages=[vectorizer, *stages]).fit(examples).save(folder)
     return PipelineModel.load(folder), folder
@@ -82,5 +96,5 @@ def fit_and_store(
 
 def _best_terms(counts: DataFrame, merit: Column, size: int) -> list[str]:
     # Unlike CountVectorizer this breaks ties, so the same rows always give the same model.
-    best = counts.where(F.col("rows") >= _MIN_ROWS_PER_TERM).orderBy(merit.desc(), "term").limit(size)
+    best = counts.orderBy(merit.desc(), "term").limit(size)
     return [row.term for row in best.collect()] or [""]

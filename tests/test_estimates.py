@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from jobsieve.models import checks
-from jobsieve.models.training import is_held_out
+from jobsieve.models.training import TermFeatures, is_held_out
 from jobsieve.operators import sketches
 from jobsieve.queries import gold, gold_sql, judge, judge_sql, models, silver_sql
 from jobsieve.queries.silver import company_counts_approx
@@ -85,6 +85,30 @@ def test_held_out_salaries_do_not_reach_the_stored_model(spark, awkward, tmp_pat
     assert one.figures["mae"] != other.figures["mae"] and len(PipelineModel.load(one.folder).stages) == 2
 
 
+def test_held_out_levels_and_verdicts_change_no_prediction(spark, awkward, tmp_path):
+    def predictions(level, score):
+        postings = load(spark, awkward, "silver_postings")
+        relabelled = postings.withColumn("seniority", F.when(is_held_out(), level).otherwise(F.col("seniority")))
+        llm_score = F.when(is_held_out(), score).otherwise(F.length("title") % 100).alias("llm_score")
+        verdicts = postings.select("batch_date", "row_id", F.lit(True).alias("parsed"), llm_score)
+        return (
+            column(checks.check_seniority(relabelled, str(tmp_path)).predictions, "predicted_seniority"),
+            column(checks.predict_judge_scores(postings, verdicts, str(tmp_path)).predictions, "predicted_score"),
+        )
+
+    assert predictions("senior", 100) == predictions("unheard of", 0)
+
+
+def test_terms_without_a_feature_of_their_own_still_count(spark, tmp_path):
+    postings = silver(
+        spark, *[{"title": "Cook", "salary_min": 20_000.0}, {"title": "Pilot", "salary_min": 200_000.0}] * 4
+    )
+    cook, pilot, *_ = column(
+        checks.check_salaries(postings, str(tmp_path), features=TermFeatures(1, 64)).predictions, "expected_salary"
+    )
+    assert pilot > 5 * cook
+
+
 def test_a_model_without_training_rows_still_predicts(spark, tmp_path):
     fitted = checks.check_salaries(silver(spark, {"salary_min": None}), str(tmp_path))
     assert fitted.predictions.first().expected_salary > 0 and fitted.figures["mae"] is None
