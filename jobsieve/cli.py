@@ -10,13 +10,14 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from decimal import Decimal
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobsieve.judge.clients import configured_providers
 from jobsieve.operators import cleaning, diagnostics, rules, serving
-from jobsieve.plans import daily, evaluation, feedback, gold, ingestion, reprocessing, silver
+from jobsieve.operators.feedback import failing_ids
+from jobsieve.plans import daily, evaluation, feedback, gold, ingestion, release, reprocessing, silver
 from jobsieve.plans.batches import DateRange, resolve
 from jobsieve.queries.catalog import all_queries
 from jobsieve.session import build_session
@@ -51,18 +52,20 @@ _OPTIONS = {
         "--terms": {"nargs": "+", "default": ["data engineer"]},
         "--countries": {"nargs": "+", "default": API_COUNTRIES},
         "--secrets": {"nargs": "+", "default": [], "metavar": "PARAMETER=VARIABLE", "help": "sent with each search"},
+        "--max-age-days": {"type": int, "help": "land only postings this recent; by default all"},
     },
     "layer": {"--layer": {"choices": ("rules", "similarity", "judge"), "help": "only this one, in this order"}},
     "similarity": {
         "--vectors": {"help": "a Parquet table of (id, embedding)"},
-        "--onnx-model": {"help": "the folder of a sentence model; without either, words are hashed"},
+        "--model": {"help": "the name or path of a sentence-transformers model"},
+        "--onnx-model": {"help": "the folder of an exported model; without any of the three, words are hashed"},
         "--threshold": {"type": float, "default": SimilaritySettings.threshold},
         "--approximate": {"action": "store_true", "help": "search by hashing, for very large batches"},
     },
     "judge": {
         "--sample-size": {"type": int, "default": JudgeSettings.sample_size, "help": "per batch; 0 judges all"},
         "--seed": {"type": int, "default": JudgeSettings.seed},
-        "--installments": {"type": int, "default": JudgeSettings.installments},
+        "--installment-size": {"type": int, "default": JudgeSettings.installment_size},
         "--retry-unavailable": {"action": "store_true"},
     },
     "pass_mark": {"--pass-mark": {"type": float, "default": Settings.pass_mark}},
@@ -96,14 +99,21 @@ class Commands:
     @_command("today", "search")
     def ingest(self) -> None:
         """Search the API and land its postings in Bronze."""
-        landed = ingestion.ingest(self._searches, self._transport, self.lake)
+        intake = ingestion.ingest(self._searches, self._transport, self.lake, max_age_days=self.options.max_age_days)
         for country in self.options.countries:
-            log.info("Landed %d postings for %s", landed[self._today, country], country)
+            log.info(
+                "Landed %d postings for %s", sum(each.landed for each in intake if each.country == country), country
+            )
 
     @_command("folder")
     def import_files(self) -> None:
         """Land a folder of delivered JSON arrays in Bronze, and list the files that were skipped."""
-        _print(ingestion.import_files(bronze_files.read_objects(self.spark, self.options.folder), self.lake))
+        _print(ingestion.import_files(bronze_files.read_objects(self.spark, self.options.folder), self.lake).skipped)
+
+    @_command("folder")
+    def restate(self) -> None:
+        """Land late files, bring their dates up to date as far as the mart, and list the files that were skipped."""
+        _print(daily.restate(bronze_files.read_objects(self.spark, self.options.folder), self.lake).skipped)
 
     @_command("folder")
     def watch(self) -> None:
@@ -146,11 +156,19 @@ class Commands:
         else:
             evaluation.run_all_layers(*given, self._vectors, configured_providers(self.spark), *tuning)
 
+    @_command("dates", "pass_mark")
+    def release(self) -> None:
+        """Release the postings that passed evaluation to the mart, and hold back the rest."""
+        lake, days = self.lake, self._dates(self.lake.silver)
+        settings = Settings(pass_mark=self.options.pass_mark)
+        release.release_postings(lake.silver.read(days), lake.results.read(days), lake, days, settings)
+
     @_command("dates", "pass_mark")
     def feedback(self) -> bool:
         """Queue the raw originals of low scorers."""
         lake, days = self.lake, self._dates(self.lake.results)
-        results, originals = lake.results.read(days), lake.bronze.read_whole()
+        results = lake.results.read(days)
+        originals = ingestion.find_originals(lake, failing_ids(results, self.options.pass_mark))
         runs = feedback.run_feedback(results, originals, lake, days, self.options.pass_mark)
         return not any(run.alert for run in runs)
 
@@ -160,6 +178,11 @@ class Commands:
         models = self._vectors, configured_providers(self.spark)
         reprocessing.reprocess_until_stable(self.lake.silver.read(), self.lake, *models, self._today, self._settings)
 
+    @_command("similarity", "judge", "pass_mark")
+    def close_loop(self) -> None:
+        """Reprocess the queue, publish what recovers to Silver, Gold and the mart, and mark it done."""
+        reprocessing.close_loop(self.lake, self._vectors, configured_providers(self.spark), self._settings)
+
     @_command("today", "name", "search", "similarity", "judge", "pass_mark")
     def daily(self) -> bool:
         """Run every stage from the search to the reprocessing queue, resumably."""
@@ -243,17 +266,17 @@ class Commands:
     def _vectors(self) -> encoders.VectorSource:
         if self.options.vectors:
             return encoders.vectors_by_id(self.spark.read.parquet(self.options.vectors))
-        if model := self.options.onnx_model:
-            return encoders.vectors_from_model(self.lake.embeddings, model, partial(encoders.OnnxEncoder, model))
-        return encoders.vectors_from_words(self.lake.embeddings)
+        model = encoders.configured_model(self.spark, self.options.model, self.options.onnx_model)
+        return encoders.vectors_from_model(self.lake.embeddings, model)
 
     @property
     def _settings(self) -> Settings:
         given = self.options
         return Settings(
             similarity=SimilaritySettings(threshold=given.threshold, approximate=given.approximate),
-            judge=JudgeSettings(given.sample_size or None, given.seed, given.installments, given.retry_unavailable),
+            judge=JudgeSettings(given.sample_size or None, given.seed, given.installment_size, given.retry_unavailable),
             pass_mark=given.pass_mark,
+            max_age_days=getattr(given, "max_age_days", None),
         )
 
 

@@ -4,6 +4,8 @@ Left to its defaults, ``from_json`` accepts single quotes and NaN, ignores whate
 value and returns parts of broken documents. A cut-off file or a chatty model reply would pass as sound.
 """
 
+import re
+import uuid
 from collections.abc import Collection
 
 from pyspark.sql import Column
@@ -14,6 +16,9 @@ from jobsieve.schemas import Schema, ddl
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NEXT_NUMBER = rf'\G((?:"{_STRING_BODY}"|[^"\d-]++)*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}}])'
+# Marks a number that passes through the parser as a string. It is random so that no record can imitate it.
+_NUMBER_MARK = uuid.uuid4().hex[:16]
 
 
 def parse_document(text: Column, data_type: str) -> Column:
@@ -71,6 +76,11 @@ def objects_in_array(text: Column, field: str | None = None) -> Column:
     return using(entries(text), only_objects)
 
 
+def exact_objects_in_array(text: Column, field: str | None = None) -> Column:
+    """Like ``objects_in_array``, with every digit of the numbers kept. The parser alone rounds them to doubles."""
+    return F.transform(using(_quote_numbers(text), lambda quoted: objects_in_array(quoted, field)), _unquote_numbers)
+
+
 def field_types(record: Column) -> Column:
     """``(field, json_type)`` for each top-level field of a sound JSON object; a repeated name counts once."""
 
@@ -90,13 +100,25 @@ def field_types(record: Column) -> Column:
     return F.transform(using(F.map_entries(shapes), _last_of_each_key), describe)
 
 
-def other_fields(record: Column, known: Collection[str]) -> Column:
-    """A JSON object of the record's fields that are not ``known``, with their types intact.
+def other_fields(record: Column, known: Collection[str] = (), reserved: Collection[str] = ()) -> Column:
+    """A JSON object of the record's fields that are not ``known``, with their types and the digits of numbers intact.
 
-    Text that cannot be taken apart is kept whole under ``_unparsed``, so nothing is ever lost.
+    A field with a ``reserved`` name gets ``_raw_`` before it, and so does one that has such a name already. Text that
+    cannot be taken apart is kept whole under ``_unparsed``, so nothing is ever lost.
     """
-    fields = parse_document(record, "map<string,variant>")
-    others = F.to_json(F.map_filter(fields, lambda name, _: ~name.isin(*known)))
+    parsed = using(_quote_numbers(record), lambda quoted: parse_document(quoted, "map<string,variant>"))
+    fields = F.map_filter(parsed, lambda name, _: ~name.isin(list(known)))
+    if reserved:
+        taken = rf"\A(?:_raw_)*(?:{'|'.join(map(re.escape, reserved))})\z"
+
+        def renamed(found: Column) -> Column:
+            clashes = F.exists(F.map_keys(found), lambda name: name.isin(list(reserved)))
+            once_each = F.map_from_entries(_last_of_each_key(F.map_entries(found)))
+            prefixed = F.transform_keys(once_each, lambda name, _: F.regexp_replace(name, taken, "_raw_$0"))
+            return F.when(clashes, prefixed).otherwise(found)
+
+        fields = using(fields, renamed)
+    others = _unquote_numbers(F.to_json(fields))
     return F.when(record.isNotNull(), F.coalesce(others, F.to_json(F.struct(record.alias("_unparsed")))))
 
 
@@ -109,6 +131,14 @@ def join_objects(others: Column, main: Column) -> Column:
     return F.concat(using(others, opening), F.ltrim(main, F.lit("{")))
 
 
+def _quote_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+
+def _unquote_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]*+)"', "$1")
+
+
 def _outline(text: Column) -> Column:
     """Sound JSON with every string value emptied, so that a value's first character gives its type."""
     return F.regexp_replace(text, rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")', "$1$2$3")

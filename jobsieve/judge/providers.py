@@ -1,6 +1,7 @@
 """Who answers the judge's prompts: live models, or a log of their earlier replies."""
 
 import logging
+import threading
 import time
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from jobsieve.judge.prompts import prompt
 from jobsieve.judge.verdicts import CALL_SUBJECT, PROVIDER_ORDER, with_verdicts
 from jobsieve.operators.grouping import keep_lowest, lookup
+from jobsieve.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +23,9 @@ log = logging.getLogger(__name__)
 class Provider(Protocol):
     name: str
 
+    def prepare(self, requests: DataFrame) -> DataFrame:
+        """Do for all requests at once whatever costs no call, before they are answered in installments."""
+
     def answer(self, requests: DataFrame) -> DataFrame:
         """Fill in ``provider`` and ``reply`` on the unanswered requests that this provider can answer."""
 
@@ -36,7 +41,7 @@ def to_requests(silver: DataFrame) -> DataFrame:
 def ask(requests: DataFrame, providers: Sequence[Provider]) -> DataFrame:
     """The verdict on each request from the first provider that answers. An unusable reply is final.
 
-    The providers form one chain without branches, so a run sends each request to each of them once at most.
+    Each request goes to each provider once at most, and only while it has no answer.
     """
     nothing = {"provider": "string", "call_id": "bigint", "reply": "string"}
     answers = requests.withColumns({name: F.lit(None).cast(kind) for name, kind in nothing.items()})
@@ -47,38 +52,48 @@ def ask(requests: DataFrame, providers: Sequence[Provider]) -> DataFrame:
 
 @dataclass(frozen=True)
 class LiveProvider:
-    """Sends prompts through ``complete``, with at most ``tasks * threads`` calls in flight.
+    """Sends prompts through ``complete`` from ``threads`` threads in each of ``tasks``, by default one per core.
 
-    A call that raises leaves its request to the next provider. After ``max_failures`` in a row a task makes
-    no calls for ``pause_seconds``, so that an outage does not cost one timeout per posting.
+    Every request is tried, and a call that raises leaves its request to the next provider. After each ``max_failures``
+    in a row a task waits before it goes on: ``first_pause_seconds``, and then twice as long each time, up to
+    ``pause_seconds``.
     """
 
     name: str
     complete: Callable[[str], str | None]
-    tasks: int = 4
+    tasks: int | None = None
     threads: int = 4
     max_failures: int = 20
+    first_pause_seconds: float = 1
     pause_seconds: float = 60
 
+    def prepare(self, requests: DataFrame) -> DataFrame:
+        return requests
+
     def answer(self, requests: DataFrame) -> DataFrame:
-        return requests.repartition(self.tasks, "request_key").mapInArrow(self._call_model, requests.schema)
+        # The checkpoint keeps the replies of earlier providers, which the two branches would otherwise pay for twice.
+        requests, is_open = materialize(requests), F.col("provider").isNull()
+        tasks = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
+        called = requests.where(is_open).repartition(tasks, "request_key").mapInArrow(self._call_model, requests.schema)
+        return requests.where(~is_open).unionByName(called)
 
     def _call_model(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        failures, resume_at = 0, 0.0
+        failures, pause, resume_at, lock = 0, self.first_pause_seconds, 0.0, threading.Lock()
 
         def call(request: dict) -> dict:
-            nonlocal failures, resume_at
-            if request["provider"] is not None or time.monotonic() < resume_at:
-                return request
+            nonlocal failures, pause, resume_at
+            time.sleep(max(resume_at - time.monotonic(), 0))
             try:
                 reply = self.complete(request["prompt"])
             except Exception as error:
-                failures += 1
-                if failures >= self.max_failures:
-                    log.warning("Pausing provider %s after %d failures: %r", self.name, failures, error)
-                    resume_at = time.monotonic() + self.pause_seconds
+                with lock:
+                    failures += 1
+                    if failures % self.max_failures == 0:
+                        log.warning("Provider %s failed %d times; waiting %g s: %r", self.name, failures, pause, error)
+                        resume_at, pause = time.monotonic() + pause, min(2 * pause, self.pause_seconds)
                 return request
-            failures = 0
+            with lock:
+                failures, pause = 0, self.first_pause_seconds
             return {**request, "provider": self.name, "reply": reply if isinstance(reply, str) else None}
 
         with ThreadPoolExecutor(self.threads) as pool:
@@ -94,15 +109,23 @@ class RecordedProvider:
     calls: DataFrame
     match_on: tuple[str, ...] = CALL_SUBJECT
 
-    def answer(self, requests: DataFrame) -> DataFrame:
+    def prepare(self, requests: DataFrame) -> DataFrame:
+        if self._column in requests.columns:
+            return requests
         own = self.calls.where((F.col("provider") == self.name) & (F.col("http_status") == 200))
-        replies = own.select(*self.match_on, F.struct("call_id", "provider", "reply").alias("_call"))
-        first = keep_lowest(replies, self.match_on, ["_call.call_id"])
+        replies = own.select(*self.match_on, F.struct("call_id", "provider", "reply").alias(self._column))
+        return lookup(requests, keep_lowest(replies, self.match_on, [f"{self._column}.call_id"]), self.match_on)
+
+    def answer(self, requests: DataFrame) -> DataFrame:
         filled = {
-            name: F.when(F.col("provider").isNull(), F.col("_call")[name]).otherwise(F.col(name))
+            name: F.when(F.col("provider").isNull(), F.col(self._column)[name]).otherwise(F.col(name))
             for name in ("call_id", "provider", "reply")
         }
-        return lookup(requests, first, self.match_on).withColumns(filled).drop("_call")
+        return self.prepare(requests).withColumns(filled).drop(self._column)
+
+    @property
+    def _column(self) -> str:
+        return f"_call_{self.name.encode().hex()}"
 
 
 def recorded_providers(calls: DataFrame, match_on: tuple[str, ...] = CALL_SUBJECT) -> list[Provider]:

@@ -4,6 +4,8 @@ The order matters. A description of tags only is rejected, and an invalid newer
 valid older one.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,9 +100,9 @@ def rejection_counts() -> list[Column]:
     return [F.count_if(F.col("rejection_reason") == reason).alias(name) for name, reason in names.items()]
 
 
-def deduplicate(postings: DataFrame) -> DataFrame:
+def deduplicate(postings: DataFrame, row_order: Sequence[str] = CleaningRules.row_order) -> DataFrame:
     """The newest version of each posting within its batch. Of equally new ones, the later row wins."""
-    return keep_highest(postings, BATCH_POSTING_KEY, ["ingested_at", "row_id"])
+    return keep_highest(postings, BATCH_POSTING_KEY, ["ingested_at", *row_order])
 
 
 def preview_gates(cleaned: DataFrame) -> DataFrame:
@@ -139,7 +141,10 @@ def keep_fresh(bronze: DataFrame, max_age_days: int = 21) -> DataFrame:
 
     The posting time is the ``created`` field in ``extra``. Postings without a readable one are dropped.
     """
-    created = read_string(F.col("extra"), "created")
-    dated = bronze.withColumn("posted_date", pinned(utc_date(using(created, parse_instant))))
-    aged = dated.withColumn("age_days", F.datediff("run_date", "posted_date"))
-    return aged.where(F.col("age_days") <= max_age_days)
+    return with_age(bronze, F.col("extra")).where(F.col("age_days") <= max_age_days)
+
+
+def with_age(records: DataFrame, fields: Column) -> DataFrame:
+    """Add ``posted_date``, from ``created`` in the JSON object ``fields``, and ``age_days`` on the run date."""
+    dated = records.withColumn("posted_date", pinned(utc_date(using(read_string(fields, "created"), parse_instant))))
+    return dated.withColumn("age_days", F.datediff("run_date", "posted_date"))

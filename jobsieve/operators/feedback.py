@@ -10,8 +10,8 @@ from jobsieve.operators.grouping import (
     keep_highest,
     keep_lowest,
     lookup,
+    matching,
     number_rows,
-    prefilter,
     side_by_side,
     stack,
 )
@@ -20,6 +20,7 @@ from jobsieve.schemas import LAYER_SCORES, MERGED_POSTINGS, QUEUE
 from jobsieve.settings import PASS_MARK
 
 PENDING = "pending"
+DONE = "done"
 UNKNOWN = "unknown"
 
 
@@ -28,6 +29,11 @@ def low_scorers(results: DataFrame, pass_mark: float = PASS_MARK) -> DataFrame:
     return results.where(F.col("composite_score") < pass_mark)
 
 
+def failing_ids(results: DataFrame, pass_mark: float = PASS_MARK) -> DataFrame:
+    """The ``id`` of each low scorer's posting."""
+    return low_scorers(results, pass_mark).select(F.col("record_id").alias("id")).dropna()
+
+
 def worst_first(results: DataFrame, pass_mark: float = PASS_MARK) -> DataFrame:
     """All low scorers, with ``position`` numbering those of a batch from the worst on."""
     return number_rows(low_scorers(results, pass_mark), ["batch_date"], ["composite_score", "result_id"])
@@ -47,7 +53,7 @@ def queue_records(results: DataFrame, bronze: DataFrame, pass_mark: float = PASS
         F.struct(*scores).alias("_failure_scores"),
         F.col("rejection_reasons").alias("_rejection_reasons"),
     )
-    originals = keep_lowest(prefilter(bronze, failures, ["id"]), ["id"], ["bronze_key", "row_id"])
+    originals = keep_lowest(matching(bronze, failures, ["id"]), ["id"], ["bronze_key", "row_id"])
     day, source = F.col("feedback_date").cast("string"), F.coalesce("_source", F.lit(UNKNOWN))
     wrapped = lookup(failures, originals, ["id"], "inner").withColumns(
         {
@@ -112,6 +118,11 @@ def pending(queue: DataFrame) -> DataFrame:
     return queue.where(F.col("_reprocessing_status") == PENDING)
 
 
+def mark_done(queue: DataFrame) -> DataFrame:
+    """The queue records as closed, with all their other fields."""
+    return queue.withColumn("_reprocessing_status", F.lit(DONE))
+
+
 def merge_with_silver(requeued: DataFrame, silver: DataFrame) -> DataFrame:
     """The newest version of each posting among valid queue records and Silver; the queue wins ties."""
     pool = stack(requeued.withColumn("origin", F.lit("queue")), silver.withColumn("origin", F.lit("silver")))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from jobsieve.sources.scratch import materialize
 
-# The size of a broadcast Bloom filter: 16 MB of bits, about 100 MB as a hash table when full.
-FILTER_WORDS = 2**21
+# The most keys that are broadcast, as 64-bit hashes: about 60 MB as a hash table.
+BROADCAST_KEYS = 2_000_000
+# The most rows of one key that ``attach`` sends to one task.
+ROWS_PER_KEY = 20_000
 
 Order = Sequence[str | Column]
 
@@ -78,22 +80,38 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Thin out wide rows ahead of a join with ``wanted``, so that few of them are shuffled.
+def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Thin out wide rows to those whose keys hash like a wanted one, ahead of a join that decides.
 
-    The wanted keys are folded into a Bloom filter of at most ``FILTER_WORDS`` rows, however many they are, and
-    that is broadcast. All matching rows come back, along with others once the keys run into the millions; the join
-    that follows decides.
+    The hashes are broadcast, so that the other rows are never shuffled. Beyond ``BROADCAST_KEYS`` all rows stay.
     """
-    hashed = {
-        "_word": F.expr(f"pmod(_hash, {FILTER_WORDS})"),
-        "_bits": F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {start}) & 63))" for start in (40, 46, 52))),
-    }
     # Equal values hash alike only if their types are equal too.
-    typed = wanted.select(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    probed, marked = (frame.withColumn("_hash", F.xxhash64(*keys)).withColumns(hashed) for frame in (rows, typed))
-    words = marked.groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
-    return probed.join(F.broadcast(words), "_word").where("_set & _bits = _bits").select(*rows.columns)
+    typed = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
+    hashes = materialize(wanted.select(F.xxhash64(*typed).alias("_hash")).distinct())
+    return _with_hashes(rows, keys, hashes, hashes.count())
+
+
+def attach(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join narrow rows to a table of wide ones, such as vectors, that has one row per key.
+
+    Adaptive execution weighs a hot key before its rows have grown, and would leave it in one task. So a key of more
+    than ``ROWS_PER_KEY`` rows, null included, is dealt over several by the column ``spread_by``.
+    """
+    parts = materialize(
+        rows.groupBy(F.xxhash64(key).alias("_hash")).agg(F.ceil(F.count("*") / ROWS_PER_KEY).alias("_parts"))
+    )
+    distinct, hot = parts.agg(F.count("*"), F.count_if(F.col("_parts") > 1)).first()
+    # Vectors compress too well for their file size to justify a broadcast.
+    table = _with_hashes(table, [key], parts.select("_hash"), distinct)
+    if not hot:
+        return rows.join(table.hint("merge"), key, "left")
+
+    split = parts.where(F.col("_parts") > 1)
+    split, count = F.broadcast(split) if hot <= BROADCAST_KEYS else split, F.coalesce("_parts", F.lit(1))
+    rows, table = (frame.join(split, F.xxhash64(key) == F.col("_hash"), "left") for frame in (rows, table))
+    rows = rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), count)).drop("_hash", "_parts")
+    table = table.withColumn("_part", F.explode(F.sequence(F.lit(0), count - 1))).drop("_hash", "_parts")
+    return rows.join(table.hint("merge"), [key, "_part"], "left").drop("_part")
 
 
 def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
@@ -118,6 +136,13 @@ def side_by_side(keys: Sequence[str], *summaries: DataFrame) -> DataFrame:
     return stacked.groupBy(*keys).agg(*figures)
 
 
+def _with_hashes(rows: DataFrame, keys: Sequence[str], hashes: DataFrame, count: int) -> DataFrame:
+    """A semi-join if the hashes are few enough to broadcast. Otherwise the join that follows does it anyway."""
+    if count > BROADCAST_KEYS:
+        return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+
+
 def _other_columns(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.struct(*(name for name in rows.columns if name not in keys))
 

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.instants import format_instant, utc_date
-from jobsieve.functions.json_text import field_types, objects_in_array, read_fields, read_string
+from jobsieve.functions.json_text import exact_objects_in_array, field_types, objects_in_array, read_fields, read_string
 from jobsieve.functions.sharing import pinned, using
 from jobsieve.functions.text import is_blank
-from jobsieve.operators.grouping import keep_lowest, prefilter
+from jobsieve.operators.grouping import keep_lowest, matching
 from jobsieve.schemas import BRONZE_FIELDS, POSTING_FIELDS
 from jobsieve.settings import API_SOURCE
 
@@ -18,7 +18,7 @@ def flatten_pages(pages: DataFrame, source: str = API_SOURCE) -> DataFrame:
     Company and location objects give way to their display name, and the last area of a location becomes
     the city. ``position`` is the record's index in its page and ``record`` is its JSON as it came.
     """
-    results = objects_in_array(F.col("body"), "results")
+    results = exact_objects_in_array(F.col("body"), "results")
     records = pages.select("*", F.posexplode(results).alias("position", "record")).drop("body")
     record = F.col("record")
     parsed = records.where(record.isNotNull()).withColumns(
@@ -51,14 +51,16 @@ def flatten_pages(pages: DataFrame, source: str = API_SOURCE) -> DataFrame:
     ).drop("_flat", "_nested")
 
 
-def parse_objects(objects: DataFrame) -> DataFrame:
+def parse_objects(objects: DataFrame, exact_numbers: bool = False) -> DataFrame:
     """Replace the ``content`` of each ``.json`` object by its ``entries``, which are null if it is corrupt.
 
     Objects with other names, such as unfinished uploads, and blank objects are left out.
     """
     content = F.col("content")
     delivered = objects.where(F.col("object_key").endswith(".json") & ~is_blank(content))
-    return delivered.withColumn("entries", objects_in_array(content)).drop("content")
+    return delivered.withColumn(
+        "entries", (exact_objects_in_array if exact_numbers else objects_in_array)(content)
+    ).drop("content")
 
 
 def each_record(parsed: DataFrame) -> DataFrame:
@@ -112,7 +114,7 @@ def find_records(parsed: DataFrame, wanted: DataFrame) -> DataFrame:
 
     record_id = using(read_fields(record, {"id": "string"})["id"], if_usable)
     named = each_record(parsed).select("object_key", "position", "record", pinned(record_id).alias("record_id"))
-    first = keep_lowest(prefilter(named, wanted, ["record_id"]), ["record_id"], ["object_key", "position"])
+    first = keep_lowest(matching(named, wanted, ["record_id"]), ["record_id"], ["object_key", "position"])
     return first.join(wanted.distinct(), "record_id").select(
         "record_id",
         "object_key",

@@ -6,12 +6,17 @@ from pyspark.sql import functions as F
 from jobsieve.functions.numbers import rounded_mean, rounded_ratio
 from jobsieve.functions.text import text_list
 from jobsieve.judge.verdicts import UNAVAILABLE, VERDICT_FIELDS
-from jobsieve.operators.grouping import keep_lowest, lookup
-from jobsieve.schemas import RESULTS, SCORE
+from jobsieve.operators.grouping import keep_highest, keep_lowest, lookup
+from jobsieve.schemas import FINDINGS, LAYER_SCORES, RESULTS, SCORE, STORED_RESULTS
 from jobsieve.settings import NEUTRAL_SCORE, PASS_MARK, LayerWeights
 
 RESULT_KEY = ("batch_date", "record_id", "country")
+RELEASED = "released"
+
 _ROW = ["batch_date", "row_id"]
+_UNNUMBERED = [name for name in STORED_RESULTS if name != "result_id"]
+# Result ids are unique for up to this many tasks in a write.
+_MAX_PARTITIONS = 2**20
 
 
 def is_low(score: Column, pass_mark: float = PASS_MARK) -> Column:
@@ -35,10 +40,9 @@ def composite_score(weights: LayerWeights = LayerWeights()) -> Column:
 
 
 def from_rule_scores(rule_scores: DataFrame) -> DataFrame:
-    """Results with the first layer only. A result takes the ``row_id`` of its Silver row as its id."""
+    """Results with the first layer only. They get their ``result_id`` when they are stored."""
     return rule_scores.withColumns(
         {
-            "result_id": F.col("row_id"),
             "similarity_score": F.lit(None).cast(SCORE),
             "llm_score": F.lit(None).cast(SCORE),
             "composite_score": F.col("heuristic_score"),
@@ -46,7 +50,7 @@ def from_rule_scores(rule_scores: DataFrame) -> DataFrame:
             "llm_suggestions": text_list(),
             "evaluated_at": F.current_timestamp(),
         }
-    ).select(*RESULTS)
+    ).select(*_UNNUMBERED)
 
 
 def from_layers(
@@ -58,14 +62,30 @@ def from_layers(
     )
     return layers.withColumns(
         {
-            "result_id": F.col("row_id"),
             "llm_score": F.col("llm_score").cast(SCORE),
             "composite_score": F.coalesce(composite_score(weights), "heuristic_score"),
             "llm_issues": F.coalesce("llm_issues", text_list()),
             "llm_suggestions": F.coalesce("llm_suggestions", text_list()),
             "evaluated_at": F.current_timestamp(),
         }
-    ).select(*RESULTS)
+    ).select(*_UNNUMBERED)
+
+
+def with_result_ids(results: DataFrame, above: int) -> DataFrame:
+    """Give every result a ``result_id`` of its own above the given one, with gaps and without a shuffle."""
+    # The sort makes a task that is run again hand out the same ids.
+    numbered = results.sortWithinPartitions(*_ROW).withColumn("result_id", F.monotonically_increasing_id())
+    partition, place = F.shiftright("result_id", 33), F.col("result_id") % 2**33
+    return numbered.withColumn("result_id", above + 1 + place * _MAX_PARTITIONS + partition)
+
+
+def decide_release(silver: DataFrame, results: DataFrame, pass_mark: float = PASS_MARK) -> DataFrame:
+    """Every posting with its latest result, if any, and the ``decision`` that follows: released, failed or unscored."""
+    scored = results.select(*RESULT_KEY, "result_id", "evaluated_at", *LAYER_SCORES, *FINDINGS)
+    latest = keep_highest(scored, RESULT_KEY, ["evaluated_at", "result_id"]).withColumnRenamed("record_id", "id")
+    score = F.col("composite_score")
+    decision = F.when(score.isNull(), "unscored").when(score < pass_mark, "failed").otherwise(RELEASED)
+    return lookup(silver, latest, ["batch_date", "id", "country"]).withColumn("decision", decision)
 
 
 def apply_similarity(results: DataFrame, similarity: DataFrame) -> DataFrame:

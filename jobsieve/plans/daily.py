@@ -1,8 +1,9 @@
 """The scheduled chains of jobs. Each stage reads what the one before it stored."""
 
+import logging
 from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Row
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions.numbers import score_mean
 from jobsieve.judge.providers import Provider
-from jobsieve.operators.grouping import keep_highest, side_by_side
+from jobsieve.operators.cleaning import country_code
+from jobsieve.operators.feedback import failing_ids
+from jobsieve.operators.grouping import keep_highest, side_by_side, stack
 from jobsieve.plans import evaluation, feedback, gold, ingestion, silver
 from jobsieve.plans.audit import ERROR, Audit, Tally
 from jobsieve.plans.batches import ALL_DATES, Dates, count_by_date, dates_of, resolve
@@ -21,6 +24,8 @@ from jobsieve.sources.api import Transport
 from jobsieve.sources.lake import Lake
 from jobsieve.sources.table import on_dates
 
+log = logging.getLogger(__name__)
+
 _GATE = {
     "batch_date": "date",
     "bronze_rows": "bigint",
@@ -28,6 +33,11 @@ _GATE = {
     "valid": "bigint",
     "gate_passed": "boolean",
 }
+_INTAKE = {
+    "run_date": "date",
+    "country": "string",
+    **dict.fromkeys(("fetched", "undated", "stale", "landed"), "bigint"),
+}
 
 
 def process_batches(
@@ -37,17 +47,57 @@ def process_batches(
     batches = silver.build_silver(bronze, lake, dates, settings.cleaning)
     passed = [batch.batch_date for batch in batches if batch.gate_passed]
     gold.build_gold(lake.silver.read(passed), lake, passed, settings.skills)
-    gold.withdraw_gold(lake, [batch.batch_date for batch in batches if not batch.gate_passed])
+    gold.withdraw(lake, [batch.batch_date for batch in batches if not batch.gate_passed])
     gates = small_frame(lake.spark, ({name: getattr(batch, name) for name in _GATE} for batch in batches), _GATE)
     return side_by_side(["batch_date"], gates, gold.count_gold_rows(lake, passed)).fillna(0)
 
 
+def restate(objects: DataFrame, lake: Lake, settings: Settings = Settings()) -> ingestion.Delivery:
+    """Land delivered files, however late, and bring their dates up to date in Silver, Gold and the mart.
+
+    Other dates stay untouched. Ties go by file name and not by arrival, so the outcome is the same in whatever rounds
+    the files come. After a stop, run it again with the same files.
+    """
+    delivery = ingestion.import_files(objects, lake)
+    for corrupt, files in delivery.skipped.groupBy("corrupt").count().collect():
+        log.warning("Skipped %d %s files", files, "corrupt" if corrupt else "undated")
+    by_file = replace(settings, cleaning=replace(settings.cleaning, row_order=("bronze_key", "row_id")))
+    _serve(lake, delivery.dates, by_file)
+    return delivery
+
+
+def ingest_and_process(
+    searches: DataFrame, transport: Transport, lake: Lake, settings: Settings = Settings()
+) -> DataFrame:
+    """The daily run as far as the mart. Returns what became of the fetched records, per run date and country."""
+    days = dates_of(searches, "run_date")
+    intake = ingestion.ingest(searches, transport, lake, settings.paging, max_age_days=settings.max_age_days)
+    _serve(lake, days, settings)
+
+    day = F.col("batch_date").alias("run_date")
+    counts = stack(
+        searches.select("run_date", "country"),
+        small_frame(lake.spark, ({name: getattr(each, name) for name in _INTAKE} for each in intake), _INTAKE),
+        lake.quarantine.read(days).select(day, "country", F.lit(1).alias("quarantined")),
+        lake.silver.read(days).select(day, "country", F.lit(1).alias("valid")),
+        lake.gold_skills.read(days).select(day, "country", F.col("mention_count").alias("skill_mentions")),
+    )
+    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns[2:])
+    return counts.groupBy("run_date", country_code(F.col("country")).alias("country")).agg(*totals)
+
+
+def _serve(lake: Lake, days: list[date], settings: Settings) -> None:
+    process_batches(lake.bronze.read(days), lake, days, settings)
+    gold.load_mart(lake, set(days).intersection(lake.gold_quality.dates()))
+
+
 @dataclass(frozen=True)
 class DailyRun:
     """Everything from the search API to the reprocessing queue.
 
     Each stage is audited under ``name``. Running again under the same name resumes every date at its first
-    unfinished stage; a new name starts over. A stage that had no row to pass on, as in an outage, is tried again.
+    unfinished stage; a new name or age limit starts over. A stage that had no row to pass on, as in an outage, is
+    tried again.
     """
 
     lake: Lake
@@ -63,29 +113,35 @@ class DailyRun:
         """Process the searches of the given run dates, and return one report row for each."""
         lake, days = self.lake, resolve(dates, lambda: dates_of(self.searches, "run_date"))
         self._resume("ingest", days, self._ingest)
-        if due := Audit(lake, self.name).unfinished(silver.LAST_STAGE, days):
-            silver.build_silver(lake.bronze.read(due), lake, due, self.settings.cleaning, self.name)
+        if due := Audit(lake, self._run_name).unfinished(silver.LAST_STAGE, days):
+            silver.build_silver(lake.bronze.read(due), lake, due, self.settings.cleaning, self._run_name)
         passed = sorted(set(days).intersection(lake.silver.dates()))
-        gold.withdraw_gold(lake, sorted(set(days) - set(passed)))
+        gold.withdraw(lake, sorted(set(days) - set(passed)))
         self._resume("gold", passed, self._aggregate)
         self._resume("mart", passed, self._load)
         self._resume("evaluate", passed, self._evaluate)
         self._resume("feedback", passed, self._reroute, needs_output=False)
         return self._report(days, passed)
 
+    @property
+    def _run_name(self) -> str:
+        limit = self.settings.max_age_days
+        return self.name if limit is None else f"{self.name} (last {limit} days)"
+
     def _resume(
         self, stage: str, dates: list[date], work: Callable[[list[date], Tally], None], needs_output: bool = True
     ) -> None:
-        with Audit(self.lake, self.name) as audit:
+        with Audit(self.lake, self._run_name) as audit:
             if due := audit.unfinished(stage, dates):
                 with audit.stage(stage, due, needs_output) as tally:
                     work(due, tally)
 
     def _ingest(self, days: list[date], tally: Tally) -> None:
         searches = self.searches.where(on_dates("run_date", days))
-        for (day, _), landed in ingestion.ingest(searches, self.transport, self.lake, self.settings.paging).items():
-            tally.records_in[day] += landed
-        tally.records_out = tally.records_in
+        paging, limit = self.settings.paging, self.settings.max_age_days
+        for intake in ingestion.ingest(searches, self.transport, self.lake, paging, max_age_days=limit):
+            tally.records_in[intake.run_date] += intake.fetched
+            tally.records_out[intake.run_date] += intake.landed
 
     def _aggregate(self, days: list[date], tally: Tally) -> None:
         postings = self.lake.silver.read(days)
@@ -104,7 +160,8 @@ class DailyRun:
         tally.records_in = tally.records_out = Counter({each.batch_date: each.records_scored for each in summaries})
 
     def _reroute(self, days: list[date], tally: Tally) -> None:
-        inputs = self.lake.results.read(days), self.lake.bronze.read_whole()
+        results = self.lake.results.read(days)
+        inputs = results, ingestion.find_originals(self.lake, failing_ids(results, self.settings.pass_mark))
         for run in feedback.run_feedback(*inputs, self.lake, days, self.settings.pass_mark, on_alert=self.on_alert):
             day = run.feedback_run_date
             tally.records_in[day], tally.records_out[day] = run.total_low_quality, run.total_reprocessed
@@ -115,7 +172,7 @@ class DailyRun:
 
     def _report(self, days: list[date], passed: list[date]) -> DataFrame:
         lake = self.lake
-        own = (F.col("run_name") == self.name) & (F.col("status") != ERROR) & on_dates("run_date", days)
+        own = (F.col("run_name") == self._run_name) & (F.col("status") != ERROR) & on_dates("run_date", days)
         stages = keep_highest(lake.audit.read().where(own), ["run_date", "stage"], ["created_at"])
         audited = {
             "landed": ("ingest", "records_out"),

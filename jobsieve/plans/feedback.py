@@ -80,14 +80,12 @@ def _append_history(lake: Lake, runs: Sequence[Row]) -> None:
     if not runs:
         return
     last_id = lake.feedback_history.read().agg(F.max("history_id")).first()[0] or 0
-    folders = lake.queue.folders([run.feedback_run_date for run in runs])
-    folder_of = {folder.rpartition("=")[2]: folder for folder in folders}
     entries = (
         {
             **run.asDict(),
             "history_id": history_id,
             "avg_score_before": Decimal(f"{run.avg_score_before:.2f}"),
-            "reprocessing_bucket": folder_of.get(run.feedback_run_date.isoformat(), lake.queue.path),
+            "reprocessing_bucket": f"{lake.queue.path}/{lake.queue.date_folder(run.feedback_run_date)}",
             "created_at": datetime.now(UTC),
         }
         for history_id, run in enumerate(runs, start=last_id + 1)

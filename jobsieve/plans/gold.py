@@ -30,10 +30,12 @@ def build_gold(silver: DataFrame, lake: Lake, dates: Dates = ALL_DATES, skills:
     return days
 
 
-def withdraw_gold(lake: Lake, dates: Sequence[date]) -> None:
-    """Take back any Gold of dates that no longer have Silver rows. The mart keeps serving its last load."""
-    for table in (lake.gold_metrics, lake.gold_skills, lake.gold_quality):
-        table.replace(table.read([]), set(dates).intersection(table.dates()))
+def withdraw(lake: Lake, dates: Sequence[date]) -> None:
+    """Take back what Gold and the mart hold for dates that no longer have Silver rows."""
+    served = lake.mart_metrics, lake.mart_skills, lake.mart_quality, lake.results, lake.released, lake.held
+    for table in (lake.gold_metrics, lake.gold_skills, lake.gold_quality, *served):
+        if table.listing(dates).files:
+            table.replace(table.read([]), dates)
 
 
 def load_mart(lake: Lake, dates: Dates = ALL_DATES) -> list[date]:
@@ -41,8 +43,7 @@ def load_mart(lake: Lake, dates: Dates = ALL_DATES) -> list[date]:
     days = require(dates, lake.gold_quality.dates())
 
     def load(source: Table, target: Table) -> None:
-        stamped = source.read_as_written(days).withColumn("loaded_at", F.current_timestamp())
-        target.replace(conform(stamped, target.schema), days)
+        load_into(target, source.read_as_written(days), days)
 
     concurrently(
         lake.spark,
@@ -53,6 +54,11 @@ def load_mart(lake: Lake, dates: Dates = ALL_DATES) -> list[date]:
     return days
 
 
+def load_into(target: Table, rows: DataFrame, dates: Sequence[date]) -> None:
+    """Replace the dates in one mart table, stamping the rows and holding them to its columns and types."""
+    target.replace(conform(rows.withColumn("loaded_at", F.current_timestamp()), target.schema), dates)
+
+
 def count_gold_rows(lake: Lake, dates: Sequence[date]) -> DataFrame:
     """Per batch with any Gold: ``metrics_rows``, ``skills_rows`` and ``quality_rows`` as stored."""
     tables = {"metrics_rows": lake.gold_metrics, "skills_rows": lake.gold_skills, "quality_rows": lake.gold_quality}

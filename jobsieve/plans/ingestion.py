@@ -1,29 +1,55 @@
-"""Landing raw postings in Bronze.
+"""Landing raw postings in Bronze, and finding them there again.
 
-Bronze is filed by run date and *feed*, which is one source's share of one country. A landing replaces the
-feeds that it has records for. One without records keeps what it had, so an outage never wipes a day.
+Bronze is filed by run date and *feed*, which is one source's share of one country. A search replaces the feeds that it
+got records for. One without records keeps what it had, so an outage never wipes a day. A delivered file replaces only
+itself.
 """
 
-from collections import Counter
+import hashlib
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.instants import parse_date
 from jobsieve.functions.json_text import join_objects, other_fields, read_fields
-from jobsieve.operators import raw_records
-from jobsieve.operators.grouping import running_total
+from jobsieve.operators import cleaning, raw_records
+from jobsieve.operators.grouping import keep_lowest, matching, running_total
 from jobsieve.plans.batches import dates_of
 from jobsieve.schemas import BRONZE_FIELDS
 from jobsieve.settings import API_SOURCE, PagingPolicy
 from jobsieve.sources.api import Transport, fetch_pages
 from jobsieve.sources.lake import Lake
-from jobsieve.sources.scratch import stage
+from jobsieve.sources.scratch import materialize, stage
 
 # Fields that tie a landed record to its place in the request log.
 API_LINEAGE = {"_request_id": "bigint", "_position": "int"}
+# Each run date numbers its rows in a range of its own, so that a row id is unique over all dates.
+IDS_PER_DATE = 10**12
+
+
+class Intake(NamedTuple):
+    """What became of the records that the searches of one country and run date fetched."""
+
+    run_date: date
+    country: str
+    fetched: int
+    undated: int
+    stale: int
+
+    @property
+    def landed(self) -> int:
+        return self.fetched - self.undated - self.stale
+
+
+class Delivery(NamedTuple):
+    """The ``dates`` that delivered files belong to, and the ``skipped`` files as (object_key, corrupt)."""
+
+    dates: list[date]
+    skipped: DataFrame
 
 
 def ingest(
@@ -32,48 +58,63 @@ def ingest(
     lake: Lake,
     policy: PagingPolicy = PagingPolicy(),
     source: str = API_SOURCE,
-) -> Counter[tuple[date, str]]:
-    """Run the searches and land their records. Returns the number landed per run date and country."""
+    max_age_days: int | None = None,
+) -> list[Intake]:
+    """Run the searches and land their records: all, or those posted at most ``max_age_days`` before their run date."""
     requests = stage(fetch_pages(searches, transport, policy))
     pages = requests.where(F.col("records") > 0).withColumn("_feed", F.concat(F.lit(f"{source}/"), "country"))
-    numbered = _with_first_row_id(pages, ["request_id", "country", "search_id", "page"], F.col("entries"), lake)
-    landed = raw_records.flatten_pages(numbered, source).withColumns(
+    order = ["request_id", "country", "search_id", "page"]
+    records = raw_records.flatten_pages(with_first_row_id(pages, order, F.col("entries"), lake, "_feed"), source)
+    if max_age_days is None:
+        totals = pages.groupBy("run_date", "country").agg(F.sum("records"), F.lit(0), F.lit(0))
+    else:
+        records, age = stage(cleaning.with_age(records, F.col("record"))), F.col("age_days")
+        totals = records.groupBy("run_date", "country").agg(
+            F.count("*"), F.count_if(age.isNull()), F.count_if(age > max_age_days)
+        )
+        records = records.where(age <= max_age_days)
+    landed = records.withColumns(
         {
             "row_id": F.col("first_row_id") + F.col("position"),
             "bronze_key": F.format_string("%s/%s.json", "_feed", F.col("run_date").cast("string")),
             "extra": _extra_fields(_request_id=F.col("request_id"), _position=F.col("position")),
         }
     )
-    lake.bronze.replace_folders(landed)
-    totals = pages.groupBy("run_date", "country").agg(F.sum("records")).collect()
-    return Counter({(day, country): count for day, country, count in totals})
+    lake.bronze.replace_folders(landed, named_by=pages)
+    return sorted(Intake(*row) for row in totals.collect())
 
 
-def import_files(objects: DataFrame, lake: Lake) -> DataFrame:
-    """Land delivered ``<source>/<country>/<date>….json`` arrays. Returns the corrupt or undated files."""
+def import_files(objects: DataFrame, lake: Lake) -> Delivery:
+    """Land delivered ``<source>/<country>/<date>….json`` arrays beside the earlier files of their dates.
+
+    A file that comes again replaces its own records. Corrupt and undated files change nothing.
+    """
     key = F.col("object_key")
     files = stage(
-        raw_records.parse_objects(objects.select("object_key", "content")).withColumns(
+        raw_records.parse_objects(objects.select("object_key", "content"), exact_numbers=True).withColumns(
             {
-                "run_date": parse_date(F.regexp_substr(key, F.lit(r"\d{4}-\d\d-\d\d"))),
+                "run_date": parse_date(F.substring(F.substring_index(key, "/", -1), 1, len("YYYY-MM-DD"))),
                 "_feed": F.regexp_replace(key, r"/?[^/]*\z", ""),
+                "bronze_key": key,
             }
         )
     )
-    usable = F.col("run_date").isNotNull() & F.col("entries").isNotNull()
-    filled = files.where(usable & F.exists("entries", lambda entry: entry.isNotNull()))
-    records = raw_records.each_record(_with_first_row_id(filled, ["object_key"], F.size("entries"), lake))
+    is_usable = F.col("run_date").isNotNull() & F.col("entries").isNotNull()
+    usable = files.where(is_usable)
+    filled = usable.where(F.exists("entries", lambda entry: entry.isNotNull()))
+    records = raw_records.each_record(with_first_row_id(filled, ["bronze_key"], F.size("entries"), lake, "bronze_key"))
     landed = records.select(
         "run_date",
         "_feed",
-        key.alias("bronze_key"),
+        "bronze_key",
         (F.col("first_row_id") + F.col("position")).alias("row_id"),
         "position",
         "record",
         F.inline(F.array(read_fields(F.col("record"), BRONZE_FIELDS))),
-    )
-    lake.bronze.replace_folders(landed.withColumn("extra", _extra_fields(_position=F.col("position"))))
-    return files.where(~usable).select("object_key", F.col("entries").isNull().alias("corrupt"))
+    ).withColumn("extra", _extra_fields(_position=F.col("position")))
+    days = dates_of(usable, "run_date")
+    lake.bronze.upsert(usable.select("bronze_key"), lambda _: landed, days)
+    return Delivery(days, files.where(~is_usable).select("object_key", F.col("entries").isNull().alias("corrupt")))
 
 
 def import_postings(bronze: DataFrame, lake: Lake, feed: str = "import") -> None:
@@ -81,19 +122,50 @@ def import_postings(bronze: DataFrame, lake: Lake, feed: str = "import") -> None
     lake.bronze.replace_folders(bronze.withColumn("_feed", F.lit(feed)))
 
 
-def _with_first_row_id(arrays: DataFrame, order: Sequence[str], length: Column, lake: Lake) -> DataFrame:
+def find_originals(lake: Lake, ids: DataFrame) -> DataFrame:
+    """Whole Bronze records among which is the first, by file and row, of each ``id``.
+
+    A narrow index says which files hold them, so that only those are read, and in them only the wanted lines are
+    parsed.
+    """
+    index_bronze(lake)
+    first = materialize(keep_lowest(matching(lake.bronze_index.read(), ids, ["id"]), ["id"], ["bronze_key", "row_id"]))
+    return lake.bronze.read_files([file for (file,) in first.select("file").distinct().collect()], first)
+
+
+def index_bronze(lake: Lake) -> list[date]:
+    """Index the dates whose Bronze files have changed since they were last indexed, and return them."""
+    files = defaultdict(list)
+    for file in lake.bronze.listing().files:
+        files[file.partition("/")[0]].append(file)
+    versions = {folder: hashlib.md5(" ".join(names).encode()).hexdigest() for folder, names in files.items()}
+    indexed = {file.split("/")[0]: file.split("/")[1].partition("=")[2] for file in lake.bronze_index.listing().files}
+    changed = {folder.partition("=")[2]: versions.get(folder, "") for folder, _ in versions.items() ^ indexed.items()}
+    if days := sorted(map(date.fromisoformat, changed)):
+        version = F.create_map(*(F.lit(part) for entry in changed.items() for part in entry))[
+            F.col("run_date").cast("string")
+        ]
+        places = lake.bronze.locate("run_date", "id", "bronze_key", "row_id", dates=days)
+        lake.bronze_index.replace(
+            keep_lowest(places, ["run_date", "id"], ["bronze_key", "row_id"]).withColumn("version", version), days
+        )
+    return days
+
+
+def with_first_row_id(arrays: DataFrame, order: Sequence[str], length: Column, lake: Lake, replaces: str) -> DataFrame:
     """Add the row id of the first entry of each page or file.
 
-    A date's ids follow the given order, and start above those of the feeds that this landing leaves in place.
+    A date's ids follow the given order. They start above those of the stored rows that stay, which are the rows whose
+    value in the column ``replaces`` does not come again.
     """
-    feed, array_key = ["run_date", "_feed"], ["run_date", *order]
-    lengths = arrays.select(*feed, *order, length.alias("length"))
+    replaced, array_key = ["run_date", replaces], ["run_date", *order]
+    lengths = arrays.select(*dict.fromkeys([*replaced, *order]), length.alias("length"))
     counted = running_total(lengths, ["run_date"], order, F.col("length"), "end")
-    stored = lake.bronze.read(dates_of(counted, "run_date")).groupBy(*feed).agg(F.max("row_id").alias("taken"))
-    staying = stored.join(counted.select(*feed).distinct(), feed, "left_anti")
+    stored = lake.bronze.read(dates_of(lengths, "run_date")).groupBy(*replaced).agg(F.max("row_id").alias("taken"))
+    staying = stored.join(lengths.select(*replaced).distinct(), replaced, "left_anti")
     # The broadcast holds one row per calendar day.
     taken = F.broadcast(staying.groupBy("run_date").agg(F.max("taken").alias("taken")))
-    first = F.coalesce("taken", F.lit(0)) + F.col("end") - F.col("length") + 1
+    first = F.greatest("taken", F.unix_date("run_date") * F.lit(IDS_PER_DATE)) + F.col("end") - F.col("length") + 1
     starts = counted.join(taken, "run_date", "left").select(*array_key, first.alias("first_row_id"))
     return arrays.join(starts, array_key)
 
@@ -104,4 +176,4 @@ def _extra_fields(**lineage: Column) -> Column:
     as_sent = read_fields(record, dict.fromkeys(salaries, "string"))
     notes = {**lineage, **{f"_{name}_text": F.when(F.col(name).isNull(), as_sent[name]) for name in salaries}}
     noted = F.to_json(F.struct(*(value.alias(name) for name, value in notes.items())))
-    return join_objects(other_fields(record, [*BRONZE_FIELDS, *notes]), noted)
+    return join_objects(other_fields(record, BRONZE_FIELDS, reserved=notes), noted)

@@ -1,20 +1,22 @@
-"""Draining the reprocessing queue: score what is pending, keep what still fails, and go again."""
+"""Draining the reprocessing queue, and carrying what recovers back into the tables that are served."""
 
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.judge.providers import Provider
-from jobsieve.operators import feedback, results, rules
+from jobsieve.operators import cleaning, feedback, results, rules
 from jobsieve.operators.grouping import keep_highest
-from jobsieve.plans.evaluation import judge_postings
+from jobsieve.plans import gold, ingestion
+from jobsieve.plans.audit import Audit
+from jobsieve.plans.evaluation import judge_postings, store_results
 from jobsieve.plans.feedback import reingest_queue
-from jobsieve.schemas import LAYER_SCORES
+from jobsieve.schemas import FINDINGS, LAYER_SCORES, SILVER
 from jobsieve.session import concurrently
 from jobsieve.settings import Settings
 from jobsieve.similarity import scores
@@ -29,6 +31,9 @@ SUPERSEDED = "superseded"
 RECOVERED = "recovered"
 REROUTED = "rerouted"
 
+# The name of these runs in the audit log, and the Bronze feed of what they publish.
+REPROCESSING = "reprocessing"
+
 
 def reprocess_until_stable(
     silver: DataFrame,
@@ -40,22 +45,29 @@ def reprocess_until_stable(
 ) -> list[int]:
     """Cycle the pending queue until it stops shrinking. Returns its size before each cycle and at the end.
 
-    Re-ingestion, cycle 0, closes the records that are still invalid or that a newer version supersedes.
-    Each further cycle scores the rest as a batch of their own, on all layers that answer, and reroutes only
-    the failures. Those can pass later, once the postings they duplicate have left or the judge is back.
-    Every outcome goes to the trail under ``run_date``; the queue itself is never changed.
+    Re-ingestion, cycle 0, sets aside the records that are still invalid or that a newer version supersedes. Each
+    further cycle scores the rest on all three layers. A record recovers if it reaches the pass mark and duplicates
+    neither a Silver posting nor another record of the run, recovered or not. One that fails can pass later, as when the
+    judge is back. Every outcome goes to the trail under ``run_date``; the queue itself is not changed.
     """
     reingest_queue(silver, lake, settings.cleaning)
-    requeued = lake.merged_postings.read().where(F.col("queue_key").isNotNull())
-    waiting = stage(requeued.withColumns({"row_id": F.monotonically_increasing_id(), "batch_date": F.lit(run_date)}))
+    newest, from_queue = lake.merged_postings.read(), F.col("queue_key").isNotNull()
+    waiting = stage(
+        newest.where(from_queue).withColumns({"row_id": F.monotonically_increasing_id(), "batch_date": F.lit(run_date)})
+    )
     trail = lake.reprocessing_trail
-    trail.replace(_closed_on_arrival(lake, waiting).withColumn("batch_date", F.lit(run_date)), [run_date])
+    _, similarity = concurrently(
+        lake.spark,
+        lambda: trail.replace(_closed_on_arrival(lake, waiting).withColumn("batch_date", F.lit(run_date)), [run_date]),
+        lambda: stage(scores.score_against(waiting, newest.where(~from_queue), vectors, settings.similarity)),
+    )
 
-    sizes = [waiting.count()]
+    sizes, everyone = [waiting.count()], replace(settings.judge, sample_size=None, retry_unavailable=True)
     for cycle in count(1):
         if not sizes[-1]:
             break
-        trail.append(_score(waiting, lake, vectors, providers, run_date, settings).withColumn("cycle", F.lit(cycle)))
+        judged = judge_postings(waiting, lake, providers, [run_date], everyone)
+        trail.append(_outcomes(waiting, similarity, judged, settings).withColumn("cycle", F.lit(cycle)))
         failed = trail.read([run_date]).where((F.col("cycle") == cycle) & (F.col("outcome") == REROUTED))
         sizes.append(failed.count())
         log.info("Reprocessing cycle %d: %d of %d postings rerouted", cycle, sizes[-1], sizes[-2])
@@ -65,45 +77,89 @@ def reprocess_until_stable(
     return sizes
 
 
+def close_loop(
+    lake: Lake, vectors: VectorSource, providers: Sequence[Provider], settings: Settings = Settings()
+) -> date:
+    """Reprocess the queue, publish what recovers as a batch of its own, and mark the closed records done.
+
+    Returns that batch's date, the day after the latest batch or earlier run. After a stop the same date is taken up
+    again. Recovered and superseded records are closed; invalid and rerouted ones stay pending.
+    """
+    with Audit(lake, REPROCESSING) as audit:
+        earlier = lake.reprocessing_trail.dates()
+        latest = max(
+            [*lake.silver.dates(), *lake.results.dates(), *earlier] or lake.queue.dates() or [date(1970, 1, 1)]
+        )
+        (day,) = days = audit.unfinished("publish", earlier[-1:]) or [latest + timedelta(days=1)]
+        if audit.unfinished("rescore", days):
+            with audit.stage("rescore", days, needs_output=False) as tally:
+                sizes = reprocess_until_stable(lake.silver.read(), lake, vectors, providers, day, settings)
+                tally.records_in[
+                    day
+                ], tally.records_out[day], tally.records_failed[day] = sizes[0], sizes[0] - sizes[-1], sizes[-1]
+
+    with Audit(lake, REPROCESSING) as audit, audit.stage("publish", days, needs_output=False) as tally:
+        closed = lake.reprocessing_trail.read(days).where(F.col("outcome").isin(RECOVERED, SUPERSEDED))
+        recovered = closed.where(F.col("outcome") == RECOVERED)
+        if published := recovered.count():
+            _publish(recovered, lake, day, settings)
+        lake.queue.upsert(closed.select("queue_key"), feedback.mark_done)
+        tally.records_in[day] = tally.records_out[day] = published
+    return day
+
+
+def published_rows(lake: Lake, day: date) -> DataFrame:
+    """The ``queue_key`` behind each ``row_id`` that ``close_loop`` published on a date."""
+    landed = lake.bronze.read([day]).where(F.col("_feed") == REPROCESSING)
+    return landed.select("row_id", F.substr("bronze_key", F.lit(len(f"{REPROCESSING}/") + 1)).alias("queue_key"))
+
+
 def final_outcomes(trail: DataFrame) -> DataFrame:
     """The last entry of each queue record in each run."""
     return keep_highest(trail, ["batch_date", "queue_key"], ["cycle"])
 
 
+def _publish(recovered: DataFrame, lake: Lake, day: date, settings: Settings) -> None:
+    """The records also land in Bronze, so that any later rebuild of the date keeps them."""
+    filing = {
+        "run_date": F.lit(day),
+        "_feed": F.lit(REPROCESSING),
+        "bronze_key": F.concat(F.lit(f"{REPROCESSING}/"), "queue_key"),
+    }
+    records = stage(lake.queue.read_whole().join(recovered.drop("batch_date"), "queue_key").withColumns(filing))
+    numbered = ingestion.with_first_row_id(records, ["bronze_key"], F.lit(1), lake, "_feed")
+    raw = stage(numbered.withColumn("row_id", F.col("first_row_id")))
+    cleaned = cleaning.clean(raw, settings.cleaning)
+    scored = cleaned.withColumns(
+        {"record_id": F.col("id"), "source": F.col("_source"), "evaluated_at": F.current_timestamp()}
+    )
+    concurrently(
+        lake.spark,
+        lambda: ingestion.import_postings(raw, lake, REPROCESSING),
+        lambda: lake.silver.upsert(
+            cleaned.select(*cleaning.BATCH_POSTING_KEY), lambda _: cleaned.select(*SILVER), [day]
+        ),
+        lambda: store_results(scored, lake, [day], keep=lambda stored: stored.join(raw, "row_id", "left_anti")),
+    )
+    gold.load_mart(lake, gold.build_gold(lake.silver.read([day]), lake, day, settings.skills))
+
+
 def _closed_on_arrival(lake: Lake, waiting: DataFrame) -> DataFrame:
     closed = feedback.pending(lake.queue.read()).join(waiting, "queue_key", "left_anti")
     reasons = lake.queue_quarantine.read().select("queue_key", "rejection_reason")
     reason = F.col("rejection_reason")
-    return closed.join(reasons, "queue_key", "left").select(
-        "queue_key",
-        F.lit(0).alias("cycle"),
-        F.when(reason.isNull(), SUPERSEDED).otherwise(QUARANTINED).alias("outcome"),
-        *(F.lit(None).alias(name) for name in LAYER_SCORES),
-        F.array_compact(F.array(reason)).alias("reasons"),
-    )
-
-
-def _score(
-    waiting: DataFrame,
-    lake: Lake,
-    vectors: VectorSource,
-    providers: Sequence[Provider],
-    run_date: date,
-    settings: Settings,
-) -> DataFrame:
-    everyone = replace(settings.judge, sample_size=None, retry_unavailable=True)
-    similarity, judged = concurrently(
-        lake.spark,
-        lambda: stage(scores.score_postings(waiting, vectors, settings.similarity)),
-        lambda: judge_postings(waiting, lake, providers, [run_date], everyone),
-    )
-    scored = results.from_layers(rules.score_postings(waiting, settings.scoring), similarity, judged)
-    blended = results.with_blended_score(scored, settings.weights)
-    keys = waiting.select(F.col("row_id").alias("result_id"), "queue_key")
-    return blended.join(keys, "result_id").withColumns(
+    return closed.join(reasons, "queue_key", "left").withColumns(
         {
-            "composite_score": F.col("blended_score"),
-            "outcome": F.when(F.col("blended_score") < settings.pass_mark, REROUTED).otherwise(RECOVERED),
-            "reasons": F.concat("rejection_reasons", "llm_issues"),
+            **{name: F.lit(None) for name in (*LAYER_SCORES, *FINDINGS)},
+            "cycle": F.lit(0),
+            "outcome": F.when(reason.isNull(), SUPERSEDED).otherwise(QUARANTINED),
+            "rejection_reasons": F.array_compact(F.array(reason)),
         }
     )
+
+
+def _outcomes(waiting: DataFrame, similarity: DataFrame, judged: DataFrame, settings: Settings) -> DataFrame:
+    scored = results.from_layers(rules.score_postings(waiting, settings.scoring), similarity, judged, settings.weights)
+    fails = (F.col("composite_score") < settings.pass_mark) | (F.col("similarity_score") < 100)
+    keyed = scored.join(waiting.select("row_id", "queue_key"), "row_id")
+    return keyed.withColumn("outcome", F.when(fails, REROUTED).otherwise(RECOVERED))

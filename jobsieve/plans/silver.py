@@ -44,8 +44,8 @@ def build_silver(
 ) -> list[SilverBatch]:
     """Replace the Silver rows and the quarantine of each date, even with nothing, and audit every stage."""
     days = resolve(dates, lambda: dates_of(bronze, "run_date"))
-    cleaned = cleaning.clean(bronze.where(on_dates("run_date", days)), rules).select(*SILVER, "rejection_reason")
-    cleaned.persist()
+    columns = dict.fromkeys([*SILVER, *rules.row_order, "rejection_reason"])
+    cleaned = cleaning.clean(bronze.where(on_dates("run_date", days)), rules).select(*columns).persist()
     try:
         with Audit(lake, run_name) as audit:
             with audit.stage("clean", days) as tally:
@@ -57,7 +57,7 @@ def build_silver(
                 tally.records_out, tally.records_failed = raw - rejected, rejected
             with audit.stage(LAST_STAGE, days) as tally:
                 tally.records_in = raw - rejected
-                lake.silver.replace(cleaning.deduplicate(cleaning.valid(cleaned)), days)
+                lake.silver.replace(cleaning.deduplicate(cleaning.valid(cleaned), rules.row_order), days)
                 tally.records_out = stored = count_by_date(lake.silver.read(days))
     finally:
         cleaned.unpersist()
@@ -94,7 +94,9 @@ def backfill(
 
 def upsert_current(silver: DataFrame, lake: Lake) -> None:
     """Merge Silver rows into the table that holds the newest version of every posting ever seen."""
-    lake.current_postings.replace(cleaning.merge_current(lake.current_postings.read(), silver))
+    lake.current_postings.upsert(
+        silver.select(*cleaning.POSTING_KEY), lambda known: cleaning.merge_current(known, silver)
+    )
 
 
 def _count_outcomes(cleaned: DataFrame) -> tuple[Counter[date], Counter[date]]:

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsieve.operators import diagnostics, results
+from jobsieve.operators.grouping import stack
 from jobsieve.plans.daily import DailyRun
 from jobsieve.plans.evaluation import run_all_layers
+from jobsieve.plans.release import release_postings
 from jobsieve.queries.output import present
 from jobsieve.queries.stand_ins import given_vectors, logged_providers
-from jobsieve.schemas import LAYER_SCORES
+from jobsieve.schemas import FINDINGS, LAYER_SCORES
 from jobsieve.sources import api
 from jobsieve.sources.dataset import load
 from jobsieve.sources.lake import Lake
@@ -18,9 +20,8 @@ def evaluate_three_layers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every posting by rules, similarity and judge, and return the results as stored."""
     lake, silver = Lake.scratch(spark), load(spark, sf_dir, "silver_postings")
     run_all_layers(silver, lake, given_vectors(spark, sf_dir), logged_providers(spark, sf_dir))
-    stored = lake.results.read().withColumnRenamed("result_id", "row_id")
     identity = "row_id", "batch_date", "record_id", "source", "country"
-    return present(stored, *identity, *LAYER_SCORES, "rejection_reasons", "llm_issues", "llm_suggestions")
+    return present(lake.results.read(), *identity, *LAYER_SCORES, *FINDINGS)
 
 
 def end_to_end_run(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -30,6 +31,16 @@ def end_to_end_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return DailyRun(Lake.scratch(spark), searches, api.replay_transport, *models).run()
 
 
+def release_approved_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Put every posting through the quality gate, and return the released and the held ones as stored."""
+    lake = Lake.scratch(spark)
+    release_postings(load(spark, sf_dir, "silver_postings"), load(spark, sf_dir, "evaluation_results"), lake)
+    stored = stack(lake.released.read().withColumn("decision", F.lit(results.RELEASED)), lake.held.read())
+    posting = "row_id", "batch_date", "id", "source", "country", "title", "description"
+    verdict = "result_id", "composite_score", "rejection_reasons", "decision"
+    return present(stored.withColumnRenamed("_source", "source"), *posting, *verdict)
+
+
 def evaluation_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Records scored, duplicates flagged and mean judge score of each stored batch."""
     return results.summarize(load(spark, sf_dir, "evaluation_results"))

@@ -48,6 +48,14 @@ LEFT JOIN (SELECT batch_date, count(*) AS mentions FROM ({skill_mentions("kept")
 LEFT JOIN ({_three_layers("kept")}) USING (batch_date)
 GROUP BY run_date, landed_rows, rejected_rows, mentions"""
 
+RELEASE_DECISIONS = """
+SELECT row_id, posting.batch_date, id, _source AS source, posting.country, title, description, result_id,
+    composite_score::DOUBLE AS composite_score, rejection_reasons,
+    if(composite_score IS NULL, 'unscored', if(composite_score < 60, 'failed', 'released')) AS decision
+FROM silver_postings AS posting LEFT JOIN evaluation_results AS result ON posting.batch_date = result.batch_date
+    AND id IS NOT DISTINCT FROM record_id AND posting.country IS NOT DISTINCT FROM result.country
+QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY evaluated_at DESC, result_id DESC) = 1"""
+
 EVALUATION_SUMMARY = f"""
 SELECT batch_date, count(heuristic_score) AS records_scored,
     count(*) FILTER (similarity_score < 100) AS duplicates_flagged,

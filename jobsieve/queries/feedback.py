@@ -1,18 +1,21 @@
 """The feedback loop and its reprocessing queue."""
 
-from datetime import UTC, datetime
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsieve.judge.providers import recorded_providers
+from jobsieve.functions.instants import utc_date
+from jobsieve.judge.providers import Provider, recorded_providers
 from jobsieve.operators import diagnostics, feedback
+from jobsieve.operators.grouping import lookup
 from jobsieve.plans import reprocessing
+from jobsieve.plans.batches import dates_of
 from jobsieve.plans.feedback import import_queue, reingest_queue, run_feedback
 from jobsieve.queries.output import present
 from jobsieve.queries.stand_ins import given_vectors
-from jobsieve.schemas import FEEDBACK_REPORT, LAYER_SCORES
-from jobsieve.session import small_frame
+from jobsieve.schemas import FEEDBACK_REPORT, LAYER_SCORES, METRICS_GROUP
+from jobsieve.session import concurrently, small_frame
 from jobsieve.sources.dataset import load
 from jobsieve.sources.lake import Lake
 
@@ -79,17 +82,45 @@ def reingest_pending(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def reprocess_until_stable(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Cycle the pending queue until it stops shrinking, and return how and when each record ended up."""
-    lake, today = Lake.scratch(spark), datetime.now(UTC).date()
+    """Cycle the pending queue on the day after the latest batch, and return how and when each record ended up."""
+    lake, silver = Lake.scratch(spark), load(spark, sf_dir, "silver_postings")
     import_queue(load(spark, sf_dir, "reprocessing_queue"), lake)
-    # A reprocessed posting belongs to no logged batch, so a reply from any batch stands in for the judge.
-    judges = recorded_providers(load(spark, sf_dir, "judge_replies"), match_on=("record_id", "country"))
-    silver = load(spark, sf_dir, "silver_postings")
-    reprocessing.reprocess_until_stable(silver, lake, given_vectors(spark, sf_dir), judges, today)
+    run_date = max(dates_of(silver), default=date(1970, 1, 1)) + timedelta(days=1)
+    reprocessing.reprocess_until_stable(silver, lake, given_vectors(spark, sf_dir), _judges(spark, sf_dir), run_date)
     return present(reprocessing.final_outcomes(lake.reprocessing_trail.read()).drop("batch_date"))
 
 
+def close_feedback_loop(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish the queue records that recover, and return the queue afterwards with what is stored for each of those."""
+    lake = Lake.scratch(spark)
+    concurrently(
+        spark,
+        lambda: import_queue(load(spark, sf_dir, "reprocessing_queue"), lake),
+        lambda: lake.silver.replace(load(spark, sf_dir, "silver_postings")),
+        lambda: lake.results.replace(load(spark, sf_dir, "evaluation_results")),
+    )
+    day = reprocessing.close_loop(lake, given_vectors(spark, sf_dir), _judges(spark, sf_dir))
+
+    postings = lake.silver.read([day]).withColumns(
+        {"source": F.col("_source"), "ingestion_date": utc_date(F.col("ingested_at"))}
+    )
+    shown = "batch_date", "country", "title", "seniority", "composite_score", "job_count"
+    published = (
+        lookup(postings, lake.gold_metrics.read([day]), list(METRICS_GROUP))
+        .join(lake.results.read([day]).select("row_id", "composite_score"), "row_id")
+        .join(reprocessing.published_rows(lake, day), "row_id")
+        .select("queue_key", F.lit(True).alias("published"), *shown)
+    )
+    queue = lake.queue.read().select("queue_key", "id", F.col("_reprocessing_status").alias("status"))
+    return present(queue.join(published, "queue_key", "left").fillna(False, "published"))
+
+
 def reprocessing_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether rerouting helped: the next score that each queued posting received."""
     inputs = load(spark, sf_dir, "reprocessing_queue"), load(spark, sf_dir, "evaluation_results")
     return present(feedback.outcomes(*inputs))
+
+
+def _judges(spark: SparkSession, sf_dir: str) -> list[Provider]:
+    """A reprocessed posting belongs to no logged batch, so a reply from any batch stands in for the judge."""
+    return recorded_providers(load(spark, sf_dir, "judge_replies"), match_on=("record_id", "country"))

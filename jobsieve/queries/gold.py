@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobsieve.operators import gold, profiling, sketches
-from jobsieve.plans.daily import process_batches
+from jobsieve.plans.daily import process_batches, restate
 from jobsieve.plans.gold import build_gold, load_mart
+from jobsieve.queries.output import present
 from jobsieve.sources.dataset import load
 from jobsieve.sources.lake import Lake
+from jobsieve.streaming.replay import split
 
 
 def silver_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -30,6 +32,14 @@ def daily_processing_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return process_batches(load(spark, sf_dir, "bronze_postings"), Lake.scratch(spark))
 
 
+def restate_late_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Deliver the files in two rounds that cut across dates, restating after each, and return the mart's metrics."""
+    lake = Lake.scratch(spark)
+    for delivery in split(load(spark, sf_dir, "bronze_files"), "object_key", 2):
+        restate(delivery, lake)
+    return present(lake.mart_metrics.read().drop("loaded_at"))
+
+
 def metrics_by_source(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Volume, salary and remote metrics by source, straight from Silver and without storing them."""
     return gold.metrics_by_source(load(spark, sf_dir, "silver_postings"))

@@ -1,7 +1,8 @@
 """The Gold and profiling queries in DuckDB SQL."""
 
-from jobsieve.queries.common_sql import half_up, utc_date
-from jobsieve.queries.silver_sql import BATCH_GATES, SILVER_POSTINGS
+from jobsieve.queries.common_sql import half_up, instant, utc_date
+from jobsieve.queries.ingestion_sql import FETCHED_RECORDS, IMPORTED_RECORDS
+from jobsieve.queries.silver_sql import BATCH_GATES, SILVER_POSTINGS, cleaned, silver
 from jobsieve.settings import SKILLS
 
 
@@ -36,6 +37,28 @@ def _share(condition: str) -> str:
 METRICS_BY_SOURCE = _metrics("silver_postings")
 SKILL_COUNTS = _skill_counts("silver_postings")
 
+RESTATED_METRICS = _metrics(f"({silver(f'({IMPORTED_RECORDS})')})")
+
+FRESH_INTAKE = f"""
+WITH aged AS MATERIALIZED (
+    SELECT * EXCLUDE (ingested_at), row_number() OVER (ORDER BY request_id, position) AS row_id,
+        make_timestamp(epoch_us(ingested_at))::VARCHAR AS _ingested_at,
+        run_date - {utc_date(instant("created"))} AS age
+    FROM ({FETCHED_RECORDS})
+), fresh AS (FROM aged WHERE age <= 21), kept AS ({silver("fresh")}), events AS (
+    SELECT run_date, country, '' AS kind FROM api_pages
+    UNION ALL SELECT run_date, _country, if(age IS NULL, 'undated', if(age > 21, 'stale', 'landed')) FROM aged
+    UNION ALL SELECT run_date, country, 'quarantined' FROM ({cleaned("fresh")}) WHERE rejection_reason IS NOT NULL
+    UNION ALL SELECT batch_date, country, 'valid' FROM kept
+    UNION ALL SELECT batch_date, country, 'mention' FROM ({skill_mentions("kept")})
+)
+SELECT run_date, upper(trim(country, ' ')) AS country,
+    count(*) FILTER (kind IN ('undated', 'stale', 'landed')) AS fetched, count(*) FILTER (kind = 'undated') AS undated,
+    count(*) FILTER (kind = 'stale') AS stale, count(*) FILTER (kind = 'landed') AS landed,
+    count(*) FILTER (kind = 'quarantined') AS quarantined, count(*) FILTER (kind = 'valid') AS valid,
+    count(*) FILTER (kind = 'mention') AS skill_mentions
+FROM events GROUP BY 1, 2"""
+
 MART_SKILLS = f"""
 {SKILL_COUNTS}
 UNION ALL

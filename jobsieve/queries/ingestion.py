@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions.instants import parse_instant
 from jobsieve.operators import cleaning, feedback, paging, raw_records
-from jobsieve.plans import ingestion
+from jobsieve.plans import daily, ingestion
 from jobsieve.schemas import POSTING_FIELDS
+from jobsieve.settings import Settings
 from jobsieve.sources import api, bronze_files
 from jobsieve.sources.dataset import load
 from jobsieve.sources.lake import Lake
@@ -28,6 +29,12 @@ def ingest_api_to_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def fresh_ingestion_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The daily run on postings of the last 21 days only, with what became of each country's fetched records."""
+    searches = api.recorded_searches(load(spark, sf_dir, "api_pages"))
+    return daily.ingest_and_process(searches, api.replay_transport, Lake.scratch(spark), Settings(max_age_days=21))
+
+
 def paged_source(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The requests that the paging and retry rules call for, played back from the log, with their yield."""
     searches = api.recorded_searches(load(spark, sf_dir, "api_pages"))

@@ -54,7 +54,7 @@ def _display_name(field: str) -> str:
         ELSE '' END"""
 
 
-LANDED_RECORDS = f"""
+FETCHED_RECORDS = f"""
 WITH {_WALK}, records AS (
     SELECT *, unnest(entries) AS record, generate_subscripts(entries, 1) - 1 AS place FROM walk WHERE counts
 )
@@ -70,9 +70,11 @@ SELECT request_id, place::INTEGER AS position, run_date,
     {json_number("record", "salary_min")} AS salary_min,
     {json_number("record", "salary_max")} AS salary_max,
     {json_text("record", "redirect_url")} AS redirect_url,
-    country AS _country, 'jobs_api' AS _source, started_at AS ingested_at
+    country AS _country, 'jobs_api' AS _source, started_at AS ingested_at, {json_text("record", "created")} AS created
 FROM records WHERE json_type(record) = 'OBJECT'"""
 
+LANDED_RECORDS = f"SELECT * EXCLUDE (created) FROM ({FETCHED_RECORDS})"
+
 DELIVERED_FILES = f"""
 files AS (
     SELECT object_key, modified_at, {strict_json("content")} AS document,
@@ -133,9 +135,10 @@ WHERE request_id <= coalesce(settled_by, request_id)"""
 
 IMPORTED_RECORDS = rf"""
 WITH {DELIVERED_FILES}, dated AS (
-    SELECT *, TRY_CAST(regexp_extract(object_key, '\d\d\d\d-\d\d-\d\d') AS DATE) AS run_date FROM file_entries
-    WHERE object_key IN (SELECT object_key FROM file_records)
+    SELECT *, TRY_CAST(regexp_extract(object_key, '(^|/)(\d\d\d\d-\d\d-\d\d)[^/]*$', 2) AS DATE) AS run_date
+    FROM file_entries WHERE object_key IN (SELECT object_key FROM file_records)
 )
-SELECT row_number() OVER (PARTITION BY run_date ORDER BY object_key, place) AS row_id, run_date,
+SELECT (run_date - DATE '1970-01-01') * 1_000_000_000_000
+        + row_number() OVER (PARTITION BY run_date ORDER BY object_key, place) AS row_id, run_date,
     object_key AS bronze_key, {_TYPED_FIELDS}
 FROM dated WHERE run_date IS NOT NULL QUALIFY json_type(record) = 'OBJECT'"""

@@ -43,14 +43,14 @@ def evaluate_judge(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def judge_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Judge every posting instead of a sample, storing the verdicts in installments."""
-    everyone = JudgeSettings(sample_size=None, installments=2)
+    everyone = JudgeSettings(sample_size=None)
     judged = _judge(spark, sf_dir, logged_providers(spark, sf_dir), everyone)
     return judged.select("row_id", "provider", "call_id", *VERDICT_FIELDS)
 
 
 def judge_live_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Have the models named in the session's settings rate every posting. Without any, none is answered."""
-    everyone = JudgeSettings(sample_size=None, installments=2)
+    everyone = JudgeSettings(sample_size=None)
     judged = _judge(spark, sf_dir, clients.configured_providers(spark), everyone)
     return judged.select(*_POSTING, "provider", "parsed", *VERDICT_FIELDS)
 

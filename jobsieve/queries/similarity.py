@@ -1,6 +1,7 @@
 """The similarity layer, with the table of posting vectors standing in for a sentence model."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobsieve.operators import results
 from jobsieve.plans.evaluation import run_similarity
@@ -21,12 +22,32 @@ def embedding_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     return load(spark, sf_dir, "silver_postings").select("row_id", encoders.embedding_text().alias("text"))
 
 
-def embed_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Encode each distinct posting text once, with the model-free encoder, and return the stored vectors."""
-    embed = encoders.vectors_from_words(Lake.scratch(spark).embeddings)
+def embed_texts(
+    spark: SparkSession, sf_dir: str, model: encoders.SentenceModel | None = None, lake: Lake | None = None
+) -> DataFrame:
+    """Encode each distinct posting text with the given or configured model, and return the stored vectors.
+
+    Texts whose vectors the ``lake`` already has are not encoded again.
+    """
+    embed = encoders.vectors_from_model(
+        (lake or Lake.scratch(spark)).embeddings, model or encoders.configured_model(spark)
+    )
     return embed(load(spark, sf_dir, "silver_postings")).select("row_id", "id", "embedding")
 
 
+def sentence_model_duplicates(
+    spark: SparkSession, sf_dir: str, model: encoders.SentenceModel | None = None
+) -> DataFrame:
+    """Flag duplicates from the postings' own text. ``model`` names the encoder used, so that a fallback shows."""
+    model = model or encoders.configured_model(spark)
+    source, settings = encoders.vectors_from_model(Lake.scratch(spark).embeddings, model), SimilaritySettings(
+        dimensions=model.dimensions
+    )
+    return present(scores.name_duplicates(load(spark, sf_dir, "silver_postings"), source, settings)).withColumn(
+        "model", F.lit(model.name)
+    )
+
+
 def cap_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A repeatable first 500 postings of each batch, for trying out an encoder cheaply."""
     return scores.trial_sample(load(spark, sf_dir, "silver_postings").select("row_id", "batch_date", "id", "country"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobsieve.operators import feedback, results
 from jobsieve.plans.batches import dates_of
+from jobsieve.plans.ingestion import import_postings
 from jobsieve.queries.output import present
 from jobsieve.queries.stand_ins import given_vectors
 from jobsieve.sources import bronze_files
@@ -17,6 +18,7 @@ from jobsieve.sources.scratch import scratch_folder
 from jobsieve.sources.table import on_dates
 from jobsieve.streaming import intake, reposts, scoring
 from jobsieve.streaming.replay import replay, replay_in_order, split
+from jobsieve.streaming.runner import session_for_state
 
 
 def stream_bronze_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -35,10 +37,10 @@ def stream_bronze_to_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lake.silver.read().drop("processed_at")
 
 
-def stream_rejection_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_rejection_windows(spark: SparkSession, sf_dir: str, state_partitions: int = 4) -> DataFrame:
     """Hourly intake and rejections per source, from a stream of raw postings."""
-    lake = Lake.scratch(spark)
-    replay(load(spark, sf_dir, "bronze_postings"), "row_id", partial(intake.count_rejections, lake=lake))
+    lake, own = Lake.scratch(spark), session_for_state(spark, state_partitions)
+    replay(load(own, sf_dir, "bronze_postings"), "row_id", partial(intake.count_rejections, lake=lake))
     return lake.hourly_rejections.read()
 
 
@@ -77,17 +79,17 @@ def stream_judge_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_feedback_routing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The reprocessing queue as filled from a stream of results."""
-    lake, bronze = Lake.scratch(spark), load(spark, sf_dir, "bronze_postings")
-    route = partial(scoring.route_low_scorers, bronze=bronze, lake=lake)
-    replay(load(spark, sf_dir, "evaluation_results"), "result_id", route)
+    lake = Lake.scratch(spark)
+    import_postings(load(spark, sf_dir, "bronze_postings"), lake)
+    replay(load(spark, sf_dir, "evaluation_results"), "result_id", partial(scoring.route_low_scorers, lake=lake))
     queued = feedback.unwrap(lake.queue.read()).withColumnRenamed("id", "record_id")
     result = "result_id", "record_id", "feedback_date", "composite_score"
     return queued.select(*result, "row_id", "source", "original_bronze_key", "status")
 
 
-def stream_quality_window(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_quality_window(spark: SparkSession, sf_dir: str, state_partitions: int = 4) -> DataFrame:
     """Each source's quality over the week up to every date, from a stream of results."""
-    lake = Lake.scratch(spark)
+    lake, own = Lake.scratch(spark), session_for_state(spark, state_partitions)
     maintain = partial(scoring.maintain_quality_windows, lake=lake)
-    replay(load(spark, sf_dir, "evaluation_results"), "result_id", maintain)
+    replay(load(own, sf_dir, "evaluation_results"), "result_id", maintain)
     return lake.quality_windows.read()

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Schema = Mapping[str, str]
@@ -21,11 +21,16 @@ def ddl(schema: Schema) -> str:
 
 
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
-    """Cast rows to a schema with exactly their columns. A value too large for its type becomes null."""
+    """Cast rows to a schema with exactly their columns. A value that does not fit its type fails the job."""
     missing, unexpected = set(schema) - set(rows.columns), set(rows.columns) - set(schema)
     if missing or unexpected:
         raise SchemaMismatchError(f"missing columns {sorted(missing)}, unexpected {sorted(unexpected)}")
-    return rows.select(*(F.col(name).try_cast(data_type) for name, data_type in schema.items()))
+
+    def checked(name: str, data_type: str) -> Column:
+        misfit = F.when(F.col(name).isNotNull(), F.raise_error(F.lit(f"a value of {name} does not fit {data_type}")))
+        return F.coalesce(F.col(name).try_cast(data_type), misfit).alias(name)
+
+    return rows.select(*(checked(name, data_type) for name, data_type in schema.items()))
 
 
 # Ingestion and Bronze
@@ -56,6 +61,14 @@ POSTING_FIELDS = {
 }
 BRONZE_FIELDS = {**POSTING_FIELDS, "_country": "string", "_source": "string", "_ingested_at": "string"}
 BRONZE = {"row_id": "bigint", "run_date": "date", "bronze_key": "string", **BRONZE_FIELDS}
+BRONZE_INDEX = {
+    "run_date": "date",
+    "version": "string",
+    "id": "string",
+    "bronze_key": "string",
+    "row_id": "bigint",
+    "file": "string",
+}
 
 # Silver
 
@@ -127,18 +140,15 @@ QUALITY_SHARES = (
 )
 QUALITY_SUMMARY = {"batch_date": "date", "total_records": "bigint", **dict.fromkeys(QUALITY_SHARES, "double")}
 
-MART_METRICS_BY_SOURCE = {
-    **METRICS_BY_SOURCE,
-    **dict.fromkeys(("avg_salary_min", "avg_salary_max", "stddev_salary"), "decimal(12,2)"),
-    "remote_pct": "decimal(5,1)",
-    "loaded_at": "timestamp",
-}
+# Money stays in doubles: a raw salary can be larger than any decimal type.
+MART_METRICS_BY_SOURCE = {**METRICS_BY_SOURCE, "remote_pct": "decimal(5,1)", "loaded_at": "timestamp"}
 MART_TOP_SKILLS = {**TOP_SKILLS, "loaded_at": "timestamp"}
 MART_QUALITY_SUMMARY = {**QUALITY_SUMMARY, **dict.fromkeys(QUALITY_SHARES, SCORE), "loaded_at": "timestamp"}
 
 # Evaluation
 
 LAYER_SCORES = ("heuristic_score", "similarity_score", "llm_score", "composite_score")
+FINDINGS = ("rejection_reasons", "llm_issues", "llm_suggestions")
 RESULTS = {
     "result_id": "bigint",
     "record_id": "string",
@@ -146,11 +156,13 @@ RESULTS = {
     "source": "string",
     "country": "string",
     **dict.fromkeys(LAYER_SCORES, SCORE),
-    "rejection_reasons": TEXT_LIST,
-    "llm_issues": TEXT_LIST,
-    "llm_suggestions": TEXT_LIST,
+    **dict.fromkeys(FINDINGS, TEXT_LIST),
     "evaluated_at": "timestamp",
 }
+# A result also names its Silver row, unless it was imported from elsewhere.
+STORED_RESULTS = {**RESULTS, "row_id": "bigint"}
+RELEASED = {**SILVER, "result_id": "bigint", **dict.fromkeys(LAYER_SCORES, SCORE), "rejection_reasons": TEXT_LIST}
+HELD = {**RELEASED, "llm_issues": TEXT_LIST, "decision": "string"}
 RULE_SCORES = {
     "row_id": "bigint",
     "batch_date": "date",
@@ -181,6 +193,7 @@ SEEN_VECTORS = {
     "vector": "binary",
     "sketch": "binary",
 }
+SEEN_KEYS = {"key": "string", "bits": "int", "signature": "array<bigint>", "table_keys": "array<bigint>"}
 REPOSTS = {"id": "string", "first_batch": "date", "earlier_id": "string", "cosine": "double"}
 
 JUDGE_CALLS = {
@@ -229,7 +242,7 @@ REPROCESSING_TRAIL = {
     "cycle": "int",
     "outcome": "string",
     **dict.fromkeys(LAYER_SCORES, SCORE),
-    "reasons": TEXT_LIST,
+    **dict.fromkeys(FINDINGS, TEXT_LIST),
 }
 FEEDBACK_REPORT = {
     "feedback_run_date": "date",

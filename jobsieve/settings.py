@@ -63,6 +63,8 @@ class CleaningRules:
     remote_country: str = "REMOTE"
     remote_pattern: str = "remote|anywhere"
     salary_ceiling: float = 500_000
+    # The Bronze columns that say which of two equally new versions of a posting came later.
+    row_order: tuple[str, ...] = ("row_id",)
 
 
 @dataclass(frozen=True)
@@ -107,8 +109,6 @@ class SimilaritySettings:
     approximate: bool = False
     # The chance that hashing finds a pair lying exactly on the threshold; closer pairs fare better.
     recall: float = 0.99
-    # Up to this many vectors are compared exactly all the same: one matrix product beats any hashing.
-    hash_above: int = 1024
     # Hash buckets with more vectors than this are compared block by block instead of by a join.
     crowded_bucket: int = 256
 
@@ -126,8 +126,8 @@ class JudgeSettings:
     # Postings per batch; None judges all of them.
     sample_size: int | None = 50
     seed: int = 42
-    # Verdicts are stored after each installment, so a stop loses the calls of one at most.
-    installments: int = 1
+    # Verdicts are stored after about this many postings, so a stop loses no more calls than that.
+    installment_size: int = 10_000
     # Ask again for postings whose stored verdict says that no provider answered, as after an outage.
     retry_unavailable: bool = False
 
@@ -146,6 +146,8 @@ class Settings:
     """Everything that jobs spanning several stages can be tuned with."""
 
     paging: PagingPolicy = PagingPolicy()
+    # Land only records posted at most this many days before their run date; None lands all.
+    max_age_days: int | None = None
     cleaning: CleaningRules = CleaningRules()
     skills: tuple[str, ...] = SKILLS
     scoring: ScoringRules = ScoringRules()

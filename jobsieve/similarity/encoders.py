@@ -1,39 +1,89 @@
 """Giving postings their sentence vectors, from a table or from a model that runs on the executors."""
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsieve.functions.text import strip
-from jobsieve.operators.grouping import lookup, prefilter
+from jobsieve.operators.grouping import attach
+from jobsieve.settings import SimilaritySettings
 from jobsieve.sources.table import Table
 
+log = logging.getLogger(__name__)
+
+SETTING_PREFIX = "spark.jobsieve.encoder"
+
 # Adds an ``embedding`` column to postings, null where there is none.
 VectorSource = Callable[[DataFrame], DataFrame]
 # Turns texts into a matrix with one row each, as ``SentenceTransformer.encode`` does.
 Encoder = Callable[[Sequence[str]], np.ndarray]
 
 
+@dataclass(frozen=True)
+class SentenceModel:
+    """A model whose vectors are stored under ``name``. Each task loads it once and feeds it texts in batches."""
+
+    name: str
+    load: Callable[[], Encoder]
+    batch_size: int = 32
+    dimensions: int = SimilaritySettings.dimensions
+
+
+def configured_model(spark: SparkSession, name: str | None = None, onnx_folder: str | None = None) -> SentenceModel:
+    """The model given here, or else by the setting ``spark.jobsieve.encoder.model`` or ``spark.jobsieve.encoder.onnx``.
+
+    ``name`` is the name or path of a sentence-transformers model, and ``onnx_folder`` that of an exported one. With
+    neither, this warns and falls back to hashed words.
+    """
+    if not (name or onnx_folder):
+        name, onnx_folder = (spark.conf.get(f"{SETTING_PREFIX}.{kind}", None) for kind in ("model", "onnx"))
+    if name:
+        return SentenceModel(name, partial(load_sentence_transformer, name))
+    if onnx_folder:
+        return SentenceModel(onnx_folder, partial(OnnxEncoder, onnx_folder))
+    log.warning("No %s.model is set: hashed words find shared wording, but miss reworded duplicates", SETTING_PREFIX)
+    return hashed_words()
+
+
+def hashed_words() -> SentenceModel:
+    """The stand-in that needs no model."""
+    return SentenceModel("hashed-words", HashingEncoder, batch_size=2048)
+
+
+def load_sentence_transformer(name_or_path: str) -> Encoder:
+    """Load a model through the sentence-transformers package, which the executors must have."""
+    from sentence_transformers import SentenceTransformer
+
+    return partial(SentenceTransformer(name_or_path).encode, show_progress_bar=False, convert_to_numpy=True)
+
+
 def embedding_text(description_length: int = 200) -> Column:
     """What the encoder sees: the title and the opening of the description, which names the actual job."""
     title, description = (F.coalesce(strip(F.col(name)), F.lit("")) for name in ("title", "description"))
     return strip(F.concat(title, F.lit(". "), F.substring(description, 1, description_length)))
 
 
-def encode(text: Column, load_encoder: Callable[[], Encoder], batch_size: int = 32) -> Column:
-    """The embedding of a text. The model is loaded once per task and fed ``batch_size`` texts at a time."""
+def encode(text: Column, model: SentenceModel) -> Column:
+    """The embedding of a text. A model that answers in another shape than it declares fails the job."""
 
     @F.arrow_udf("array<float>")
     def embeddings(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = load_encoder()
+        encoder = model.load()
         for texts in batches:
-            matrix = np.vstack([encoder(list(chunk)) for chunk in batched(texts.to_pylist(), batch_size)])
-            offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+            matrix = np.vstack([encoder(list(chunk)) for chunk in batched(texts.to_pylist(), model.batch_size)])
+            if matrix.shape != (len(texts), model.dimensions):
+                raise ValueError(
+                    f"{model.name} gave a {matrix.shape} matrix for {len(texts)} texts, not {model.dimensions} wide"
+                )
+            offsets = np.arange(len(matrix) + 1, dtype=np.int32) * model.dimensions
             yield pa.ListArray.from_arrays(offsets, matrix.astype(np.float32).ravel())
 
     return embeddings(text)
@@ -41,38 +91,28 @@ def encode(text: Column, load_encoder: Callable[[], Encoder], batch_size: int =
 
 def vectors_by_id(vectors: DataFrame) -> VectorSource:
     """Takes each posting's vector from a table of ``(id, embedding)``."""
-
-    def attach(postings: DataFrame) -> DataFrame:
-        # The table covers all batches. Vectors compress too well for their file size to justify a broadcast.
-        needed = prefilter(vectors.select("id", "embedding"), postings, ["id"])
-        return postings.join(needed.hint("merge"), "id", "left")
-
-    return attach
+    return partial(attach, table=vectors.select("id", "embedding"), key="id", spread_by="row_id")
 
 
-def vectors_from_model(
-    store: Table, model: str, load_encoder: Callable[[], Encoder], batch_size: int = 32
-) -> VectorSource:
+def vectors_from_model(store: Table, model: SentenceModel) -> VectorSource:
     """Encodes postings with a model and keeps the vectors, so that no text is ever encoded twice."""
 
     def known() -> DataFrame:
-        return store.read().where(F.col("model") == model).select("text_key", "embedding")
+        return store.read().where(F.col("model") == model.name).select("text_key", "embedding")
 
-    def attach(postings: DataFrame) -> DataFrame:
+    def embed(postings: DataFrame) -> DataFrame:
         keyed = postings.withColumn("text_key", F.md5(embedding_text()))
         texts = keyed.select("text_key", embedding_text().alias("text")).distinct()
         new = texts.join(known(), "text_key", "left_anti")
-        store.append(
-            new.withColumns({"model": F.lit(model), "embedding": encode(F.col("text"), load_encoder, batch_size)})
-        )
-        return lookup(keyed, known(), ["text_key"]).drop("text_key")
+        store.append(new.withColumns({"model": F.lit(model.name), "embedding": encode(F.col("text"), model)}))
+        return attach(keyed, known(), "text_key", spread_by="row_id").drop("text_key")
 
-    return attach
+    return embed
 
 
 def vectors_from_words(store: Table) -> VectorSource:
     """``vectors_from_model`` with the encoder that needs no model."""
-    return vectors_from_model(store, "hashed-words", HashingEncoder, batch_size=2048)
+    return vectors_from_model(store, hashed_words())
 
 
 class HashingEncoder:

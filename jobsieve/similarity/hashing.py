@@ -1,12 +1,14 @@
 """Search by random-hyperplane hashing (Charikar, 2002), for sets too large to compare exactly.
 
 Each hash table keys a vector by some bits of its sketch. Per table only a 64-byte *signature*, the start of the
-sketch, is shuffled. Points that share a bucket and have close signatures are gathered in small groups, and
-those are compared exactly. So the search can miss a pair but never invents one.
+sketch, is shuffled. Two points are *candidates* if they share a bucket and have close signatures. Candidates are
+gathered in small groups and compared exactly there. The search finds just the candidates that reach the threshold,
+however they were grouped, so a batch's result depends on nothing but its own vectors.
 """
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import count
 from typing import NamedTuple
@@ -16,10 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsieve.operators.grouping import largest_group, lookup, prefilter, stack
-from jobsieve.schemas import ddl
+from jobsieve.operators.grouping import largest_group, lookup, matching, stack
 from jobsieve.settings import SimilaritySettings
-from jobsieve.similarity.tiles import Selection, compare_in_tiles, link_schema
+from jobsieve.similarity.tiles import Selection, Tile, compare_in_tiles, link_schema
 from jobsieve.similarity.vectors import SKETCH_BITS, unpack
 from jobsieve.sources.scratch import materialize
 
@@ -28,6 +29,7 @@ _SIGNATURE = [f"signature_{word}" for word in range(8)]
 # to lie at this cosine. A wrong guess costs time, not recall.
 _STRANGERS_PER_BUCKET = 64
 _UNRELATED_COSINE = 0.35
+_FEWEST_BITS = 8
 # The most crowded buckets, of 16 bytes each, whose list is broadcast.
 _BROADCAST_BUCKETS = 1_000_000
 # Small families are packed into groups of about this size, each of which is a single matrix product.
@@ -48,9 +50,7 @@ class HashTables(NamedTuple):
     @classmethod
     def sized_for(cls, population: int, threshold: float, recall: float) -> "HashTables":
         """The fewest tables that find a pair lying on the threshold with probability ``recall``."""
-        crowding = max(population / _STRANGERS_PER_BUCKET, 1)
-        bits = math.ceil(math.log(crowding) / -math.log(1 - _bit_flip_chance(_UNRELATED_COSINE)))
-
+        bits = _key_bits(population)
         # A tenth of the allowed misses is left to the signatures, and the rest to the tables.
         allowed, flip = 1 - recall, _bit_flip_chance(threshold)
         max_distance = int(np.searchsorted(np.cumsum(_binomial(64 * len(_SIGNATURE), flip)), 1 - allowed / 10))
@@ -60,70 +60,121 @@ class HashTables(NamedTuple):
         table_misses = 1 - agreeing / agreeing[0]
         return cls(bits, next(n for n in count(1) if flips @ table_misses**n <= 0.9 * allowed), max_distance)
 
-    def index(self, sketch: Column) -> Column:
-        """A struct of the sketch's signature words and of ``table_keys``, its key in each table."""
+    def keys(self, sketches: np.ndarray) -> np.ndarray:
+        """The key of each sketch in each table."""
         chosen = np.random.RandomState(1).random((self.count, SKETCH_BITS)).argsort(axis=1)[:, : self.bits]
+        bits, keys = np.unpackbits(sketches, axis=1), np.tile(np.arange(self.count), (len(sketches), 1))
+        for places in chosen.T:
+            keys = keys << 1 | bits[:, places]
+        return keys
+
+    def are_candidates(self, left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Whether the sketches ``left[rows]`` and ``right[columns]`` are candidates, pair by pair."""
+        words = zip(_signatures(left).T.view(np.uint64), _signatures(right).T.view(np.uint64), strict=True)
+        found = sum(
+            np.bitwise_count(one[rows] ^ other[columns]).astype(int) for one, other in words
+        ) <= self.max_distance
+        parted = np.flatnonzero(found)
+        for one, other in zip(self.keys(left).T, self.keys(right).T, strict=True):
+            parted = parted[one[rows[parted]] != other[columns[parted]]]
+        found[parted] = False
+        return found
+
+
+class Hashing(NamedTuple):
+    """The key length that a row has, as the expression ``bits``, and the ``tables`` for each length."""
+
+    bits: Column
+    tables: dict[int, HashTables]
 
-        @F.arrow_udf(ddl({**dict.fromkeys(_SIGNATURE, "bigint"), "table_keys": "array<bigint>"}))
-        def indexed(sketches: pa.Array) -> pa.Array:
-            octets = unpack(sketches, np.uint8)
-            bits, keys = np.unpackbits(octets, axis=1), np.tile(np.arange(len(chosen)), (len(octets), 1))
-            for places in chosen.T:
-                keys = keys << 1 | bits[:, places]
-            lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, len(chosen), np.int32), keys.ravel())
-            words = octets.view(np.int64).T[: len(_SIGNATURE)]
-            return pa.StructArray.from_arrays([*map(pa.array, words), lists], [*_SIGNATURE, "table_keys"])
+    @classmethod
+    def sized_for(cls, population: int, settings: SimilaritySettings) -> "Hashing":
+        """The same tables for all rows."""
+        tables = HashTables.sized_for(population, settings.threshold, settings.recall)
+        return cls(F.lit(tables.bits), {tables.bits: tables})
 
-        return indexed(sketch)
+    @classmethod
+    def per_scope(cls, rows: DataFrame, scope: Sequence[str], settings: SimilaritySettings) -> "Hashing":
+        """Tables sized for each scope's own number of rows. A scope is a batch, so there is one per calendar day."""
+        name, names, populations = F.concat_ws("/", F.lit(""), *scope), defaultdict(list), {}
+        for scope_name, population in rows.groupBy(name).count().collect() or [("", 0)]:
+            names[_key_bits(population)].append(scope_name)
+            populations[_key_bits(population)] = population
+        tables = {
+            bits: HashTables.sized_for(size, settings.threshold, settings.recall) for bits, size in populations.items()
+        }
+        return cls(F.coalesce(*(F.when(name.isin(names[bits]), bits) for bits in tables)), tables)
+
+    def index(self, points: DataFrame) -> DataFrame:
+        """Replace ``sketch`` by ``bits``, ``signature`` and ``table_keys``, the point's key in each table."""
+        tables = self.tables
+
+        @F.arrow_udf("signature array<bigint>, table_keys array<bigint>")
+        def indexed(packed: pa.Array, lengths: pa.Array) -> pa.Array:
+            sketches, bits = unpack(packed, np.uint8), lengths.to_numpy()
+            keys = pa.concat_arrays(
+                [_lists(each.keys(sketches[bits == length])) for length, each in sorted(tables.items())]
+            )
+            in_order = keys.take(np.argsort(np.argsort(bits, kind="stable")))
+            return pa.StructArray.from_arrays([_lists(_signatures(sketches)), in_order], ["signature", "table_keys"])
+
+        sized = points.withColumn("bits", self.bits)
+        return sized.withColumn("sketch", indexed("sketch", "bits")).select("*", "sketch.*").drop("sketch")
+
+
+def bucket_entries(indexed: DataFrame, scope: Sequence[str] = (), *keep: str) -> DataFrame:
+    """``(scope, key, bucket)`` with the signature, once for each table of each indexed point."""
+    words = [F.col("signature")[place].alias(name) for place, name in enumerate(_SIGNATURE)]
+    entries = indexed.select(*scope, "key", *keep, *words, F.explode("table_keys").alias("bucket"))
+    return entries.withColumn("bucket", F.xxhash64(*scope, "bucket"))
 
 
 def hashed_links(
-    points: DataFrame, vectors: DataFrame, scope: Sequence[str], select: Selection, settings: SimilaritySettings
+    entries: DataFrame, vectors: DataFrame, scope: Sequence[
+        str
+    ], select: Selection, hashing: Hashing, settings: SimilaritySettings
 ) -> DataFrame:
-    """What ``select`` picks among nearly all pairs at or above the threshold. A link may come more than once.
+    """What ``select`` picks among the candidates at or above the threshold. A link may come more than once.
 
-    ``points`` has ``(scope, key, passive, sketch)``; two passive points need not be compared. ``vectors`` has
-    ``(scope, key, vector)`` and any column that ``select`` uses.
+    ``entries`` are bucket entries that say whether they are ``passive``; two passive points need not be compared.
+    ``vectors`` has ``(scope, key, vector, sketch)`` and any column that ``select`` uses.
     """
-    point, group = [*scope, "key"], [*scope, "group"]
-    grouped = materialize(_groups_to_compare(points, scope, settings))
+    point, group, tables = [*scope, "key"], [*scope, "group"], hashing.tables
+
+    def among_candidates(tile: Tile) -> Iterable[pa.Table]:
+        rows, columns = np.nonzero(tile.cosines >= settings.threshold)
+        left, right = (unpack(edge["sketch"], np.uint8) for edge in (tile.left, tile.right))
+        strangers = ~tables[tile.left["bits"][0].as_py()].are_candidates(left, right, rows, columns)
+        tile.cosines[rows[strangers], columns[strangers]] = -np.inf
+        return select(tile)
+
+    max_distance = max(each.max_distance for each in tables.values())
+    grouped = materialize(_groups_to_compare(entries, scope, max_distance, settings))
     active, passive = F.count_if(~F.col("passive")), F.count_if("passive")
     sizes = grouped.groupBy(*group).agg(active.alias("population"), passive.alias("passive_population"))
-    packed = lookup(grouped, sizes, group).join(prefilter(vectors, grouped, point).hint("merge"), point)
-    return compare_in_tiles(packed, group, select, link_schema(points, scope), settings.threshold, settings.block_size)
-
+    needed = matching(vectors, grouped, point).withColumn("bits", hashing.bits)
+    packed = lookup(grouped, sizes, group).join(needed.hint("merge"), point)
+    return compare_in_tiles(
+        packed, group, among_candidates, link_schema(vectors, scope), settings.threshold, settings.block_size
+    )
 
-def _groups_to_compare(points: DataFrame, scope: Sequence[str], settings: SimilaritySettings) -> DataFrame:
-    """``(scope, group, key, passive)``, such that nearly every close pair lies together in some group."""
-    population = largest_group(points, scope)
-    if population <= settings.hash_above:
-        return points.drop("sketch").withColumn("group", F.lit(_POOL))
 
-    tables = HashTables.sized_for(population, settings.threshold, settings.recall)
-    entries = _bucket_entries(points, scope, tables)
+def _groups_to_compare(
+    entries: DataFrame, scope: Sequence[str], max_distance: int, settings: SimilaritySettings
+) -> DataFrame:
+    """``(scope, group, key, passive)``, such that every pair of candidates lies together in some group."""
     crowded = materialize(entries.groupBy("bucket").count().where(F.col("count") > settings.crowded_bucket))
     crowded_count = crowded.count()
     if not crowded_count:
-        return _families(entries, scope, tables.max_distance)
+        return _families(entries, scope, max_distance)
     if crowded_count <= _BROADCAST_BUCKETS:
         crowded = F.broadcast(crowded)
     return stack(
-        _families(entries.join(crowded, "bucket", "left_anti"), scope, tables.max_distance),
+        _families(entries.join(crowded, "bucket", "left_anti"), scope, max_distance),
         _crowds(entries.join(crowded, "bucket", "left_semi"), scope),
     )
 
 
-def _bucket_entries(points: DataFrame, scope: Sequence[str], tables: HashTables) -> DataFrame:
-    """Each point's signature once per table. Where most points are passive, buckets of only those are left out."""
-    indexed = materialize(points.select(*scope, "key", "passive", tables.index(F.col("sketch")).alias("index")))
-    per_table = indexed.select(*scope, "key", "passive", "index.*").withColumn("bucket", F.explode_outer("table_keys"))
-    entries = per_table.withColumn("bucket", F.xxhash64(*scope, "bucket")).drop("table_keys")
-    active_share = indexed.agg(F.avg((~F.col("passive")).cast("int"))).first()[0]
-    if active_share * _STRANGERS_PER_BUCKET > 1:
-        return entries
-    return prefilter(entries, entries.where("NOT passive"), ["bucket"])
-
-
 def _families(entries: DataFrame, scope: Sequence[str], max_distance: int) -> DataFrame:
     """Groups that hold each point together with those of its buckets that have a close signature.
 
@@ -160,6 +211,19 @@ def _crowds(entries: DataFrame, scope: Sequence[str]) -> DataFrame:
     return min(apart, apart.withColumn("group", F.lit(_POOL)).distinct(), key=comparisons)
 
 
+def _key_bits(population: int) -> int:
+    crowding = max(population / _STRANGERS_PER_BUCKET, 1)
+    return max(math.ceil(math.log(crowding) / -math.log(1 - _bit_flip_chance(_UNRELATED_COSINE))), _FEWEST_BITS)
+
+
+def _signatures(sketches: np.ndarray) -> np.ndarray:
+    return sketches.view(np.int64)[:, : len(_SIGNATURE)]
+
+
+def _lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], np.int32), matrix.ravel())
+
+
 def _bit_flip_chance(cosine: float) -> float:
     return math.acos(cosine) / math.pi
 

@@ -1,5 +1,7 @@
 """Nearest neighbours and close pairs of a vector set, exactly or by hashing."""
 
+import math
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -9,15 +11,16 @@ from pyspark.sql.types import StructType
 from jobsieve.operators.grouping import deal_out, first_per_group, largest_group, lookup, stack
 from jobsieve.settings import SimilaritySettings
 from jobsieve.similarity import selections
+from jobsieve.similarity.cells import Cells
 from jobsieve.similarity.encoders import VectorSource
-from jobsieve.similarity.hashing import hashed_links
-from jobsieve.similarity.regions import Regions, spread_over_regions
+from jobsieve.similarity.hashing import Hashing, bucket_entries, hashed_links
 from jobsieve.similarity.tiles import Selection, compare_in_tiles, link_schema
 from jobsieve.similarity.vectors import VectorSet
 from jobsieve.sources.scratch import materialize, stage
 
 # Copies are listed in chunks of about this many, so that one task never expands a whole large family.
 _CHUNK_SIZE = 512
+_CELLS_PER_BLOCK = 2
 
 
 def batch_vectors(silver: DataFrame, source: VectorSource, settings: SimilaritySettings, *keep: str) -> VectorSet:
@@ -29,32 +32,45 @@ def batch_vectors(silver: DataFrame, source: VectorSource, settings: SimilarityS
 def find_links(vectors: VectorSet, select: Selection, floor: float, settings: SimilaritySettings) -> DataFrame:
     """``(scope, key, other_key, cosine)`` between points: at least the links that ``select`` picks.
 
-    Hashing reaches down to the threshold only, whatever the ``floor`` is.
+    Hashing reaches down to the threshold only, whatever the ``floor`` is. Where rows have a column ``passive``, two
+    points of passive rows alone need not be compared.
     """
     scope, points = vectors.scope, vectors.points()
     if settings.approximate:
-        sketches = points.select(*scope, "key", F.lit(False).alias("passive"), "sketch")
-        return hashed_links(sketches, vectors.rows.select(*scope, "key", "vector"), scope, select, settings)
-    points = points.select(*scope, "key", "vector")
-    return compare_exactly(vectors, points, select, link_schema(points, scope), floor, settings.block_size)
+        hashing = Hashing.per_scope(vectors.directed, scope, settings)
+        indexed = materialize(hashing.index(points.select(*scope, "key", "passive", "sketch")))
+        known = vectors.directed.select(*scope, "key", "vector", "sketch")
+        return hashed_links(bucket_entries(indexed, scope, "passive"), known, scope, select, hashing, settings)
+    points, schema = points.select(*scope, "key", "passive", "vector"), link_schema(points, scope)
+    if "passive" in vectors.rows.columns:
+        return _compare_groups(
+            stage(points.withColumn("cell", F.lit(0))), scope, select, schema, floor, settings.block_size
+        )
+    return compare_exactly(vectors, points, select, schema, floor, settings.block_size)
 
 
 def compare_exactly(
     vectors: VectorSet, points: DataFrame, select: Selection, schema: StructType, floor: float, block_size: int
 ) -> DataFrame:
-    """Show ``select`` every pair of points in a scope whose cosine reaches the floor, exactly once."""
+    """Show ``select`` every pair of points in a scope whose cosine reaches the floor, exactly once.
+
+    With a floor of zero, it is only sure to see each point's best matches. A scope of one block is one cell.
+    """
     largest = largest_group(vectors.directed, vectors.scope)
     if largest <= block_size:
         whole = points.withColumn("population", F.lit(largest))
         return compare_in_tiles(whole, vectors.scope, select, schema, floor, block_size)
 
-    # Without a floor no pair is too far apart to matter, so all space is one region.
-    regions = Regions.learn(vectors.directed, floor).of(F.col("vector")) if floor > 0 else F.lit(1)
-    placed = spread_over_regions(stage(points.withColumn("regions", regions)))
-    group = [*vectors.scope, "region"]
-    sizes = placed.groupBy(*group).agg(F.count("*").alias("population"))
-    # A scope is a batch, so the broadcast holds at most 63 rows per calendar day.
-    return compare_in_tiles(placed.join(F.broadcast(sizes), group), group, select, schema, floor, block_size)
+    scope, cells = vectors.scope, Cells.learn(vectors.directed, math.ceil(_CELLS_PER_BLOCK * largest / block_size))
+    housed = stage(points.withColumn("home", cells.home(F.col("vector"))))
+    if floor > 0:
+        housed = housed.withColumn("floor", F.lit(float(floor)))
+    else:
+        # Whatever is to beat or tie with a point's best match at home has to be at least as close.
+        at_home = _compare_groups(housed.withColumnRenamed("home", "cell"), scope, select, schema, floor, block_size)
+        floors = at_home.groupBy(*scope, "key").agg((F.max("cosine") - 2 * selections.TIE_TOLERANCE).alias("floor"))
+        housed = stage(lookup(housed, floors, [*scope, "key"]).fillna(0.0, "floor"))
+    return _compare_groups(cells.spread(housed), scope, select, schema, floor, block_size)
 
 
 def best_similarity(vectors: VectorSet, floor: float, settings: SimilaritySettings) -> DataFrame:
@@ -116,6 +132,16 @@ def close_pairs(vectors: VectorSet, settings: SimilaritySettings) -> DataFrame:
     )
 
 
+def _compare_groups(
+    points: DataFrame, scope: Sequence[str], select: Selection, schema: StructType, floor: float, block_size: int
+) -> DataFrame:
+    """Compare the points of each ``cell``, except two ``passive`` ones."""
+    group, active, passive = [*scope, "cell"], F.count_if(~F.col("passive")), F.count_if("passive")
+    sizes = points.groupBy(*group).agg(active.alias("population"), passive.alias("passive_population"))
+    # A scope is a batch, so the broadcast holds at most MAX_CELLS rows per calendar day.
+    return compare_in_tiles(points.join(F.broadcast(sizes), group), group, select, schema, floor, block_size)
+
+
 def _closest_links(vectors: VectorSet, floor: float, settings: SimilaritySettings) -> DataFrame:
     links = find_links(vectors, partial(selections.closest, floor), floor, settings)
     return links.withColumnsRenamed({"key": "point", "other_key": "other"})

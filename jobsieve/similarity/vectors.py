@@ -41,8 +41,12 @@ class VectorSet:
         return self.rows.where(F.col("direction").isNotNull())
 
     def points(self, *apart_by: str) -> DataFrame:
-        """``(scope, key, copies, vector, sketch)`` of every point, optionally split by further columns."""
+        """``(scope, key, copies, vector, sketch, passive)`` of every point, optionally split by further columns.
+
+        A point is passive if the rows have such a column and all of its own are.
+        """
         shared = [F.min_by(name, "key").alias(name) for name in ("vector", "sketch")]
+        shared.append((F.bool_and("passive") if "passive" in self.rows.columns else F.lit(False)).alias("passive"))
         return self._folded(apart_by, *shared).withColumnRenamed("point", "key").drop("direction")
 
     def members(self, *apart_by: str) -> DataFrame:

@@ -9,6 +9,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path_class: JavaClass = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray
         given = self._path_class(path)
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._files.makeQualified(given)
@@ -22,14 +24,23 @@ class Folder:
         """The path without scheme and host."""
         return self._root.toUri().getPath()
 
-    def create(self) -> None:
-        self._files.mkdirs(self._root)
+    def create(self, name: str = ".") -> None:
+        self._files.mkdirs(self._child(name))
+
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder to a name that must be free."""
+        target = self._child(new_name)
+        if self._files.exists(target) or not self._files.rename(self._child(name), target):
+            raise OSError(f"could not move {name} to {target.toString()}")
 
     def find(self, pattern: str) -> list[str]:
-        """The paths that match a glob, relative to this folder and sorted."""
-        depth = pattern.count("/") + 1
-        matches = self._files.globStatus(self._child(pattern)) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        """The paths that match a glob, relative to this folder and sorted. They leave the JVM in a single call."""
+        depth, matches = pattern.count("/") + 1, self._files.globStatus(self._child(pattern))
+        paths = self._as_sequence(self._paths_of(matches)).mkString("\0").split("\0") if matches else []
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
@@ -39,15 +50,12 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        """Write a new file that appears whole or not at all."""
-        partial = self._child(f"{name}.partial")
-        stream = self._files.create(partial)
+        """Write a new file."""
+        stream = self._files.create(self._child(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(partial, self._child(name)):
-            raise OSError(f"could not create {name} in {self._root.toString()}")
 
     def create_temporary(self, name: str) -> None:
         """Make a new subfolder that goes away when the Spark application ends."""

@@ -18,6 +18,7 @@ class Lake:
         self.bronze = RecordTable(
             spark, f"{self.root}/bronze/postings", {**schemas.BRONZE, "_feed": "string"}, "run_date", "_feed"
         )
+        self.bronze_index = self._table("bronze/index", schemas.BRONZE_INDEX, "run_date", "version")
 
         self.silver = self._table("silver/postings", schemas.SILVER, "batch_date", "country")
         self.quarantine = self._table("silver/quarantine", schemas.QUARANTINE, "batch_date")
@@ -34,7 +35,11 @@ class Lake:
         self.mart_metrics = self._table("mart/metrics_by_source", schemas.MART_METRICS_BY_SOURCE, "batch_date")
         self.mart_skills = self._table("mart/top_skills", schemas.MART_TOP_SKILLS, "batch_date")
         self.mart_quality = self._table("mart/quality_summary", schemas.MART_QUALITY_SUMMARY, "batch_date")
-        self.results = self._table("mart/evaluation_results", schemas.RESULTS, "batch_date")
+        self.results = Table(
+            spark, f"{self.root}/mart/evaluation_results", schemas.STORED_RESULTS, "batch_date", optional=("row_id",)
+        )
+        self.released = self._table("mart/released_postings", schemas.RELEASED, "batch_date")
+        self.held = self._table("mart/held_postings", schemas.HELD, "batch_date")
         self.feedback_history = self._table("mart/feedback_history", schemas.FEEDBACK_HISTORY)
         self.hourly_rejections = self._table("mart/hourly_rejections", schemas.HOURLY_REJECTIONS)
         self.quality_windows = self._table("mart/quality_windows", schemas.QUALITY_WINDOWS)
@@ -44,6 +49,7 @@ class Lake:
         self.embeddings = self._table("evaluation/embeddings", schemas.EMBEDDINGS)
         self.similarity_scores = self._table("evaluation/similarity_scores", schemas.SIMILARITY_SCORES, "batch_date")
         self.seen_vectors = self._table("evaluation/seen_vectors", schemas.SEEN_VECTORS)
+        self.seen_keys = self._table("evaluation/seen_keys", schemas.SEEN_KEYS)
         self.reposts = self._table("evaluation/reposts", schemas.REPOSTS, "first_batch")
         self.chosen_calls = self._table("evaluation/chosen_calls", schemas.JUDGE_CALLS, "batch_date")
         self.verdicts = self._table("evaluation/verdicts", schemas.VERDICTS, "batch_date")

@@ -1,34 +1,23 @@
-"""Date-partitioned output that a job can replace safely on plain files.
+"""Plain date-partitioned Parquet and JSON Lines tables. Any reader of their folders finds just the current rows."""
 
-Overwriting a partition in place loses rows when a job stops half way, cannot replace a batch with
-nothing, and cannot feed on the rows it replaces. So Spark writes each job's output to a new folder, and
-a one-line receipt, written last, says which earlier folders it stands in for::
-
-    silver/write=00000002-5f0c…/batch_date=2026-05-04/country_folder=US/part-….parquet
-    silver/_receipts/00000002-5f0c….json
-
-Output without a receipt is never read, and nothing is ever deleted here: ``superseded_folders`` lists
-what a retention policy may clear. Jobs may write different dates of one table at the same time.
-"""
-
-import json
-import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
-from functools import cache, cached_property
-from typing import NamedTuple
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsieve.functions.json_text import join_objects, other_fields
 from jobsieve.functions.text import folder_name
+from jobsieve.operators.grouping import lookup, matching, stack
 from jobsieve.schemas import Schema, ddl
-from jobsieve.sources.files import Folder
+from jobsieve.sources.overwrite import DATA_FILES, Listing, OverwrittenFolder
+
+# Some dates, where None stands for a null date. In place of the collection, None stands for all dates.
+Days = Collection[date | None] | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_EVERYTHING = "*"
 
 
 def on_dates(column: str, dates: Collection[date | None]) -> Column:
@@ -37,20 +26,13 @@ def on_dates(column: str, dates: Collection[date | None]) -> Column:
     return listed | F.col(column).isNull() if None in dates else listed
 
 
-class _Leaf(NamedTuple):
-    """A partition ``folder`` of one ``write``, and the folder of its ``day``, which may be the same."""
-
-    write: str
-    day: str
-    folder: str
-    is_current: bool
-
-
 @dataclass(frozen=True)
 class Table:
-    """Parquet files, split by ``date_column`` and then by the text column ``folder_column`` if given.
+    """Parquet files of up to ``rows_per_file``, split by ``date_column`` and the text ``folder_column`` if given.
 
-    The text column also stays inside the files, because a folder name cannot tell null from empty.
+    The text column also stays inside the files, because a folder name cannot tell null from empty. Written rows may
+    lack the ``optional`` columns. A write whose ``label`` was used before is skipped, which makes retries harmless. Of
+    two overlapping writes that replace the same rows, the later one raises.
     """
 
     spark: SparkSession
@@ -58,65 +40,97 @@ class Table:
     schema: Schema
     date_column: str | None = None
     folder_column: str | None = None
+    optional: tuple[str, ...] = ()
+    rows_per_file: int = 250_000
 
-    def read(self, dates: Collection[date | None] | None = None) -> DataFrame:
-        """The rows stored now, of all dates or of the given ones. Later writes do not affect the result."""
-        return self._load("parquet", self.schema, dates).selectExpr(*self.schema)
+    def read(self, dates: Days = None) -> DataFrame:
+        """The rows stored now, of all dates or of the given ones. Use them before they are replaced."""
+        return self._load("parquet", self.schema, self._folders(dates)).selectExpr(*self.schema)
 
-    def read_as_written(self, dates: Collection[date | None] | None = None) -> DataFrame:
+    def read_as_written(self, dates: Days = None) -> DataFrame:
         """Like ``read``, with the columns that the files really have, which an older version may have chosen."""
-        folders = self.folders(dates)
-        if not folders:
+        if not self.listing(dates).files:
             return self.read(dates)
+        folders = [f"{self.path}/{folder}" for folder in self._folders(dates)]
         written = self.spark.read.load(folders, "parquet", basePath=self.path, mergeSchema=True)
-        return written.drop("write", *(name for name in self._partitions if name not in self.schema))
+        return written.drop(*(name for name in self._partitions if name not in self.schema))
+
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The whole rows of some files of a ``listing``."""
+        return self._load("parquet", self.schema, files).selectExpr(*self.schema)
+
+    def locate(self, *columns: str, dates: Days = None) -> DataFrame:
+        """Some columns of the stored rows, with the ``file`` that holds each."""
+        file = f"substring_index(_metadata.file_path, '/', {-1 - len(self._partitions)}) AS file"
+        return self._load(self._format, self.schema, self._folders(dates)).selectExpr(*columns, file)
+
+    def listing(self, dates: Days = None) -> Listing:
+        """The files that hold the rows of the dates now."""
+        inner = [f"{self._text_partition}=*"] if self.folder_column else []
+        return self._folder.list(
+            "/".join([*([self._date_pattern(dates)] if self.date_column else []), *inner, DATA_FILES])
+        )
 
     def dates(self) -> list[date]:
         """The dates that hold rows, found without reading any."""
-        values = {leaf.day.partition("=")[2] for leaf in self._leaves(None) if leaf.is_current}
+        values = {file.partition("/")[0].partition("=")[2] for file in self.listing().files}
         return sorted(map(date.fromisoformat, values - {_NULL_PARTITION}))
 
+    def date_folder(self, day: date | None) -> str:
+        """The name of a date's folder."""
+        return f"{self.date_column}={day.isoformat() if day else _NULL_PARTITION}"
+
     def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows. A write whose ``label`` was used before is skipped, which makes retries harmless."""
-        self._write(rows, label, replaces=[])
+        """Add rows."""
+        self._folder.write(partial(self._save, rows), [], None, label)
 
-    def replace(self, rows: DataFrame, dates: Collection[date | None] | None = None, label: str | None = None) -> None:
-        """Replace the given dates, or else the whole table, even with nothing. Other dates are ignored."""
-        if dates is None:
-            self._write(rows, label, replaces=[_EVERYTHING])
-        elif dates:
-            folders = [self._date_folder(day) for day in dates]
-            self._write(rows.where(on_dates(self.date_column, dates)), label, replaces=folders)
-
-    def replace_folders(self, rows: DataFrame, label: str | None = None) -> None:
-        """Replace only the combinations of date and ``folder_column`` that occur in the rows."""
-        self._write(rows, label, replaces=None)
-
-    def folders(self, dates: Collection[date | None] | None = None) -> list[str]:
-        """The folders that hold the current rows, for this and any other Parquet or JSON reader."""
-        leaves = list(self._leaves(dates))
-        partly_replaced = {(leaf.write, leaf.day) for leaf in leaves if not leaf.is_current}
-        return sorted(
-            {
-                f"{self.path}/{leaf.write}/{leaf.folder if (leaf.write, leaf.day) in partly_replaced else leaf.day}"
-                for leaf in leaves
-                if leaf.is_current
-            }
-        )
+    def replace(
+        self, rows: DataFrame, dates: Days = None, label: str | None = None, basis: Listing | None = None
+    ) -> None:
+        """Replace the given dates, or else the whole table, even with nothing. Rows of other dates are ignored.
 
-    def superseded_folders(self) -> list[str]:
-        """The folders whose rows have been replaced. They can go once no running job reads them."""
-        history = self._leaves(None, whole_history=True)
-        return [f"{self.path}/{leaf.write}/{leaf.folder}" for leaf in history if not leaf.is_current]
+        Where the rows stem from this table, ``basis`` is a listing that covers the dates, taken before they were read.
+        """
+        if dates is not None and not dates:
+            return
+        basis = basis or self.listing(dates)
+        outgoing = {file.partition("/")[0] for file in basis.files}
+        if dates is not None:
+            rows, outgoing = rows.where(on_dates(self.date_column, dates)), outgoing & set(map(self.date_folder, dates))
+        self._folder.write(partial(self._save, rows), outgoing, basis, label)
+
+    def replace_folders(self, rows: DataFrame, named_by: DataFrame | None = None) -> None:
+        """Replace the combinations of date and ``folder_column`` that occur in ``named_by``, or else in the rows."""
+        named = (named_by or rows).select(self.date_column, folder_name(F.col(self.folder_column))).distinct().collect()
+        if named:
+            folders = {f"{self.date_folder(day)}/{self._text_partition}={name}" for day, name in named}
+            basis = self.listing({day for day, _ in named})
+            outgoing = folders.intersection(file.rpartition("/")[0] for file in basis.files)
+            self._folder.write(partial(self._save, rows), outgoing, basis, None)
+
+    def upsert(
+        self, keys: DataFrame, merge: Callable[[DataFrame], DataFrame], dates: Days = None, label: str | None = None
+    ) -> None:
+        """Replace the rows of the dates that have any of the ``keys`` by what ``merge`` makes of them; nulls are equal.
+
+        Only the key columns are scanned, and only the files that hold such rows are rewritten.
+        """
+        if self._folder.has_had(label):
+            return
+        basis, wanted = self.listing(dates), keys.distinct()
+        holders = lookup(self.locate(*keys.columns, dates=dates), wanted, keys.columns, "left_semi")
+        files = [file for (file,) in holders.select("file").distinct().collect()] if basis.files else []
+        stored = self.read_files(files)
+        touched, others = (lookup(stored, wanted, keys.columns, how) for how in ("left_semi", "left_anti"))
+        self._folder.write(partial(self._save, stack(others, merge(touched))), files, basis, label)
 
-    @cached_property
-    def _folder(self) -> Folder:
-        return Folder(self.spark, self.path)
+    @property
+    def _format(self) -> str:
+        return "parquet"
 
     @cached_property
-    def _receipt(self) -> Callable[[str], dict]:
-        """Reads a receipt by name, once: receipts never change."""
-        return cache(lambda name: json.loads(self._folder.read_text(name)))
+    def _folder(self) -> OverwrittenFolder:
+        return OverwrittenFolder(self.spark, self.path)
 
     @property
     def _partitions(self) -> Schema:
@@ -127,49 +141,38 @@ class Table:
     def _text_partition(self) -> str:
         return f"{self.folder_column.lstrip('_')}_folder"
 
-    def _date_folder(self, day: date | None) -> str:
-        return f"{self.date_column}={day.isoformat() if day else _NULL_PARTITION}"
+    def _date_pattern(self, dates: Days) -> str:
+        if dates is None:
+            return f"{self.date_column}=*"
+        return f"{{{','.join(sorted(map(self.date_folder, dates)))}}}" if dates else "no_date"
 
-    def _leaves(self, dates: Collection[date | None] | None, whole_history: bool = False) -> Iterator[_Leaf]:
-        """The folders written for the dates, newest first, and by default only as far back as any can be current."""
-        wanted = {_EVERYTHING} if dates is None else {self._date_folder(day) for day in dates}
-        replaced: set[str] = set()
-        for name in reversed(self._folder.find("_receipts/*.json")):
-            if not whole_history and (_EVERYTHING in replaced or wanted <= replaced):
-                return
-            receipt = self._receipt(name)
-            for folder in receipt["holds"]:
-                day = folder.split("/")[0]
-                if dates is None or day in wanted:
-                    yield _Leaf(receipt["write"], day, folder, replaced.isdisjoint({_EVERYTHING, day, folder}))
-            replaced.update(receipt["replaces"])
-
-    def _load(self, file_format: str, schema: Schema, dates: Collection[date | None] | None) -> DataFrame:
-        schema = {**schema, **self._partitions, "write": "string"}
-        folders = self.folders(dates)
-        if not folders:
+    def _folders(self, dates: Days) -> list[str]:
+        if dates is None:
+            return [""] if self._folder.list(DATA_FILES).files else []
+        return self._folder.list(self._date_pattern(dates)).files
+
+    def _load(self, file_format: str, schema: Schema, names: Collection[str]) -> DataFrame:
+        schema = {**schema, **self._partitions}
+        if not names:
+            schema["_metadata"] = "struct<file_path:string>"
             nulls = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in schema.items())
             return self.spark.range(0).selectExpr(*nulls).where("false")
-        return self.spark.read.load(folders, file_format, ddl(schema), basePath=self.path)
-
-    def _write(self, rows: DataFrame, label: str | None, replaces: list[str] | None) -> None:
-        receipts = self._folder.find("_receipts/*.json")
-        if label and any(name.endswith(f".{label}.json") for name in receipts):
-            return
-        name = f"{len(receipts) + 1:08d}-{uuid.uuid4().hex[:12]}"
-        write = f"write={name}"
-        self._save(rows, f"{self.path}/{write}")
-        leaves = self._folder.find("/".join([write, *(f"{column}=*" for column in self._partitions)]))
-        holds = [leaf.partition("/")[2] for leaf in leaves]
-        receipt = {"write": write, "holds": holds, "replaces": holds if replaces is None else replaces}
-        self._folder.write_text(f"_receipts/{name}{f'.{label}' if label else ''}.json", json.dumps(receipt))
+        return self.spark.read.load(
+            [f"{self.path}/{name}" for name in names], file_format, ddl(schema), basePath=self.path
+        )
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        self._arranged(rows, self.schema).write.partitionBy(*self._partitions).parquet(path)
+        self._write(self._arranged(rows, self.schema), "parquet", path)
+
+    def _write(self, rows: DataFrame, file_format: str, path: str) -> None:
+        rows.write.partitionBy(*self._partitions).save(path, file_format, maxRecordsPerFile=self.rows_per_file)
 
     def _arranged(self, rows: DataFrame, schema: Schema) -> DataFrame:
         """Rows in the stored types, shuffled so that small folders get one file and large ones many."""
-        typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.items()))
+        absent = {name for name in self.optional if name not in rows.columns}
+        typed = rows.selectExpr(
+            *(f"CAST({'NULL' if name in absent else name} AS {kind}) AS {name}" for name, kind in schema.items())
+        )
         if self.folder_column:
             typed = typed.withColumn(self._text_partition, folder_name(F.col(self.folder_column)))
         return typed.hint("rebalance", *self._partitions) if self._partitions else typed
@@ -178,30 +181,40 @@ class Table:
 class RecordTable(Table):
     """JSON Lines files of raw records, which may have fields beyond the schema.
 
-    Rows bring those fields as a JSON object in the column ``extra``. In the files they are ordinary
-    top-level fields, as the source sent them.
+    Rows bring those fields as a JSON object in the column ``extra``. In the files they are ordinary top-level fields,
+    as the source sent them. One that is named like a column is stored with ``_raw_`` before its name.
     """
 
-    def read(self, dates: Collection[date | None] | None = None, also: Schema | None = None) -> DataFrame:
+    def read(self, dates: Days = None, also: Schema | None = None) -> DataFrame:
         """The fields of the schema, and ``also`` any others that are asked for by name and type."""
         schema = {**self.schema, **(also or {})}
-        return self._load("json", schema, dates).selectExpr(*schema)
+        return self._load("json", schema, self._folders(dates)).selectExpr(*schema)
 
-    def read_whole(self, dates: Collection[date | None] | None = None) -> DataFrame:
+    def read_whole(self, dates: Days = None) -> DataFrame:
         """Like ``read``, with all other fields of each record in ``extra``."""
-        lines = self._load("text", {"value": "string"}, dates)
+        return self.read_files(self._folders(dates))
+
+    def read_files(self, files: Collection[str], ids: DataFrame | None = None) -> DataFrame:
+        """The whole records of some files. Given ``ids``, the lines of other ids are dropped before they are parsed."""
+        lines = self._load("text", {"value": "string"}, files)
+        if ids:
+            lines = matching(lines.withColumn("id", F.get_json_object("value", "$.id")), ids, ["id"])
         return lines.select(
             self.date_column,
             F.inline(F.array(F.from_json("value", ddl(self._fields)))),
             other_fields(F.col("value"), self._fields).alias("extra"),
         ).selectExpr(*self.schema, "extra")
 
+    @property
+    def _format(self) -> str:
+        return "json"
+
     @property
     def _fields(self) -> Schema:
         return {name: kind for name, kind in self.schema.items() if name != self.date_column}
 
     def _save(self, rows: DataFrame, path: str) -> None:
         known = F.to_json(F.struct(*self._fields), {"ignoreNullFields": "false"})
-        line = join_objects(other_fields(F.col("extra"), self._fields), known).alias("value")
-        lines = self._arranged(rows, {**self.schema, "extra": "string"}).select(*self._partitions, line)
-        lines.write.partitionBy(*self._partitions).text(path)
+        others = other_fields(F.col("extra"), reserved=[*self.schema, *self._partitions])
+        lines = self._arranged(rows, {**self.schema, "extra": "string"})
+        self._write(lines.select(*self._partitions, join_objects(others, known).alias("value")), "text", path)

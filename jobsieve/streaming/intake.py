@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jobsieve.functions.instants import utc_hour
 from jobsieve.operators import cleaning, raw_records
-from jobsieve.operators.grouping import prefilter, stack
+from jobsieve.operators.grouping import stack
 from jobsieve.plans.batches import dates_of
 from jobsieve.schemas import SILVER
 from jobsieve.session import concurrently
@@ -42,17 +42,22 @@ def maintain_silver(
 ) -> StreamingQuery:
     """Upsert arriving postings into their Silver batch and quarantine the invalid ones.
 
-    Silver is its own state. Only the batches that a micro-batch touches are read, and only the countries that it
-    touches in them are shuffled and rewritten.
+    Silver is its own state. A micro-batch reads only the keys of the batches that it touches, and rewrites only the
+    files that hold an earlier version of one of its postings.
     """
 
     def upsert(cleaned: DataFrame, label: str) -> None:
         arrivals = cleaning.valid(cleaned)
-        touched = prefilter(lake.silver.read(dates_of(arrivals)), arrivals, ["batch_date", "country"])
+
+        def newest(stored: DataFrame) -> DataFrame:
+            return cleaning.deduplicate(stored.unionByName(arrivals))
+
         concurrently(
             lake.spark,
             partial(lake.quarantine.append, cleaning.rejected(cleaned), label),
-            partial(lake.silver.replace_folders, cleaning.deduplicate(touched.unionByName(arrivals)), label),
+            partial(
+                lake.silver.upsert, arrivals.select(*cleaning.BATCH_POSTING_KEY), newest, dates_of(arrivals), label
+            ),
         )
 
     cleaned = cleaning.clean(bronze, rules).select(*SILVER, "rejection_reason")

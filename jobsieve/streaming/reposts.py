@@ -1,22 +1,26 @@
 """Spotting postings that repeat one of any earlier batch under a new id."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobsieve.operators.grouping import keep_highest, keep_lowest, lookup, prefilter, stack
+from jobsieve.operators.grouping import keep_highest, keep_lowest, lookup, matching, stack
 from jobsieve.schemas import REPOSTS
 from jobsieve.settings import SimilaritySettings
 from jobsieve.similarity import selections
 from jobsieve.similarity.encoders import VectorSource
-from jobsieve.similarity.hashing import hashed_links
+from jobsieve.similarity.hashing import Hashing, bucket_entries, hashed_links
 from jobsieve.similarity.vectors import pack
 from jobsieve.sources.lake import Lake
 from jobsieve.sources.scratch import materialize
 from jobsieve.streaming import runner
 
+# Hash keys are sized for the next power of this number of ids, and are worked out again only when that is outgrown.
+_GROWTH = 16
+
 
 def detect_reposts(
     silver: DataFrame,
@@ -28,15 +32,19 @@ def detect_reposts(
     """Append a finding for each new id that is close to an id first seen in a strictly earlier batch.
 
     Postings must arrive in batch order. Every id is remembered, but only the first with a given direction
-    keeps its vector and takes part in the search; later copies are found by their digest alone.
+    keeps its vector and takes part in the search; later copies are found by their digest alone. Hash keys are stored,
+    so a micro-batch hashes only its own arrivals.
     """
 
     def detect(postings: DataFrame, label: str) -> None:
         seen = lake.seen_vectors.read()
         packed = materialize(_new_ids(postings, seen, vectors, settings.dimensions))
         arrivals = materialize(_with_originals(packed, seen))
+        hashing = _fit_stored_keys(lake, seen.count() + arrivals.count(), settings)
+        keys = materialize(_hash_keys(arrivals, hashing))
         # Findings go first: once the ids are remembered, a repeated micro-batch has nothing new.
-        lake.reposts.append(_find_reposts(arrivals, seen, settings), label)
+        lake.reposts.append(_find_reposts(arrivals, keys, lake, hashing, settings), label)
+        lake.seen_keys.append(keys, label)
         lake.seen_vectors.append(arrivals, label)
 
     return runner.start(silver.where(F.col("id").isNotNull()), lake, "reposts", detect, every)
@@ -44,7 +52,7 @@ def detect_reposts(
 
 def _new_ids(postings: DataFrame, seen: DataFrame, vectors: VectorSource, dimensions: int) -> DataFrame:
     first_rows = keep_lowest(postings, ["id"], ["batch_date", "row_id"])
-    unseen = materialize(first_rows.join(prefilter(seen, postings, ["id"]), "id", "left_anti"))
+    unseen = materialize(first_rows.join(matching(seen, postings, ["id"]), "id", "left_anti"))
     dated = vectors(unseen).select("id", F.col("batch_date").alias("first_batch"), "embedding")
     return pack(dated, dimensions, sketched=True)
 
@@ -52,7 +60,7 @@ def _new_ids(postings: DataFrame, seen: DataFrame, vectors: VectorSource, dimens
 def _with_originals(packed: DataFrame, seen: DataFrame) -> DataFrame:
     """New ids with the ``original`` of their direction. Only an original keeps its vector and sketch."""
     new = packed.where(F.col("direction").isNotNull())
-    same_direction = _known(prefilter(seen, new, ["direction"]), new)
+    same_direction = _known(matching(seen, new, ["direction"]), new)
     # Within a batch a new id goes first, because only new ids are searched for.
     holders = same_direction.select("direction", F.struct("first_batch", "passive", "id").alias("original"))
     placed = lookup(new, holders.groupBy("direction").agg(F.min("original").alias("original")), ["direction"])
@@ -64,11 +72,26 @@ def _known(seen: DataFrame, new: DataFrame) -> DataFrame:
     return stack(seen.withColumn("passive", F.lit(True)), new.withColumn("passive", F.lit(False)))
 
 
-def _find_reposts(arrivals: DataFrame, seen: DataFrame, settings: SimilaritySettings) -> DataFrame:
-    points = _known(seen, arrivals).where(F.col("sketch").isNotNull()).withColumnRenamed("id", "key")
+def _fit_stored_keys(lake: Lake, ids: int, settings: SimilaritySettings) -> Hashing:
+    hashing = Hashing.sized_for(_GROWTH ** math.ceil(math.log(max(ids, 1), _GROWTH)), settings)
+    if (stored := lake.seen_keys.read().select("bits").first()) and stored.bits not in hashing.tables:
+        lake.seen_keys.replace(_hash_keys(lake.seen_vectors.read(), hashing))
+    return hashing
+
+
+def _hash_keys(vectors: DataFrame, hashing: Hashing) -> DataFrame:
+    return hashing.index(vectors.where(F.col("sketch").isNotNull()).select(F.col("id").alias("key"), "sketch"))
+
+
+def _find_reposts(
+    arrivals: DataFrame, keys: DataFrame, lake: Lake, hashing: Hashing, settings: SimilaritySettings
+) -> DataFrame:
+    new = bucket_entries(keys)
+    entries = materialize(_known(matching(bucket_entries(lake.seen_keys.read()), new, ["bucket"]), new))
+    points = stack(lake.seen_vectors.read(), arrivals).where(F.col("sketch").isNotNull())
+    vectors = points.select(F.col("id").alias("key"), "first_batch", "vector", "sketch")
     select = partial(selections.closest_earlier, settings.threshold, "first_batch")
-    sketches, vectors = points.select("key", "passive", "sketch"), points.select("key", "first_batch", "vector")
-    links = hashed_links(sketches, vectors, [], select, settings)
+    links = hashed_links(entries, vectors, [], select, hashing, settings)
     matched = lookup(
         arrivals.select("id", "first_batch", "original", F.col("original.id").alias("key")),
         keep_highest(links, ["key"], ["cosine", "other_key"]),

@@ -1,20 +1,30 @@
 """Starting a stream whose micro-batches are written to the lake exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from jobsieve.operators.grouping import lookup
 from jobsieve.sources.lake import Lake
 from jobsieve.sources.table import Table
 
 # Gets a micro-batch and a label that is the same whenever Spark repeats that micro-batch.
 BatchHandler = Callable[[DataFrame, str], None]
 
-# Each state partition writes files in every micro-batch, and a few rows per hour or day need very few of them.
-_STATE_PARTITIONS = 4
+
+def session_for_state(spark: SparkSession, partitions: int) -> SparkSession:
+    """A copy of the session for a stream that keeps its state in the given number of partitions.
+
+    Each state partition writes files in every micro-batch, so a few rows per hour or day are better off in very few.
+    Read the stream's input through this copy; the original is left as it is.
+    """
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value:
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.shuffle.partitions", partitions)
+    return own
 
 
 def start(
@@ -48,19 +58,6 @@ def keep_current(
     def upsert(changed: DataFrame, label: str) -> None:
         # Spark saves the aggregate's state only as the batch is read, so it is read even if not written.
         changed.count()
-        unchanged = lookup(table.read(), changed.select(*keys), keys, "left_anti")
-        table.replace(unchanged.unionByName(changed).hint("rebalance"), label=label)
-
-    with _capped(aggregate.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
-        return start(aggregate, lake, name, upsert, every, "update")
-
-
-@contextmanager
-def _capped(spark: SparkSession, setting: str, limit: int) -> Iterator[None]:
-    """Lower a setting for the streams started inside the block. Each takes a copy of the settings as it starts."""
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(before), limit))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+        table.upsert(changed.select(*keys), lambda _: changed, label=label)
+
+    return start(aggregate, lake, name, upsert, every, "update")

@@ -13,7 +13,7 @@ from jobsieve.judge import verdicts
 from jobsieve.operators import feedback, gold, results, rules
 from jobsieve.operators.grouping import lookup
 from jobsieve.plans.batches import dates_of
-from jobsieve.plans.evaluation import update_results
+from jobsieve.plans.ingestion import find_originals
 from jobsieve.schemas import JUDGE_CALLS
 from jobsieve.settings import PASS_MARK, LayerWeights, ScoringRules
 from jobsieve.sources.lake import Lake
@@ -38,11 +38,11 @@ def maintain_rule_scores(
     """Score arriving postings, and correct a stored score when an arrival takes over as first of its id."""
 
     def upsert(arrivals: DataFrame, label: str) -> None:
-        days = dates_of(arrivals)
-        row = ["batch_date", "row_id"]
-        kept = lake.rule_scores.read(days).select(*arrivals.columns).join(arrivals.select(*row), row, "left_anti")
-        rescored = rules.with_rule_score(rules.with_uniqueness(kept.unionByName(arrivals)), scoring)
-        lake.rule_scores.replace(rescored, days, label)
+        def rescored(namesakes: DataFrame) -> DataFrame:
+            kept = namesakes.select(*arrivals.columns).join(arrivals, ["batch_date", "row_id"], "left_anti")
+            return rules.with_rule_score(rules.with_uniqueness(kept.unionByName(arrivals)), scoring)
+
+        lake.rule_scores.upsert(arrivals.select("batch_date", "record_id"), rescored, dates_of(arrivals), label)
 
     return runner.start(rules.field_scores(silver, scoring), lake, "rule_scores", upsert, every)
 
@@ -53,24 +53,23 @@ def merge_judge_calls(
     """Set verdicts on stored results as calls are logged. A better call replaces one that came first."""
 
     def merge(arrivals: DataFrame, label: str) -> None:
-        days = dates_of(arrivals)
-        chosen = verdicts.choose_calls(lake.chosen_calls.read(days).unionByName(arrivals))
-        lake.chosen_calls.replace(chosen, days, label)
-        touched = arrivals.select(*verdicts.CALL_SUBJECT).distinct()
+        days, touched = dates_of(arrivals), arrivals.select(*verdicts.CALL_SUBJECT).distinct()
+        lake.chosen_calls.upsert(touched, lambda known: verdicts.choose_calls(known.unionByName(arrivals)), days, label)
         judged = verdicts.chosen_verdicts(lookup(lake.chosen_calls.read(days), touched, touched.columns, "left_semi"))
-        update_results(lake, days, lambda current: results.apply_verdicts(current, judged, weights))
+        lake.results.upsert(touched, lambda stored: results.apply_verdicts(stored, judged, weights), days, label)
 
     return runner.start(calls.select(*JUDGE_CALLS), lake, "judge_calls", merge, every)
 
 
 def route_low_scorers(
-    scored: DataFrame, bronze: DataFrame, lake: Lake, pass_mark: float = PASS_MARK, every: str | None = None
+    scored: DataFrame, lake: Lake, pass_mark: float = PASS_MARK, every: str | None = None
 ) -> StreamingQuery:
-    """Queue the original of each failing result as soon as it is scored."""
+    """Queue the Bronze original of each failing result as soon as it is scored."""
 
     def enqueue(failures: DataFrame, label: str) -> None:
         if not failures.isEmpty():
-            lake.queue.append(feedback.queue_records(failures, bronze, pass_mark), label)
+            originals = find_originals(lake, feedback.failing_ids(failures, pass_mark))
+            lake.queue.append(feedback.queue_records(failures, originals, pass_mark), label)
 
     return runner.start(feedback.low_scorers(scored, pass_mark), lake, "low_scorers", enqueue, every)
 

@@ -26,6 +26,8 @@ def spark():
 @pytest.fixture(scope="session")
 def tables() -> str:
     """The folder of sample tables with about 1,300 Silver postings."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -44,13 +46,14 @@ def lake(spark, tmp_path) -> Lake:
 
 @pytest.fixture
 def stop_before_commit(monkeypatch):
-    """Arms one stop: a write to the table leaves its files behind and dies before its receipt."""
+    """Arms one stop: a write to the table stages its files and dies before it moves them in."""
 
     def arm(table, after_writes: int = 0) -> None:
         write_text, countdown = Folder.write_text, iter(range(after_writes, -1, -1))
 
         def failing(folder: Folder, name: str, text: str) -> None:
-            if folder.absolute_path == table.path and next(countdown, None) == 0:
+            written = Path(folder.absolute_path, name.partition("/")[0].removeprefix("_"))
+            if written == Path(table.path) and next(countdown, None) == 0:
                 raise Stopped(table.path)
             write_text(folder, name, text)
 

@@ -1,17 +1,55 @@
+import sys
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
-from jobsieve.queries.similarity import embed_texts, embedding_text
+from jobsieve.queries.similarity import embed_texts, embedding_text, sentence_model_duplicates
 from jobsieve.similarity import encoders
 from tests.support import column, silver
 
 
-def test_stored_vectors_are_those_of_each_postings_own_text(spark, awkward):
-    expected = encoders.HashingEncoder()(column(embedding_text(spark, awkward), "text"))
-    np.testing.assert_array_equal(column(embed_texts(spark, awkward), "embedding"), expected)
-    assert expected.shape[1] == 384
+def byte_counts(width: int = 384):
+    """Loads a model, made up for the tests, that counts the bytes of a text."""
+    return lambda: lambda texts: np.array([np.bincount(list(text.encode()), minlength=width) for text in texts])
+
+
+def test_the_callers_model_encodes_each_postings_own_text_and_a_second_run_encodes_nothing(spark, awkward, lake):
+    texts = column(embedding_text(spark, awkward), "text")
+    expected = [[text.encode().count(byte) for byte in range(256)] + [0] * 128 for text in texts]
+    for load in (byte_counts(), lambda: lambda texts: 1 / 0):
+        assert column(embed_texts(spark, awkward, encoders.SentenceModel("bytes", load), lake), "embedding") == expected
+
+
+def test_a_model_of_another_width_is_refused(spark, awkward):
+    with pytest.raises((PySparkException, Py4JJavaError), match="not 384 wide"):
+        embed_texts(spark, awkward, encoders.SentenceModel("narrow", byte_counts(300)))
+
+
+def test_a_model_is_loaded_by_the_name_in_the_settings_and_the_fallback_warns(spark, monkeypatch, caplog):
+    session = spark.newSession()
+    assert encoders.configured_model(session).name == "hashed-words" and "miss reworded duplicates" in caplog.text
+
+    caplog.clear()
+    session.conf.set("spark.jobsieve.encoder.model", "mini")
+    package = SimpleNamespace(
+        SentenceTransformer=lambda name: SimpleNamespace(encode=lambda texts, **_: [name, *texts])
+    )
+    monkeypatch.setitem(sys.modules, "sentence_transformers", package)
+    assert encoders.configured_model(session).load()(["text"]) == ["mini", "text"] and not caplog.text
+
+
+def test_duplicates_follow_the_model_and_not_the_wording(spark, tmp_path):
+    postings = silver(spark, *({"title": title, "description": ""} for title in ("listen", "silent", "quacky")))
+    postings.write.parquet(f"{tmp_path}/silver_postings.parquet")
+    found = sentence_model_duplicates(spark, str(tmp_path), encoders.SentenceModel("bytes", byte_counts()))
+    assert sorted(found.select("row_id", "neighbor_row_id", "model").collect()) == [
+        (1, 2, "bytes"),
+        (2, 1, "bytes"),
+        (3, None, "bytes"),
+    ]
 
 
 def test_shared_wording_gives_close_vectors():
@@ -26,7 +64,10 @@ def test_a_text_is_encoded_once_per_model_and_in_batches(spark, lake):
         def load_encoder():
             return lambda texts: np.array([[mark, len(texts)]] * len(texts))
 
-        return column(encoders.vectors_from_model(lake.embeddings, model, load_encoder, 2)(rows), "embedding")
+        source = encoders.vectors_from_model(
+            lake.embeddings, encoders.SentenceModel(model, load_encoder, 2, dimensions=2)
+        )
+        return column(source(rows), "embedding")
 
     first = embed(silver(spark, *({"title": title} for title in "aabcde")), "one", 1)
     assert max(batch_size for _, batch_size in first) == 2 and lake.embeddings.read().count() == 5

@@ -8,10 +8,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from jobsieve.plans import ingestion
+from jobsieve.plans import daily, ingestion
 from jobsieve.queries.ingestion import bronze_lookup
+from jobsieve.session import small_frame
+from jobsieve.settings import Settings
 from jobsieve.sources import api
-from tests.support import DAY_1, column
+from tests.support import DAY_1, DAY_2, column
 
 
 def serving(records_by_country: dict, failures: int = 0) -> api.Transport:
@@ -35,7 +37,7 @@ def test_a_page_is_retried_three_times(spark):
 def test_landed_json_is_flat_stamped_and_keeps_what_bronze_has_no_column_for(spark, lake):
     record = {"id": 12, "company": {"display_name": "Acme"}, "salary_min": "50k", "category": {"tag": "it"}}
     landed = ingestion.ingest(api.daily_searches(spark, DAY_1, ["data"]), serving({"gb": [record]}), lake)
-    assert landed == {(DAY_1, "gb"): 1}
+    assert landed == [(DAY_1, "gb", 1, 0, 0)]
 
     (file,) = Path(lake.bronze.path).rglob("part-*")
     assert file.parts[-3:-1] == ("run_date=2026-05-01", "feed_folder=jobs_api.gb")
@@ -49,7 +51,62 @@ def test_a_rerun_replaces_only_the_countries_that_brought_records(spark, lake):
     searches = api.daily_searches(spark, DAY_1, ["data"])
     ingestion.ingest(searches, serving({"gb": [{"id": "old gb"}], "us": [{"id": "old us"}] * 2}), lake)
     ingestion.ingest(searches, serving({"us": [{"id": "new us"}]}), lake)
-    assert sorted(lake.bronze.read().select("row_id", "id").collect()) == [(1, "old gb"), (2, "new us")]
+    assert column(lake.bronze.read(), "id") == ["old gb", "new us"]
+
+    ingestion.ingest(api.daily_searches(spark, DAY_2, ["data"]), serving({"us": [{"id": "next day"}]}), lake)
+    assert len(set(column(lake.bronze.read(), "row_id"))) == 3
+
+
+def test_a_rerun_with_a_tighter_age_limit_replaces_the_date_in_every_layer(spark, lake):
+    posted = ["2026-04-10T00:00:00Z", "2026-04-10T00:59:59+01:00", 20260501, None]
+    transport = serving(
+        {"us": [{"id": "1", "title": "SQL", "description": "Query", "created": when} for when in posted]}
+    )
+
+    def run(limit):
+        searches = api.daily_searches(spark, DAY_1, ["data"], ["us"])
+        return daily.ingest_and_process(searches, transport, lake, Settings(max_age_days=limit)).collect()
+
+    assert run(21) == [(DAY_1, "US", 4, 2, 1, 1, 0, 1, 1)] and lake.mart_skills.dates() == [DAY_1]
+    assert run(20) == [(DAY_1, "US", 4, 2, 2, 0, 0, 0, 0)]
+    assert [table.dates() for table in (lake.bronze, lake.silver, lake.gold_skills, lake.mart_skills)] == [[]] * 4
+
+
+def delivered(spark, files: dict[str, str]):
+    rows = ({"object_key": key, "content": content} for key, content in files.items())
+    return small_frame(spark, rows, {"object_key": "string", "content": "string"})
+
+
+def test_a_late_file_adds_to_its_date_and_loses_ties_by_its_name(spark, lake):
+    def postings(**salaries):
+        return json.dumps(
+            [{"id": name, "title": "Cook", "description": "Soup", "salary_min": pay} for name, pay in salaries.items()]
+        )
+
+    daily.restate(
+        delivered(spark, {"s/us/2026-05-01-2.json": postings(a=10), "s/us/2026-05-02.json": postings(c=5)}), lake
+    )
+    other_day = [table.listing([DAY_2]) for table in (lake.bronze, lake.silver, lake.mart_metrics)]
+    late = delivered(spark, {"s/us/2026-05-01-1.json": postings(a=1000, b=20), "2026-05-02/undated.json": "[]"})
+    ingestion.import_files(late, lake)
+    assert daily.restate(late, lake).skipped.collect() == [("2026-05-02/undated.json", False)]
+    assert sorted(lake.mart_metrics.read().select("job_count", "avg_salary_min").collect()) == [(1, 5), (2, 15)]
+    assert lake.bronze.read().count() == 4
+    assert other_day == [table.listing([DAY_2]) for table in (lake.bronze, lake.silver, lake.mart_metrics)]
+
+
+def test_fields_named_like_columns_and_all_digits_of_numbers_survive_landing(spark, lake):
+    fields = '"row_id":"own","bronze_key":7,"_position":[1e400],'
+    fields += '"_raw_row_id":1.10,"exact":12345678901234567890.123456789'
+    ingestion.import_files(delivered(spark, {"s/us/2026-05-01.json": f"[{{{fields}}}]"}), lake)
+    assert json.loads(lake.bronze.read_whole().first().extra, parse_float=str) == {
+        "_raw_row_id": "own",
+        "_raw_bronze_key": 7,
+        "_raw__position": ["1e400"],
+        "_raw__raw_row_id": "1.10",
+        "exact": "12345678901234567890.123456789",
+        "_position": 0,
+    }
 
 
 def test_the_http_transport_reports_refusals_and_timeouts_and_backs_off(monkeypatch):

@@ -10,13 +10,16 @@ import pytest
 from jobsieve import schemas
 from jobsieve.plans import daily, evaluation, feedback, gold
 from jobsieve.plans.batches import DateRange, MissingBatchError
+from jobsieve.plans.release import release_postings
 from jobsieve.plans.silver import backfill, build_silver, upsert_current
-from jobsieve.queries import evaluation_sql
+from jobsieve.queries import evaluation_sql, rules_sql
+from jobsieve.queries.rules import results_to_mart
 from jobsieve.queries.stand_ins import given_vectors, logged_providers
 from jobsieve.session import small_frame
 from jobsieve.similarity.encoders import vectors_from_words
 from jobsieve.sources import api
 from jobsieve.sources.dataset import load
+from jobsieve.sources.scratch import materialize
 from tests.awkward import DAYS
 from tests.support import DAY_1, DAY_2, DAY_3, Stopped, assert_same_rows, bronze, column, silver, sql_result
 
@@ -69,11 +72,56 @@ def test_the_mart_takes_its_own_types_and_loses_skills_that_are_gone(spark, lake
     gold.load_mart(lake, gold.build_gold(silver(spark, {"title": "Java"}, {"title": "AWS", "batch_date": DAY_2}), lake))
     gold.load_mart(lake, gold.build_gold(silver(spark, {}), lake))
     assert column(lake.mart_skills.read(), "skill", "batch_date") == ["aws"]
-    assert column(lake.mart_metrics.read(), "avg_salary_min", "batch_date") == [Decimal("90000.00")] * 2
+    assert column(lake.mart_metrics.read(), "avg_salary_min", "batch_date") == [90_000] * 2
     with pytest.raises(MissingBatchError):
         gold.load_mart(lake, DAY_3)
 
 
+def test_the_mart_holds_any_salary_that_gold_does(spark, lake):
+    gold.load_mart(
+        lake, gold.build_gold(silver(spark, {"salary_min": 2.0**36}, {"salary_min": 2.0**127, "country": "ZZ"}), lake)
+    )
+    assert column(lake.mart_metrics.read(), "avg_salary_min", "country") == [2.0**36, 2.0**127]
+
+
+def test_result_ids_rise_over_all_dates_and_loads_even_where_row_ids_start_over(spark, lake):
+    postings = silver(spark, {}, {"row_id": 1, "batch_date": DAY_2})
+    evaluation.run_rules(postings, lake)
+    first = column(lake.results.read(), "result_id", "batch_date")
+    evaluation.run_rules(postings, lake, DAY_2)
+    second = column(lake.results.read(), "result_id", "batch_date")
+    assert first[0] == second[0] != first[1] and second[1] > max(first)
+
+
+def test_loading_rule_scores_keeps_the_results_that_they_do_not_replace(spark, awkward):
+    found = results_to_mart(spark, awkward).cache()
+    added = found.where("kept_id IS NULL")
+    assert_same_rows(added.drop("kept_id", "result_id").toArrow(), sql_result(rules_sql.RULE_RESULTS, awkward))
+    stays = "heuristic_score IS NULL OR batch_date NOT IN (SELECT batch_date FROM silver_postings)"
+    before = sql_result(f"SELECT result_id, {stays} AS stays FROM evaluation_results ORDER BY 1", awkward).to_pandas()
+    assert column(found.where("row_id IS NULL"), "kept_id", "result_id") == list(before[before["stays"]]["result_id"])
+    new_ids = column(added, "result_id")
+    assert len(set(new_ids)) == len(new_ids) and min(new_ids) > before["result_id"].max()
+
+
+def test_only_released_postings_are_served_and_a_rescoring_can_take_them_back(spark, lake):
+    def scored(*scores):
+        rows = (
+            {"result_id": n, "record_id": str(n), "composite_score": Decimal(score)}
+            for n, score in enumerate(scores, 1)
+        )
+        return small_frame(spark, ({**row, "batch_date": DAY_1, "country": "US"} for row in rows), schemas.RESULTS)
+
+    postings = silver(spark, {"title": "Java"}, {"title": "AWS"}, {"title": "SQL"})
+    release_postings(postings, scored("60", "59.99"), lake)
+    assert column(lake.held.read(), "decision") == ["failed", "unscored"]
+    assert column(lake.mart_skills.read(), "skill", "skill") == ["java"]
+    release_postings(postings, scored("0"), lake, DAY_1)
+    assert [
+        table.dates() for table in (lake.released, lake.mart_skills, lake.mart_metrics, lake.mart_quality)
+    ] == [[]] * 4
+
+
 def test_gold_with_other_columns_is_not_loaded(spark, lake):
     gold.build_gold(silver(spark, {}), lake)
     renamed = lake.gold_metrics.read().withColumnRenamed("ingestion_date", "posted_date")
@@ -101,12 +149,12 @@ def test_layers_run_apart_or_together_and_after_a_stop_give_the_same_results(spa
         evaluation.run_similarity(postings, lake, vectors, DAY_1)
     (summary,) = evaluation.run_similarity(postings, lake, vectors, DAY_1)
     evaluation.run_judge(postings, lake, [], DAY_1)
-    apart = lake.results.read().drop("evaluated_at")
+    apart = materialize(lake.results.read().drop("evaluated_at", "result_id"))
     assert summary.flagged == 2
-    assert column(apart, "composite_score", "result_id") == [Decimal("57.5"), Decimal("57.5"), Decimal("82.5"), 100]
+    assert column(apart, "composite_score") == [Decimal("57.5"), Decimal("57.5"), Decimal("82.5"), 100]
 
     evaluation.run_all_layers(postings, lake, vectors, [], DAY_1)
-    assert_same_rows(lake.results.read().drop("evaluated_at").toArrow(), apart.toArrow())
+    assert_same_rows(lake.results.read().select(apart.columns).toArrow(), apart.toArrow())
 
 
 def test_feedback_stores_everything_before_it_alerts_and_a_rerun_doubles_no_record(spark, lake):

@@ -78,14 +78,43 @@ def test_a_failed_call_falls_back_but_an_unusable_reply_is_final(spark, tmp_path
     assert (count(tmp_path / "local"), count(tmp_path / "hosted")) == (4, 2)
 
 
-def test_a_dead_provider_is_left_alone_for_a_while(spark, tmp_path):
-    dead = LiveProvider("local", model(tmp_path, refuses=""), tasks=1, threads=1, max_failures=3)
-    assert {row.provider for row in ask(to_requests(silver(spark, *[{}] * 20)), [dead]).collect()} == {"none"}
-    assert count(tmp_path) == 3
+def test_a_dead_provider_is_asked_about_every_posting_with_growing_pauses(spark, tmp_path):
+    dead = LiveProvider(
+        "local", model(tmp_path, refuses=""), tasks=1, threads=1, max_failures=3, first_pause_seconds=0.2
+    )
+    assert {row.provider for row in ask(to_requests(silver(spark, *[{}] * 8)), [dead]).collect()} == {"none"}
+    times = sorted(call.stat().st_mtime for call in tmp_path.iterdir())
+    assert len(times) == 8 and times[3] - times[2] > 0.15 and times[6] - times[5] > 0.35
+
+
+def test_a_provider_that_recovers_from_an_outage_answers_all_other_postings(spark, lake, tmp_path):
+    calls = tmp_path / "calls"
+    healthy = model(calls)
+
+    def recovering(prompt: str) -> str:
+        reply = healthy(prompt)
+        if len(list(calls.iterdir())) <= 20:
+            raise ConnectionError
+        return reply
+
+    provider = LiveProvider("local", recovering, tasks=1, threads=1, first_pause_seconds=0.01)
+    judged = judge_postings(silver(spark, *[{}] * 200), lake, [provider], [DAY_1], JudgeSettings(sample_size=None))
+    assert dict(judged.groupBy("llm_score").count().collect()) == {50: 20, 90: 180}
+
+
+@pytest.mark.parametrize("postings", [60, 600])
+def test_a_stop_loses_the_calls_of_one_installment_whatever_the_size(
+    spark, lake, tmp_path, stop_before_commit, postings
+):
+    rows, settings = silver(spark, *[{}] * postings), JudgeSettings(sample_size=None, installment_size=20)
+    stop_before_commit(lake.verdicts, after_writes=1)
+    with pytest.raises(Stopped):
+        judge_postings(rows, lake, [LiveProvider("local", model(tmp_path / "calls"), tasks=1)], [DAY_1], settings)
+    assert 0 < count(tmp_path / "calls") - lake.verdicts.read().count() < 2 * settings.installment_size
 
 
 def test_a_restart_asks_only_for_what_has_no_stored_verdict(spark, lake, tmp_path, stop_before_commit):
-    rows, settings = silver(spark, *[{}] * 30), JudgeSettings(sample_size=None, installments=3)
+    rows, settings = silver(spark, *[{}] * 30), JudgeSettings(sample_size=None, installment_size=10)
     stop_before_commit(lake.verdicts, after_writes=1)
     with pytest.raises(Stopped):
         judge_postings(rows, lake, [LiveProvider("local", model(tmp_path / "before"))], [DAY_1], settings)

@@ -1,5 +1,6 @@
 from datetime import UTC, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from jobsieve.judge.providers import LiveProvider
@@ -8,43 +9,84 @@ from jobsieve.plans.feedback import import_queue
 from jobsieve.queries import feedback, feedback_sql
 from jobsieve.similarity.encoders import vectors_from_words
 from jobsieve.sources.dataset import load
-from tests.support import DAY_3, bronze, column, silver, sql_result
+from tests.support import DAY_1, DAY_2, DAY_3, Stopped, bronze, column, silver, sql_result
 
+# The judge and its replies are made up for the tests.
+JUDGE = LiveProvider("local", lambda prompt: '{"score": 0}' if "Spam" in prompt else '{"score": 70}', tasks=1)
+BAKER = {"title": "Baker", "description": "Knead dough"}
 
-def test_cycles_go_on_while_the_queue_shrinks(spark, lake):
+
+@pytest.fixture
+def queued(spark, lake):
+    """A lake whose queue holds one record for each way to end up, and whose Silver holds a baker's posting."""
     records = bronze(
         spark,
         {"title": None},
         {"id": "stale"},
+        {"title": "Senior SQL Cook", "description": "Soup", "extra": '{"perk":"tea"}'},
         {},
         {"company": None, "location": None},
+        BAKER,
         {"title": "Spam", "description": "Buy now", "company": None, "location": None},
         {"id": "closed"},
     )
     envelope = {
         "queue_key": F.col("row_id").cast("string"),
         "_feedback_date": F.lit("2026-05-01"),
-        "_reprocessing_status": F.when(F.col("id") == "closed", "done").otherwise("pending"),
+        "_reprocessing_status": F.when(F.col("id") != "closed", "pending"),
         **{name: F.lit(None) for name in ("_failure_scores", "_rejection_reasons", "_original_bronze_key")},
     }
     import_queue(records.withColumns(envelope), lake)
-    newer = silver(spark, {"id": "stale", "ingested_at": datetime(2026, 5, 2, tzinfo=UTC)})
-    # The judge and its replies are made up for the test.
-    judge = LiveProvider("local", lambda prompt: '{"score": 0}' if "Spam" in prompt else '{"score": 70}', tasks=1)
+    lake.silver.replace(silver(spark, {**BAKER, "id": "stale", "ingested_at": datetime(2026, 5, 2, tzinfo=UTC)}))
+    return lake
+
+
+def test_duplicates_of_each_other_and_of_silver_stay_rerouted(queued):
+    models = vectors_from_words(queued.embeddings), [JUDGE]
+    assert reprocessing.reprocess_until_stable(queued.silver.read(), queued, *models, DAY_3) == [5, 4, 4]
+    final = reprocessing.final_outcomes(queued.reprocessing_trail.read())
+    assert column(final, "outcome", "queue_key") == ["quarantined", "superseded", "recovered", *["rerouted"] * 4]
+    assert column(final, "cycle", "queue_key") == [0, 0, 1, 2, 2, 2, 2]
+    assert column(final, "similarity_score", "queue_key") == [None, None, 100, 0, 0, 0, 100]
+    assert [table.read().count() for table in (queued.reprocessing_trail, queued.verdicts, queued.queue)] == [11, 5, 8]
+
 
-    sizes = reprocessing.reprocess_until_stable(newer, lake, vectors_from_words(lake.embeddings), [judge], DAY_3)
-    assert sizes == [3, 2, 1, 1]
-    final = reprocessing.final_outcomes(lake.reprocessing_trail.read())
-    assert column(final, "outcome", "queue_key") == ["quarantined", "superseded", "recovered", "recovered", "rerouted"]
-    assert column(final, "cycle", "queue_key") == [0, 0, 1, 2, 3]
-    assert [table.read().count() for table in (lake.reprocessing_trail, lake.verdicts, lake.queue)] == [8, 3, 6]
+def test_a_recovered_record_is_published_once_through_a_stop_and_a_second_run(queued, stop_before_commit):
+    def close_loop():
+        return reprocessing.close_loop(queued, vectors_from_words(queued.embeddings), [JUDGE])
 
+    stop_before_commit(queued.queue)
+    with pytest.raises(Stopped):
+        close_loop()
+    assert [close_loop(), close_loop()] == [DAY_2, DAY_3]
 
-def test_every_pending_record_gets_one_outcome_that_fits_its_score(spark, awkward):
-    outcomes = feedback.reprocess_until_stable(spark, awkward).collect()
-    pending = load(spark, awkward, "reprocessing_queue").where("_reprocessing_status = 'pending'")
+    assert sorted(queued.silver.read().select("batch_date", "title").collect()) == [
+        (DAY_1, "Baker"),
+        (DAY_2, "Senior SQL Cook"),
+    ]
+    assert queued.results.read().select("batch_date", "record_id", "composite_score").collect() == [(DAY_2, "3", 89.5)]
+    assert queued.mart_skills.read().select("batch_date", "skill").collect() == [(DAY_2, "sql")]
+    queue = queued.queue.read_whole()
+    assert column(queue, "_reprocessing_status") == ["pending", "done", "done", *["pending"] * 4, None]
+    assert column(queue, "extra")[2] == queued.bronze.read_whole().first().extra == '{"perk":"tea"}'
+    assert dict(queued.reprocessing_trail.read().groupBy("batch_date").count().collect()) == {DAY_2: 11, DAY_3: 5}
+
+
+def test_every_pending_record_gets_one_outcome_that_fits_its_score_and_its_place_in_the_queue(spark, tables):
+    outcomes = feedback.reprocess_until_stable(spark, tables).collect()
+    pending = load(spark, tables, "reprocessing_queue").where("_reprocessing_status = 'pending'")
     assert sorted(row.queue_key for row in outcomes) == column(pending, "queue_key", "queue_key")
     scored = [row for row in outcomes if row.cycle > 0]
-    newest = sql_result(feedback_sql.MERGED_POSTINGS, awkward)["queue_key"].drop_null()
+    newest = sql_result(feedback_sql.MERGED_POSTINGS, tables)["queue_key"].drop_null()
     assert {row.queue_key for row in scored} == set(newest.to_pylist())
-    assert all(row.outcome == ("recovered" if row.composite_score >= 60 else "rerouted") for row in scored)
+    for row in scored:
+        passes = row.composite_score >= 60 and row.similarity_score in (None, 100)
+        assert row.outcome == ("recovered" if passes else "rerouted")
+
+    queue = {row.queue_key: row for row in feedback.close_feedback_loop(spark, tables).collect()}
+    statuses = dict(load(spark, tables, "reprocessing_queue").select("queue_key", "_reprocessing_status").collect())
+    closed = {row.queue_key: "done" for row in outcomes if row.outcome in ("recovered", "superseded")}
+    assert {key: row.status for key, row in queue.items()} == statuses | closed
+    recovered = {row.queue_key: row.composite_score for row in outcomes if row.outcome == "recovered"}
+    assert {key: row.composite_score for key, row in queue.items() if row.published} == recovered != {}
+    assert all(row.job_count > 0 if row.published else row[4:] == (None,) * 6 for row in queue.values())

@@ -51,11 +51,24 @@ def test_a_hot_key_is_split_when_rows_look_up_their_own_aggregate(spark):
     assert "skew=true" in final_plan(grouping.lookup(rows, rows.groupBy("key").count(), ["key"]))
 
 
-def test_the_prefilter_drops_strangers_and_never_a_match_even_when_full(skewed, monkeypatch):
+def test_wanted_keys_are_broadcast_only_up_to_their_bound(skewed, monkeypatch):
     wanted = skewed.where("id < 500").selectExpr("int(id) AS id")
-    assert grouping.prefilter(skewed, wanted, ["id"]).count() == 500
-    monkeypatch.setattr(grouping, "FILTER_WORDS", 4)
-    assert grouping.prefilter(skewed, wanted, ["id"]).where("id < 500").count() == 500
+    assert grouping.matching(skewed, wanted, ["id"]).count() == 500
+    monkeypatch.setattr(grouping, "BROADCAST_KEYS", 499)
+    unfiltered = grouping.matching(skewed, wanted, ["id"])
+    assert unfiltered.where("id < 500").count() == 500 and "Broadcast" not in final_plan(unfiltered)
+
+
+def test_a_hot_key_and_null_keys_gain_their_wide_rows_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "ROWS_PER_KEY", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    rows = session.range(3000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    joined = grouping.attach(rows, session.range(2000).selectExpr("id AS key", "-id AS wide"), "key", spread_by="id")
+    found = joined.withColumn("task", F.spark_partition_id()).fillna(-1, "key").toPandas()
+    assert len(found) == 3000 and (found["wide"].notna() == found["key"].between(0, 1999)).all()
+    assert found.groupby(["key", "task"]).size().max() < 400
 
 
 def test_quantiles_are_exact(skewed):

@@ -12,13 +12,13 @@ from jobsieve.queries.stand_ins import given_vectors
 from jobsieve.session import small_frame
 from jobsieve.settings import SimilaritySettings
 from jobsieve.similarity import clusters, encoders, scores, search, selections
+from jobsieve.similarity.cells import Cells
 from jobsieve.similarity.hashing import HashTables
-from jobsieve.similarity.regions import Regions
 from jobsieve.sources.dataset import load
-from tests.support import DAY_1, assert_same_rows, silver, sql_result, true_cosines
+from tests.support import DAY_1, DAY_2, assert_same_rows, silver, sql_result, true_cosines
 
 SMALL_BLOCKS = SimilaritySettings(dimensions=48, block_size=100)
-HASHED = replace(SMALL_BLOCKS, approximate=True, hash_above=0, crowded_bucket=60)
+HASHED = replace(SMALL_BLOCKS, approximate=True, crowded_bucket=60)
 
 
 @pytest.fixture(scope="module")
@@ -91,11 +91,27 @@ def test_a_family_of_duplicates_gives_few_links_per_point(postings, matrix, sele
     assert links.count() < 2 * len(matrix)
 
 
-def test_regions_save_work_where_there_are_topics(postings):
+def test_vectors_visit_few_cells_where_there_are_topics(postings):
     points = search.batch_vectors(*postings, SMALL_BLOCKS).points()
-    bit_sets = np.array(points.select(Regions.learn(points, 0.92).of(F.col("vector"))).collect())
-    sizes = (bit_sets >> np.arange(63) & 1).sum(axis=0)
-    assert (sizes**2).sum() < len(bit_sets) ** 2 / 2
+    cells = Cells.learn(points, 12)
+    placed = cells.spread(points.withColumns({"home": cells.home(F.col("vector")), "floor": F.lit(0.92)}))
+    hosts, visitors = np.array(
+        placed.groupBy("cell").agg(F.count_if(~F.col("passive")), F.count_if("passive")).collect()
+    ).T[1:]
+    assert (hosts * (hosts + 2 * visitors)).sum() < hosts.sum() ** 2 / 2
+
+
+def test_what_hashing_finds_depends_neither_on_other_batches_nor_on_how_buckets_are_grouped(spark, postings, cosines):
+    def pairs(rows, **changes):
+        settings = replace(HASHED, recall=0.5, **changes)
+        found = search.close_pairs(search.batch_vectors(rows, postings[1], settings), settings)
+        return set(found.where(F.col("batch_date") == DAY_1).select("key_a", "key_b").collect())
+
+    batch = postings[0].where("row_id < 300")
+    with_a_large_one = batch.union(silver(spark, *[{"batch_date": DAY_2, "id": "1"}] * 9000))
+    alone = pairs(batch)
+    assert alone == pairs(with_a_large_one, crowded_bucket=3)
+    assert 0 < len(alone) < np.triu(cosines[:300, :300] >= 0.92).sum()
 
 
 def test_a_graph_too_large_for_one_task_is_contracted_first(spark):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from jobsieve.plans.ingestion import import_postings
 from jobsieve.queries import streams_sql
 from jobsieve.queries.stand_ins import given_vectors
 from jobsieve.settings import SimilaritySettings
@@ -16,7 +17,8 @@ from jobsieve.sources.dataset import load
 from jobsieve.sources.lake import Lake
 from jobsieve.streaming import intake, reposts, scoring
 from jobsieve.streaming.replay import replay_in_order, split
-from tests.support import DAY_2, assert_same_rows, bronze, column, silver, sql_result
+from jobsieve.streaming.runner import session_for_state
+from tests.support import DAY_2, assert_same_rows, bronze, silver, sql_result
 
 
 def restarting(start):
@@ -60,11 +62,12 @@ def test_silver(spark, awkward, check_restart):
     check_restart(deliveries, intake.maintain_silver, "quarantine", "silver")
 
 
-def test_silver_rewrites_only_the_countries_that_arrive(spark, lake):
-    deliveries = [bronze(spark, {}, {"_country": "gb"}), bronze(spark, {"row_id": 3})]
-    replay_in_order(deliveries, partial(intake.maintain_silver, lake=lake))
-    assert column(lake.silver.read(), "row_id") == [2, 3]
-    assert [folder.rpartition("=")[2] for folder in lake.silver.superseded_folders()] == ["US"]
+def test_a_stream_sets_its_state_partitions_in_a_session_of_its_own(spark):
+    tuned = spark.newSession()
+    tuned.conf.set("spark.sql.session.timeZone", "Europe/Vienna")
+    own = session_for_state(tuned, 2)
+    assert [session.conf.get("spark.sql.shuffle.partitions") for session in (own, tuned)] == ["2", "4"]
+    assert own.conf.get("spark.sql.session.timeZone") == "Europe/Vienna"
 
 
 def test_rejection_windows(spark, awkward, check_restart):
@@ -95,15 +98,15 @@ def test_judge_calls(spark, awkward, check_restart):
 
 def test_feedback_routing(spark, awkward, check_restart):
     deliveries = split(load(spark, awkward, "evaluation_results"), "result_id", 2)
-    route = partial(scoring.route_low_scorers, bronze=load(spark, awkward, "bronze_postings"))
-    check_restart(deliveries, route, "queue")
+    land = partial(import_postings, load(spark, awkward, "bronze_postings"))
+    check_restart(deliveries, scoring.route_low_scorers, "queue", prepare=land)
 
 
 def test_reposts_with_every_bucket_crowded(spark, awkward, check_restart):
     postings = load(spark, awkward, "silver_postings")
     # The second delivery begins in the middle of a batch.
     early = F.struct("batch_date", "row_id") < F.struct(F.lit(date(2026, 3, 1)), F.lit(100).cast("bigint"))
-    settings = SimilaritySettings(hash_above=0, crowded_bucket=1, block_size=16)
+    settings = SimilaritySettings(crowded_bucket=1, block_size=16)
     detect = partial(reposts.detect_reposts, vectors=given_vectors(spark, awkward), settings=settings)
     check_restart([postings.where(early), postings.where(~early)], detect, "reposts", "seen_vectors")
 

@@ -1,11 +1,17 @@
 import json
+from dataclasses import replace
 from pathlib import Path
 
+import duckdb
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from jobsieve import schemas
+from jobsieve.plans.evaluation import run_rules, update_results
 from jobsieve.sources import scratch
+from jobsieve.sources.files import Folder
+from jobsieve.sources.overwrite import ConcurrentWriteError
 from tests.support import DAY_1, DAY_2, Stopped, bronze, column, silver
 
 
@@ -22,8 +28,65 @@ def test_replacing_a_date_drops_all_its_folders_and_no_other_date(spark, lake):
     lake.silver.replace(silver(spark), [DAY_1])
     assert column(lake.silver.read(), "row_id") == [3]
     assert lake.silver.dates() == [DAY_2]
-    superseded = lake.silver.superseded_folders()
-    assert len(superseded) == 3 and all(Path(folder).is_dir() for folder in superseded)
+    assert len(list(Path(lake.root, "silver/_postings/replaced").rglob("part-*"))) == 3
+
+
+def test_other_readers_find_exactly_the_current_rows_after_reruns(spark, lake):
+    for _ in range(2):
+        lake.silver.replace(silver(spark, {}, {"country": "GB"}, {}), [DAY_1])
+    assert column(spark.read.parquet(lake.silver.path), "row_id") == [1, 2, 3]
+    assert duckdb.sql(
+        f"SELECT count(*), min(batch_date) FROM '{lake.silver.path}/**/*.parquet'"
+    ).fetchall() == [(3, DAY_1)]
+
+
+def test_a_read_asks_the_file_system_no_more_after_many_writes(spark, lake, monkeypatch):
+    find, seen, costs = Folder.find, [], []
+    monkeypatch.setattr(Folder, "find", lambda *arguments: seen.extend(found := find(*arguments)) or found)
+    for _ in range(3):
+        lake.silver.replace(silver(spark, {}))
+        seen.clear()
+        lake.silver.read(lake.silver.dates())
+        costs.append(len(seen))
+    assert costs == [costs[0]] * 3
+
+
+def test_of_two_overlapping_updates_the_later_one_raises(spark, lake):
+    run_rules(silver(spark, {}), lake)
+
+    def slow_update(stored):
+        read = scratch.materialize(stored)
+        update_results(lake, [DAY_1], lambda rows: rows.withColumn("llm_score", F.lit(90)))
+        return read.withColumn("similarity_score", F.lit(1))
+
+    with pytest.raises(ConcurrentWriteError):
+        update_results(lake, [DAY_1], slow_update)
+    assert lake.results.read().select("llm_score", "similarity_score").collect() == [(90, None)]
+
+
+@pytest.mark.parametrize("moves_made", [1, 2, 4, 5])
+def test_a_write_that_stops_between_its_renames_is_finished_by_the_next_reader(spark, lake, monkeypatch, moves_made):
+    lake.silver.replace(silver(spark, {}, {"batch_date": DAY_2}))
+    move, countdown = Folder.move, iter(range(moves_made, -1, -1))
+
+    def failing(*arguments):
+        if next(countdown, None) == 0:
+            raise Stopped
+        move(*arguments)
+
+    monkeypatch.setattr(Folder, "move", failing)
+    with pytest.raises(Stopped):
+        lake.silver.replace(lake.silver.read().withColumn("city", F.lit("new")))
+    assert column(lake.silver.read(), "city") == ["new", "new"]
+
+
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, lake):
+    table = replace(lake.silver, rows_per_file=2)
+    table.replace(silver(spark, *[{}] * 7, {"id": None}))
+    before, changed = set(table.listing().files), silver(spark, {"row_id": 9, "id": None}, {"row_id": 10, "id": "new"})
+    table.upsert(changed.select("id"), lambda _: changed)
+    assert column(table.read(), "row_id") == [*range(1, 8), 9, 10]
+    assert len(before - set(table.listing().files)) == 1
 
 
 def test_any_country_survives_being_a_folder(spark, lake):
@@ -58,9 +121,10 @@ def test_records_are_stored_flat_and_come_back_whole(spark, lake):
     rows = bronze(spark, {"extra": '{\n "tags": ["a"], "title": "shadow"}', "salary_max": float("inf")})
     lake.bronze.append(rows.withColumn("_feed", F.lit("import")))
     (stored,) = (json.loads(file.read_text()) for file in Path(lake.bronze.path).rglob("part-*"))
-    assert (stored["title"], stored["tags"]) == ("Data Engineer", ["a"])
+    assert (stored["title"], stored["_raw_title"], stored["tags"]) == ("Data Engineer", "shadow", ["a"])
     record = lake.bronze.read_whole().first()
-    assert (record.extra, record.salary_max, record.run_date) == ('{"tags":["a"]}', float("inf"), DAY_1)
+    assert (record.salary_max, record.run_date) == (float("inf"), DAY_1)
+    assert record.extra == '{"tags":["a"],"_raw_title":"shadow"}'
 
 
 def test_conforming_rejects_other_columns(spark):
@@ -68,6 +132,11 @@ def test_conforming_rejects_other_columns(spark):
         schemas.conform(spark.range(1).toDF("posted_date"), {"ingestion_date": "date"})
 
 
+def test_conforming_never_turns_a_value_into_null(spark):
+    with pytest.raises(SparkRuntimeException, match="share does not fit"):
+        schemas.conform(spark.range(1000, 1001).toDF("share"), {"share": "decimal(5,2)"}).collect()
+
+
 def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert scratch.scratch_folder(spark, "test").startswith(scratch.checkpoint_root(spark))
 
