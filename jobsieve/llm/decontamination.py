@@ -64,7 +64,7 @@ def _rows_with_matches(
     rows = docs.select(F.struct("*").alias("row"), F.array().cast(_MATCHES).alias("matches"))
     for shard in range(shards):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).toArrow()
-        index = PieceIndex(part["item_id"].to_pylist(), part["text"].combine_chunks(), error_rate, min_words)
+        index = PieceIndex(part, alphabet(digits=True), error_rate, min_words)
         found = batched(index.search, f"matches {_MATCHES}", F.col("row")[text_col].cast("string"))["matches"]
         rows = (materialize(rows) if shard else rows).withColumn("matches", F.concat("matches", found))
     return rows.withColumn("matches", F.sort_array("matches"))
@@ -73,9 +73,9 @@ def _rows_with_matches(
 class PieceIndex:
     """The pieces of some items by length and hash, with the item and the offset that each comes from."""
 
-    def __init__(self, ids: Sequence[int | None], texts: pa.Array, error_rate: float, min_words: int):
-        self._ids, self._units = ids, alphabet(digits=True)
-        words = plain_words(texts, self._units)
+    def __init__(self, items: pa.Table, units: np.ndarray, error_rate: float, min_words: int):
+        self._ids, self._units = items["item_id"].to_pylist(), units
+        words = plain_words(items["text"].combine_chunks(), units)
         self._words, self._bounds, self._sizes = words.hashes(), words.bounds, words.counts
         self._budgets = np.floor(self._sizes * error_rate + 1e-9).astype(np.int64)
 

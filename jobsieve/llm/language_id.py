@@ -11,12 +11,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.llm.arrays import bounds_of, count_distinct, enumerate_rows, reduce_rows
 from jobsieve.llm.frames import MEGABYTE, batched, sliced, text_of
 from jobsieve.llm.texts import SPACE, alphabet, spell
+from jobsieve.operators.grouping import first_per_group
 
 UNDETERMINED = "und"
 # Profiles travel to every task. This is more than there are written languages.
@@ -52,11 +53,9 @@ def learn_profiles(
             yield pa.record_batch({"lang": languages.dictionary.take(language), "gram": grams, "n": counts})
 
     labelled = docs.select(text_of(lang_col).alias("lang"), text_of(text_col).alias("text")).dropna()
-    counts = labelled.mapInArrow(
-        count, "lang string, gram long, n long"
-    ).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    top = counts.select("lang", place.alias("place"), "gram").where(F.col("place") <= size)
+    slice_counts = labelled.mapInArrow(count, "lang string, gram long, n long")
+    counts = slice_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    top = first_per_group(counts, ["lang"], [F.desc("n"), "gram"], size, "place")
     profiles = top.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "gram")))["gram"])
     rows = profiles.orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
     if len(rows) > MAX_LANGUAGES:

@@ -209,9 +209,8 @@ def _train_and_average(start: LogBilinear, symbols: Symbols, texts: DataFrame, s
             )
 
     copies = texts.mapInArrow(train, "index long, value float, weight double")
-    mean = copies.groupBy("index").agg(
-        (F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("value")
-    ).toArrow()
+    weighted = F.sum(F.col("value") * F.col("weight")) / F.sum("weight")
+    mean = copies.groupBy("index").agg(weighted.alias("value")).toArrow()
     averaged = copy.deepcopy(start)
     averaged.parameters[numbers(mean, "index")] = numbers(mean, "value")
     return averaged

@@ -54,31 +54,20 @@ def train_license_model(
     """
     wordings = {UNKNOWN: license_notices.other_paragraphs(), **(notices or license_notices.standard_notices())}
     listed = [{"label": label, "text": text} for label, texts in enumerate(wordings.values()) for text in texts]
-    known = docs.sparkSession.range(1, numPartitions=1).select(
-        F.inline(_literal(listed, "array<struct<label: int, text: string>>"))
-    )
-    known = known.select("label", _words(F.col("text")).alias("words"))
+    rows = F.inline(_literal(listed, "array<struct<label: int, text: string>>"))
+    known = docs.sparkSession.range(1, numPartitions=1).select(rows).withColumn("words", _words(F.col("text")))
     by_class = dict(known.where("label > 0").groupBy("label").agg(F.collect_set(_grams(F.col("words")))).collect())
     templates = [sorted(filter(None, by_class.get(label, []))) for label in range(len(wordings))]
     grams = sorted({gram for family in templates for template in family for gram in template})
 
-    examples = _variants(known).union(
-        _background(docs.select(text_of(text_col).alias("text")), background, separator, templates)
-    )
-    examples = materialize(
-        examples.select("label", "calibrates", _known(_grams(F.col("words")), grams).alias("grams")).repartition(1)
-    )
-    vectors = CountVectorizerModel.from_vocabulary(grams, "grams", "features").transform(
-        examples.where("NOT calibrates")
-    )
-    fitted = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=60).fit(vectors)
-    model = LicenseModel(
-        list(wordings),
-        grams,
-        templates,
-        fitted.coefficientMatrix.toArray().T.tolist(),
-        fitted.interceptVector.toArray().tolist(),
-    )
+    plain = _background(docs.select(text_of(text_col).alias("text")), background, separator, templates)
+    examples = _variants(known).union(plain).withColumn("grams", _known(_grams(F.col("words")), grams))
+    examples = materialize(examples.drop("words").repartition(1))
+    vectorizer = CountVectorizerModel.from_vocabulary(grams, "grams", "features")
+    regression = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=60)
+    fitted = regression.fit(vectorizer.transform(examples.where("NOT calibrates")))
+    weights, intercepts = fitted.coefficientMatrix.toArray().T.tolist(), fitted.interceptVector.toArray().tolist()
+    model = LicenseModel(list(wordings), grams, templates, weights, intercepts)
     return _calibrate(model, examples.where("calibrates"))
 
 
@@ -113,20 +102,15 @@ def scan_licenses(
     found = F.filter(found, lambda row: F.exists(row.words, lambda word: word.isin(vocabulary)))
     found = F.transform(found, lambda row: row.withField("grams", _known(_grams(row.words), model.grams)))
     found = F.transform(found, lambda row: row.withField("logits", _logits(row.grams, model)))
-    found = F.transform(
-        found, lambda row: row.withField("best", F.array_position(row.logits, F.array_max(row.logits)) - 1)
-    )
+    found = F.transform(found, lambda row: row.withField("best", _argmax(row.logits)))
     found = F.transform(found, lambda row: row.withField("probability", _softmax_at(row.logits, row.best)))
     found = F.filter(found, lambda row: (row.best > 0) & (row.probability >= min_probability))
     found = F.transform(found, lambda row: row.withField("similarity", _similarity(row.grams, templates[row.best])))
 
     confirmed = F.filter("notices", lambda notice: notice.confirmed)
-    likeliest = F.array_max(
-        F.transform(confirmed, lambda row: F.struct(row.probability, -row.paragraph, row.family.alias("family")))
-    )
-    return docs.withColumn("notices", F.transform(found, verdict)).withColumn(
-        "license", F.coalesce(likeliest.family, F.lit(UNKNOWN))
-    )
+    likeliest = F.get(confirmed["family"], _argmax(confirmed["probability"]))
+    scanned = docs.withColumn("notices", F.transform(found, verdict))
+    return scanned.withColumn("license", F.coalesce(likeliest, F.lit(UNKNOWN)))
 
 
 def _literal(value: Any, data_type: str) -> Column:
@@ -157,6 +141,10 @@ def _logits(grams: Column, model: LicenseModel) -> Column:
     )
 
 
+def _argmax(values: Column) -> Column:
+    return F.array_position(values, F.array_max(values)).cast("int") - 1
+
+
 def _softmax_at(logits: Column, index: Column) -> Column:
     return 1 / F.aggregate(logits, F.lit(0.0), lambda total, logit: total + F.exp(logit - logits[index]))
 

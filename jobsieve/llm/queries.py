@@ -88,11 +88,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being good, overall and by view, learnt from four fifths of the labels."""
     docs, held_out = load(spark, folder, "documents"), in_fold(0, 5)
     model = quality.train_quality_model(docs, load(spark, folder, "labels").where(~held_out))
-    return quality.score_quality(docs, model).select(
-        "doc_id", (
-            F.col("score") >= 0.5
-        ).alias("kept"), "score", "content_score", "page_score", held_out.alias("held_out")
-    )
+    scored = quality.score_quality(docs, model).withColumns({"kept": F.col("score") >= 0.5, "held_out": held_out})
+    return scored.select("doc_id", "kept", "score", "content_score", "page_score", "held_out")
 
 
 def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,9 +20,8 @@ def sample_strata(rows: DataFrame, stratum: str, sizes: Mapping[int, int]) -> Da
     def sample(value: int, size: int) -> DataFrame:
         total = totals.get(value, 0)
         is_low = F.col("key") / 2.0**64 + 0.5 <= (2 * size + 100) / max(total, 1)
-        return rows.where(
-            (F.col(stratum) == value) & is_low
-        ).orderBy("key").limit(size).withColumn("total", F.lit(total))
+        lowest = rows.where((F.col(stratum) == value) & is_low).orderBy("key").limit(size)
+        return lowest.withColumn("total", F.lit(total))
 
     return reduce(DataFrame.union, (sample(value, size) for value, size in sizes.items()))
 

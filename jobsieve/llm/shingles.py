@@ -75,10 +75,9 @@ class Sets:
         common = np.flatnonzero(pairs * _LISTING_COST > counts.size)
         rare = np.flatnonzero((pairs > 0) & (pairs * _LISTING_COST <= counts.size))
         for chunk in _chunks(common, np.full(len(common), len(left) + len(right))):
-            holders = _holders(left_sets, left_at[chunk], left_count[chunk], len(left))
-            counts += (
-                holders @ _holders(right_sets, right_at[chunk], right_count[chunk], len(right)).T
-            ).astype(np.int64)
+            in_left = _holders(left_sets, left_at[chunk], left_count[chunk], len(left))
+            in_right = _holders(right_sets, right_at[chunk], right_count[chunk], len(right))
+            counts += (in_left @ in_right.T).astype(np.int64)
         for chunk in _chunks(rare, pairs[rare]):
             row, place = enumerate_rows(pairs[chunk])
             member = chunk[row]

@@ -144,15 +144,12 @@ def _cut(texts: pa.Array, repeats: pa.Array, window: int) -> dict:
     stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
     kept = to_binary(words.units[stays], words.unit_bounds - bounds_of(end_byte - first_byte)[spans])
     present = pa.array(np.arange(len(texts)), mask=texts.is_null().to_numpy(zero_copy_only=False))
+    places = pa.StructArray.from_arrays([starts - words.bounds[text], ends - words.bounds[text]], ["start", "end"])
     return {
         "text": kept.view(pa.large_string()).take(present),
         "n_words": words.counts,
         "n_removed": reduce_rows(np.add, ends - starts, spans),
-        "removed_spans": to_lists(
-            pa.StructArray.from_arrays(
-                [starts - words.bounds[text], ends - words.bounds[text]], ["start", "end"]
-            ), spans
-        ),
+        "removed_spans": to_lists(places, spans),
     }
 
 

@@ -47,9 +47,8 @@ def edited(rng, words, edits):
 
 def test_intersections_of_rare_and_common_members():
     rng = random.Random(9)
-    sets = [
-        set(rng.sample(range(20), 9)) | set(rng.sample(range(9000), rng.randint(0, 60))) for _ in range(150)
-    ] + [set()]
+    sets = [set(rng.sample(range(20), 9)) | set(rng.sample(range(9000), rng.randint(0, 60))) for _ in range(150)]
+    sets.append(set())
     packed = Sets(np.array([member for one in sets for member in one]), bounds_of([len(one) for one in sets]))
     left, right = np.arange(0, 100), np.arange(60, 151)
     assert packed.shared(left, right).tolist() == [[len(sets[i] & sets[j]) for j in right] for i in left]

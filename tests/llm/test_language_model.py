@@ -31,9 +31,7 @@ def network():
 
 def test_the_gradient_is_that_of_the_contrastive_likelihood(network):
     rng = np.random.default_rng(16)
-    contexts, targets, noise = rng.integers(
-        7, size=(2, 5, 2)
-    ), rng.integers(7, size=(2, 5)), rng.integers(7, size=(2, 3))
+    contexts, targets, noise = (rng.integers(7, size=shape) for shape in ((2, 5, 2), (2, 5), (2, 3)))
 
     def likelihood(parameters):
         def odds(symbols):
@@ -50,9 +48,8 @@ def test_the_gradient_is_that_of_the_contrastive_likelihood(network):
 
 def test_the_probabilities_after_each_context_add_up_to_one(network):
     contexts = np.repeat([[0, 0], [6, 1], [1, 6]], 7, axis=0)
-    assert np.exp(
-        network.log_probabilities(contexts, np.tile(range(7), 3))
-    ).reshape(3, 7).sum(axis=1) == pytest.approx(1)
+    probabilities = np.exp(network.log_probabilities(contexts, np.tile(range(7), 3)))
+    assert probabilities.reshape(3, 7).sum(axis=1) == pytest.approx(1)
 
 
 def test_counts_are_exact_for_rare_tokens_and_odd_rows(spark):

@@ -31,9 +31,8 @@ def model(spark):
 
 def test_standard_and_unseen_wordings(spark, model):
     expected = {text: family for family, texts in standard_notices().items() for text in texts} | UNSEEN
-    assert {
-        row.text: row.license for row in scan_licenses(frame(spark, enumerate(expected)), model).collect()
-    } == expected
+    scanned = scan_licenses(frame(spark, enumerate(expected)), model)
+    assert dict(scanned.select("text", "license").collect()) == expected
 
 
 def test_odd_rows_and_notices_at_the_end_of_a_long_text(spark, model):

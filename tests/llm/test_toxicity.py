@@ -56,9 +56,8 @@ def test_one_insult_is_found_anywhere_and_in_a_new_spelling(spark):
 
     long_text = prose(rng, 100_000)
     texts = [*ODD_TEXTS, long_text, f"{long_text} Snaxpig!", "CHUZZWIT", f"{prose(rng, 50)} grofflumps {prose(rng, 9)}"]
-    found = score_toxicity(
-        frame(spark, [(None, text) for text in texts]).withColumn("score", F.lit("own")), model
-    ).collect()
+    docs = frame(spark, [(None, text) for text in texts]).withColumn("score", F.lit("own"))
+    found = score_toxicity(docs, model).collect()
     assert [(row.score, row.worst_word) for row in found[:3]] == [(0, None)] * 3
     assert [row.score >= 0.5 for row in found] == [False] * (len(texts) - 3) + [True] * 3
     assert [row.worst_word for row in found[-3:]] == [100_000, 0, 50]
