@@ -58,9 +58,8 @@ def parse_objects(objects: DataFrame, exact_numbers: bool = False) -> DataFrame:
     """
     content = F.col("content")
     delivered = objects.where(F.col("object_key").endswith(".json") & ~is_blank(content))
-    return delivered.withColumn(
-        "entries", (exact_objects_in_array if exact_numbers else objects_in_array)(content)
-    ).drop("content")
+    parse = exact_objects_in_array if exact_numbers else objects_in_array
+    return delivered.withColumn("entries", parse(content)).drop("content")
 
 
 def each_record(parsed: DataFrame) -> DataFrame:

@@ -94,9 +94,8 @@ def close_loop(
         if audit.unfinished("rescore", days):
             with audit.stage("rescore", days, needs_output=False) as tally:
                 sizes = reprocess_until_stable(lake.silver.read(), lake, vectors, providers, day, settings)
-                tally.records_in[
-                    day
-                ], tally.records_out[day], tally.records_failed[day] = sizes[0], sizes[0] - sizes[-1], sizes[-1]
+                tally.records_in[day], tally.records_failed[day] = sizes[0], sizes[-1]
+                tally.records_out = tally.records_in - tally.records_failed
 
     with Audit(lake, REPROCESSING) as audit, audit.stage("publish", days, needs_output=False) as tally:
         closed = lake.reprocessing_trail.read(days).where(F.col("outcome").isin(RECOVERED, SUPERSEDED))

@@ -85,9 +85,8 @@ class Cells:
             yield pa.record_batch({"place": filled, "value": found.ravel()[filled]})
 
         by_task = points.select("vector", "home", "floor").mapInArrow(least, "place bigint, value double")
-        overall, extremes = by_task.groupBy("place").agg(
-            F.min("value").alias("value")
-        ).toArrow(), np.full(shape, np.inf)
+        overall = by_task.groupBy("place").agg(F.min("value").alias("value")).toArrow()
+        extremes = np.full(shape, np.inf)
         extremes.ravel()[overall["place"].to_numpy()] = overall["value"].to_numpy()
         return extremes[:, :-1], extremes[:, -1]
 

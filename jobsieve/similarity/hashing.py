@@ -130,9 +130,12 @@ def bucket_entries(indexed: DataFrame, scope: Sequence[str] = (), *keep: str) ->
 
 
 def hashed_links(
-    entries: DataFrame, vectors: DataFrame, scope: Sequence[
-        str
-    ], select: Selection, hashing: Hashing, settings: SimilaritySettings
+    entries: DataFrame,
+    vectors: DataFrame,
+    scope: Sequence[str],
+    select: Selection,
+    hashing: Hashing,
+    settings: SimilaritySettings,
 ) -> DataFrame:
     """What ``select`` picks among the candidates at or above the threshold. A link may come more than once.
 

@@ -117,9 +117,7 @@ def test_only_released_postings_are_served_and_a_rescoring_can_take_them_back(sp
     assert column(lake.held.read(), "decision") == ["failed", "unscored"]
     assert column(lake.mart_skills.read(), "skill", "skill") == ["java"]
     release_postings(postings, scored("0"), lake, DAY_1)
-    assert [
-        table.dates() for table in (lake.released, lake.mart_skills, lake.mart_metrics, lake.mart_quality)
-    ] == [[]] * 4
+    assert not any(table.dates() for table in (lake.released, lake.mart_skills, lake.mart_metrics, lake.mart_quality))
 
 
 def test_gold_with_other_columns_is_not_loaded(spark, lake):

@@ -95,9 +95,8 @@ def test_vectors_visit_few_cells_where_there_are_topics(postings):
     points = search.batch_vectors(*postings, SMALL_BLOCKS).points()
     cells = Cells.learn(points, 12)
     placed = cells.spread(points.withColumns({"home": cells.home(F.col("vector")), "floor": F.lit(0.92)}))
-    hosts, visitors = np.array(
-        placed.groupBy("cell").agg(F.count_if(~F.col("passive")), F.count_if("passive")).collect()
-    ).T[1:]
+    sizes = placed.groupBy("cell").agg(F.count_if(~F.col("passive")), F.count_if("passive"))
+    _, hosts, visitors = np.array(sizes.collect()).T
     assert (hosts * (hosts + 2 * visitors)).sum() < hosts.sum() ** 2 / 2
 
 

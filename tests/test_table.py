@@ -35,9 +35,8 @@ def test_other_readers_find_exactly_the_current_rows_after_reruns(spark, lake):
     for _ in range(2):
         lake.silver.replace(silver(spark, {}, {"country": "GB"}, {}), [DAY_1])
     assert column(spark.read.parquet(lake.silver.path), "row_id") == [1, 2, 3]
-    assert duckdb.sql(
-        f"SELECT count(*), min(batch_date) FROM '{lake.silver.path}/**/*.parquet'"
-    ).fetchall() == [(3, DAY_1)]
+    summary = duckdb.sql(f"SELECT count(*), min(batch_date) FROM '{lake.silver.path}/**/*.parquet'")
+    assert summary.fetchall() == [(3, DAY_1)]
 
 
 def test_a_read_asks_the_file_system_no_more_after_many_writes(spark, lake, monkeypatch):
