@@ -4,20 +4,21 @@ Every window of a fixed number of words gets a Rabin-Karp hash. The hashes are s
 documents that hold each one are counted. All but the first learn that the window is a repeat, and their repeated
 windows merge into maximal intervals, which are cut from the text.
 
-A row per window would be several times the size of the corpus, so windows travel packed, about nine bytes each. Each
-slice of text sends a hash once however often it holds it, which keeps a passage that is everywhere from filling a
+A row per window would be several times the size of the corpus, so windows travel packed, about nine bytes each. Every
+slice of text, and every bucket on the way, sends a hash on just once. A passage that is everywhere thus fills no
 bucket.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from jobsieve.functions.sharing import pinned
@@ -27,9 +28,11 @@ from jobsieve.llm.texts import RollingHash, Words, spaced_words, windows
 
 WINDOW_WORDS = 13
 
-_PACKETS = "repeated boolean, bucket long, hashes binary, owners binary"
+_PACKETS = "repeated boolean, bucket int, hashes binary, owners binary"
 _CUT = "text string, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 _SLICE_BYTES = 4 * MEGABYTE
+# The most buckets that a slice or bucket sends to, which keeps some dozens of windows in each packet.
+MAX_FAN_OUT = 1 << 14
 
 
 def remove_repeated_passages(
@@ -68,23 +71,16 @@ def remove_repeated_passages(
 def repeated_windows(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     """For rows (owner, text), the ``hashes`` of each owner's windows that a smaller owner has too."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    buckets = math.ceil(size / bucket_bytes)
+    route = _Route.to(math.ceil(size / bucket_bytes))
+    tasks = min(route.buckets, max(route.fan_out, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, _SLICE_BYTES):
             words = spaced_words(batch["text"])
             text, starts = windows(words.bounds, window)
             hashes, owners = RollingHash(words.hashes()).of(starts, window), numbers(batch, "owner")[text]
-            first, later = _first_and_later(hashes, owners)
-            yield _pack(hashes[first], owners[first], buckets, repeated=False)
-            yield _pack(hashes[later], owners[later], buckets, repeated=True)
-
-    def count_bucket(packets: pa.Table) -> pa.Table:
-        if packets["repeated"][0].as_py():
-            return packets
-        hashes, owners = _unpack(packets)
-        _, later = _first_and_later(hashes, owners)
-        return pa.table(_pack(hashes[later], owners[later], buckets, repeated=True))
+            anywhere = int(mix(numbers(batch, "owner")).sum()) % route.buckets
+            yield from route.sift(hashes, owners, anywhere, hop=0)
 
     def list_by_owner(packets: pa.Table) -> pa.Table:
         hashes, owners = _unpack(packets)
@@ -92,9 +88,70 @@ def repeated_windows(texts: DataFrame, window: int, bucket_bytes: int) -> DataFr
         runs = run_bounds(owners[order])
         return pa.table({"owner": owners[order[runs[:-1]]], "hashes": to_lists(hashes[order].view(np.int64), runs)})
 
+    def by_bucket(packets: DataFrame) -> GroupedData:
+        return packets.repartitionById(tasks, "bucket").groupBy("bucket")
+
     packets = texts.mapInArrow(hash_windows, _PACKETS)
-    repeats = packets.groupBy("repeated", "bucket").applyInArrow(count_bucket, _PACKETS)
-    return repeats.groupBy("bucket").applyInArrow(list_by_owner, "owner long, hashes array<long>")
+    for hop in range(1, 2 * route.hops):
+        packets = by_bucket(packets).applyInArrow(route.counting(hop), _PACKETS)
+    return by_bucket(packets).applyInArrow(list_by_owner, "owner long, hashes array<long>")
+
+
+@dataclass(frozen=True)
+class _Route:
+    """A bucket's number has ``hops`` digits in base ``fan_out``, and each shuffle puts one of them right.
+
+    Windows head for the bucket of their hash to be counted, and for that of their owner once they are known to repeat.
+    One hop serves up to about 100 GB of text, and two serve a petabyte.
+    """
+
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def to(cls, buckets: int) -> "_Route":
+        hops = max(math.ceil(math.log(buckets, MAX_FAN_OUT)), 1)
+        return cls(math.ceil(buckets ** (1 / hops)), hops)
+
+    @property
+    def buckets(self) -> int:
+        return self.fan_out**self.hops
+
+    def counting(self, hop: int) -> Callable[[pa.Table], pa.Table]:
+        """What a bucket does with its packets before the given hop."""
+
+        def count(packets: pa.Table) -> pa.Table:
+            known, bucket = numbers(packets, "repeated"), packets["bucket"][0].as_py()
+            passed_on = self.pack(*_unpack(packets.filter(known)), bucket, hop, repeated=True)
+            return pa.Table.from_batches([passed_on, *self.sift(*_unpack(packets.filter(~known)), bucket, hop)])
+
+        return count
+
+    def sift(self, hashes: np.ndarray, owners: np.ndarray, bucket: int, hop: int) -> Iterator[pa.RecordBatch]:
+        """Send on the windows that repeat among these, and the first of each hash unless it has reached its bucket."""
+        first, later = _first_and_later(hashes, owners)
+        yield self.pack(hashes[later], owners[later], bucket, hop, repeated=True)
+        if hop < self.hops:
+            yield self.pack(hashes[first], owners[first], bucket, hop, repeated=False)
+
+    def pack(self, hashes: np.ndarray, owners: np.ndarray, bucket: int, hop: int, repeated: bool) -> pa.RecordBatch:
+        """One row for each bucket that the windows go to from this one."""
+        weight = self.fan_out ** (hop % self.hops)
+        digits = ((mix(owners) if repeated else hashes) // weight % self.fan_out).astype(np.uint16)
+        order = np.argsort(digits, kind="stable")
+        runs = run_bounds(digits[order])
+        parts = [order[first:last] for first, last in pairwise(runs)]
+        shifts = digits[order[runs[:-1]]].astype(np.int32) - bucket // weight % self.fan_out
+        # The owners' bytes are grouped by significance, which lets shuffle compression remove nearly all of them.
+        planes = [owners[part].view(np.uint8).reshape(-1, 8).T.tobytes() for part in parts]
+        return pa.record_batch(
+            {
+                "repeated": np.full(len(parts), repeated),
+                "bucket": bucket + shifts * weight,
+                "hashes": pa.array([hashes[part].tobytes() for part in parts], pa.binary()),
+                "owners": pa.array(planes, pa.binary()),
+            }
+        )
 
 
 def _first_and_later(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,27 +166,9 @@ def _first_and_later(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray
     return first, later
 
 
-def _pack(hashes: np.ndarray, owners: np.ndarray, buckets: int, repeated: bool) -> pa.RecordBatch:
-    """One row per bucket. Windows go by their hash to be counted, and by their owner once known to be repeated."""
-    bucket = ((mix(owners) if repeated else hashes) % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    runs = run_bounds(bucket[order])
-    parts = [order[first:last] for first, last in pairwise(runs)]
-    # The owners' bytes are grouped by significance, which lets shuffle compression remove nearly all of them.
-    planes = [owners[part].view(np.uint8).reshape(-1, 8).T.tobytes() for part in parts]
-    return pa.record_batch(
-        {
-            "repeated": np.full(len(parts), repeated),
-            "bucket": bucket[order[runs[:-1]]].astype(np.int64),
-            "hashes": pa.array([hashes[part].tobytes() for part in parts], pa.binary()),
-            "owners": pa.array(planes, pa.binary()),
-        }
-    )
-
-
 def _unpack(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     hashes = np.frombuffer(b"".join(packets["hashes"].to_pylist()), np.uint64)
-    planes = np.hstack([np.frombuffer(part, np.uint8).reshape(8, -1) for part in packets["owners"].to_pylist()])
+    planes = np.hstack([np.frombuffer(part, np.uint8).reshape(8, -1) for part in [b"", *packets["owners"].to_pylist()]])
     return hashes, np.frombuffer(planes.T.tobytes(), np.int64)
 
 

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from jobsieve.llm import queries, queries_sql
+from jobsieve.llm import queries, queries_sql, substring_dedup
 from jobsieve.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpus import ODD_TEXTS, by_id, frame, prose, sql_rows, words_of
 
@@ -23,8 +23,9 @@ def kept_by_brute_force(rows, window):
         yield doc_id, len(words), len(covered), [word for place, word in enumerate(words) if place not in covered]
 
 
-@pytest.mark.parametrize(("window", "bucket_bytes"), [(1, 10**9), (7, 2000)])
-def test_equals_brute_force_on_odd_rows(spark, window, bucket_bytes):
+@pytest.mark.parametrize(("window", "bucket_bytes", "fan_out"), [(1, 10**9, 1000), (7, 2000, 1000), (7, 2000, 7)])
+def test_equals_brute_force_on_odd_rows(spark, monkeypatch, window, bucket_bytes, fan_out):
+    monkeypatch.setattr(substring_dedup, "MAX_FAN_OUT", fan_out)
     rng = random.Random(1)
     texts = [" ".join(rng.choices(["a", "A", "é", "b\n"], k=rng.randint(0, 60))) for _ in range(80)]
     long_text = prose(rng, 30_000)
