@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.llm.arrays import bounds_of, enumerate_rows, reduce_rows, to_lists
 from jobsieve.llm.frames import MEGABYTE, batched, numbers, settle, sliced, text_of
-from jobsieve.llm.log_bilinear import LogBilinear
+from jobsieve.llm.log_bilinear import LogBilinear, Scorer
 from jobsieve.llm.texts import spaced_words
 from jobsieve.sources.scratch import stage
 
@@ -133,13 +133,13 @@ def score_texts(
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of add-one token frequencies
     alone. ``n_known`` counts the tokens seen in training. A null text is scored as an empty one, by its end.
     """
-    network, symbols = model.network, model.symbols
+    scorer, symbols = Scorer(model.network), model.symbols
     log_counts, log_masses = np.append(np.log10(symbols.counts + 1), 0), np.log10(symbols.masses)
 
     def compute(texts: pa.Array) -> dict:
         tokens = Tokens.of(texts)
         contexts, targets, place = symbols.examples(tokens)
-        symbol_logs = network.log_probabilities(contexts, targets) / math.log(10) - log_masses[targets]
+        symbol_logs = scorer.log_probabilities(contexts, targets) / math.log(10) - log_masses[targets]
         return {
             "n_tokens": np.diff(tokens.bounds),
             "n_common": reduce_rows(np.add, place >= 0, tokens.bounds, np.int64),

@@ -5,6 +5,8 @@ that prediction times its own output vector, plus its bias. Training only has to
 drawn by frequency, so it never sums over the vocabulary. Scoring does, in batched matrix products.
 """
 
+from functools import cached_property
+
 import numpy as np
 import pandas as pd
 
@@ -66,19 +68,17 @@ class LogBilinear:
         _, outputs, _, bias = self._parts(self.parameters)
         return np.einsum("...d,...d->...", self._predict(contexts), outputs.take(targets, axis=0)) + bias[targets]
 
-    def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The natural log-probability of each target, normalised over all symbols once per distinct context."""
+    def log_totals(self, contexts: np.ndarray) -> np.ndarray:
+        """What normalises the scores after each context: the logarithm of their exponentials' sum over all symbols."""
         _, outputs, _, bias = self._parts(self.parameters)
-        shape = (len(bias),) * contexts.shape[1]
-        context_of, distinct = pd.factorize(np.ravel_multi_index(contexts.T, shape))
-        predicted = self._predict(np.column_stack(np.unravel_index(distinct, shape)))
-        log_totals, step = np.empty(len(distinct)), max(1, _SCORES_AT_ONCE // len(bias))
-        for start in range(0, len(distinct), step):
+        predicted, log_totals = self._predict(contexts), np.empty(len(contexts))
+        step = max(1, _SCORES_AT_ONCE // len(bias))
+        for start in range(0, len(contexts), step):
             scores = predicted[start : start + step] @ outputs.T
             highest = scores.max(axis=1)
             scores -= highest[:, None]
             log_totals[start : start + step] = highest + np.log(np.exp(scores, out=scores) @ np.exp(bias))
-        return self.scores(contexts, targets) - log_totals[context_of]
+        return log_totals
 
     def _predict(self, contexts: np.ndarray) -> np.ndarray:
         inputs, _, places, _ = self._parts(self.parameters)
@@ -92,3 +92,25 @@ class LogBilinear:
         """Views of the input vectors, output vectors, place matrices and biases."""
         pieces = np.split(flat, np.cumsum([np.prod(shape) for shape in self._shapes])[:-1])
         return [piece.reshape(shape) for piece, shape in zip(pieces, self._shapes, strict=True)]
+
+
+class Scorer:
+    """Normalised log-probabilities of a trained network. It remembers the sums of up to ``slots`` contexts."""
+
+    def __init__(self, network: LogBilinear, slots: int = 1 << 20):
+        self._network, self._slots = network, slots
+
+    def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The natural log-probability of each target after its context."""
+        shape = (len(self._network.noise),) * contexts.shape[1]
+        context_of, distinct = pd.factorize(np.ravel_multi_index(contexts.T, shape))
+        found = self._memory[distinct % self._slots]
+        new = found["context"] != distinct
+        found["log_total"][new] = self._network.log_totals(np.column_stack(np.unravel_index(distinct[new], shape)))
+        found["context"] = distinct
+        self._memory[distinct % self._slots] = found
+        return self._network.scores(contexts, targets) - found["log_total"][context_of]
+
+    @cached_property
+    def _memory(self) -> np.ndarray:
+        return np.full(self._slots, -1, [("context", np.int64), ("log_total", np.float64)])

@@ -8,7 +8,7 @@ import pytest
 
 from jobsieve.llm import queries
 from jobsieve.llm.language_model import score_texts, train_language_model
-from jobsieve.llm.log_bilinear import LogBilinear
+from jobsieve.llm.log_bilinear import LogBilinear, Scorer
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, by_id, frame, prose, sql_rows, words_of
 
 
@@ -46,10 +46,12 @@ def test_the_gradient_is_that_of_the_contrastive_likelihood(network):
     assert gradient == pytest.approx(slopes, abs=1e-5)
 
 
-def test_the_probabilities_after_each_context_add_up_to_one(network):
-    contexts = np.repeat([[0, 0], [6, 1], [1, 6]], 7, axis=0)
-    probabilities = np.exp(network.log_probabilities(contexts, np.tile(range(7), 3)))
-    assert probabilities.reshape(3, 7).sum(axis=1) == pytest.approx(1)
+@pytest.mark.parametrize("slots", [2, 1000])
+def test_the_probabilities_after_each_context_add_up_to_one(network, slots):
+    scorer, contexts = Scorer(network, slots), np.repeat([[0, 0], [6, 1], [1, 6]], 7, axis=0)
+    for _ in range(2):
+        probabilities = np.exp(scorer.log_probabilities(contexts, np.tile(range(7), 3)))
+        assert probabilities.reshape(3, 7).sum(axis=1) == pytest.approx(1)
 
 
 def test_counts_are_exact_for_rare_tokens_and_odd_rows(spark):
