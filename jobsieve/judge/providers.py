@@ -6,6 +6,7 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 import pyarrow as pa
@@ -74,32 +75,10 @@ class LiveProvider:
         # The checkpoint keeps the replies of earlier providers, which the two branches would otherwise pay for twice.
         requests, is_open = materialize(requests), F.col("provider").isNull()
         tasks = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
-        called = requests.where(is_open).repartition(tasks, "request_key").mapInArrow(self._call_model, requests.schema)
+        call_model = partial(_call_model, **{name: value for name, value in vars(self).items() if name != "tasks"})
+        called = requests.where(is_open).repartition(tasks, "request_key").mapInArrow(call_model, requests.schema)
         return requests.where(~is_open).unionByName(called)
 
-    def _call_model(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        failures, pause, resume_at, lock = 0, self.first_pause_seconds, 0.0, threading.Lock()
-
-        def call(request: dict) -> dict:
-            nonlocal failures, pause, resume_at
-            time.sleep(max(resume_at - time.monotonic(), 0))
-            try:
-                reply = self.complete(request["prompt"])
-            except Exception as error:
-                with lock:
-                    failures += 1
-                    if failures % self.max_failures == 0:
-                        log.warning("Provider %s failed %d times; waiting %g s: %r", self.name, failures, pause, error)
-                        resume_at, pause = time.monotonic() + pause, min(2 * pause, self.pause_seconds)
-                return request
-            with lock:
-                failures, pause = 0, self.first_pause_seconds
-            return {**request, "provider": self.name, "reply": reply if isinstance(reply, str) else None}
-
-        with ThreadPoolExecutor(self.threads) as pool:
-            for batch in batches:
-                yield pa.RecordBatch.from_pylist(list(pool.map(call, batch.to_pylist())), batch.schema)
-
 
 @dataclass(frozen=True)
 class RecordedProvider:
@@ -131,3 +110,35 @@ class RecordedProvider:
 def recorded_providers(calls: DataFrame, match_on: tuple[str, ...] = CALL_SUBJECT) -> list[Provider]:
     """The local and then the hosted provider, both played back from one call log."""
     return [RecordedProvider(name, calls, match_on) for name in PROVIDER_ORDER]
+
+
+def _call_model(
+    batches: Iterator[pa.RecordBatch],
+    name: str,
+    complete: Callable[[str], str | None],
+    threads: int,
+    max_failures: int,
+    first_pause_seconds: float,
+    pause_seconds: float,
+) -> Iterator[pa.RecordBatch]:
+    failures, pause, resume_at, lock = 0, first_pause_seconds, 0.0, threading.Lock()
+
+    def call(request: dict) -> dict:
+        nonlocal failures, pause, resume_at
+        time.sleep(max(resume_at - time.monotonic(), 0))
+        try:
+            reply = complete(request["prompt"])
+        except Exception as error:
+            with lock:
+                failures += 1
+                if failures % max_failures == 0:
+                    log.warning("Provider %s failed %d times; waiting %g s: %r", name, failures, pause, error)
+                    resume_at, pause = time.monotonic() + pause, min(2 * pause, pause_seconds)
+            return request
+        with lock:
+            failures, pause = 0, first_pause_seconds
+        return {**request, "provider": name, "reply": reply if isinstance(reply, str) else None}
+
+    with ThreadPoolExecutor(threads) as pool:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist(list(pool.map(call, batch.to_pylist())), batch.schema)
