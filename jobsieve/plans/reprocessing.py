@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.judge.providers import Provider
 from jobsieve.operators import cleaning, feedback, results, rules
-from jobsieve.operators.grouping import keep_highest
+from jobsieve.operators.grouping import keep_highest, lookup
 from jobsieve.plans import gold, ingestion
 from jobsieve.plans.audit import Audit
 from jobsieve.plans.evaluation import judge_postings, store_results
@@ -52,13 +52,12 @@ def reprocess_until_stable(
     """
     reingest_queue(silver, lake, settings.cleaning)
     newest, from_queue = lake.merged_postings.read(), F.col("queue_key").isNotNull()
-    waiting = stage(
-        newest.where(from_queue).withColumns({"row_id": F.monotonically_increasing_id(), "batch_date": F.lit(run_date)})
-    )
+    as_one_batch = {"row_id": F.monotonically_increasing_id(), "batch_date": F.lit(run_date)}
+    waiting = stage(newest.where(from_queue).withColumns(as_one_batch))
     trail = lake.reprocessing_trail
     _, similarity = concurrently(
         lake.spark,
-        lambda: trail.replace(_closed_on_arrival(lake, waiting).withColumn("batch_date", F.lit(run_date)), [run_date]),
+        lambda: trail.replace(_set_aside(lake, waiting).withColumn("batch_date", F.lit(run_date)), [run_date]),
         lambda: stage(scores.score_against(waiting, newest.where(~from_queue), vectors, settings.similarity)),
     )
 
@@ -82,15 +81,12 @@ def close_loop(
 ) -> date:
     """Reprocess the queue, publish what recovers as a batch of its own, and mark the closed records done.
 
-    Returns that batch's date, the day after the latest batch or earlier run. After a stop the same date is taken up
-    again. Recovered and superseded records are closed; invalid and rerouted ones stay pending.
+    Returns that batch's date, the day after the latest batch or earlier run; after a stop, the same date is taken up
+    again. Recovered and superseded records are closed. Invalid ones stay pending, and so do all versions of a posting
+    whose newest one still fails.
     """
     with Audit(lake, REPROCESSING) as audit:
-        earlier = lake.reprocessing_trail.dates()
-        latest = max(
-            [*lake.silver.dates(), *lake.results.dates(), *earlier] or lake.queue.dates() or [date(1970, 1, 1)]
-        )
-        (day,) = days = audit.unfinished("publish", earlier[-1:]) or [latest + timedelta(days=1)]
+        days = [day := _date_to_publish(lake, audit)]
         if audit.unfinished("rescore", days):
             with audit.stage("rescore", days, needs_output=False) as tally:
                 sizes = reprocess_until_stable(lake.silver.read(), lake, vectors, providers, day, settings)
@@ -98,11 +94,11 @@ def close_loop(
                 tally.records_out = tally.records_in - tally.records_failed
 
     with Audit(lake, REPROCESSING) as audit, audit.stage("publish", days, needs_output=False) as tally:
-        closed = lake.reprocessing_trail.read(days).where(F.col("outcome").isin(RECOVERED, SUPERSEDED))
-        recovered = closed.where(F.col("outcome") == RECOVERED)
+        trail = lake.reprocessing_trail.read(days)
+        recovered = trail.where(F.col("outcome") == RECOVERED)
         if published := recovered.count():
             _publish(recovered, lake, day, settings)
-        lake.queue.upsert(closed.select("queue_key"), feedback.mark_done)
+        lake.queue.upsert(stage(_closed(trail)), feedback.mark_done)
         tally.records_in[day] = tally.records_out[day] = published
     return day
 
@@ -118,6 +114,20 @@ def final_outcomes(trail: DataFrame) -> DataFrame:
     return keep_highest(trail, ["batch_date", "queue_key"], ["cycle"])
 
 
+def _date_to_publish(lake: Lake, audit: Audit) -> date:
+    runs = lake.reprocessing_trail.dates()
+    if runs and audit.unfinished("publish", runs[-1:]):
+        return runs[-1]
+    known = [*lake.silver.dates(), *lake.results.dates(), *runs] or lake.queue.dates()
+    return max(known, default=date(1970, 1, 1)) + timedelta(days=1)
+
+
+def _closed(trail: DataFrame) -> DataFrame:
+    final, outcome, posting = final_outcomes(trail), F.col("outcome"), ["record_id", "country"]
+    settled, failing = final.where(outcome.isin(RECOVERED, SUPERSEDED)), final.where(outcome == REROUTED)
+    return lookup(settled, failing.select(*posting), posting, "left_anti").select("queue_key")
+
+
 def _publish(recovered: DataFrame, lake: Lake, day: date, settings: Settings) -> None:
     """The records also land in Bronze, so that any later rebuild of the date keeps them."""
     filing = {
@@ -135,21 +145,21 @@ def _publish(recovered: DataFrame, lake: Lake, day: date, settings: Settings) ->
     concurrently(
         lake.spark,
         lambda: ingestion.import_postings(raw, lake, REPROCESSING),
-        lambda: lake.silver.upsert(
-            cleaned.select(*cleaning.BATCH_POSTING_KEY), lambda _: cleaned.select(*SILVER), [day]
-        ),
+        lambda: lake.silver.upsert(cleaned.select(*cleaning.POSTING_KEY), lambda _: cleaned.select(*SILVER), [day]),
         lambda: store_results(scored, lake, [day], keep=lambda stored: stored.join(raw, "row_id", "left_anti")),
     )
     gold.load_mart(lake, gold.build_gold(lake.silver.read([day]), lake, day, settings.skills))
 
 
-def _closed_on_arrival(lake: Lake, waiting: DataFrame) -> DataFrame:
-    closed = feedback.pending(lake.queue.read()).join(waiting, "queue_key", "left_anti")
+def _set_aside(lake: Lake, waiting: DataFrame) -> DataFrame:
+    left_out = feedback.pending(lake.queue.read()).join(waiting, "queue_key", "left_anti")
     reasons = lake.queue_quarantine.read().select("queue_key", "rejection_reason")
     reason = F.col("rejection_reason")
-    return closed.join(reasons, "queue_key", "left").withColumns(
+    return left_out.join(reasons, "queue_key", "left").withColumns(
         {
             **{name: F.lit(None) for name in (*LAYER_SCORES, *FINDINGS)},
+            "record_id": F.col("id"),
+            "country": cleaning.country_code(F.col("_country")),
             "cycle": F.lit(0),
             "outcome": F.when(reason.isNull(), SUPERSEDED).otherwise(QUARANTINED),
             "rejection_reasons": F.array_compact(F.array(reason)),

@@ -44,7 +44,7 @@ class OverwrittenFolder:
         self._parent, self._lock = Folder(spark, self._parent_path), _LOCKS[path]
         self._moving = f"_{self._name}/moving"
 
-    def list(self, pattern: str) -> Listing:
+    def listing(self, pattern: str) -> Listing:
         """What matches the pattern now."""
         with self._lock:
             self._finish()
@@ -98,7 +98,7 @@ class OverwrittenFolder:
             else:
                 self._parent.move(path, place)
 
-    def _find(self, pattern: str) -> Collection[str]:
+    def _find(self, pattern: str) -> list[str]:
         return [path.partition("/")[2] for path in self._parent.find(f"{self._name}/{pattern}")]
 
     def _archive(self, label: str) -> str:

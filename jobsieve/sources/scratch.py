@@ -17,7 +17,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="jobsieve-")
+        root = _new_folder(spark, tempfile.gettempdir(), "checkpoints")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
@@ -25,9 +25,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty shared folder that lasts as long as the Spark application."""
-    root, name = checkpoint_root(spark), f"jobsieve-{purpose}-{uuid.uuid4().hex}"
-    Folder(spark, root).create_temporary(name)
-    return f"{root.rstrip('/')}/{name}"
+    return _new_folder(spark, checkpoint_root(spark), purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -42,3 +40,9 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     path = f"{scratch_folder(spark, 'stage')}/rows"
     rows.write.option("parquet.enable.dictionary", False).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    name = f"jobsieve-{purpose}-{uuid.uuid4().hex}"
+    Folder(spark, parent).create_temporary(name)
+    return f"{parent.rstrip('/')}/{name}"

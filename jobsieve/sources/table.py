@@ -67,7 +67,7 @@ class Table:
     def listing(self, dates: Days = None) -> Listing:
         """The files that hold the rows of the dates now."""
         inner = [f"{self._text_partition}=*"] if self.folder_column else []
-        return self._folder.list(
+        return self._folder.listing(
             "/".join([*([self._date_pattern(dates)] if self.date_column else []), *inner, DATA_FILES])
         )
 
@@ -148,8 +148,8 @@ class Table:
 
     def _folders(self, dates: Days) -> list[str]:
         if dates is None:
-            return [""] if self._folder.list(DATA_FILES).files else []
-        return self._folder.list(self._date_pattern(dates)).files
+            return [""] if self._folder.listing(DATA_FILES).files else []
+        return self._folder.listing(self._date_pattern(dates)).files
 
     def _load(self, file_format: str, schema: Schema, names: Collection[str]) -> DataFrame:
         schema = {**schema, **self._partitions}

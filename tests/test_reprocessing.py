@@ -85,7 +85,9 @@ def test_every_pending_record_gets_one_outcome_that_fits_its_score_and_its_place
 
     queue = {row.queue_key: row for row in feedback.close_feedback_loop(spark, tables).collect()}
     statuses = dict(load(spark, tables, "reprocessing_queue").select("queue_key", "_reprocessing_status").collect())
-    closed = {row.queue_key: "done" for row in outcomes if row.outcome in ("recovered", "superseded")}
+    failing = {(row.record_id, row.country) for row in outcomes if row.outcome == "rerouted"}
+    valid = (row for row in outcomes if row.outcome != "quarantined")
+    closed = {row.queue_key: "done" for row in valid if (row.record_id, row.country) not in failing}
     assert {key: row.status for key, row in queue.items()} == statuses | closed
     recovered = {row.queue_key: row.composite_score for row in outcomes if row.outcome == "recovered"}
     assert {key: row.composite_score for key, row in queue.items() if row.published} == recovered != {}
