@@ -102,7 +102,7 @@ class ChosenPathJoin:
 
         pairs = tile_pairs(self._memberships(sets))
         screen = partial(_screen, least_agreements=self.least_agreements)
-        suspects = map_groups(pairs, "pair", screen, pairs.select(_SUSPECT).schema.toNullable())
+        suspects = settle(map_groups(pairs, "pair", screen, pairs.select(_SUSPECT).schema.toNullable()))
         links = map_groups(suspects.join(texts.dropDuplicates(["node"]), "node"), "pair", self._verify, LINKS)
         return assign_classes(rows, sets, settle(links))
 
