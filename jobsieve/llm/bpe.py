@@ -21,8 +21,8 @@ from jobsieve.llm.texts import SPACE
 # space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Each distinct pre-token of a slice is merged once, so larger slices save work.
-_SLICE_BYTES = 8 * MEGABYTE
+# Each distinct pre-token of a slice is merged once, so larger slices trade memory for work.
+_SLICE_BYTES = 4 * MEGABYTE
 
 
 class Vocabulary:
