@@ -107,7 +107,7 @@ def train_language_model(
     """Count all tokens of ``docs`` and train the network on all of them, ``epochs`` times.
 
     Every task trains a copy on its own texts, and the copies are averaged by their tokens. A token is common if it has
-    a share of 1 / ``common_tokens`` or more. No more than that many can be, and only those reach the driver. Null texts
+    a share of 1 / ``common_tokens`` or more. No more than that many can be, and only those are collected. Null texts
     count as empty and repeated rows as often as they occur. Without any text, every token gets probability 1.
     """
     texts = docs.select(text_of(text_col).alias("text"))

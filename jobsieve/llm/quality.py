@@ -55,7 +55,7 @@ def train_quality_model(
 ) -> QualityModel:
     """Co-train on ``docs``, of which ``labels`` marks some as good (1) or bad (0).
 
-    The driver holds the features of at most ``max_labelled`` labelled documents, and of ``per_round`` more per view and
+    Fitting collects the features of at most ``max_labelled`` labelled documents, and of ``per_round`` more per view and
     round. Every other document is scored in one of the rounds, and may be handed over if a view gives its verdict a
     probability of ``confidence``. Null and contradictory labels are ignored. With fewer than two examples of either
     label nothing can be learnt, and the model scores every document 0.5.

@@ -112,7 +112,7 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Train on documents that ``labels`` marks as toxic (1) or clean (0), in ``rounds`` of ``steps`` batches.
 
-    The driver fits the network on a sample of at most ``max_labelled`` whole documents and ``max_bytes`` of text. Words
+    The network is fitted on a sample of at most ``max_labelled`` whole documents and ``max_bytes`` of text. Words
     beyond its ``vocabulary_size`` most telling and most frequent ones are read by their characters alone. Null and
     contradictory labels are ignored. Without words under both labels nothing can be learnt, and the model scores 0.
     """
