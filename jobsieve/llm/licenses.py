@@ -24,6 +24,8 @@ from jobsieve.llm.samples import sample_strata
 from jobsieve.sources.scratch import materialize
 
 UNKNOWN = "unknown"
+# Any line break but one that merely wraps: that follows 50 characters or more, in mid-sentence, and has text after it.
+PARAGRAPH_BREAK = r"\n(?:(?=[ \t\r]*\n)|(?<![^\n]{49}[^.!?\s][ \r]{0,2}\n))"
 
 _VARIANTS, _MISSING_WORD_ONE_IN, _CALIBRATION_ONE_IN = 12, 12, 4
 _TEMPERATURES, _UNKNOWN_OFFSETS = (0.5, 0.7, 1.0, 1.4, 2.0), (-2.0, -1.0, 0.0, 1.0, 2.0)
@@ -44,7 +46,7 @@ def train_license_model(
     docs: DataFrame,
     notices: Mapping[str, Sequence[str]] | None = None,
     background: int = 2000,
-    separator: str = "\n",
+    separator: str = PARAGRAPH_BREAK,
     text_col: str = "text",
 ) -> LicenseModel:
     """Learn the families of ``notices``, by default the standard ones, against paragraphs of ``docs``.
@@ -76,7 +78,7 @@ def scan_licenses(
     model: LicenseModel,
     min_probability: float = 0.5,
     min_similarity: float = 0.7,
-    separator: str = "\n",
+    separator: str = PARAGRAPH_BREAK,
     text_col: str = "text",
 ) -> DataFrame:
     """Classify every paragraph of every text, and add ``notices`` and ``license``.
@@ -84,7 +86,8 @@ def scan_licenses(
     ``notices`` lists the paragraphs, counted from 0 between matches of ``separator``, that get a ``family`` with at
     least ``min_probability``. Their ``similarity`` is the largest share of one of its templates' n-grams that they
     hold, and from ``min_similarity`` on they are ``confirmed``. ``license`` is the family of the most probable
-    confirmed notice, the first among equals. It is ``unknown`` without one, as for null and empty texts.
+    confirmed notice, the first among equals. It is ``unknown`` without one, as for null and empty texts. By default a
+    notice that is wrapped over several lines, as in a file header, is one paragraph.
     """
     vocabulary = [gram for gram in model.grams if " " not in gram]
     templates = _literal(model.templates, "array<array<array<string>>>")

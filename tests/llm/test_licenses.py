@@ -1,4 +1,5 @@
 import random
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +36,29 @@ def test_standard_and_unseen_wordings(spark, model):
     assert dict(scanned.select("text", "license").collect()) == expected
 
 
+@pytest.mark.parametrize(("width", "line_break"), [(72, "\n"), (76, "\r\n * ")])
+def test_notices_wrapped_over_several_lines(spark, model, width, line_break):
+    expected = {
+        line_break.join(textwrap.wrap(text, width)): family
+        for family, texts in standard_notices().items()
+        for text in texts
+        if len(text) > width
+    }
+    docs = frame(spark, enumerate(expected))
+    assert dict(scan_licenses(docs, model).select("text", "license").collect()) == expected
+    assert dict(scan_licenses(docs, model, separator="\n").select("text", "license").collect()) != expected
+
+
+def test_notices_on_neighbouring_lines_stay_apart(spark, model):
+    lines = [
+        "// SPDX-License-Identifier: GPL-2.0-only",
+        "// Our little parser and all of its tables are released under the MIT License.",
+        "// All rights reserved",
+    ]
+    notices = scan_licenses(frame(spark, [(1, "\n".join(lines))]), model).first().notices
+    assert [(notice.paragraph, notice.family) for notice in notices] == [(0, "GPL"), (1, "MIT"), (2, "proprietary")]
+
+
 def test_odd_rows_and_notices_at_the_end_of_a_long_text(spark, model):
     long_text = f"{prose(random.Random(19), 100_000)} all rights reserved\n\nReleased under the MIT License.\r\n"
     docs = frame(spark, [*enumerate(ODD_TEXTS), (None, long_text), (None, long_text)]).withColumn("notices", F.lit(1))
