@@ -3,14 +3,22 @@
 Each stage is a function of ``(spark, docs, folder)``, where the folder holds the tables ``documents``, ``labels`` and
 ``benchmark``. All stages but the last return the columns that they were given. Empty tables pass through, and each
 operator's docstring says what becomes of nulls and repeated rows.
+
+As a script, it keeps every stage's result in a folder and goes on from there after a stop.
 """
 
+import argparse
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsieve.llm import bpe, decontamination, quality, substring_dedup
 from jobsieve.llm.jaccard_join import ChosenPathJoin
 from jobsieve.llm.queries import multilingual_vocabulary
+from jobsieve.llm.stages import run_stages
+from jobsieve.session import build_session
 from jobsieve.sources.dataset import load
 from jobsieve.sources.scratch import stage
 
@@ -60,3 +68,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the stages that are not finished yet, and print each one's document counts and folder as a line of JSON."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for the stages' results; give the same one again to resume")
+    options = parser.parse_args(arguments)
+    for result in run_stages(spark or build_session(), STAGES, options.tables, options.output):
+        print(json.dumps(result._asdict()))
+
+
+if __name__ == "__main__":
+    main()
