@@ -63,14 +63,15 @@ def compare_exactly(
 
     scope, cells = vectors.scope, Cells.learn(vectors.directed, math.ceil(_CELLS_PER_BLOCK * largest / block_size))
     housed = stage(points.withColumn("home", cells.home(F.col("vector"))))
+    compare = partial(_compare_groups, scope=scope, select=select, schema=schema, floor=floor, block_size=block_size)
     if floor > 0:
-        housed = housed.withColumn("floor", F.lit(float(floor)))
-    else:
-        # Whatever is to beat or tie with a point's best match at home has to be at least as close.
-        at_home = _compare_groups(housed.withColumnRenamed("home", "cell"), scope, select, schema, floor, block_size)
-        floors = at_home.groupBy(*scope, "key").agg((F.max("cosine") - 2 * selections.TIE_TOLERANCE).alias("floor"))
-        housed = stage(lookup(housed, floors, [*scope, "key"]).fillna(0.0, "floor"))
-    return _compare_groups(cells.spread(housed), scope, select, schema, floor, block_size)
+        return compare(cells.spread(housed.withColumn("floor", F.lit(float(floor)))))
+
+    # Whatever is to beat or tie with a point's best match at home has to be at least as close.
+    at_home = materialize(compare(housed.withColumnRenamed("home", "cell")))
+    floors = at_home.groupBy(*scope, "key").agg((F.max("cosine") - 2 * selections.TIE_TOLERANCE).alias("floor"))
+    housed = stage(lookup(housed, floors, [*scope, "key"]).fillna(0.0, "floor"))
+    return at_home.unionByName(compare(cells.spread(housed).withColumn("met", F.lit(True))))
 
 
 def best_similarity(vectors: VectorSet, floor: float, settings: SimilaritySettings) -> DataFrame:

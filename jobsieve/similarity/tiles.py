@@ -66,9 +66,10 @@ def compare_in_tiles(
     leaves out the rows that are proven to have no cosine that high in it. Optional columns rule out more pairs:
 
     * Two ``passive`` points are not compared. They count in ``passive_population`` instead of ``population``.
+    * Nor are two active points in a group that has ``met`` before.
     * Nor are two points whose bit sets in ``elsewhere`` overlap.
     """
-    defaults = {"passive": False, "passive_population": 0, "elsewhere": 0}
+    defaults = {"passive": False, "passive_population": 0, "met": False, "elsewhere": 0}
     absent = {name: F.lit(value) for name, value in defaults.items() if name not in points.columns}
     spread = _spread_over_block_pairs(points.withColumns(absent), block_size)
     arrow_schema = to_arrow_schema(schema)
@@ -87,10 +88,12 @@ def _spread_over_block_pairs(points: DataFrame, block_size: int) -> DataFrame:
     active, passive = (F.ceil(F.col(name) / block_size) for name in ("population", "passive_population"))
     lot, partner = F.xxhash64("key"), F.col("_partner")
     block = F.when(F.col("passive"), active + F.pmod(lot, passive)).otherwise(F.pmod(lot, active))
-    partners = F.sequence(F.lit(0), F.when(F.col("passive"), active).otherwise(active + passive) - 1)
-    spread = points.where(active > 0).withColumn("_block", block).withColumn("_partner", F.explode(partners))
+    first = F.when(F.col("met") & ~F.col("passive"), active).otherwise(0)
+    end = F.when(F.col("passive"), active).otherwise(active + passive)
+    spread = points.where((active > 0) & (first < end)).withColumn("_block", block)
+    spread = spread.withColumn("_partner", F.explode(F.sequence(first, end - 1)))
     paired = spread.withColumns({"_left": F.least("_block", partner), "_right": F.greatest("_block", partner)})
-    return paired.drop("_partner", "passive", "population", "passive_population")
+    return paired.drop("_partner", "passive", "population", "passive_population", "met")
 
 
 def _tiles(rows: pa.Table, floor: float) -> Iterator[Tile]:

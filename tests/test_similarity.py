@@ -100,6 +100,13 @@ def test_vectors_visit_few_cells_where_there_are_topics(postings):
     assert (hosts * (hosts + 2 * visitors)).sum() < hosts.sum() ** 2 / 2
 
 
+def test_a_search_without_a_floor_meets_no_pair_twice(postings):
+    vectors = search.batch_vectors(*postings, SMALL_BLOCKS)
+    links = search.find_links(vectors, partial(selections.close_pairs, -1.0), 0.0, SMALL_BLOCKS).toPandas()
+    pairs = np.sort(links[["key", "other_key"]].to_numpy(), axis=1)
+    assert 0 < len(pairs) == len(np.unique(pairs, axis=0))
+
+
 def test_what_hashing_finds_depends_neither_on_other_batches_nor_on_how_buckets_are_grouped(spark, postings, cosines):
     def pairs(rows, **changes):
         settings = replace(HASHED, recall=0.5, **changes)
