@@ -13,7 +13,7 @@ from jobsieve.functions.instants import parse_instant, utc_date
 from jobsieve.functions.json_text import read_string
 from jobsieve.functions.sharing import pinned, using
 from jobsieve.functions.text import strip_tags
-from jobsieve.operators.grouping import keep_highest, stack
+from jobsieve.operators.grouping import keep_highest, keep_highest_by_range, stack
 from jobsieve.schemas import SILVER
 from jobsieve.settings import CleaningRules
 
@@ -105,6 +105,11 @@ def deduplicate(postings: DataFrame, row_order: Sequence[str] = CleaningRules.ro
     return keep_highest(postings, BATCH_POSTING_KEY, ["ingested_at", *row_order])
 
 
+def deduplicate_by_folder(postings: DataFrame, row_order: Sequence[str], largest_batch: int) -> DataFrame:
+    """The rows of ``deduplicate``, with those of a batch and country together as Silver stores them."""
+    return keep_highest_by_range(postings, ["batch_date", "country", "id"], ["ingested_at", *row_order], largest_batch)
+
+
 def preview_gates(cleaned: DataFrame) -> DataFrame:
     """Per batch: the rows that would be quarantined and kept, and whether any valid row is left."""
     posting = F.when(F.col("rejection_reason").isNull(), F.struct(*POSTING_KEY))

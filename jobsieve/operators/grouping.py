@@ -10,8 +10,10 @@ from jobsieve.sources.scratch import materialize
 
 # The most keys that are broadcast, as 64-bit hashes: about 60 MB as a hash table.
 BROADCAST_KEYS = 2_000_000
-# The most rows of one key that ``attach`` sends to one task.
+# A key with more rows than this is hot: they are not all sent to one task.
 ROWS_PER_KEY = 20_000
+# The most hot keys that are broadcast with their values.
+BROADCAST_HOT_KEYS = 100_000
 
 Order = Sequence[str | Column]
 
@@ -29,6 +31,19 @@ def keep_lowest(rows: DataFrame, keys: Sequence[str], ranking: Order) -> DataFra
     return _keep_one(rows, keys, F.min_by(_other_columns(rows, keys), F.struct(*ranking)))
 
 
+def keep_highest_by_range(rows: DataFrame, keys: Sequence[str], ranking: Order, most_per_key: int) -> DataFrame:
+    """Like ``keep_highest``, but each task ends up with a range of the keys, and so with few values of the first ones.
+
+    The result can be written in folders by those keys without another shuffle. ``rows`` is read up to three times: hot
+    keys lose their outranked rows beforehand, unless the caller's bound ``most_per_key`` rules out that there are any.
+    """
+    rank = F.struct(*ranking)
+    if most_per_key > ROWS_PER_KEY:
+        rows = _thin_hot_keys(rows, keys, rank)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(rank.desc()))
+    return rows.repartitionByRange(*keys).withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
 def first_per_group(
     rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str = "position"
 ) -> DataFrame:
@@ -143,6 +158,14 @@ def _with_hashes(rows: DataFrame, keys: Sequence[str], hashes: DataFrame, count:
     return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
 
 
+def _thin_hot_keys(rows: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
+    """Drop the rows of hot keys that rank below their key's best. Finding those shuffles only keys and ranks."""
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), F.max(rank).alias("_best"))
+    hot = materialize(groups.where(F.col("_rows") > ROWS_PER_KEY).drop("_rows"))
+    ranked = lookup(rows, F.broadcast(hot) if hot.count() <= BROADCAST_HOT_KEYS else hot, keys)
+    return ranked.where(F.col("_best").isNull() | (rank == F.col("_best"))).drop("_best")
+
+
 def _other_columns(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.struct(*(name for name in rows.columns if name not in keys))
 

@@ -57,7 +57,9 @@ def build_silver(
                 tally.records_out, tally.records_failed = raw - rejected, rejected
             with audit.stage(LAST_STAGE, days) as tally:
                 tally.records_in = raw - rejected
-                lake.silver.replace(cleaning.deduplicate(cleaning.valid(cleaned), rules.row_order), days)
+                largest_batch = max(raw.values(), default=0)
+                newest = cleaning.deduplicate_by_folder(cleaning.valid(cleaned), rules.row_order, largest_batch)
+                lake.silver.without_shuffle().replace(newest, days)
                 tally.records_out = stored = count_by_date(lake.silver.read(days))
     finally:
         cleaned.unpersist()

@@ -1,7 +1,7 @@
 """Plain date-partitioned Parquet and JSON Lines tables. Any reader of their folders finds just the current rows."""
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property, partial
 
@@ -42,6 +42,11 @@ class Table:
     folder_column: str | None = None
     optional: tuple[str, ...] = ()
     rows_per_file: int = 250_000
+    shuffles: bool = True
+
+    def without_shuffle(self) -> "Table":
+        """The same table, for writing rows whose tasks already hold few folders each."""
+        return replace(self, shuffles=False)
 
     def read(self, dates: Days = None) -> DataFrame:
         """The rows stored now, of all dates or of the given ones. Use them before they are replaced."""
@@ -175,7 +180,7 @@ class Table:
         )
         if self.folder_column:
             typed = typed.withColumn(self._text_partition, folder_name(F.col(self.folder_column)))
-        return typed.hint("rebalance", *self._partitions) if self._partitions else typed
+        return typed.hint("rebalance", *self._partitions) if self._partitions and self.shuffles else typed
 
 
 class RecordTable(Table):

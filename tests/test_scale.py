@@ -37,6 +37,26 @@ def test_groups_are_cut_down_before_the_shuffle(skewed):
     assert re.search(r"Exchange.*\n.*partial_max_by", final_plan(grouping.keep_highest(skewed, ["key"], ["id"])))
 
 
+def test_keeping_by_range_takes_one_shuffle_and_leaves_each_task_few_folders(skewed):
+    rows, keys = skewed.withColumn("value", F.nullif(F.col("value") % 3, F.lit(2))), ["folder", "key"]
+    rows = rows.withColumn("folder", F.col("id") % 11)
+    kept = grouping.keep_highest_by_range(rows, keys, ["value", "id"], most_per_key=6_000)
+    assert final_plan(kept).count("Exchange") == 1
+    assert set(kept.collect()) == set(grouping.keep_highest(rows, keys, ["value", "id"]).collect())
+    tasks, folders = zip(*set(kept.select(F.spark_partition_id(), "folder").collect()))
+    assert len(folders) < len(set(folders)) + len(set(tasks))
+
+
+@pytest.mark.parametrize("broadcast_bound", [0, 100])
+def test_keeping_by_range_thins_hot_and_null_keys_before_their_rows_move(skewed, monkeypatch, broadcast_bound):
+    monkeypatch.setattr(grouping, "ROWS_PER_KEY", 200)
+    monkeypatch.setattr(grouping, "BROADCAST_HOT_KEYS", broadcast_bound)
+    rows = skewed.withColumn("value", F.when(F.col("key") != 0, F.col("value")))
+    kept = grouping.keep_highest_by_range(rows, ["key"], ["value", "id"], most_per_key=6_000).collect()
+    assert sorted(kept) == sorted(grouping.keep_highest(rows, ["key"], ["value", "id"]).collect())
+    assert grouping.largest_group(grouping._thin_hot_keys(rows, ["key"], F.struct("value", "id")), ["key"]) <= 200
+
+
 def test_a_hot_key_is_split_when_rows_look_up_their_own_aggregate(spark):
     session = spark.newSession()
     for name, value in {
