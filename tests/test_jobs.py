@@ -183,11 +183,12 @@ def test_the_daily_run_resumes_at_its_first_unfinished_stage(spark, lake, awkwar
     with pytest.raises(Stopped):
         daily.DailyRun(lake, searches, api.replay_transport, *models).run()
 
-    without_records = DAYS[2]
+    # Naming the module inside the transport would send the armed stop, and its session, to the tasks.
+    without_records, replay = DAYS[2], api.replay_transport
 
     def transport(search, page, attempt):
         assert search["run_date"] == without_records
-        return api.replay_transport(search, page, attempt)
+        return replay(search, page, attempt)
 
     report = daily.DailyRun(lake, searches, transport, *models).run()
     assert_same_rows(report.toArrow(), sql_result(evaluation_sql.DAILY_REPORT, awkward))
