@@ -33,6 +33,9 @@ _CUT = "text string, n_words long, n_removed long, removed_spans array<struct<st
 _SLICE_BYTES = 4 * MEGABYTE
 # The most buckets that a slice or bucket sends to, which keeps some dozens of windows in each packet.
 MAX_FAN_OUT = 1 << 14
+# A shuffle has a block for every pair of a sending and a receiving task, so a task takes several buckets in turn.
+_BUCKETS_PER_TASK = 12
+_TASKS_PER_CORE = 3
 
 
 def remove_repeated_passages(
@@ -72,7 +75,8 @@ def repeated_windows(texts: DataFrame, window: int, bucket_bytes: int) -> DataFr
     """For rows (owner, text), the ``hashes`` of each owner's windows that a smaller owner has too."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     route = _Route.to(math.ceil(size / bucket_bytes))
-    tasks = min(route.buckets, max(route.fan_out, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    fewest = min(route.buckets, _TASKS_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(fewest, min(math.ceil(route.buckets / _BUCKETS_PER_TASK), MAX_FAN_OUT))
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, _SLICE_BYTES):

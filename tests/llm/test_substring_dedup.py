@@ -51,6 +51,14 @@ def test_spans_are_maximal_and_other_spacing_and_columns_stay(spark):
     assert [cut[doc_id].text for doc_id in (1, 3, 4)] == ["a b c x d e f", None, "p q r p q r"]
 
 
+def test_many_buckets_share_few_tasks(spark):
+    text, buckets = prose(random.Random(2), 5000), 40 * spark.sparkContext.defaultParallelism
+    texts = frame(spark, [(1, text), (2, text)]).withColumnRenamed("doc_id", "owner")
+    repeats = substring_dedup.repeated_windows(texts, 13, bucket_bytes=2 * len(text) // buckets)
+    assert repeats.rdd.getNumPartitions() < buckets / 8
+    assert [row.owner for row in repeats.collect()] == [2]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(frame(spark, [])).collect() == []
 
