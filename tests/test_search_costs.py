@@ -5,7 +5,7 @@ import pytest
 
 from jobsieve.session import small_frame
 from jobsieve.settings import SimilaritySettings
-from jobsieve.similarity import scores, tiles
+from jobsieve.similarity import scores, search, tiles
 from jobsieve.similarity.cells import Cells
 from jobsieve.similarity.encoders import vectors_by_id
 from tests.support import silver
@@ -71,3 +71,12 @@ def test_blocks_are_shuffled_where_arrow_cannot_open_the_checkpoints(spark, monk
     assert tiles.worth_storing(sizes, 50) and not tiles.worth_storing(sizes, 500)
     monkeypatch.setattr(tiles.Folder, "uri", "unknown://bucket/checkpoints")
     assert not tiles.worth_storing(sizes, 50)
+
+
+def test_nearest_postings_keep_one_copy_and_few_links_of_each_vector(spark, cloud, copies):
+    postings = postings_of(spark, cloud)
+    nearest = scores.nearest_postings(*postings, SMALL_BLOCKS).toPandas().sort_values("row_id")
+    assert list(nearest["neighbor_row_id"]) == list(cosines_of(cloud).argmax(axis=1))
+    assert sum(copies) == len(cloud)
+    links = search._closest_links(search.batch_vectors(*postings, SMALL_BLOCKS), 0.0, SMALL_BLOCKS)
+    assert links.count() <= 5 * len(cloud)
