@@ -80,3 +80,12 @@ def test_nearest_postings_keep_one_copy_and_few_links_of_each_vector(spark, clou
     assert sum(copies) == len(cloud)
     links = search._closest_links(search.batch_vectors(*postings, SMALL_BLOCKS), 0.0, SMALL_BLOCKS)
     assert links.count() <= 5 * len(cloud)
+
+
+@pytest.mark.parametrize("has_topics", [False, True])
+def test_measuring_all_postings_keeps_few_copies_of_each_vector(spark, cloud, copies, has_topics):
+    matrix = far_topics(600) if has_topics else cloud
+    scored = scores.score_postings(*postings_of(spark, matrix), SMALL_BLOCKS, measure_all=True).toPandas()
+    best = cosines_of(matrix).max(axis=1)
+    np.testing.assert_allclose(scored.sort_values("row_id")["max_similarity"], best, atol=1e-12)
+    assert sum(copies) <= 8 * len(matrix)
