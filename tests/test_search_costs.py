@@ -1,16 +1,19 @@
 """What the searches shuffle, store and hold in memory as a batch grows."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from jobsieve.session import small_frame
 from jobsieve.settings import SimilaritySettings
-from jobsieve.similarity import scores, search, tiles
+from jobsieve.similarity import hashing, scores, search, tiles
 from jobsieve.similarity.cells import Cells
 from jobsieve.similarity.encoders import vectors_by_id
 from tests.support import silver
 
 SMALL_BLOCKS = SimilaritySettings(dimensions=48, block_size=50)
+HASHED = SimilaritySettings(dimensions=48, approximate=True)
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +38,12 @@ def copies(monkeypatch) -> list[int]:
     return counts
 
 
+@pytest.fixture
+def long_keys(monkeypatch) -> None:
+    """Hash tables as for a million vectors."""
+    monkeypatch.setattr(hashing, "_key_bits", lambda population: 20)
+
+
 def postings_of(spark, matrix):
     vectors = ({"id": str(number), "embedding": row} for number, row in enumerate(matrix, 1))
     table = small_frame(spark, vectors, {"id": "string", "embedding": "array<float>"})
@@ -89,3 +98,23 @@ def test_measuring_all_postings_keeps_few_copies_of_each_vector(spark, cloud, co
     best = cosines_of(matrix).max(axis=1)
     np.testing.assert_allclose(scored.sort_values("row_id")["max_similarity"], best, atol=1e-12)
     assert sum(copies) <= 8 * len(matrix)
+
+
+def test_more_vectors_are_shuffled_to_no_more_hash_tables():
+    assert {hashing.HashTables.sized_for(size, 0.92, 0.99).count for size in (10**5, 10**6, 10**7)} == {15}
+
+
+def test_cut_buckets_find_the_same_true_pairs_however_they_are_searched(spark, cloud, long_keys, monkeypatch):
+    near_copies = cloud[-1] + 0.05 * np.random.default_rng(5).normal(size=(60, 48))
+    matrix = np.concatenate([cloud, near_copies], dtype=np.float32)
+    vectors, cosines = search.batch_vectors(*postings_of(spark, matrix), HASHED), cosines_of(matrix)
+
+    def pairs(**changes):
+        return set(search.close_pairs(vectors, replace(HASHED, **changes)).select("key_a", "key_b").collect())
+
+    found, true = pairs(), set(zip(*np.nonzero(np.triu(cosines >= 0.92))))
+    borderline = {pair for pair in true if cosines[pair] < 0.96}
+    assert found <= true and len(true - found) <= 0.05 * len(borderline)
+    assert found == pairs(crowded_bucket=8)
+    monkeypatch.setattr(hashing, "_BUCKET_LIMIT", 6)
+    assert found == pairs()
