@@ -74,7 +74,8 @@ def _known(seen: DataFrame, new: DataFrame) -> DataFrame:
 
 def _fit_stored_keys(lake: Lake, ids: int, settings: SimilaritySettings) -> Hashing:
     hashing = Hashing.sized_for(_GROWTH ** math.ceil(math.log(max(ids, 1), _GROWTH)), settings)
-    if (stored := lake.seen_keys.read().select("bits").first()) and stored.bits not in hashing.tables:
+    stored = lake.seen_keys.read().select("bits", F.size("table_keys")).first()
+    if stored and tuple(stored) not in {(tables.bits, tables.count) for tables in hashing.tables.values()}:
         lake.seen_keys.replace(_hash_keys(lake.seen_vectors.read(), hashing))
     return hashing
 
@@ -87,7 +88,7 @@ def _find_reposts(
     arrivals: DataFrame, keys: DataFrame, lake: Lake, hashing: Hashing, settings: SimilaritySettings
 ) -> DataFrame:
     new = bucket_entries(keys)
-    entries = materialize(_known(matching(bucket_entries(lake.seen_keys.read()), new, ["bucket"]), new))
+    entries = _known(matching(bucket_entries(lake.seen_keys.read()), new, ["bucket"]), new)
     points = stack(lake.seen_vectors.read(), arrivals).where(F.col("sketch").isNotNull())
     vectors = points.select(F.col("id").alias("key"), "first_batch", "vector", "sketch")
     select = partial(selections.closest_earlier, settings.threshold, "first_batch")

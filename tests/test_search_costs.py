@@ -1,16 +1,20 @@
 """What the searches shuffle, store and hold in memory as a batch grows."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from jobsieve.session import small_frame
 from jobsieve.settings import SimilaritySettings
 from jobsieve.similarity import hashing, scores, search, tiles
 from jobsieve.similarity.cells import Cells
 from jobsieve.similarity.encoders import vectors_by_id
-from tests.support import silver
+from jobsieve.streaming.replay import replay_in_order
+from jobsieve.streaming.reposts import detect_reposts
+from tests.support import DAY_2, silver
 
 SMALL_BLOCKS = SimilaritySettings(dimensions=48, block_size=50)
 HASHED = SimilaritySettings(dimensions=48, approximate=True)
@@ -118,3 +122,18 @@ def test_cut_buckets_find_the_same_true_pairs_however_they_are_searched(spark, c
     assert found == pairs(crowded_bucket=8)
     monkeypatch.setattr(hashing, "_BUCKET_LIMIT", 6)
     assert found == pairs()
+
+
+def test_the_repost_stream_stores_few_keys_and_renews_those_of_other_tables(spark, lake, cloud, long_keys):
+    rows, vectors = postings_of(spark, cloud)
+
+    def deliveries():
+        yield rows.where("row_id < 1000")
+        lake.seen_keys.replace(lake.seen_keys.read().withColumn("table_keys", F.array_repeat(F.lit(-1), 77)))
+        yield rows.where("row_id >= 1000").withColumn("batch_date", F.lit(DAY_2))
+
+    replay_in_order(deliveries(), partial(detect_reposts, vectors=vectors, lake=lake, settings=HASHED))
+    found = {int(row.id) - 1001 for row in lake.reposts.read().collect()}
+    true = set(np.flatnonzero(cosines_of(cloud)[1000:, :1000].max(axis=1) >= 0.92))
+    assert found <= true and len(found) >= 0.95 * len(true)
+    assert lake.seen_keys.read().select(F.size("table_keys")).distinct().collect() == [(15,)]
