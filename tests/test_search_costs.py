@@ -1,9 +1,11 @@
 """What the searches shuffle, store and hold in memory as a batch grows."""
 
+import tracemalloc
 from dataclasses import replace
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from jobsieve.settings import SimilaritySettings
 from jobsieve.similarity import hashing, scores, search, tiles
 from jobsieve.similarity.cells import Cells
 from jobsieve.similarity.encoders import vectors_by_id
+from jobsieve.similarity.vectors import unpack
 from jobsieve.streaming.replay import replay_in_order
 from jobsieve.streaming.reposts import detect_reposts
 from tests.support import DAY_2, silver
@@ -59,6 +62,15 @@ def cosines_of(matrix) -> np.ndarray:
     return units @ units.T - 9 * np.eye(len(matrix))
 
 
+def peak_bytes(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def far_topics(size: int) -> np.ndarray:
     random = np.random.default_rng(4)
     return (np.eye(48)[np.arange(size) % 6] + 0.04 * random.normal(size=(size, 48))).astype(np.float32)
@@ -137,3 +149,10 @@ def test_the_repost_stream_stores_few_keys_and_renews_those_of_other_tables(spar
     true = set(np.flatnonzero(cosines_of(cloud)[1000:, :1000].max(axis=1) >= 0.92))
     assert found <= true and len(found) >= 0.95 * len(true)
     assert lake.seen_keys.read().select(F.size("table_keys")).distinct().collect() == [(15,)]
+
+
+def test_preparing_a_pair_of_blocks_takes_little_more_memory_than_its_vectors():
+    matrix = np.random.default_rng(6).standard_normal((16_384, 384), np.float32)
+    packed = pa.array([row.tobytes() for row in matrix])
+    assert peak_bytes(lambda: tiles._outlines(unpack(packed), 0.92)) < 1.75 * matrix.nbytes
+    assert np.array_equal(unpack(packed), matrix)
