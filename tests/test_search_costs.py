@@ -156,3 +156,13 @@ def test_preparing_a_pair_of_blocks_takes_little_more_memory_than_its_vectors():
     packed = pa.array([row.tobytes() for row in matrix])
     assert peak_bytes(lambda: tiles._outlines(unpack(packed), 0.92)) < 1.75 * matrix.nbytes
     assert np.array_equal(unpack(packed), matrix)
+
+
+def test_strangers_that_crowd_a_bucket_are_ruled_out_before_their_vectors_move(spark, copies):
+    random = np.random.default_rng(7)
+    topic = (random.normal(size=384) + random.normal(size=(1200, 384))).astype(np.float32)
+    topic[:20] = topic[20:40] + 0.1 * random.normal(size=(20, 384))
+    settings = SimilaritySettings(approximate=True, crowded_bucket=16)
+    flagged = scores.name_duplicates(*postings_of(spark, topic), settings).where("is_duplicate").collect()
+    assert {row.row_id: row.neighbor_row_id for row in flagged} == {row: (row + 20) % 40 for row in range(40)}
+    assert sum(copies) < 100
