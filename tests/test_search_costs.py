@@ -166,3 +166,10 @@ def test_strangers_that_crowd_a_bucket_are_ruled_out_before_their_vectors_move(s
     flagged = scores.name_duplicates(*postings_of(spark, topic), settings).where("is_duplicate").collect()
     assert {row.row_id: row.neighbor_row_id for row in flagged} == {row: (row + 20) % 40 for row in range(40)}
     assert sum(copies) < 100
+
+
+def test_scoring_against_others_writes_no_extra_copy_of_their_vectors(spark, cloud, monkeypatch):
+    monkeypatch.setattr(search, "stage", lambda rows: pytest.fail("the vectors were staged again"))
+    rows, vectors = postings_of(spark, cloud[:100])
+    scored = scores.score_against(rows.where("row_id < 10"), rows.where("row_id >= 10"), vectors, SMALL_BLOCKS)
+    assert [row.similarity_score for row in scored.collect()] == [100] * 10
