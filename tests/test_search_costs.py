@@ -173,3 +173,11 @@ def test_scoring_against_others_writes_no_extra_copy_of_their_vectors(spark, clo
     rows, vectors = postings_of(spark, cloud[:100])
     scored = scores.score_against(rows.where("row_id < 10"), rows.where("row_id >= 10"), vectors, SMALL_BLOCKS)
     assert [row.similarity_score for row in scored.collect()] == [100] * 10
+
+
+def test_a_long_queue_does_not_multiply_the_vectors_that_it_is_scored_against(spark, cloud, copies):
+    rows, vectors = postings_of(spark, cloud)
+    scored = scores.score_against(rows.where("row_id < 400"), rows.where("row_id >= 400"), vectors, SMALL_BLOCKS)
+    flags = scored.toPandas().sort_values("row_id")["is_duplicate"]
+    assert list(flags) == list(cosines_of(cloud)[:400].max(axis=1) >= 0.92)
+    assert sum(copies) == len(cloud)
