@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from jobsieve.operators.grouping import lookup
+from jobsieve.session import session_with
 from jobsieve.sources.lake import Lake
 from jobsieve.sources.table import Table
 
@@ -19,13 +20,7 @@ def session_for_state(spark: SparkSession, partitions: int) -> SparkSession:
     Each state partition writes files in every micro-batch, so a few rows per hour or day are better off in very few.
     Read the stream's input through this copy; the original is left as it is.
     """
-    own = spark.newSession()
-    inherited = own.conf.getAll
-    for name, value in spark.conf.getAll.items():
-        if inherited.get(name) != value:
-            own.conf.set(name, value)
-    own.conf.set("spark.sql.shuffle.partitions", partitions)
-    return own
+    return session_with(spark, {"spark.sql.shuffle.partitions": partitions})
 
 
 def start(

@@ -128,6 +128,21 @@ def test_a_stream_with_a_fresh_checkpoint_is_not_mistaken_for_a_retry(spark, lak
     assert lake.quarantine.read().count() == 2
 
 
+def test_arriving_files_are_looked_up_by_few_tasks_in_any_session(spark, tmp_path):
+    session, setting = spark.newSession(), "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    session.conf.set(setting, "10000")
+    (folder := tmp_path / "in").mkdir()
+    for number in range(files := 40 * spark.sparkContext.defaultParallelism):
+        (folder / f"{number}.json").write_text("[]")
+    writer = bronze_files.watch_objects(session, str(folder)).writeStream.format("noop").trigger(availableNow=True)
+    (query := writer.start(checkpointLocation=str(tmp_path / "checkpoint"))).awaitTermination()
+
+    status = spark.sparkContext.statusTracker()
+    stages = [stage for job in status.getJobIdsForGroup(str(query.runId)) for stage in status.getJobInfo(job).stageIds]
+    assert 0 < sum(status.getStageInfo(stage).numTasks for stage in stages) < files / 4
+    assert query.lastProgress.numInputRows == files and session.conf.get(setting) == "10000"
+
+
 def test_files_are_taken_once(spark, awkward, lake, tmp_path, stop_before_commit):
     folder, validate = str(tmp_path / "in box"), restarting(partial(intake.validate_files, lake=lake))
     stop_before_commit(lake.file_ledger, after_writes=1)
