@@ -181,3 +181,11 @@ def test_a_long_queue_does_not_multiply_the_vectors_that_it_is_scored_against(sp
     flags = scored.toPandas().sort_values("row_id")["is_duplicate"]
     assert list(flags) == list(cosines_of(cloud)[:400].max(axis=1) >= 0.92)
     assert sum(copies) == len(cloud)
+
+
+def test_placing_vectors_in_many_cells_takes_less_memory_than_the_vectors():
+    matrix = np.random.default_rng(8).standard_normal((10_000, 384), np.float32)
+    centres = matrix[:1000] / np.linalg.norm(matrix[:1000].astype(float), axis=1, keepdims=True)
+    cells, packed = Cells(centres, np.ones((1000, 1000))), pa.array([row.tobytes() for row in matrix])
+    assert peak_bytes(lambda: cells._homes(packed)) < matrix.nbytes
+    assert list(cells._homes(packed)[:1000]) == list(range(1000))
