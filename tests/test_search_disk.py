@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.operators import grouping
 from jobsieve.settings import SimilaritySettings
-from jobsieve.similarity import scores, tiles
+from jobsieve.similarity import hashing, scores, tiles
 from jobsieve.similarity.encoders import vectors_by_id
 from jobsieve.sources import scratch
 from tests.support import DAY_1, final_plan
@@ -86,3 +86,19 @@ def test_staged_vectors_are_read_in_small_splits_and_stay_in_their_session(spark
     staged = scratch.stage_wide(session.range(0, 100, numPartitions=16))
     assert staged.rdd.getNumPartitions() == 4 and staged.count() == 100
     assert staged.sparkSession is session and session.conf.getAll == settings
+
+
+def test_hashing_sorts_more_signatures_and_candidates_in_more_tasks(spark, matrix, small_tasks, monkeypatch):
+    tasks, search, compare = [], hashing._search_buckets, hashing.compare_in_tiles
+
+    def counted(rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return rows
+
+    monkeypatch.setattr(hashing, "_search_buckets", lambda *given: counted(search(*given)))
+    monkeypatch.setattr(hashing, "compare_in_tiles", lambda points, *given: compare(counted(points), *given))
+    named = scores.name_duplicates(*postings_of(spark, matrix), SimilaritySettings(approximate=True))
+    flags = named.toPandas().sort_values("row_id")["is_duplicate"]
+    assert list(flags) == list(cosines_of(matrix).max(axis=1) >= 0.92)
+    for_signatures, for_candidates = tasks
+    assert for_signatures >= len(matrix) // 50 and for_candidates >= flags.sum() // 50
