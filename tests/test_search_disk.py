@@ -102,3 +102,11 @@ def test_hashing_sorts_more_signatures_and_candidates_in_more_tasks(spark, matri
     assert list(flags) == list(cosines_of(matrix).max(axis=1) >= 0.92)
     for_signatures, for_candidates = tasks
     assert for_signatures >= len(matrix) // 50 and for_candidates >= flags.sum() // 50
+
+
+def test_a_long_queue_meets_other_postings_without_shuffling_their_vectors_again(spark, matrix, stored):
+    rows, vectors = postings_of(spark, matrix)
+    scored = scores.score_against(rows.where("row_id >= 700"), rows.where("row_id < 700"), vectors, SMALL_BLOCKS)
+    found, best = scored.toPandas().sort_values("row_id")["max_similarity"], cosines_of(matrix)[700:].max(axis=1)
+    np.testing.assert_allclose(found, np.where(best >= 0.92, best, np.nan), atol=1e-12)
+    assert list(map(shuffles_only_copies, stored)) == [True]
