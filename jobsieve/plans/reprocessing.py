@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsieve.judge.providers import Provider
+from jobsieve.judge.providers import Provider, to_requests
 from jobsieve.operators import cleaning, feedback, results, rules
 from jobsieve.operators.grouping import keep_highest, lookup
 from jobsieve.plans import gold, ingestion
@@ -61,6 +61,8 @@ def reprocess_until_stable(
         lambda: stage(scores.score_against(waiting, newest.where(~from_queue), vectors, settings.similarity)),
     )
 
+    # Every cycle would otherwise shuffle the whole log of a recorded judge, however few postings still wait.
+    providers = [provider.limited_to(to_requests(waiting)) for provider in providers]
     sizes, everyone = [waiting.count()], replace(settings.judge, sample_size=None, retry_unavailable=True)
     for cycle in count(1):
         if not sizes[-1]:
